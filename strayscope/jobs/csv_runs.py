@@ -1,12 +1,10 @@
 """From a folder of raw CSV points to a table of flagged or clustered points."""
 
-import logging
 import time
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from strayscope.jobs.delivery import Delivery, deliver
 from strayscope.operators.cleaning import coerce_numeric
 from strayscope.operators.detection import Merger, detect_outliers, find_shapes
 from strayscope.operators.linkage import single_link
@@ -15,26 +13,6 @@ from strayscope.sources.csv_files import read_csv_text
 from strayscope.sources.stored import StoredTable
 from strayscope.sources.workspace import cached
 
-log = logging.getLogger(__name__)
-
-
-@dataclass(frozen=True)
-class Delivery:
-    """A result that was written: the ``rows`` read back from its table, their number and the time it took."""
-
-    rows: DataFrame
-    n_rows: int
-    seconds: float
-
-
-def deliver(rows: DataFrame, table: StoredTable, started: float) -> Delivery:
-    """Replace a table with ``rows``, counting them on the way. ``started`` is a ``time.monotonic`` reading."""
-    written = Observation()
-    table.replace(rows.observe(written, F.count("*").alias("n_rows")))
-    delivery = Delivery(table.read(), written.get["n_rows"], time.monotonic() - started)
-    log.info("wrote %d rows to %s in %.1f s", delivery.n_rows, table.path, delivery.seconds)
-    return delivery
-
 
 def detect_csv_outliers(
     spark: SparkSession,

@@ -1,12 +1,14 @@
 """Distances from a block of points to a set of centres. Points are the rows of a matrix."""
 
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 
 _CACHED_VALUES = 65_536
-_GRID_SIDE = 256
-_CLEAR_MARGIN = 1e-12
+_ROUNDING_PER_TERM = 4e-7
+_GRID_SIDE = 64
+_RIVALS_PER_CELL = 4
 
 
 def matrix(columns: Iterable) -> np.ndarray:
@@ -29,62 +31,73 @@ def chunks(n_rows: int, n_columns: int) -> Iterator[slice]:
 
 
 def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Index of each point's nearest centre; ties go to the first."""
-    labels, is_clear = _screen(points, centres)
-    close_calls = np.flatnonzero(~is_clear)
+    """Index of each point's nearest centre; ties go to the first.
+
+    A single-precision matrix product settles the clear cases. Where the winner's lead is within
+    its rounding error, the distances are taken again exactly.
+    """
+    norms = np.square(centres).sum(axis=1)
+    labels, leads = np.empty(len(points), dtype=np.int64), np.empty(len(points))
+    with np.errstate(over="ignore", invalid="ignore"):
+        planes = np.vstack([-2 * centres.T, norms], dtype=np.float32, casting="same_kind")
+        lifted = np.ones((len(points), len(planes)), dtype=np.float32)
+        lifted[:, :-1] = points
+        for part in chunks(len(points), len(centres)):
+            scores = lifted[part] @ planes
+            rows = np.arange(len(scores))
+            labels[part] = best = scores.argmin(axis=1)
+            least = scores[rows, best]
+            scores[rows, best] = np.inf
+            leads[part] = scores[rows, scores.argmin(axis=1)] - least
+        errors = _ROUNDING_PER_TERM * (len(planes) + 2) * (np.einsum("ij,ij->i", lifted, lifted) + norms.max())
+        close_calls = np.flatnonzero(~((leads > errors) & (leads < np.inf)))
     for part in chunks(len(close_calls), len(centres)):
         rows = close_calls[part]
         labels[rows] = sq_distances(points[rows, None], centres).argmin(axis=1)
     return labels
 
 
-def _screen(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Nearest centres by matrix product, and whether each wins by more than its rounding error."""
-    labels = np.empty(len(points), dtype=np.int64)
-    margins = np.empty(len(points))
-    norms = np.square(centres).sum(axis=1)
-    slopes = -2 * centres.T
-    for part in chunks(len(points), len(centres)):
-        scores = points[part] @ slopes
-        scores += norms
-        rows = np.arange(len(scores))
-        labels[part] = best = scores.argmin(axis=1)
-        least = scores[rows, best]
-        scores[rows, best] = np.inf
-        margins[part] = scores[rows, scores.argmin(axis=1)] - least
-    return labels, margins > _CLEAR_MARGIN * (np.square(points).sum(axis=1) + norms.max())
-
-
 class CentreFinder:
-    """``nearest`` for a task that handles many blocks.
+    """``nearest`` for a task that handles many blocks of scaled points.
 
-    The region of a centre is convex, so a grid cell whose four corners share a centre lies wholly
-    in its region. Once enough points have passed to pay for a grid over the unit square, most
-    scaled points in the plane take one lookup in place of a distance to every centre.
+    Within one cell of a grid over the unit square only a few centres can be the nearest. Once enough
+    points have passed to pay for listing those, a point in the plane is measured against them alone.
     """
 
     def __init__(self, centres: np.ndarray):
         self.centres = centres
         self._n_seen = 0
-        self._owners = None
 
     def __call__(self, points: np.ndarray) -> np.ndarray:
         self._n_seen += len(points)
-        if points.shape[1] != 2 or self._n_seen < 2 * _GRID_SIDE**2:
+        if points.shape[1] != 2 or self._n_seen < 4 * _GRID_SIDE**2:
             return nearest(points, self.centres)
-        if self._owners is None:
-            self._owners = self._cell_owners()
-        cells = np.clip(points * _GRID_SIDE + 1, 0, _GRID_SIDE + 1).astype(np.int64)
-        labels = self._owners[cells[:, 0], cells[:, 1]]
-        unowned = np.flatnonzero(labels < 0)
-        labels[unowned] = nearest(points[unowned], self.centres)
+        (x, y), (centre_x, centre_y) = points.T, np.array(self.centres.T)
+        column, row = np.clip(points.T * _GRID_SIDE + 1, 0, _GRID_SIDE + 1).astype(np.int64)
+        rivals = self._rivals.take(column * (_GRID_SIDE + 2) + row, axis=1)
+        labels, least = rivals[0], np.inf
+        for rival in rivals:
+            gaps = np.square(x - centre_x.take(rival)) + np.square(y - centre_y.take(rival))
+            labels, least = labels + (gaps < least) * (rival - labels), np.minimum(gaps, least)
+        if len(unlisted := np.flatnonzero(labels < 0)):
+            labels[unlisted] = nearest(points[unlisted], self.centres)
         return labels
 
-    def _cell_owners(self) -> np.ndarray:
-        """Each cell's centre, or -1 where regions meet and in a rim for points off the square."""
-        corners = np.indices((_GRID_SIDE + 1, _GRID_SIDE + 1)).reshape(2, -1).T / _GRID_SIDE
-        labels, is_clear = _screen(corners, self.centres)
-        at = np.where(is_clear, labels, -1).reshape(_GRID_SIDE + 1, -1)
-        first = at[:-1, :-1]
-        is_owned = (first == at[1:, :-1]) & (first == at[:-1, 1:]) & (first == at[1:, 1:])
-        return np.pad(np.where(is_owned, first, -1), 1, constant_values=-1)
+    @cached_property
+    def _rivals(self) -> np.ndarray:
+        """For each cell, in ascending order, the centres that can win part of it from the one at its middle.
+
+        The list is all -1 for cells with too many, and for a rim that stands for points off the square.
+        """
+        middles = (np.indices((_GRID_SIDE, _GRID_SIDE)).reshape(2, -1).T + 0.5) / _GRID_SIDE
+        rivals = np.empty((_RIVALS_PER_CELL, len(middles)), dtype=np.int64)
+        for part in chunks(len(middles), len(self.centres)):
+            gaps = sq_distances(middles[part, None], self.centres)
+            best = gaps.argmin(axis=1)[:, None]
+            swing = sum(np.abs(values - values[best]) for values in self.centres.T) / _GRID_SIDE
+            cells, listed = np.nonzero(gaps <= (np.take_along_axis(gaps, best, axis=1) + swing) * (1 + 1e-9) + 1e-15)
+            counts = np.bincount(cells)
+            slots = counts.cumsum() - counts + np.minimum(np.arange(_RIVALS_PER_CELL)[:, None], counts - 1)
+            rivals[:, part] = np.where(counts <= _RIVALS_PER_CELL, listed[slots], -1)
+        square = rivals.reshape(-1, _GRID_SIDE, _GRID_SIDE)
+        return np.pad(square, [(0, 0), (1, 1), (1, 1)], constant_values=-1).reshape(_RIVALS_PER_CELL, -1)

@@ -27,7 +27,8 @@ class Step:
     """One pass: the ``centres`` that the points were given to and the ``means`` of what each got.
 
     A centre that got no point is its own mean. ``costs`` are the summed squared distances to the
-    centres, and ``n_changed`` counts points whose centre differs from the step before.
+    centres. ``n_changed`` counts the points whose centre differs from the step before; that takes a
+    second search, so where nothing asks for it, as in a first step, all points count as changed.
     """
 
     number: int
@@ -105,7 +106,7 @@ def fit_many(
         starts = [Centres.numbered(fit_centres(sketch.points, sketch.weights, k, seed)) for k, seed in runs]
         steps = _advance(blocks, 1, [(centres, None) for centres in starts])
         while going := [run for run, step in enumerate(steps) if not stop.is_met(step)]:
-            moves = [(steps[run].means, steps[run].centres) for run in going]
+            moves = [(steps[run].means, steps[run].centres if stop.settled_share else None) for run in going]
             for run, step in zip(going, _advance(blocks, steps[going[0]].number + 1, moves), strict=True):
                 steps[run] = step
     return steps
@@ -117,13 +118,15 @@ def lloyd_steps(
     features: Sequence[str] = XY,
     stop: StopRule = UNTIL_STILL,
     first_step: int = 1,
+    count_changes: bool = False,
 ) -> Iterator[Step]:
     """Run k-means from given centres and yield each step as it ends. The last ``means`` are the result."""
     with PointBlocks(points, features) as blocks:
         (step,) = _advance(blocks, first_step, [(centres, None)])
         yield step
         while not stop.is_met(step):
-            (step,) = _advance(blocks, step.number + 1, [(step.means, step.centres)])
+            earlier = step.centres if count_changes or stop.settled_share else None
+            (step,) = _advance(blocks, step.number + 1, [(step.means, earlier)])
             yield step
 
 

@@ -18,14 +18,13 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, by: Sequenc
     rows = settle(rows)
     if rows.isLocal():
         return with_columns(rows, {name: f"bigint(row_number() {_over(by, order_by)})"})
-    ranges = materialize(
-        rows.repartitionByRange(*quoted([*by, *order_by])).selectExpr("*", "spark_partition_id() AS _range")
-    )
-    keys = [*by, "_range"]
-    sizes = aggregate(ranges, keys, {"_size": "count(*)"})
-    shifts = sizes.selectExpr(*quoted(keys), f"sum(_size) {_over(by, ['_range'])} - _size AS _shift")
-    numbered = with_columns(lookup_join(ranges, shifts, keys), {name: f"_shift + row_number() {_over(keys, order_by)}"})
-    return numbered.select(*quoted([*rows.columns, name]))
+    # A stretch is one group within one range. As a struct it joins to itself even if the group is null.
+    stretch = f"struct({', '.join([*quoted(by), 'spark_partition_id() AS _range'])}) AS _stretch"
+    cut = materialize(rows.repartitionByRange(*quoted([*by, *order_by])).selectExpr("*", stretch))
+    sizes = aggregate(cut, ["_stretch"], {"_size": "count(*)"}).select("*", "_stretch.*")
+    shifts = sizes.selectExpr("_stretch", f"sum(_size) {_over(by, ['_range'])} - _size AS _shift")
+    number = f"_shift + row_number() {_over(['_stretch'], order_by)} AS {quote(name)}"
+    return lookup_join(cut, shifts, ["_stretch"]).selectExpr(*quoted(rows.columns), number)
 
 
 def first_rows(rows: DataFrame, order_by: Sequence[str], limit: int, name: str, by: Sequence[str]) -> DataFrame:

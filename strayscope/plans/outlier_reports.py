@@ -5,7 +5,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 from strayscope.functions.expressions import aggregate
-from strayscope.jobs.csv_runs import deliver
+from strayscope.jobs.delivery import deliver
 from strayscope.operators import outliers
 from strayscope.operators.centroids import centroids, merged_centroids, relabel, with_sq_dist
 from strayscope.operators.linkage import single_link

@@ -18,7 +18,7 @@ from strayscope.sources.files import glob
 
 _LABEL = re.compile(r"[\w-]+")
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true", "inferSchema": "true"}}
-_CHANGES_BEFORE_COMPACTION = 32
+CHANGES_BEFORE_COMPACTION = 32
 
 
 class Commit(NamedTuple):
@@ -123,7 +123,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, label: str | None = None, deleted: str | None = None) -> None:
         """Insert or replace rows. Those whose boolean column ``deleted`` is true remove their key."""
         live = self._log.live_commits()
-        if len(live) > _CHANGES_BEFORE_COMPACTION:
+        if len(live) > CHANGES_BEFORE_COMPACTION:
             self.compact()
         number = live[-1].number + 1 if live else 0
         marked = with_columns(rows, {"_commit": f"{number}L", "_deleted": deleted or "false"})
