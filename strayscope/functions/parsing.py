@@ -16,13 +16,11 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def decimal_number(column: str) -> str:
-    """The finite decimal number that a text spells, or null.
+    """The decimal number that a text spells, or null. One too large for a double is infinite.
 
     A plain cast is too lenient: it also takes ``NaN``, ``Infinity``, ``5d`` and hexadecimal floats.
     """
-    text = quote(column)
-    number = f"try_cast({text} AS double)"
-    return f"IF({text} RLIKE r'{DECIMAL_NUMBER}' AND abs({number}) < double('inf'), {number}, NULL)"
+    return f"IF({quote(column)} RLIKE r'{DECIMAL_NUMBER}', try_cast({quote(column)} AS double), NULL)"
 
 
 def is_blank(column: str) -> str:

@@ -48,7 +48,7 @@ class FlagStore:
         self._n_stdev = n_stdev
 
     def create(self, points: DataFrame) -> None:
-        """Judge and store the first state, unless that is done already."""
+        """Flag and store the first state, unless that is done already."""
         if not self._flags.exists():
             usable = _unedited(points).where(_IS_USABLE)
             stats = distance_stats(usable)
@@ -58,11 +58,11 @@ class FlagStore:
     def refresh(self, edits: DataFrame, batch: str) -> DataFrame:
         """Apply a named batch of edits and return the points that became or ceased to be outliers.
 
-        Only clusters that an edit touches are judged again, and only changed rows are written.
+        Only clusters that an edit touches are tested again, and only changed rows are written.
         The flags are written last, so a refresh that was stopped can simply be repeated.
         """
         if not self._changes.has(batch):
-            stats, changes = self._judge_again(edits)
+            stats, changes = self._test_again(edits)
             self._stats.upsert(stats, batch, deleted="is_gone")
             self._changes.append(changes, batch)
         changes = self._changes.read(batch)
@@ -76,7 +76,7 @@ class FlagStore:
     def stats(self) -> DataFrame:
         return self._stats.read()
 
-    def _judge_again(self, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _test_again(self, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The new statistics of the touched clusters, and the points whose stored row must change."""
         edited = self._effective(edits)
         placed = edited.where("is_usable")
@@ -89,10 +89,11 @@ class FlagStore:
             placed.selectExpr(*columns, "old_outlier", "true AS is_edited")
         )
         stats = distance_stats(members)
-        judged = flag_outliers(members, n_stdev=self._n_stdev, stats=stats)
+        flagged = flag_outliers(members, n_stdev=self._n_stdev, stats=stats)
         removed = edited.where("NOT is_usable").selectExpr(*columns, "old_outlier", "int(NULL) AS outlier")
-        changes = judged.where("is_edited OR outlier != old_outlier").drop("is_edited").unionByName(removed)
-        return settle(lookup_join(touched, stats, CLUSTER, "left").selectExpr("*", "n_points IS NULL AS is_gone")), changes
+        changes = flagged.where("is_edited OR outlier != old_outlier").drop("is_edited").unionByName(removed)
+        new_stats = lookup_join(touched, stats, CLUSTER, "left").selectExpr("*", "n_points IS NULL AS is_gone")
+        return settle(new_stats), changes
 
     def _effective(self, edits: DataFrame) -> DataFrame:
         """Each point's last edit, if it is newer than what is stored, with the point's old cluster and flag."""

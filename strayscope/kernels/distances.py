@@ -6,6 +6,7 @@ from functools import cached_property
 import numpy as np
 
 _CACHED_VALUES = 65_536
+_FEW_TERMS = 32_768
 _ROUNDING_PER_TERM = 4e-7
 _GRID_SIDE = 64
 _RIVALS_PER_CELL = 4
@@ -36,6 +37,8 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     A single-precision matrix product settles the clear cases. Where the winner's lead is within
     its rounding error, the distances are taken again exactly.
     """
+    if points.size * len(centres) <= _FEW_TERMS:
+        return sq_distances(centres[:, None], points).argmin(axis=0)
     norms = np.square(centres).sum(axis=1)
     labels, leads = np.empty(len(points), dtype=np.int64), np.empty(len(points))
     with np.errstate(over="ignore", invalid="ignore"):

@@ -1,5 +1,6 @@
 """Composable steps from DataFrames to DataFrames.
 
 Operators take their feature columns by name and expect them to be finite; ``cleaning.keep_finite``
-sees to that. Those that label rows keep the caller's other columns.
+sees to that. Cluster ids are integers and never null. Operators that label rows keep the caller's
+other columns.
 """

@@ -70,7 +70,8 @@ def bisect_centroids(
         return local_frame(centres.sparkSession, {"cluster_id": table["cluster_id"], "macro_id": macro_ids})
     split = bisect_points(settle(centres).withColumnRenamed("cluster_id", "member"), columns, n_groups, seed)
     numbers = number_rows(aggregate(split, ["tree_path"], {"lowest": "min(member)"}), ["lowest"], "position")
-    return lookup_join(split, numbers, ["tree_path"]).selectExpr("member AS cluster_id", "int(position - 1) AS macro_id")
+    numbered = lookup_join(split, numbers, ["tree_path"])
+    return numbered.selectExpr("member AS cluster_id", "int(position - 1) AS macro_id")
 
 
 def _leaf_tallies(blocks: PointBlocks, tree: SplitTree) -> np.ndarray:

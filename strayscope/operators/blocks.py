@@ -28,6 +28,7 @@ class PointBlocks:
     """
 
     def __init__(self, points: DataFrame, features: Sequence[str]):
+        self.spark = points.sparkSession
         self.features = list(features)
         doubles = points.selectExpr(*[f"double({name}) AS axis_{axis}" for axis, name in enumerate(quoted(features))])
         self._blocks = doubles.mapInArrow(_pack, "block binary")

@@ -35,7 +35,8 @@ def keep_finite(rows: DataFrame, features: Sequence[str] = XY) -> DataFrame:
 
 def coerce_numeric(rows: DataFrame, columns: Sequence[str] = XY) -> DataFrame:
     """Turn text columns into doubles. Anything but a finite decimal number becomes null."""
-    return with_columns(rows, {name: decimal_number(name) for name in columns})
+    numbers = with_columns(rows, {name: decimal_number(name) for name in columns})
+    return with_columns(numbers, {name: f"IF({is_finite(name)}, {quote(name)}, NULL)" for name in columns})
 
 
 def assemble(rows: DataFrame, features: Sequence[str], name: str = "features") -> DataFrame:
@@ -59,7 +60,7 @@ def validate_lines(lines: DataFrame, column: str = "line_text") -> DataFrame:
     fields is absent or empty) or ``not_numeric``.
     """
     fields = lines.withColumn("_fields", csv_fields(column)).select("*", "_fields.*")
-    numbers = with_columns(fields, {"x": decimal_number("x_text"), "y": decimal_number("y_text")})
+    numbers = coerce_numeric(with_columns(fields, {"x": "x_text", "y": "y_text"}))
     status = f"""CASE
         WHEN x IS NOT NULL AND y IS NOT NULL THEN 'ok'
         WHEN {is_blank(column)} THEN 'blank'

@@ -5,14 +5,14 @@ tasks. A fit starts from centres fitted to a grid sketch of all the points, so t
 few passes, and several fits can share their passes.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from strayscope.kernels.distances import CentreFinder, sq_distances
-from strayscope.kernels.means import fit_centres, tally, tally_means
+from strayscope.kernels.means import NO_SPREAD, fit_centres, tally, tally_means
 from strayscope.operators.blocks import PointBlocks
 from strayscope.operators.centroids import centre_columns
 from strayscope.operators.lookup import local_frame
@@ -46,11 +46,10 @@ class Step:
     def max_move(self) -> float:
         return float(np.sqrt(self.sq_moves.max()))
 
-    def centroids(self, spark: SparkSession, features: Sequence[str] = XY) -> DataFrame:
-        """The centroid table of the points as ``centres`` labels them, at no further pass."""
-        used = self.counts > 0
-        means = dict(zip(centre_columns(features), self.means.positions[used].T, strict=True))
-        return local_frame(spark, {"cluster_id": self.means.ids[used], "n_points": self.counts[used], **means})
+    @property
+    def spreads(self) -> np.ndarray:
+        """Each cluster's mean squared distance to its mean."""
+        return np.maximum(self.costs / np.maximum(self.counts, 1) - self.sq_moves, 0)
 
 
 @dataclass(frozen=True)
@@ -71,7 +70,7 @@ class StopRule:
 
 
 UNTIL_STILL = StopRule()
-UNTIL_SETTLED = StopRule(settled_share=0.01)
+UNTIL_SETTLED = StopRule(settled_share=0.02)
 
 
 def require_cluster_count(k: int) -> None:
@@ -92,26 +91,49 @@ def fit_kmeans(
     stop: StopRule = UNTIL_SETTLED,
 ) -> Step:
     """Fit at most ``k`` centres, numbered from 0, and return the last step."""
-    return fit_many(points, features, [(k, seed)], stop)[0]
+    with PointBlocks(points, features) as blocks:
+        return fit_many(blocks, [(k, seed)], stop)[0]
 
 
-def fit_many(
-    points: DataFrame, features: Sequence[str], runs: Sequence[tuple[int, int]], stop: StopRule = UNTIL_SETTLED
-) -> list[Step]:
+def fit_many(blocks: PointBlocks, runs: Sequence[tuple[int, int]], stop: StopRule = UNTIL_SETTLED) -> list[Step]:
     """``fit_kmeans`` for each ``(k, seed)``, reading the points no more often than the slowest run needs."""
-    for k, _ in runs:
-        require_cluster_count(k)
-    with PointBlocks(points, features) as blocks:
-        sketch = blocks.sketch(sketch_size(max(k for k, _ in runs)))
-        starts = [Centres.numbered(fit_centres(sketch.points, sketch.weights, k, seed)) for k, seed in runs]
-        steps = _advance(blocks, 1, [(centres, None) for centres in starts])
-        while going := [run for run, step in enumerate(steps) if not stop.is_met(step)]:
-            moves = [(steps[run].means, steps[run].centres if stop.settled_share else None) for run in going]
-            for run, step in zip(going, _advance(blocks, steps[going[0]].number + 1, moves), strict=True):
-                steps[run] = step
+    require_cluster_count(min(k for k, _ in runs))
+    sketch = blocks.sketch(sketch_size(max(k for k, _ in runs)))
+    starts = [Centres.numbered(fit_centres(sketch.points, sketch.weights, k, seed)) for k, seed in runs]
+    steps = _advance(blocks, 1, [(centres, None) for centres in starts])
+    while going := [run for run, step in enumerate(steps) if not stop.is_met(step)]:
+        moves = [(steps[run].means, steps[run].centres if stop.settled_share else None) for run in going]
+        for run, step in zip(going, _advance(blocks, steps[going[0]].number + 1, moves), strict=True):
+            steps[run] = step
     return steps
 
 
+def fitted_stats(blocks: PointBlocks, fits: Sequence[Step]) -> list[DataFrame]:
+    """For each fit, the ``outliers.distance_stats`` of the points as its ``centres`` label them.
+
+    The fits already hold the centroids, so one more pass over the cached blocks stands in for two
+    scans of the source. Distances are summed as offsets from their expected mean, which keeps the
+    deviation accurate where it is tiny.
+    """
+    models = [(CentreFinder(fit.centres.positions), fit.means.positions, fit.spreads) for fit in fits]
+
+    def sum_offsets(points: np.ndarray, find: CentreFinder, means: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        labels = find(points)
+        offsets = sq_distances(points, means[labels]) - expected[labels]
+        return np.column_stack([np.bincount(labels, values, len(means)) for values in (offsets, offsets**2)])
+
+    tables = []
+    for fit, sums in zip(fits, _total_per_centre(blocks, sum_offsets, models), strict=True):
+        used = fit.counts > 0
+        offset, sq_offset = sums[used].T / fit.counts[used]
+        mean, deviation = np.maximum(fit.spreads[used] + offset, 0), np.sqrt(np.maximum(sq_offset - offset**2, 0))
+        columns = {"cluster_id": fit.means.ids[used], "n_points": fit.counts[used]}
+        columns |= dict(zip(centre_columns(blocks.features), fit.means.positions[used].T, strict=True))
+        columns |= {"mean_sq_dist": mean, "std_sq_dist": np.where(deviation > NO_SPREAD * mean, deviation, 0)}
+        tables.append(local_frame(blocks.spark, columns))
+    return tables
+
+
 def lloyd_steps(
     points: DataFrame,
     centres: Centres,
@@ -138,17 +160,16 @@ def refit(points: DataFrame, centres: Centres, features: Sequence[str] = XY, sto
 
 def _advance(blocks: PointBlocks, number: int, runs: Sequence[tuple[Centres, Centres | None]]) -> list[Step]:
     """One pass for several runs, each given as its current centres and those of the step before."""
-    finders = [(CentreFinder(now.positions), before and CentreFinder(before.positions)) for now, before in runs]
-
-    def measure(points: np.ndarray) -> np.ndarray:
-        return np.concatenate([measure_step(points, *pair) for pair in finders])
-
-    sizes = [len(centres.ids) for centres, _ in runs]
-    totals = np.split(blocks.total(measure).reshape(sum(sizes), -1), np.cumsum(sizes)[:-1])
-    return [finish_step(number, centres, total) for (centres, _), total in zip(runs, totals, strict=True)]
+    finders = [[CentreFinder(centres.positions) for centres in run if centres is not None] for run in runs]
+    steps = []
+    for (centres, _), total in zip(runs, _total_per_centre(blocks, _measure_step, finders), strict=True):
+        costs, changed, tallies = total[:, 0], total[:, 1], total[:, 2:]
+        means = centres.moved_to(tally_means(tallies, centres.positions))
+        steps.append(Step(number, centres, means, tallies[:, 0].astype(np.int64), costs, int(changed.sum())))
+    return steps
 
 
-def measure_step(points: np.ndarray, find: CentreFinder, find_earlier: CentreFinder | None) -> np.ndarray:
+def _measure_step(points: np.ndarray, find: CentreFinder, find_earlier: CentreFinder | None = None) -> np.ndarray:
     """One block's share of a step. Per centre: cost, points that changed to it, and the tally of its points."""
     labels, k = find(points), len(find.centres)
     changed = labels if find_earlier is None else labels[labels != find_earlier(points)]
@@ -156,8 +177,8 @@ def measure_step(points: np.ndarray, find: CentreFinder, find_earlier: CentreFin
     return np.column_stack([costs, np.bincount(changed, minlength=k), tally(points, labels, k)])
 
 
-def finish_step(number: int, centres: Centres, total: np.ndarray) -> Step:
-    """The step that the summed results of ``measure_step`` describe."""
-    costs, changed, tallies = total[:, 0], total[:, 1], total[:, 2:]
-    means = centres.moved_to(tally_means(tallies, centres.positions))
-    return Step(number, centres, means, tallies[:, 0].astype(np.int64), costs, int(changed.sum()))
+def _total_per_centre(blocks: PointBlocks, measure: Callable, models: Sequence[Sequence]) -> list[np.ndarray]:
+    """Sum ``measure(points, *model)`` for all models in one pass. A model begins with its ``CentreFinder``."""
+    sizes = [len(model[0].centres) for model in models]
+    total = blocks.total(lambda points: np.concatenate([measure(points, *model) for model in models]))
+    return np.split(total.reshape(sum(sizes), -1), np.cumsum(sizes)[:-1])

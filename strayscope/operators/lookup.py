@@ -5,14 +5,14 @@ Everything here checks that size first: a small table is held in memory and broa
 one stays on the cluster and is joined by a shuffle that spreads hot keys.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strayscope.functions.expressions import aggregate, quote, with_columns
+from strayscope.functions.expressions import aggregate, quote, quoted, with_columns
 from strayscope.settings import GROUP_ROWS, SMALL_TABLE_ROWS
 from strayscope.sources.workspace import materialize
 
@@ -56,11 +56,26 @@ def lookup_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str
     return _salted_join(rows, side, list(keys), how)
 
 
+def by_group_size(
+    rows: DataFrame,
+    keys: Sequence[str],
+    bounded: Callable[[DataFrame], DataFrame],
+    large: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Apply ``bounded`` to the groups that one task may hold whole, ``large`` to the others, and unite the results."""
+    sizes = aggregate(rows, keys, {"_size": "count(*)"})
+    oversized = settle(sizes.where(f"_size > {GROUP_ROWS.of(rows.sparkSession)}").drop("_size"))
+    if oversized.isEmpty():
+        return bounded(rows)
+    rest, spread = (lookup_join(rows, oversized, keys, how).select(*quoted(rows.columns)) for how in ("anti", "semi"))
+    return bounded(rest).unionByName(large(spread))
+
+
 def spread_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by key for work that is heavy per row, which adaptive coalescing would starve of tasks."""
     spark = rows.sparkSession
     n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(n_tasks, *map(quote, keys))
+    return rows.repartition(n_tasks, *quoted(keys))
 
 
 def _in_memory(rows: DataFrame) -> DataFrame | None:
@@ -71,7 +86,7 @@ def _in_memory(rows: DataFrame) -> DataFrame | None:
 
 
 def _salted_join(rows: DataFrame, side: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """A shuffle join in which each of the most frequent keys is spread over many tasks.
+    """A shuffle join in which each of the most frequent keys, and null, is spread over many tasks.
 
     The salt is the input partition's number: it separates identical rows, and a retried task
     gives every row the same salt again.
@@ -85,6 +100,7 @@ def _salted_join(rows: DataFrame, side: DataFrame, keys: list[str], how: str) ->
     def salted(frame: DataFrame, salt: str) -> DataFrame:
         return with_columns(frame.join(hottest, keys, "left"), {"_salt": salt}).drop("_n_salts")
 
-    spread = salted(rows, "spark_partition_id() % coalesce(_n_salts, 1)")
+    matches_nothing = " OR ".join(f"{name} IS NULL" for name in quoted(keys))
+    spread = salted(rows, f"IF({matches_nothing}, spark_partition_id(), spark_partition_id() % coalesce(_n_salts, 1))")
     copies = salted(side, "explode(sequence(0L, coalesce(_n_salts, 1) - 1))")
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")

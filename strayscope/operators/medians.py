@@ -1,26 +1,26 @@
 """Exact medians of groups of any size, and the outlier test that rests on them.
 
-Spark's own ``median`` holds all the values of a group in one task. Here each pass counts a group's
-values into equal buckets and keeps only the bucket with the middle rank, so only counts are
-shuffled. A pass narrows the search thousands of times.
+Spark's own ``median`` holds all the values of a group in one task, so it serves only groups of
+bounded size. For the others each pass counts the values into equal buckets and keeps the bucket with
+the middle rank. Only counts are shuffled, and a pass narrows the search thousands of times.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from strayscope.functions.expressions import aggregate, double, quote, quoted, with_columns
+from strayscope.functions.expressions import aggregate, double, quoted, sq_distance, with_columns
 from strayscope.kernels.means import NO_SPREAD
-from strayscope.operators.centroids import centre_columns, with_sq_dist
-from strayscope.operators.lookup import lookup_join, settle
+from strayscope.operators.centroids import centre_columns
+from strayscope.operators.lookup import by_group_size, lookup_join, settle
 from strayscope.operators.outliers import require_threshold
 from strayscope.settings import CLUSTER, GROUP_ROWS, N_STDEV, XY
 
 # Turns the median absolute deviation of normal data into its standard deviation.
 MAD_TO_STDEV = 1.4826
 
-_MOST_BUCKETS = 16_384
+_MOST_BUCKETS = 4096
 
 
 def exact_medians(rows: DataFrame, columns: Sequence[str], names: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -54,13 +54,25 @@ def flag_by_medians(
 ) -> DataFrame:
     """Add ``sq_dist`` and ``outlier`` with medians in place of means, so extreme points cannot mask others."""
     require_threshold(n_stdev)
-    measured = with_sq_dist(points, exact_medians(points, features, centre_columns(features), by), features, by)
-    typical = lookup_join(measured, exact_medians(measured, ["sq_dist"], ["_typical"], by), by)
-    deviating = with_columns(typical, {"_deviation": "abs(sq_dist - _typical)"})
-    judged = lookup_join(deviating, exact_medians(deviating, ["_deviation"], ["_mad"], by), by)
+    centres = centre_columns(features)
     spread = f"({double(MAD_TO_STDEV)} * _mad)"
     is_outlier = f"{spread} > {double(NO_SPREAD)} * _typical AND sq_dist > _typical + {double(n_stdev)} * {spread}"
-    return judged.selectExpr(*quoted(points.columns), "sq_dist", f"int({is_outlier}) AS outlier")
+
+    def by_window(rows: DataFrame, columns: Sequence[str], names: Sequence[str]) -> DataFrame:
+        window = f"OVER (PARTITION BY {', '.join(quoted(by))})"
+        medians = [f"median(double({column})) {window}" for column in quoted(columns)]
+        return with_columns(rows, dict(zip(names, medians, strict=True)))
+
+    def by_search(rows: DataFrame, columns: Sequence[str], names: Sequence[str]) -> DataFrame:
+        return lookup_join(rows, exact_medians(rows, columns, names, by), by)
+
+    def flag(with_medians: Callable[..., DataFrame], rows: DataFrame) -> DataFrame:
+        rows = with_columns(with_medians(rows, features, centres), {"sq_dist": sq_distance(features, centres)})
+        rows = with_columns(with_medians(rows, ["sq_dist"], ["_typical"]), {"_deviation": "abs(sq_dist - _typical)"})
+        rows = with_medians(rows, ["_deviation"], ["_mad"])
+        return rows.selectExpr(*quoted(points.columns), "sq_dist", f"int({is_outlier}) AS outlier")
+
+    return by_group_size(points, by, bounded=partial(flag, by_window), large=partial(flag, by_search))
 
 
 def _narrow(values: DataFrame, searches: DataFrame, keys: list[str], n_buckets: int) -> DataFrame:
@@ -69,11 +81,12 @@ def _narrow(values: DataFrame, searches: DataFrame, keys: list[str], n_buckets:
     A search with few values left gives each its own bucket. If the two ranks fall in different
     buckets, they are the greatest value of the first and the least of the second.
     """
+    # Clipping keeps the differences finite; it only coarsens the outermost buckets.
     value, low, high = (f"least(greatest({name}, -1e307), 1e307)" for name in ("_value", "_low", "_high"))
-    bucket = f"IF(_n <= {n_buckets} OR {low} = {high}, _value, rint(({value} - {low}) / ({high} - {low}) * {n_buckets}))"
-    inside = with_columns(lookup_join(values, searches, keys).where("_value BETWEEN _low AND _high"), {"_bucket": bucket})
+    position = f"rint(({value} - {low}) / ({high} - {low}) * {n_buckets})"
+    inside = lookup_join(values, searches, keys).where("_value BETWEEN _low AND _high")
     buckets = aggregate(
-        inside,
+        with_columns(inside, {"_bucket": f"IF(_n <= {n_buckets} OR {low} = {high}, _value, {position})"}),
         [*keys, "_bucket"],
         {
             "_n": "count(*)",
@@ -83,7 +96,7 @@ def _narrow(values: DataFrame, searches: DataFrame, keys: list[str], n_buckets:
             "_last_rank": "first(_last_rank)",
         },
     )
-    before = f"sum(_n) OVER (PARTITION BY {', '.join(map(quote, keys))} ORDER BY _bucket ROWS UNBOUNDED PRECEDING) - _n"
+    before = f"sum(_n) OVER (PARTITION BY {', '.join(quoted(keys))} ORDER BY _bucket ROWS UNBOUNDED PRECEDING) - _n"
     middle = with_columns(buckets, {"_before": before}).where("_before < _last_rank AND _before + _n >= _first_rank")
     return aggregate(
         middle,

@@ -107,9 +107,11 @@ class _Method:
         return flag_outliers(labelled, self.features, ["_group", "cluster_id"], self.n_stdev)
 
     def _label_whole_group(self, points: np.ndarray) -> np.ndarray:
-        if cluster_count(len(points), self.most_clusters) == 1:
+        k, whole = cluster_count(len(points), self.most_clusters), Sketch.of(points)
+        if k == 1:
             return np.zeros(len(points), dtype=np.int64)
-        whole = Sketch.of(points)
+        if len(points) <= sketch_size(k):
+            return nearest(points, fit_centres(points, whole.weights, k, self.seed))
         return nearest(points, refine_centres(points, whole.weights, self._fit([whole])))
 
     def _fit(self, parts: Sequence[Sketch]) -> np.ndarray:
@@ -122,7 +124,8 @@ class _Method:
 
         def as_row(shard: tuple[pa.Scalar, ...], parts: Sequence[Sketch]) -> pa.Table:
             sketch = condense(parts, sketch_size(self.most_clusters)).to_bytes()
-            return pa.table({"_group": pa.repeat(shard[0], 1), "_shard": [shard[1].as_py() // FAN_IN], "sketch": [sketch]})
+            group, number = shard
+            return pa.table({"_group": pa.repeat(group, 1), "_shard": [number.as_py() // FAN_IN], "sketch": [sketch]})
 
         def sketches_in(rows: pa.Table) -> list[Sketch]:
             return [Sketch.from_bytes(data) for data in rows["sketch"].to_pylist()]

@@ -85,7 +85,8 @@ def _cell_index(feature: str, radius: float) -> str:
 
 def _neighbours(boxes: DataFrame) -> DataFrame:
     shifts = ", ".join(f"struct(a__cell_x + {dx} AS b__cell_x, a__cell_y + {dy} AS b__cell_y)" for dx, dy in _OFFSETS)
-    return _as_end(boxes, "a").selectExpr("*", f"inline(array({shifts}))").join(_as_end(boxes, "b"), prefixed("b_", _CELL))
+    reaching = _as_end(boxes, "a").selectExpr("*", f"inline(array({shifts}))")
+    return reaching.join(_as_end(boxes, "b"), prefixed("b_", _CELL))
 
 
 def _compare(pairs: DataFrame, max_sq_dist: float, *carried: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from strayscope.functions.expressions import aggregate, double, quote, quoted, with_columns
 from strayscope.kernels.distances import chunks, matrix, sq_distances
 from strayscope.kernels.sketch import weighted_means
+from strayscope.operators.blocks import PointBlocks
 from strayscope.operators.centroids import centre_columns, centroids, relabel
 from strayscope.operators.kmeans import Step, fit_many
 from strayscope.operators.linkage import nested_cuts, require_group_count
@@ -42,8 +43,7 @@ class _Groups(NamedTuple):
     @classmethod
     def from_step(cls, step: Step) -> "_Groups":
         used = step.counts > 0
-        spreads = np.maximum(step.costs[used] / step.counts[used] - step.sq_moves[used], 0)
-        return cls(step.means.ids[used], step.counts[used], step.means.positions[used], spreads)
+        return cls(step.means.ids[used], step.counts[used], step.means.positions[used], step.spreads[used])
 
     def merged(self, new_ids: np.ndarray) -> "_Groups":
         ids, labels = np.unique(new_ids, return_inverse=True)
@@ -98,7 +98,8 @@ def compare_cluster_counts(
 ) -> DataFrame:
     """Fit k-means for each ``k`` in shared passes. Gives its centres, cost and silhouette; the best is ``chosen``."""
     counts = sorted(set(counts))
-    fits = fit_many(points, features, [(k, seed) for k in counts])
+    with PointBlocks(points, features) as blocks:
+        fits = fit_many(blocks, [(k, seed) for k in counts])
     by_label = {f"_cluster_{k}": fit for k, fit in zip(counts, fits, strict=True)}
     labelled = assign_each(points, {label: fit.centres for label, fit in by_label.items()}, features)
     labellings = [(_Groups.from_step(fit), label) for label, fit in by_label.items()]
@@ -126,8 +127,8 @@ def agreement(sizes: DataFrame, left: str, right: str) -> DataFrame:
     margins = cells.cube(quote(left), quote(right)).agg(
         F.expr("grouping_id() AS margin"), F.expr("CAST(sum(n_points) AS decimal(18, 0)) AS n")
     )
-    pairs = {row.margin: int(row.pairs) for row in aggregate(margins, ["margin"], {"pairs": "sum(n * (n - 1))"}).collect()}
-    in_both, in_left, in_right, in_all = (pairs.get(margin, 0) for margin in range(4))
+    pairs = dict(aggregate(margins, ["margin"], {"n_pairs": "sum(n * (n - 1))"}).collect())
+    in_both, in_left, in_right, in_all = (int(pairs.get(margin, 0)) for margin in range(4))
     denominator = in_all * (in_left + in_right) - 2 * in_left * in_right
     index = Fraction(2 * (in_all * in_both - in_left * in_right), denominator) if denominator else 1
     return with_columns(cells, {"adjusted_rand": double(index)})

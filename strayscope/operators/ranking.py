@@ -28,17 +28,23 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, by: Sequenc
 
 
 def first_rows(rows: DataFrame, order_by: Sequence[str], limit: int, name: str, by: Sequence[str]) -> DataFrame:
-    """The first ``limit`` rows of each group, numbered from 1.
+    """The first ``limit`` rows of each group, numbered from 1, without sorting the groups.
 
-    Up to a threshold Spark applies the limit in every task before the shuffle, so a hot group
-    costs no more than any other.
+    One scan deals each group into ``limit`` lots and finds the best value in each. At least
+    ``limit`` rows are as good as the worst of those, so only the few that are need ranking. Should
+    ties leave many, Spark still applies a small limit in every task before the shuffle.
     """
     if limit < 1:
         raise ValueError(f"the number of rows per group must be at least 1, got {limit}")
+    lead = quote(order_by[0])
+    dealt = with_columns(rows, {"_lot": f"pmod(xxhash64({', '.join(quoted(order_by))}), {limit})"})
+    lots = aggregate(dealt, [*by, "_lot"], {"_best": f"min({lead})"})
+    cutoffs = aggregate(lots, by, {"_cutoff": f"IF(count(_best) = {limit}, max(_best), NULL)"})
+    contenders = lookup_join(rows, cutoffs, by, "left").where(f"({lead} > _cutoff) IS NOT TRUE").drop("_cutoff")
     if limit <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        numbered = with_columns(rows, {name: f"row_number() {_over(by, order_by)}"})
+        numbered = with_columns(contenders, {name: f"row_number() {_over(by, order_by)}"})
     else:
-        numbered = number_rows(rows, order_by, name, by)
+        numbered = number_rows(contenders, order_by, name, by)
     return numbered.where(f"{quote(name)} <= {limit}")
 
 

@@ -24,16 +24,16 @@ def sweep_thresholds(points: DataFrame, thresholds: Sequence[float], features: S
 
 
 def tune_threshold(scored: DataFrame, thresholds: Sequence[float]) -> DataFrame:
-    """Judge each ``n_stdev`` on points with a ``z_score`` and a known ``is_anomaly``.
+    """Try each ``n_stdev`` on points with a ``z_score`` and a known ``is_anomaly``.
 
     The highest F1 is ``chosen``; among equals, the threshold that flags least.
     """
     thresholds = np.unique(np.array(thresholds, dtype=np.float64))
     exceeded = " + ".join(f"int(z_score > {double(n_stdev)})" for n_stdev in thresholds)
-    levels = aggregate(scored.selectExpr("is_anomaly", f"{exceeded} AS level"), ["is_anomaly", "level"], {"n": "count(*)"})
+    levels = scored.selectExpr("is_anomaly", f"{exceeded} AS n_exceeded").groupBy("is_anomaly", "n_exceeded").count()
     counts = np.zeros((2, len(thresholds) + 1), dtype=np.int64)
-    for is_anomaly, level, n_points in levels.collect():
-        counts[int(is_anomaly), level] = n_points
+    for is_anomaly, n_exceeded, n_points in levels.collect():
+        counts[int(is_anomaly), n_exceeded] = n_points
     unflagged = counts.cumsum(axis=1)
     false_pos, true_pos = unflagged[:, -1:] - unflagged[:, :-1]
     false_neg = unflagged[1, :-1]

@@ -12,25 +12,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from strayscope.functions.expressions import aggregate, quote, quoted, with_columns
+from strayscope.functions.expressions import quoted
 from strayscope.kernels.distances import matrix
 from strayscope.kernels.means import outlier_mask
 from strayscope.operators.centroids import centre_columns
-from strayscope.operators.lookup import lookup_join, settle
+from strayscope.operators.lookup import by_group_size, lookup_join, settle
 from strayscope.operators.outliers import distance_stats, is_outlier, require_threshold, sq_dist_limit
-from strayscope.settings import CLUSTER, GROUP_ROWS, N_STDEV, XY
+from strayscope.settings import CLUSTER, N_STDEV, XY
 
 
 def trim_outliers(points: DataFrame, features: Sequence[str] = XY, n_stdev: float = N_STDEV) -> DataFrame:
     """Remove all outliers and test again until none is left. Adds ``removed_in``: the test, from 1, or null."""
     require_threshold(n_stdev)
-    sizes = aggregate(points, CLUSTER, {"n_points": "count(*)"})
-    large = settle(sizes.where(f"n_points > {GROUP_ROWS.of(points.sparkSession)}").select(*CLUSTER))
-    if large.isEmpty():
-        return _trim_in_tasks(points, features, n_stdev)
-    bounded = _trim_in_tasks(lookup_join(points, large, CLUSTER, "left_anti"), features, n_stdev)
-    trimmed = bounded.unionByName(_trim_by_aggregates(points, large, features, n_stdev))
-    return trimmed.select(*quoted(points.columns), "removed_in")
+    return by_group_size(
+        points,
+        CLUSTER,
+        bounded=lambda rows: _trim_in_tasks(rows, features, n_stdev),
+        large=lambda rows: _trim_by_aggregates(rows, features, n_stdev),
+    )
 
 
 def _trim_in_tasks(points: DataFrame, features: Sequence[str], n_stdev: float) -> DataFrame:
@@ -48,28 +47,31 @@ def _trim_in_tasks(points: DataFrame, features: Sequence[str], n_stdev: float) -
     return points.groupBy(*CLUSTER).applyInArrow(trim_cluster, schema)
 
 
-def _trim_by_aggregates(points: DataFrame, clusters: DataFrame, features: Sequence[str], n_stdev: float) -> DataFrame:
+def _trim_by_aggregates(points: DataFrame, features: Sequence[str], n_stdev: float) -> DataFrame:
     """Each test leaves a fence, a centre and a limit, and a point is removed by the first fence it is outside.
 
-    Only the list of fences changes between tests; the points are neither shuffled nor rewritten.
+    Only the clusters' lists of fences change between tests; the points are neither shuffled nor rewritten.
     """
-    centres = centre_columns(features)
-    gaps = [f"(double({quote(name)}) - fence.{quote(centre)})" for name, centre in zip(features, centres, strict=True)]
-    is_outside = f"fence -> {' + '.join(f'{gap} * {gap}' for gap in gaps)} > fence.sq_radius"
-    fence = f"struct({', '.join(quoted(centres))}, {sq_dist_limit(n_stdev)} AS sq_radius)"
-    fence_type = ", ".join(f"{name}: double" for name in [*quoted(centres), "sq_radius"])
-
-    state = clusters.selectExpr(*CLUSTER, f"CAST(array() AS array<struct<{fence_type}>>) AS _fences", "true AS _going")
-    while not (going := state.where("_going")).isEmpty():
-        present = lookup_join(points, settle(going), CLUSTER).where(f"NOT exists(_fences, {is_outside})")
+    fence = f"array({', '.join(quoted(centre_columns(features)))}, {sq_dist_limit(n_stdev)})"
+
+    def new_fences(present: DataFrame) -> DataFrame:
         stats = distance_stats(present, features, also={"_farthest": "max(sq_dist)"})
-        new = stats.where(is_outlier(n_stdev, "_farthest")).selectExpr(*CLUSTER, f"{fence} AS _fence")
-        state = settle(
-            lookup_join(state, new, CLUSTER, "left").selectExpr(
-                *CLUSTER,
-                "IF(_fence IS NULL, _fences, array_append(_fences, _fence)) AS _fences",
-                "_fence IS NOT NULL AS _going",
-            )
-        )
-    removed_in = f"int(nullif(array_position(transform(_fences, {is_outside}), true), 0))"
-    return with_columns(lookup_join(points, state, CLUSTER), {"removed_in": removed_in}).drop("_fences", "_going")
+        return settle(stats.where(is_outlier(n_stdev, "_farthest")).selectExpr(*CLUSTER, f"{fence} AS _fence"))
+
+    fences, n_tests = settle(new_fences(points).selectExpr(*CLUSTER, "array(_fence) AS _fences")), 1
+    while not (going := fences.where(f"size(_fences) = {n_tests}")).isEmpty():
+        present = lookup_join(points, going, CLUSTER).where(f"{_first_crossed(features, n_tests)} IS NULL")
+        extended = "IF(_fence IS NULL, _fences, concat(_fences, array(_fence))) AS _fences"
+        fences = settle(lookup_join(fences, new_fences(present), CLUSTER, "left").selectExpr(*CLUSTER, extended))
+        n_tests += 1
+    tested = lookup_join(points, fences, CLUSTER, "left")
+    return tested.selectExpr(*quoted(points.columns), f"{_first_crossed(features, n_tests)} AS removed_in")
+
+
+def _first_crossed(features: Sequence[str], n_fences: int) -> str:
+    cases = []
+    for test in range(n_fences):
+        fence = f"get(_fences, {test})"
+        terms = [f"pow({name} - get({fence}, {axis}), 2)" for axis, name in enumerate(quoted(features))]
+        cases.append(f"WHEN {' + '.join(terms)} > get({fence}, {len(features)}) THEN {test + 1}")
+    return f"CASE {' '.join(cases)} END"

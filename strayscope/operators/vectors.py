@@ -13,7 +13,9 @@ from strayscope.settings import N_STDEV
 def keep_finite_vectors(rows: DataFrame, column: str, n_axes: int) -> DataFrame:
     """Keep the rows whose array has exactly ``n_axes`` elements, all finite."""
     vector = quote(column)
-    return rows.where(f"size({vector}) = {n_axes} AND forall({vector}, value -> abs(value) < double('inf'))")
+    # ``array_contains`` gives null, not false, if the array holds a null. Unlike ``forall`` it is compiled.
+    is_finite = f"array_max({vector}) < double('inf') AND NOT array_contains({vector}, float('-inf'))"
+    return rows.where(f"size({vector}) = {n_axes} AND {is_finite}")
 
 
 def score_vectors(points: DataFrame, column: str, by: Sequence[str], n_stdev: float = N_STDEV) -> DataFrame:
@@ -22,7 +24,8 @@ def score_vectors(points: DataFrame, column: str, by: Sequence[str], n_stdev: fl
     Scaling is linear, so one pass over the raw values gives both the bounds and the centroids.
     """
     values = points.selectExpr(*quoted(by), f"posexplode(CAST({quote(column)} AS array<double>)) AS (_axis, _value)")
-    axes = settle(aggregate(values, [*by, "_axis"], {"_mean": mean("_value"), "_low": "min(_value)", "_high": "max(_value)"}))
+    summary = {"_mean": mean("_value"), "_low": "min(_value)", "_high": "max(_value)"}
+    axes = settle(aggregate(values, [*by, "_axis"], summary))
     ranges = sorted(aggregate(axes, ["_axis"], {"span": "max(_high) - min(_low)"}).collect())
     spans = f"array({', '.join(double(axis.span or 1.0) for axis in ranges) or '1D'})"
     centres = settle(aggregate(axes, by, {"_centre": "sort_array(collect_list(struct(_axis, _mean)))._mean"}))

@@ -1,4 +1,4 @@
-"""Queries that judge a clustering or give the data for drawing it."""
+"""Queries that assess a clustering or give the data for drawing it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -120,7 +120,7 @@ AGREEMENT_SQL = sql.statement(
 
 
 def distance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The squared distances of points to their centroids in 100 bins, to judge the outlier threshold."""
+    """The squared distances of points to their centroids in 100 bins, to check the outlier threshold."""
     points = inputs.labelled_points(spark, data_dir)
     return histogram(with_sq_dist(points, settle(centroids(points))), "sq_dist", HISTOGRAM_BINS)
 

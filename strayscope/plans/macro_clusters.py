@@ -19,7 +19,7 @@ from strayscope.plans import sql_parts as sql
 from strayscope.settings import CLUSTER, XY
 from strayscope.sources.stored import StoredTable
 from strayscope.sources.tables import read_table
-from strayscope.sources.workspace import new_folder
+from strayscope.sources.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +52,7 @@ CENTROID_DISTANCES_SQL = sql.statement(
 
 def closest_cluster_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two micro-clusters with the nearest centroids: the first that any bottom-up merge would join."""
-    tree = spanning_tree(settle(centroids(inputs.labelled_points(spark, data_dir))))
+    tree = spanning_tree(centroids(inputs.labelled_points(spark, data_dir)))
     return tree.orderBy(*EDGE_ORDER).limit(1).selectExpr("a AS cluster_a", "b AS cluster_b", "sq_dist")
 
 
@@ -128,7 +128,7 @@ def fine_grid_single_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """The occupied cells of a 500 by 500 grid merged into five groups, for shapes too fine for 150 centres."""
     points, _ = normalize(inputs.plane_points(spark, data_dir))
     x_bin, y_bin = (bin_index(name, 0, 1, FINE_GRID_SIDE) for name in XY)
-    cells = settle(centroids(with_columns(points, {"cluster_id": f"{FINE_GRID_SIDE} * {x_bin} + {y_bin}"})))
+    cells = materialize(centroids(with_columns(points, {"cluster_id": f"{FINE_GRID_SIDE} * {x_bin} + {y_bin}"})))
     return relabel(cells.select("cluster_id", "n_points"), linkage.single_link(cells))
 
 

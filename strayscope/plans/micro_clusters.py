@@ -60,7 +60,7 @@ KMEANS_LABELS_SQL = sql.statement(
 
 
 def kmeans_convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cost, changed labels, empty centres and longest move of each k-means step, to judge whether 20 are enough."""
+    """Cost, changed labels, empty centres and longest move of each k-means step, to see whether 20 are enough."""
     points, bounds = inputs.scaled_plane_points(spark, data_dir)
     steps = list(lloyd_steps(points, inputs.start_centres(spark, data_dir, bounds), count_changes=True))
     return local_frame(

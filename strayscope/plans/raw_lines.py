@@ -22,7 +22,7 @@ CSV_FIELDS_SQL = sql.statement(sql.LINES, "SELECT x_text, y_text FROM fields WHE
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line's two fields as numbers, judged one by one, which shows what a half-usable line still holds."""
+    """Each line's two fields as numbers, tested one by one, which shows what a half-usable line still holds."""
     lines = read_table(spark, data_dir, "point_lines").withColumn("fields", csv_fields("line_text"))
     return cleaning.coerce_numeric(lines.selectExpr("line_id", "fields.x_text AS x", "fields.y_text AS y"))
 

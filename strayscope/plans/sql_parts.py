@@ -77,10 +77,10 @@ def nearest(name: str, points: str, centres: str, key: str = "cluster_id") -> st
           FROM {points} p))"""
 
 
-# Arrivals in original units, tested against the clustered points, as ``judged``.
-JUDGED_ARRIVALS = f"""{LABELLED}, {scored()}, {BOUNDS}, {ARRIVALS}, {scaled("scaled_arrivals", "arrivals")},
+# Arrivals in original units, tested against the clustered points, as ``tested``.
+TESTED_ARRIVALS = f"""{LABELLED}, {scored()}, {BOUNDS}, {ARRIVALS}, {scaled("scaled_arrivals", "arrivals")},
 {nearest("matched", "scaled_arrivals", "centroids")},
-judged AS (
+tested AS (
     SELECT a.*, s.cluster_id, m.nearest_sq_dist AS sq_dist, (m.nearest_sq_dist > s.sq_dist_limit)::INTEGER AS outlier
     FROM arrivals a JOIN matched m USING (arrival_id) JOIN stats s ON s.cluster_id = m.nearest_id)"""
 
@@ -93,7 +93,7 @@ pairs AS MATERIALIZED (
 merges(n_groups, labels, slot_a, slot_b, sq_dist) AS (
     SELECT count(*), list(slot ORDER BY slot), NULL::BIGINT, NULL::BIGINT, NULL::DOUBLE FROM slots
     UNION ALL
-    SELECT n_groups - 1, [CASE WHEN l IN (la, lb) THEN least(la, lb) ELSE l END FOR l IN labels], slot_a, slot_b, sq_dist
+    SELECT n_groups - 1, [if(l IN (la, lb), least(la, lb), l) FOR l IN labels], slot_a, slot_b, sq_dist
     FROM (SELECT m.n_groups, m.labels, p.*, m.labels[p.slot_a] AS la, m.labels[p.slot_b] AS lb
           FROM merges m JOIN pairs p ON m.labels[p.slot_a] <> m.labels[p.slot_b]
           ORDER BY p.sq_dist, p.slot_a, p.slot_b LIMIT 1)),

@@ -30,7 +30,7 @@ def score_new_points(spark: SparkSession, data_dir: str, output_dir: str | None
     return table.read()
 
 
-ARRIVAL_SCORES_SQL = sql.statement(sql.JUDGED_ARRIVALS, "SELECT arrival_id, cluster_id, sq_dist, outlier FROM judged")
+ARRIVAL_SCORES_SQL = sql.statement(sql.TESTED_ARRIVALS, "SELECT arrival_id, cluster_id, sq_dist, outlier FROM tested")
 
 
 def fit_save_and_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

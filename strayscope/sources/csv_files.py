@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strayscope.functions.expressions import quote
 from strayscope.functions.parsing import CSV_OPTIONS, CSV_SCHEMA
+from strayscope.sources.files import even_files
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
@@ -16,4 +17,5 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
 
 def write_lines(lines: DataFrame, column: str, path: str) -> None:
     """Write a text column unchanged, one line per row, to a new folder. A null is an empty line."""
-    lines.select(quote(column)).write.text(path)
+    _, rows_per_file = even_files(lines)
+    lines.select(quote(column)).write.option("maxRecordsPerFile", rows_per_file).text(path)

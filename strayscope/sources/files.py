@@ -1,9 +1,20 @@
-"""The few file system calls that DataFrames lack. They work on any store that Spark can read."""
+"""Listing, ordering and sizing files, on any store that Spark can read."""
 
 import time
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_LEAST_FILE_ROWS = 50_000
+
+
+def even_files(rows: DataFrame, n_readings: int = 1) -> tuple[int, int]:
+    """How many files, of how many rows, give every core work when the rows are read in ``n_readings`` parts."""
+    n_rows = max(rows.count(), 1)
+    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, ceil(rows.rdd.getNumPartitions() / n_readings))
+    n_files = n_readings * min(n_tasks, ceil(n_rows / n_readings / _LEAST_FILE_ROWS))
+    return n_files, ceil(n_rows / n_files)
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:

@@ -34,12 +34,13 @@ class StoredTable:
     A write with a ``label`` happens at most once, so a step or stream batch can safely run again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", **options: str):
         if file_format not in _FORMAT_OPTIONS:
             raise ValueError(f"the file format must be one of {sorted(_FORMAT_OPTIONS)}, got {file_format!r}")
         self.spark = spark
         self.path = path
         self._format = file_format
+        self._options = _FORMAT_OPTIONS[file_format] | options
         self._schema = None
 
     def commits(self) -> list[Commit]:
@@ -79,7 +80,7 @@ class StoredTable:
         if not commits:
             raise FileNotFoundError(f"no finished table at {self.path}")
         paths = [commit.path for commit in commits]
-        rows = self.spark.read.load(paths, self._format, self._schema, **_FORMAT_OPTIONS[self._format])
+        rows = self.spark.read.load(paths, self._format, self._schema, **self._options)
         self._schema = rows.schema
         return rows
 
@@ -93,7 +94,7 @@ class StoredTable:
         folder = f"{self.path}/{number:010d}.{kind}.{label or ''}.{uuid.uuid4().hex[:8]}"
         writer = (rows.coalesce(1) if rows.isLocal() else rows).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(folder, self._format, **_FORMAT_OPTIONS[self._format])
+        writer.save(folder, self._format, **self._options)
         self._schema = rows.schema
 
 
@@ -121,13 +122,17 @@ class KeyedTable:
         self._log.replace(rows.selectExpr("*", "-1L AS _commit", "false AS _deleted"), label)
 
     def upsert(self, rows: DataFrame, label: str | None = None, deleted: str | None = None) -> None:
-        """Insert or replace rows. Those whose boolean column ``deleted`` is true remove their key."""
+        """Insert or replace rows. Those whose boolean column ``deleted`` is true remove their key.
+
+        A key may occur more than once among them only if the table has ``newest_by``.
+        """
         live = self._log.live_commits()
         if len(live) > CHANGES_BEFORE_COMPACTION:
             self.compact()
         number = live[-1].number + 1 if live else 0
         marked = with_columns(rows, {"_commit": f"{number}L", "_deleted": deleted or "false"})
-        self._log.append(marked.drop(deleted) if deleted else marked, label)
+        write = self._log.append if live or self._newest_by else self._log.replace
+        write(marked.drop(deleted) if deleted else marked, label)
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot."""

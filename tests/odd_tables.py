@@ -15,7 +15,7 @@ UNUSABLE = [(None, 0.5), (0.5, None), (None, None), (NAN, 0.5), (0.5, INF), (-IN
 # Deliberately malformed lines, made up for the tests.
 LINES = [
     *[None, "", "  ", " \t ", ",", "7", "7,", ",7", '"",7', "7,  ", "x,y", "# note, 1", "#1,2"],
-    *["+5,007", ".5,5.", "1E3,-1e-3", ' 1.5 , 2.5 ', '"1.5"," 2.5"', '1,2,"three, 3",4', "1,2," + "z" * 5000],
+    *["+5,007", ".5,5.", "1E3,-1e-3", " 1.5 , 2.5 ", '"1.5"," 2.5"', '1,2,"three, 3",4', "1,2," + "z" * 5000],
     *["NaN,1", "1,Infinity", "1e999,1", "5d,1", "1f,1", "0x1p3,1", '"1,5",2', '"1,5"', "1;2", "1\t,2", "NULL,null"],
     *["−1,2", "１,2", "1e,2", ".,2", "+,2", "1 2,3", "1_000,2", "1,2", "1,2"],
 ]
@@ -37,7 +37,9 @@ _TYPES = {
     "array<float>": pa.list_(pa.float32()),
 }
 _ALL_SCHEMAS = SCHEMAS | {
-    "wide_points": "point_id bigint, f1 double, f2 double, f3 double, f4 double, f5 double, f6 double, f7 int, f8 double",
+    "wide_points": (
+        "point_id bigint, f1 double, f2 double, f3 double, f4 double, f5 double, f6 double, f7 int, f8 double"
+    ),
     "events": "event_id bigint, value double, props string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
@@ -119,6 +121,6 @@ def write(folder: Path, tables: dict[str, list[tuple]]) -> str:
     for name, rows in tables.items():
         fields = [column.split() for column in _ALL_SCHEMAS[name].split(",")]
         shuffled = [rows[at] for at in np.random.default_rng(0).permutation(len(rows))]
-        columns = {name: pa.array([row[at] for row in shuffled], _TYPES[kind]) for at, (name, kind) in enumerate(fields)}
-        pq.write_table(pa.table(columns), folder / f"{name}.parquet")
+        columns = [pa.array([row[at] for row in shuffled], _TYPES[kind]) for at, (_, kind) in enumerate(fields)]
+        pq.write_table(pa.table(columns, [column for column, _ in fields]), folder / f"{name}.parquet")
     return str(folder)

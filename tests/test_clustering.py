@@ -12,7 +12,7 @@ from strayscope.operators.quality import agreement, cluster_silhouettes
 from strayscope.operators.sampling import random_sample, spread_points
 from strayscope.settings import GROUP_ROWS, SMALL_TABLE_ROWS
 from tests import brute_force, laws
-from tests.tables import centres_frame, physical_plan, points_frame, to_pandas
+from tests.tables import assert_same_rows, centres_frame, physical_plan, points_frame, to_pandas
 
 
 @pytest.fixture(scope="module")
@@ -44,8 +44,7 @@ def test_failed_tasks_change_no_result(bands):
             raise RuntimeError("this executor is lost")
 
     shaky = bands.mapInArrow(fail_once, bands.schema)
-    columns = ["point_id", "cluster_id", "outlier"]
-    assert to_pandas(detect_outliers(shaky), "point_id")[columns].equals(to_pandas(detect_outliers(bands), "point_id")[columns])
+    assert_same_rows(detect_outliers(shaky), detect_outliers(bands).toArrow())
 
 
 @pytest.mark.parametrize("shape", ["even", "squeezed by a wild point", "a third at one position"])
@@ -57,7 +56,8 @@ def test_awkward_distributions_are_clustered_well(spark, shape):
         points[:10_000] = 0.3
     points = brute_force.scale(points)
     frame = points_frame(spark, points).repartition(2)
-    laws.assert_good_kmeans(points, to_pandas(assign(frame, fit_kmeans(frame).centres), "point_id").cluster_id.to_numpy())
+    labelled = to_pandas(assign(frame, fit_kmeans(frame).centres), "point_id")
+    laws.assert_good_kmeans(points, labelled.cluster_id.to_numpy())
 
 
 def test_the_division_of_the_input_does_not_matter(spark, monkeypatch):
@@ -137,8 +137,8 @@ def test_spread_points_take_each_position_once_when_there_are_few(spark):
 
 
 def test_a_sample_has_the_size_asked_for(spark):
-    rows = spark.range(100_000)
-    assert [random_sample(rows, "id", share).count() for share in (0, 0.1, 1)] == [0, pytest.approx(10_000, abs=400), 100_000]
+    sizes = [random_sample(spark.range(100_000), "id", share).count() for share in (0, 0.1, 1)]
+    assert sizes == [0, pytest.approx(10_000, abs=400), 100_000]
 
 
 def test_silhouettes_equal_those_from_all_pairs_of_points(spark):

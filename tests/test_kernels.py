@@ -12,12 +12,14 @@ from strayscope.kernels.split_tree import SplitTree
 from tests import brute_force
 
 # Points on a coarse lattice, so that equal positions and equal distances are common.
-lattice_points = arrays(np.float64, st.tuples(st.integers(1, 40), st.just(2)), elements=st.integers(-1, 9), fill=st.nothing())
+lattice_points = arrays(
+    np.float64, st.tuples(st.integers(1, 40), st.just(2)), elements=st.integers(-1, 9), fill=st.nothing()
+)
 
 
-@given(lattice_points, lattice_points, st.sampled_from([1 / 8, 0.1, 1e-25, 1e25]))
-def test_nearest_breaks_ties_like_brute_force(points, centres, unit):
-    points, centres = points * unit, centres * unit
+@given(lattice_points, lattice_points, st.sampled_from([1 / 8, 0.1, 1e-25, 3e18, 1e25]), st.sampled_from([1, 500]))
+def test_nearest_breaks_ties_like_brute_force(points, centres, unit, n_copies):
+    points, centres = np.tile(points, (n_copies, 1)) * unit, centres * unit
     assert nearest(points, centres).tolist() == brute_force.nearest(points, centres)[0].tolist()
 
 

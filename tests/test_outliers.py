@@ -73,7 +73,8 @@ def test_medians_are_exact(spark, set_limit, group_rows):
         [-1.7e308, 1.7e308, *[1e308] * 31],
         [-0.0, 0.0] * 20,
     ]
-    medians = to_pandas(exact_medians(on_a_line(spark, *groups), ["x", "y"], ["mx", "my"], ["cluster_id"]), "cluster_id")
+    found = exact_medians(on_a_line(spark, *groups), ["x", "y"], ["mx", "my"], ["cluster_id"])
+    medians = to_pandas(found, "cluster_id")
     assert medians.mx.tolist() == [np.median(values) for values in groups]
     assert set(medians.my) == {0}
 

@@ -57,7 +57,8 @@ def by_point(rows, points):
 
 
 def csv_clusters(rows, data_dir):
-    assert_same_rows(rows.select("x", "y"), run_sql(data_dir, f"SELECT x, y FROM ({raw_lines.LINE_STATUS_SQL}) WHERE {FINITE}"))
+    parsed = run_sql(data_dir, f"SELECT x, y FROM ({raw_lines.LINE_STATUS_SQL}) WHERE status = 'ok'")
+    assert_same_rows(rows.select("x", "y"), parsed)
     result = to_pandas(rows)
     points, labels = brute_force.scale(xy(result)), result.cluster_id.to_numpy()
     laws.assert_good_kmeans(points, labels)
@@ -254,7 +255,8 @@ def test_event_outlier_detection(spark, data_dir):
 
 def test_per_feed_outlier_detection(spark, data_dir):
     points = plane_points(data_dir)
-    laws.assert_good_detection_per_feed(by_point(whole_runs.per_feed_outlier_detection(spark, data_dir), points), points)
+    result = by_point(whole_runs.per_feed_outlier_detection(spark, data_dir), points)
+    laws.assert_good_detection_per_feed(result, points)
 
 
 def test_consensus_outliers(spark, data_dir):
@@ -296,3 +298,25 @@ def test_stream_kmeans_update(spark, data_dir):
     result = to_pandas(streams.stream_kmeans_update(spark, data_dir), "centre_id")
     assert (result.centre_id.tolist(), result.n_points.tolist()) == (starts.centre_id.tolist(), counts.tolist())
     np.testing.assert_allclose(xy(result), centres, rtol=1e-12)
+
+
+def test_stream_two_stage_clustering(spark, medium_dir):
+    new = arrivals(medium_dir)
+    clusters = to_pandas(streams.stream_two_stage_clustering(spark, medium_dir))
+    assert clusters.cluster_id.is_unique and clusters.n_points.sum() == len(new)
+    assert clusters.macro_id.notna().tolist() == (clusters.status == "established").tolist()
+    sizes = clusters.groupby("macro_id").n_points.sum()
+    assert len(sizes) == 5 and sizes.min() > 20
+    latest = brute_force.scale(xy(new.nlargest(500, "received_at")), stored_corners(medium_dir))
+    _, sq_dist = brute_force.nearest(latest, xy(clusters.dropna()))
+    assert np.mean(sq_dist <= 0.03**2) > 0.95
+
+
+def test_stream_drift_refit(spark, medium_dir):
+    scores = to_pandas(streams.stream_drift_refit(spark, medium_dir), "arrival_id")
+    unadapted = to_pandas(run_sql(medium_dir, upkeep.ARRIVAL_SCORES_SQL), "arrival_id")
+    assert scores.arrival_id.tolist() == unadapted.arrival_id.tolist()
+    assert scores.sort_values(["received_at", "arrival_id"]).model_version.is_monotonic_increasing
+    is_adapted = scores.model_version > 0
+    assert scores.outlier[~is_adapted].tolist() == unadapted.outlier[~is_adapted].tolist()
+    assert 0 < scores.outlier[is_adapted].sum() < unadapted.outlier[is_adapted].sum() / 2

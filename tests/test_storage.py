@@ -55,14 +55,16 @@ def test_a_late_change_undoes_nothing_even_after_compaction(spark, tmp_path, mon
     monkeypatch.setattr(stored, "CHANGES_BEFORE_COMPACTION", 1)
     table = KeyedTable(spark, str(tmp_path), ["key"], newest_by=["version"])
     for keys, version, gone in [([1, 2, 3], 5, False), ([2], 9, True), ([1, 2], 4, False), ([3], 6, False)]:
-        table.upsert(local_frame(spark, {"key": keys}).selectExpr("*", f"{version} version", f"{gone} gone"), None, "gone")
+        changes = local_frame(spark, {"key": keys}).selectExpr("*", f"{version} AS version", f"{gone} AS gone")
+        table.upsert(changes, deleted="gone")
     assert contents(table.read()) == [(1, 5), (3, 6)]
     assert list(tmp_path.glob("*.snapshot.*"))
 
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster_session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///scratch/"})) == "hdfs:///scratch"
     with pytest.raises(ValueError, match=r"spark\.checkpoint\.dir"):

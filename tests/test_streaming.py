@@ -52,7 +52,7 @@ def test_a_replay_has_several_batches_in_order(spark, odd_dir, tmp_path):
     path, batches = f"{odd_dir}/point_arrivals.parquet", []
     stream = replay(spark, path, SCHEMAS["point_arrivals"], str(tmp_path / "replay"), 3, ["arrival_id"])
     writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(sorted(to_pandas(batch).arrival_id)))
-    writer.option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start().awaitTermination()
+    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
     assert len(batches) > 1
     assert [key for batch in batches for key in batch] == sorted(pq.read_table(path)["arrival_id"].to_pylist())
 
@@ -137,7 +137,8 @@ def test_micro_clusters_that_meet_are_merged(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "inbox")
     inbox.receive([[0.014, 0], [0.016, 0], [0.5, 0.5]], day=1)
     clusters = EvolvingClusters(spark, str(tmp_path), UNIT_SQUARE).catch_up(inbox.stream)
-    assert sorted((row.cluster_id, row.n_points, round(row.x, 9)) for row in clusters.collect()) == [(0, 2, 0.015), (2, 1, 0.5)]
+    found = [(row.cluster_id, row.n_points, round(row.x, 9)) for row in clusters.collect()]
+    assert sorted(found) == [(0, 2, 0.015), (2, 1, 0.5)]
 
 
 def test_drift_brings_a_new_model_that_fits_unseen_points(spark, tmp_path):
