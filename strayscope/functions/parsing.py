@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from strayscope.functions.expressions import quote
 
-# Headerless CSV as RFC 4180 quotes it. A malformed line gives nulls and never stops the read.
-CSV_OPTIONS = {"header": "false", "mode": "PERMISSIVE", "quote": '"', "escape": '"'}
+# Headerless CSV as RFC 4180 quotes it. A malformed line gives nulls. Only more than ``maxColumns``
+# fields would stop the read, so that is set far beyond any plausible line.
+CSV_OPTIONS = {"header": "false", "mode": "PERMISSIVE", "quote": '"', "escape": '"', "maxColumns": "1000000"}
 CSV_SCHEMA = "x_text string, y_text string"
 
 # An ASCII decimal number with optional sign, exponent and surrounding spaces.

@@ -5,9 +5,10 @@ An edit deletes a point or gives its whole new row. Per point the edit with the
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strayscope.functions.expressions import is_finite
-from strayscope.operators.lookup import lookup_join, settle
+from strayscope.operators.lookup import in_memory, lookup_join, settle
 from strayscope.operators.outliers import distance_stats, flag_outliers
 from strayscope.operators.ranking import latest_rows
 from strayscope.settings import CLUSTER, N_STDEV, XY
@@ -84,7 +85,7 @@ class FlagStore:
         touched = settle(edited.selectExpr(both_clusters).dropna().distinct())
 
         columns = [*_POINT, *_VERSION]
-        others = lookup_join(self._flags.read(), touched, CLUSTER).join(edited.select(*_KEY), _KEY, "left_anti")
+        others = _without(lookup_join(self._flags.read(), touched, CLUSTER), edited.select(*_KEY))
         members = others.selectExpr(*columns, "outlier AS old_outlier", "false AS is_edited").unionByName(
             placed.selectExpr(*columns, "old_outlier", "true AS is_edited")
         )
@@ -110,6 +111,13 @@ class FlagStore:
         return materialize(newer.selectExpr("*", is_usable).drop("old_version"))
 
 
+def _without(points: DataFrame, keys: DataFrame) -> DataFrame:
+    """The other points, ready for several scans. Too many keys to broadcast cost one shuffle, not one per scan."""
+    if (few := in_memory(keys)) is not None:
+        return points.join(F.broadcast(few), _KEY, "left_anti")
+    return materialize(points.join(keys, _KEY, "left_anti"))
+
+
 def _unedited(points: DataFrame) -> DataFrame:
     return points.selectExpr(*_POINT, "CAST(NULL AS timestamp_ntz) AS last_edited_at", "bigint(NULL) AS last_edit_id")
 

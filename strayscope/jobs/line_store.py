@@ -51,7 +51,10 @@ class LineStore:
     def load(self, lines: DataFrame) -> dict[str, int]:
         """Add the lines whose ``line_id`` is new, and count them by outcome. This also completes a broken load."""
         if glob(self.spark, f"{self.path}/outcome=*"):
-            lines = lines.join(self.read().select("line_id"), "line_id", "left_anti")
+            # The range lets Parquet statistics skip the stored files that cannot hold these ids.
+            first, last = lines.selectExpr("min(line_id)", "max(line_id)").first()
+            known = self.read().select("line_id").where(F.col("line_id").between(first, last))
+            lines = lines.join(known, "line_id", "left_anti")
         loaded = Observation()
         counts = [F.expr(f"{sql} AS {name}") for name, sql in {"n_lines": "count(*)", **_COUNTS}.items()]
         sort_lines(lines).observe(loaded, *counts).write.partitionBy(*PARTITIONS).parquet(self.path, mode="append")

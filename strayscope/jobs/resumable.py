@@ -1,5 +1,6 @@
 """Scaling, k-means, merging and flagging as one job that can be stopped and resumed."""
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -28,19 +29,22 @@ def cluster_and_flag(
 ) -> DataFrame:
     """Give every usable row a ``cluster_id``, ``macro_id`` and ``outlier``, starting k-means at ``starts``.
 
-    ``output_dir`` belongs to one input and receives the tables ``bounds``, ``centres`` (a version
-    for each finished step) and ``points``. Run again with the same folder, the job takes up the
-    work after the last thing saved and gives the rows that an unbroken run would have.
+    ``output_dir`` receives the tables ``bounds``, ``centres`` (a version for each finished step) and
+    ``points``. Run again with the same folder, the job takes up the work after the last thing saved
+    and gives the rows that an unbroken run would have. It refuses a folder that was begun with
+    other input files or parameters.
     """
     require_group_count(n_groups)
     require_threshold(n_stdev)
     spark = rows.sparkSession
+    points, names = keep_finite(rows, features), prefixed(SCALED, features)
+    identity = sorted(rows.inputFiles()), sorted(starts.inputFiles()), names, n_groups, float(n_stdev), stop
+    run_id = hashlib.sha256(repr(identity).encode()).hexdigest()[:16]
+    bounds = _saved_bounds(points, features, run_id, StoredTable(spark, f"{output_dir}/bounds"))
     result = StoredTable(spark, f"{output_dir}/points")
     if result.exists():
         return result.read()
 
-    points, names = keep_finite(rows, features), prefixed(SCALED, features)
-    bounds = _saved_bounds(points, features, StoredTable(spark, f"{output_dir}/bounds"))
     scaled = bounds.scale(points, SCALED)
     starts = bounds.scale(keep_finite(starts, features), SCALED)
     centres = _saved_centres(scaled, starts, names, stop, StoredTable(spark, f"{output_dir}/centres"))
@@ -53,11 +57,13 @@ def cluster_and_flag(
     return result.read()
 
 
-def _saved_bounds(points: DataFrame, features: Sequence[str], table: StoredTable) -> Bounds:
-    if table.exists():
+def _saved_bounds(points: DataFrame, features: Sequence[str], run_id: str, table: StoredTable) -> Bounds:
+    if table.has(run_id):
         return Bounds.from_table(table.read(), features)
+    if table.exists():
+        raise ValueError(f"{table.path} belongs to a run with other input files or parameters; use a new folder")
     bounds = fit_bounds(points, features)
-    table.replace(bounds.to_table(table.spark))
+    table.replace(bounds.to_table(table.spark), run_id)
     return bounds
 
 

@@ -29,12 +29,21 @@ def fetch_if_small(rows: DataFrame, limit: int | None = None) -> pa.Table | None
     return table if table.num_rows <= limit else None
 
 
+def in_memory(rows: DataFrame) -> DataFrame | None:
+    """A small table as a DataFrame of fixed values, or None if it is not small."""
+    if rows.isLocal():
+        return rows
+    table = fetch_if_small(rows)
+    return None if table is None else rows.sparkSession.createDataFrame(table, rows.schema)
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Compute a summary once: in memory if it is small, else as a table on shared storage.
 
     Every later use then sees the same values. A sum computed twice can differ in its last bit.
     """
-    return _in_memory(rows) or materialize(rows)
+    small = in_memory(rows)
+    return materialize(rows) if small is None else small
 
 
 def slices(rows: DataFrame, key: str) -> Iterator[pa.Table]:
@@ -51,7 +60,7 @@ def lookup_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str
     """Join ``rows`` to a summary of them; ``how`` is inner or one of the left joins."""
     if how in ("inner", "left") and (clashes := set(rows.columns) & set(side.columns) - set(keys)):
         raise ValueError(f"the columns {sorted(clashes)} are reserved here; rename them in the input")
-    if small := _in_memory(side):
+    if (small := in_memory(side)) is not None:
         return rows.join(F.broadcast(small), list(keys), how)
     return _salted_join(rows, side, list(keys), how)
 
@@ -78,13 +87,6 @@ def spread_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(n_tasks, *quoted(keys))
 
 
-def _in_memory(rows: DataFrame) -> DataFrame | None:
-    if rows.isLocal():
-        return rows
-    table = fetch_if_small(rows)
-    return None if table is None else rows.sparkSession.createDataFrame(table, rows.schema)
-
-
 def _salted_join(rows: DataFrame, side: DataFrame, keys: list[str], how: str) -> DataFrame:
     """A shuffle join in which each of the most frequent keys, and null, is spread over many tasks.
 

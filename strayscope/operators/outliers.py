@@ -55,7 +55,7 @@ def distance_stats(
 
     Pass ``centres`` if the centroids are already known; that saves a scan.
     """
-    centres = settle(centres or centroids(points, features, by))
+    centres = settle(centroids(points, features, by) if centres is None else centres)
     carried = {name: f"first({quote(name)})" for name in centres.columns if name not in by}
     measured = with_sq_dist(points.select(*quoted([*by, *features])), centres, features, by)
     return settle(aggregate(measured, by, {**carried, **SPREAD, **(also or {})}))
@@ -70,7 +70,8 @@ def score_outliers(
 ) -> DataFrame:
     """Give each point its cluster's row of ``distance_stats``, ``sq_dist``, ``z_score`` and a 0/1 ``outlier``."""
     verdicts = {"z_score": Z_SCORE, "outlier": f"int({is_outlier(n_stdev)})"}
-    stats = stats or distance_stats(points, features, by)
+    if stats is None:
+        stats = distance_stats(points, features, by)
     return with_columns(with_sq_dist(points, stats, features, by), verdicts)
 
 

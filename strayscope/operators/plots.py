@@ -5,11 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from strayscope.functions.expressions import aggregate, bin_index, double, quote, quoted, with_columns
-from strayscope.operators.lookup import lookup_join, settle
+from strayscope.operators.lookup import lookup_join
 from strayscope.operators.outliers import score_outliers
 from strayscope.operators.ranking import first_rows, number_rows
 from strayscope.operators.scaling import Bounds, measure_bounds
 from strayscope.settings import CLUSTER, N_STDEV, SEED, XY
+from strayscope.sources.workspace import materialize
 
 _NO_RANGE = (0.0, 0.0)
 
@@ -61,7 +62,7 @@ def plot_sample(
     scored = score_outliers(points, features, n_stdev=n_stdev).select(*columns, "n_points")
     ordinary = scored.where("outlier = 0").selectExpr("*", f"xxhash64({quote(key)}, {seed}) AS _ticket")
     drawn = first_rows(ordinary, ["_ticket", key], per_cluster, "_draw", CLUSTER).drop("_ticket", "_draw")
-    picks = settle(scored.where("outlier = 1").unionByName(drawn).selectExpr("*", "1 - outlier AS _is_drawn"))
+    picks = materialize(scored.where("outlier = 1").unionByName(drawn).selectExpr("*", "1 - outlier AS _is_drawn"))
     weights = aggregate(picks, CLUSTER, {"_weight": "try_divide(first(n_points) - sum(outlier), sum(_is_drawn))"})
     numbered = lookup_join(number_rows(picks, ["_is_drawn", key], "sample_no", CLUSTER), weights, CLUSTER)
     return numbered.selectExpr(*columns, "sample_no", "IF(outlier = 1, 1D, _weight) AS weight")

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from strayscope.functions.expressions import aggregate, double, prefixed, quote, quoted, with_columns
 from strayscope.kernels.distances import matrix
 from strayscope.kernels.means import farthest_first
-from strayscope.operators.scaling import measure_bounds
+from strayscope.operators.kmeans import fit_kmeans
+from strayscope.operators.nearest import assign
+from strayscope.operators.scaling import measure_bounds, require_points
 from strayscope.settings import N_MICRO_CLUSTERS, SEED, XY
 
 _FIRST_GRID_SIDE = 64.0
@@ -23,6 +25,26 @@ def random_sample(rows: DataFrame, key: str, share: float, seed: int = SEED) ->
     return rows.where(f"shiftrightunsigned(xxhash64({quote(key)}, {seed}), 11) < {round(share * 2**53)}")
 
 
+def cluster_by_sample(
+    points: DataFrame,
+    key: str,
+    features: Sequence[str] = XY,
+    k: int = N_MICRO_CLUSTERS,
+    share: float = 0.1,
+    least_size: int = 10_000,
+    seed: int = SEED,
+) -> tuple[DataFrame, int]:
+    """Fit k-means to a random ``share`` of the points, or more to reach about ``least_size``, and label them all.
+
+    Returns the points, scaled by the bounds of all of them, with their ``cluster_id``, and the sample's size.
+    """
+    bounds, n_points = measure_bounds(points, features)
+    require_points(n_points, features)
+    scaled = bounds.scale(points)
+    fit = fit_kmeans(random_sample(scaled, key, min(1.0, max(share, least_size / n_points)), seed), features, k, seed)
+    return assign(scaled, fit.means, features), int(fit.counts.sum())
+
+
 def spread_points(points: DataFrame, key: str, k: int = N_MICRO_CLUSTERS, features: Sequence[str] = XY) -> DataFrame:
     """Pick ``k`` points of the plane that leave no region uncovered, numbered as ``centre_id`` in order of ``key``.
 

@@ -16,7 +16,7 @@ from strayscope.operators.scaling import normalize
 from strayscope.operators.spanning_tree import spanning_tree
 from strayscope.plans import inputs
 from strayscope.plans import sql_parts as sql
-from strayscope.settings import CLUSTER, XY
+from strayscope.settings import CLUSTER, N_MACRO_CLUSTERS, XY
 from strayscope.sources.stored import StoredTable
 from strayscope.sources.tables import read_table
 from strayscope.sources.workspace import materialize, new_folder
@@ -93,9 +93,9 @@ def relabel_clusters(spark: SparkSession, data_dir: str, output_dir: str | None
 POINT_GROUPS_SQL = "SELECT p.*, group_id FROM clustered_points p LEFT JOIN cluster_groups USING (cluster_id)"
 
 
-def single_link_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every point with one of five macro-clusters of any shape, merged bottom-up from the micro-clusters."""
-    return linkage.merge_clusters(inputs.labelled_points(spark, data_dir))
+def single_link_merge(spark: SparkSession, data_dir: str, n_groups: int = N_MACRO_CLUSTERS) -> DataFrame:
+    """Every point with one of a few macro-clusters of any shape, merged bottom-up from the micro-clusters."""
+    return linkage.merge_clusters(inputs.labelled_points(spark, data_dir), n_groups)
 
 
 MACRO_LABELS_SQL = sql.statement(_CENTROIDS, sql.LINKAGE, "SELECT * FROM labelled JOIN macro USING (cluster_id)")
@@ -118,10 +118,10 @@ MERGE_HISTORY_SQL = sql.statement(
 )
 
 
-def bisecting_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The centroids of the micro-clusters, split top-down into five groups."""
+def bisecting_reduce(spark: SparkSession, data_dir: str, n_groups: int = N_MACRO_CLUSTERS) -> DataFrame:
+    """The centroids of the micro-clusters, split top-down into a few convex groups."""
     centres = settle(centroids(inputs.labelled_points(spark, data_dir)).drop("n_points"))
-    return relabel(centres.toDF("cluster_id", *XY), bisect_centroids(centres))
+    return relabel(centres.toDF("cluster_id", *XY), bisect_centroids(centres, n_groups))
 
 
 def fine_grid_single_link(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,27 +12,24 @@ from strayscope.operators.lookup import local_frame
 from strayscope.operators.mllib import cluster_with_mllib
 from strayscope.operators.nearest import assign
 from strayscope.operators.quality import compare_cluster_counts
-from strayscope.operators.sampling import random_sample, spread_points
-from strayscope.operators.scaling import measure_bounds, require_points
+from strayscope.operators.sampling import cluster_by_sample, spread_points
 from strayscope.plans import inputs
 from strayscope.plans import sql_parts as sql
-from strayscope.settings import XY
+from strayscope.settings import N_MICRO_CLUSTERS, XY
 from strayscope.sources.stored import StoredTable
 from strayscope.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
 CANDIDATE_COUNTS = (25, 50, 100, 150, 200)
-SAMPLE_SHARE = 0.1
-LEAST_SAMPLE_SIZE = 10_000
 
 _NO_MOVE = 1e-12
 
 
-def kmeans_micro_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scaled plane points in 150 k-means clusters, fitted until the centres stand still or for 20 steps."""
+def kmeans_micro_clusters(spark: SparkSession, data_dir: str, k: int = N_MICRO_CLUSTERS) -> DataFrame:
+    """The scaled plane points in ``k`` small clusters, fitted until the centres stand still or for 20 steps."""
     points, _ = inputs.scaled_plane_points(spark, data_dir)
-    return assign(points.select("point_id", *XY), fit_kmeans(points, stop=UNTIL_STILL).means)
+    return assign(points.select("point_id", *XY), fit_kmeans(points, k=k, stop=UNTIL_STILL).means)
 
 
 def mllib_micro_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,13 +89,9 @@ KMEANS_TRACE_SQL = sql.statement(
 
 def sampled_kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point's nearest of 150 centres that were fitted, to save time, on a random tenth of the points."""
-    points = inputs.plane_points(spark, data_dir)
-    bounds, n_points = measure_bounds(points)
-    require_points(n_points, XY)
-    scaled = bounds.scale(points)
-    fit = fit_kmeans(random_sample(scaled, "point_id", min(1.0, max(SAMPLE_SHARE, LEAST_SAMPLE_SIZE / n_points))))
-    log.info("fitted k-means on a sample of %d of %d points", fit.counts.sum(), n_points)
-    return assign(scaled, fit.means).select("point_id", "cluster_id")
+    labelled, n_sampled = cluster_by_sample(inputs.plane_points(spark, data_dir), "point_id")
+    log.info("fitted k-means to a sample of %d points", n_sampled)
+    return labelled.select("point_id", "cluster_id")
 
 
 def spread_start_centres(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ LINES = [
     *[None, "", "  ", " \t ", ",", "7", "7,", ",7", '"",7', "7,  ", "x,y", "# note, 1", "#1,2"],
     *["+5,007", ".5,5.", "1E3,-1e-3", " 1.5 , 2.5 ", '"1.5"," 2.5"', '1,2,"three, 3",4', "1,2," + "z" * 5000],
     *["NaN,1", "1,Infinity", "1e999,1", "5d,1", "1f,1", "0x1p3,1", '"1,5",2', '"1,5"', "1;2", "1\t,2", "NULL,null"],
-    *["−1,2", "１,2", "1e,2", ".,2", "+,2", "1 2,3", "1_000,2", "1,2", "1,2"],
+    *["−1,2", "１,2", "1e,2", ".,2", "+,2", "1 2,3", "1_000,2", "1,2", "1,2", "1,2" + "," * 30_000],
 ]
 
 # Deliberately malformed payloads, made up for the tests.

@@ -48,6 +48,8 @@ def test_a_stopped_run_resumes_to_the_same_rows(spark, odd_dir, tmp_path):
     assert_same_rows(run("stopped"), unbroken)
     assert_same_rows(run("stopped"), unbroken)
     assert len(StoredTable(spark, str(tmp_path / "stopped" / "centres")).commits()) == 4
+    with pytest.raises(ValueError, match="other input files or parameters"):
+        cluster_and_flag(points, starts, str(tmp_path / "stopped"))
 
 
 def test_edits_can_come_in_any_order_and_twice(spark, odd_dir, tmp_path):
