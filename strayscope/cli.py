@@ -8,6 +8,7 @@ import pkgutil
 import time
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from strayscope import plans
@@ -49,7 +50,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("strayscope").setLevel(logging.INFO)
     try:
         job(build_session(), **arguments)
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         parser.exit(1, f"{parser.prog}: error: {error}\n")
 
 

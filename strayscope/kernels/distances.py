@@ -6,7 +6,7 @@ from functools import cached_property
 import numpy as np
 
 _CACHED_VALUES = 65_536
-_FEW_TERMS = 32_768
+_FEW_TERMS = 16_384
 _ROUNDING_PER_TERM = 4e-7
 _GRID_SIDE = 64
 _RIVALS_PER_CELL = 4
@@ -18,7 +18,7 @@ def matrix(columns: Iterable) -> np.ndarray:
 
 
 def sq_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Squared distances between broadcast rows, added axis by axis to round as the SQL form does."""
+    """Squared distances between broadcast rows, added axis by axis to give the same bits as the SQL form."""
     total = np.square(left[..., 0] - right[..., 0])
     for axis in range(1, left.shape[-1]):
         total += np.square(left[..., axis] - right[..., axis])
@@ -34,26 +34,23 @@ def chunks(n_rows: int, n_columns: int) -> Iterator[slice]:
 def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Index of each point's nearest centre; ties go to the first.
 
-    A single-precision matrix product settles the clear cases. Where the winner's lead is within
-    its rounding error, the distances are taken again exactly.
+    A single-precision matrix product ranks the centres. Where several are within its rounding
+    error of the best, the distances are taken again exactly.
     """
     if points.size * len(centres) <= _FEW_TERMS:
         return sq_distances(centres[:, None], points).argmin(axis=0)
-    norms = np.square(centres).sum(axis=1)
-    labels, leads = np.empty(len(points), dtype=np.int64), np.empty(len(points))
     with np.errstate(over="ignore", invalid="ignore"):
-        planes = np.vstack([-2 * centres.T, norms], dtype=np.float32, casting="same_kind")
-        lifted = np.ones((len(points), len(planes)), dtype=np.float32)
-        lifted[:, :-1] = points
+        planes = np.column_stack([-2 * centres, np.square(centres).sum(axis=1)]).astype(np.float32)
+        lifted = np.ones((planes.shape[1], len(points)), dtype=np.float32)
+        lifted[:-1] = points.T
+        errors = _ROUNDING_PER_TERM * (len(lifted) + 2) * (np.square(lifted).sum(axis=0) + planes[:, -1].max())
+        # Per point, how many centres contend and the sum of their indices, which names a sole contender.
+        counter = np.array([np.ones(len(centres)), np.arange(len(centres))], dtype=np.float32)
+        contenders = np.empty((2, len(points)), dtype=np.int64)
         for part in chunks(len(points), len(centres)):
-            scores = lifted[part] @ planes
-            rows = np.arange(len(scores))
-            labels[part] = best = scores.argmin(axis=1)
-            least = scores[rows, best]
-            scores[rows, best] = np.inf
-            leads[part] = scores[rows, scores.argmin(axis=1)] - least
-        errors = _ROUNDING_PER_TERM * (len(planes) + 2) * (np.einsum("ij,ij->i", lifted, lifted) + norms.max())
-        close_calls = np.flatnonzero(~((leads > errors) & (leads < np.inf)))
+            scores = planes @ lifted[:, part]
+            contenders[:, part] = counter @ (scores <= scores.min(axis=0) + errors[part]).astype(np.float32)
+    labels, close_calls = contenders[1], np.flatnonzero(contenders[0] != 1)
     for part in chunks(len(close_calls), len(centres)):
         rows = close_calls[part]
         labels[rows] = sq_distances(points[rows, None], centres).argmin(axis=1)

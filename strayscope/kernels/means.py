@@ -17,7 +17,7 @@ def tally(points: np.ndarray, labels: np.ndarray, n_labels: int) -> np.ndarray:
     """One row per label: its count, then its coordinate sums in three fixed-point parts.
 
     Sums of 20-bit parts are exact in a double for up to 2**33 scaled points per label, so tallies
-    add up to the same bits in any order. Beyond that they round like any other sum.
+    add up to the same bits in any order. Beyond that the last bit can vary, as in any other sum.
     """
     columns = [np.bincount(labels, minlength=n_labels)]
     rest = points

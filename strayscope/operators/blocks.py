@@ -13,6 +13,7 @@ from strayscope.functions.expressions import aggregate, quoted
 from strayscope.kernels.distances import matrix
 from strayscope.kernels.sketch import Sketch, condense
 from strayscope.operators.scaling import require_points
+from strayscope.session import defaults
 
 # Most partial results that are combined in one place. More are first reduced by a shuffle.
 FAN_IN = 64
@@ -21,7 +22,7 @@ Batches = Iterator[pa.RecordBatch]
 
 
 class PointBlocks:
-    """A context in which the features of some points stay cached, one matrix per row.
+    """The features of some points as one matrix per row. Within a ``with`` block they stay cached.
 
     A pass then moves whole matrices to NumPy and converts no rows. The points are never shuffled,
     and the cache keeps its lineage, so the blocks of a lost executor are simply read again.
@@ -34,7 +35,9 @@ class PointBlocks:
         self._blocks = doubles.mapInArrow(_pack, "block binary")
 
     def __enter__(self) -> "PointBlocks":
-        self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        # Without this a shuffled input keeps all its tiny partitions, and every pass pays a task for each.
+        with defaults(self.spark, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+            self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         return self
 
     def __exit__(self, *_) -> None:

@@ -9,7 +9,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 
 from strayscope.functions.expressions import aggregate, mean, prefixed, quote, sq_distance, with_columns
-from strayscope.operators.lookup import lookup_join, settle
+from strayscope.operators.lookup import lookup_join, settle, spread_groups
 from strayscope.settings import CLUSTER, LINK_BLOCK_ROWS, XY
 
 
@@ -64,7 +64,7 @@ def distance_matrix(centres: DataFrame, features: Sequence[str] = XY) -> DataFra
             f"pmod(hash({prefix}cluster_id), {n_blocks}) AS {own}",
             f"explode(sequence(0, {n_blocks - 1})) AS {other}",
         )
-        return placed.repartition(n_blocks, "_row", "_column")
+        return spread_groups(placed, ["_row", "_column"])
 
     tiles = side("a_", "_row", "_column").join(side("b_", "_column", "_row"), ["_row", "_column"])
     ends = [prefixed(prefix, centre_columns(features)) for prefix in ("a_", "b_")]

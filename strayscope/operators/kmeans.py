@@ -7,6 +7,7 @@ few passes, and several fits can share their passes.
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,6 +20,7 @@ from strayscope.operators.lookup import local_frame
 from strayscope.operators.nearest import Centres
 from strayscope.settings import N_MICRO_CLUSTERS, SEED, XY
 
+_POINTS_PER_CLUSTER = 100
 _SKETCH_CELLS_PER_CLUSTER = 64
 
 
@@ -78,6 +80,11 @@ def require_cluster_count(k: int) -> None:
         raise ValueError(f"the number of clusters must be at least 2, got {k}")
 
 
+def cluster_count(n_points: int, most: int = N_MICRO_CLUSTERS) -> int:
+    """As many clusters as leave each enough points for the outlier test, up to ``most``."""
+    return min(most, ceil(n_points / _POINTS_PER_CLUSTER))
+
+
 def sketch_size(k: int) -> int:
     """Enough cells to show the shape of each of ``k`` clusters."""
     return _SKETCH_CELLS_PER_CLUSTER * max(k, N_MICRO_CLUSTERS)

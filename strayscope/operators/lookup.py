@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strayscope.functions.expressions import aggregate, quote, quoted, with_columns
+from strayscope.session import task_count
 from strayscope.settings import GROUP_ROWS, SMALL_TABLE_ROWS
 from strayscope.sources.workspace import materialize
 
@@ -82,9 +83,7 @@ def by_group_size(
 
 def spread_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by key for work that is heavy per row, which adaptive coalescing would starve of tasks."""
-    spark = rows.sparkSession
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(n_tasks, *quoted(keys))
+    return rows.repartition(task_count(rows.sparkSession), *quoted(keys))
 
 
 def _salted_join(rows: DataFrame, side: DataFrame, keys: list[str], how: str) -> DataFrame:

@@ -1,39 +1,48 @@
 """Outlier detection for each of many groups on its own, however uneven their sizes.
 
-A group of bounded size is scaled, clustered and flagged inside one task. A larger group is cut into
-shards of that size; its k-means steps are tallied per shard and added up by Spark, and its centres
-stay in a DataFrame, so neither the size nor the number of large groups is limited.
+A group of bounded size is scaled, clustered and flagged inside one task. Larger groups are cut into
+shards of that size and go through the same steps as joins and aggregates.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from strayscope.functions.expressions import aggregate, quote, quoted, with_columns
 from strayscope.kernels.distances import matrix, nearest
 from strayscope.kernels.means import fit_centres, outlier_mask, refine_centres
 from strayscope.kernels.sketch import Sketch, condense
-from strayscope.operators.blocks import FAN_IN
 from strayscope.operators.cleaning import keep_finite
-from strayscope.operators.kmeans import UNTIL_SETTLED, sketch_size
+from strayscope.operators.kmeans import cluster_count, sketch_size
 from strayscope.operators.lookup import lookup_join, settle, spread_groups
 from strayscope.operators.outliers import flag_outliers, require_threshold
+from strayscope.operators.sharded_kmeans import label_shards
 from strayscope.settings import GROUP_ROWS, N_MICRO_CLUSTERS, N_STDEV, SEED, XY
-from strayscope.sources.workspace import cached, materialize
 
-POINTS_PER_CLUSTER = 100
 
-_SHARD = ["_group", "_shard"]
+@dataclass(frozen=True)
+class _Method:
+    features: list[str]
+    most_clusters: int
+    n_stdev: float
+    seed: int
+
+    @property
+    def n_cells(self) -> int:
+        return sketch_size(self.most_clusters)
 
+    def fit(self, sketch: Sketch) -> np.ndarray:
+        k = cluster_count(int(sketch.weights.sum()), self.most_clusters)
+        return fit_centres(sketch.points, sketch.weights, k, self.seed) if k > 1 else sketch.points[:1]
 
-def cluster_count(n_points: int, most: int = N_MICRO_CLUSTERS) -> int:
-    """As many clusters as leave each enough points for the outlier test, up to ``most``."""
-    return min(most, ceil(n_points / POINTS_PER_CLUSTER))
+    def label(self, points: np.ndarray) -> np.ndarray:
+        whole = Sketch.of(points)
+        if len(points) <= self.n_cells:
+            return nearest(points, self.fit(whole))
+        return nearest(points, refine_centres(points, whole.weights, self.fit(condense([whole], self.n_cells))))
 
 
 def detect_outliers_per_group(
@@ -50,155 +59,48 @@ def detect_outliers_per_group(
     Null is one group like any other. ``key`` names a unique column, by which large groups are cut.
     """
     require_threshold(n_stdev)
-    method = _Method(tuple(features), most_clusters, n_stdev, seed)
-    columns = {name: f"double({quote(name)})" for name in features} | {"_group": f"struct({quote(group)})"}
-    points = with_columns(keep_finite(rows, features), columns)
-    sizes = aggregate(
-        points,
-        [group],
-        {
-            "_n_shards": f"ceil(count(*) / {GROUP_ROWS.of(rows.sparkSession)})",
-            "_low": f"array({', '.join(f'min({name})' for name in quoted(features))})",
-            "_high": f"array({', '.join(f'max({name})' for name in quoted(features))})",
-        },
-    )
-    large = settle(with_columns(sizes.where("_n_shards > 1"), {"_group": columns["_group"]}).drop(group))
+    method = _Method(list(features), most_clusters, n_stdev, seed)
+    points = with_columns(keep_finite(rows, features), {name: f"double({quote(name)})" for name in features})
+    large = _large_groups(points, group, features)
     if large.isEmpty():
-        return method.flag_in_tasks(points.drop("_group"), group)
-    bounded = method.flag_in_tasks(lookup_join(points, large, ["_group"], "left_anti").drop("_group"), group)
-    return bounded.unionByName(method.flag_in_shards(points, large, key).select(*quoted(bounded.columns)))
-
-
-@dataclass(frozen=True)
-class _Method:
-    features: tuple[str, ...]
-    most_clusters: int
-    n_stdev: float
-    seed: int
-
-    def flag_in_tasks(self, points: DataFrame, group: str) -> DataFrame:
-        def flag_group(rows: pa.Table) -> pa.Table:
-            halves = matrix(rows[name] for name in self.features) / 2
-            low, span = halves.min(axis=0), np.ptp(halves, axis=0)
-            scaled = np.divide(halves - low, span, out=np.full_like(halves, 0.5), where=span > 0)
-            labels = self._label_whole_group(scaled)
-            columns = {name: rows[name] for name in rows.column_names} | dict(zip(self.features, scaled.T, strict=True))
-            outliers = outlier_mask(scaled, labels, self.n_stdev)
-            return pa.table(columns | {"cluster_id": labels.astype(np.int32), "outlier": outliers.astype(np.int32)})
-
-        groups = spread_groups(points, [group]).groupBy(quote(group))
-        return groups.applyInArrow(flag_group, _with_integers(points.schema, "cluster_id", "outlier"))
-
-    def flag_in_shards(self, points: DataFrame, large: DataFrame, key: str) -> DataFrame:
-        columns = {"_shard": f"pmod(xxhash64({quote(key)}), _n_shards)"}
-        for axis, name in enumerate(self.features):
-            low, high = f"_low[{axis}] / 2", f"_high[{axis}] / 2"
-            columns[name] = f"IF({high} > {low}, ({quote(name)} / 2 - {low}) / ({high} - {low}), 0.5D)"
-        scaled = with_columns(lookup_join(points, large, ["_group"]), columns).drop("_n_shards", "_low", "_high")
-        with cached(spread_groups(scaled, _SHARD).sortWithinPartitions(*_SHARD)) as shards:
-            sizes = settle(large.select("_group", "_n_shards"))
-            centres = self._starting_centres(shards, sizes)
-            for _ in range(UNTIL_SETTLED.max_steps):
-                centres = self._step(shards, _for_each_shard(centres, sizes))
-                changes = aggregate(centres, ["_group"], {"share": "sum(n_changed) / sum(n_points)"})
-                if changes.where(f"share >= {UNTIL_SETTLED.settled_share}").isEmpty():
-                    break
-            labelled = materialize(self._label_shards(shards, _for_each_shard(centres, sizes)))
-        return flag_outliers(labelled, self.features, ["_group", "cluster_id"], self.n_stdev)
-
-    def _label_whole_group(self, points: np.ndarray) -> np.ndarray:
-        k, whole = cluster_count(len(points), self.most_clusters), Sketch.of(points)
-        if k == 1:
-            return np.zeros(len(points), dtype=np.int64)
-        if len(points) <= sketch_size(k):
-            return nearest(points, fit_centres(points, whole.weights, k, self.seed))
-        return nearest(points, refine_centres(points, whole.weights, self._fit([whole])))
-
-    def _fit(self, parts: Sequence[Sketch]) -> np.ndarray:
-        sketch = condense(parts, sketch_size(self.most_clusters))
-        k = cluster_count(round(sketch.weights.sum()), self.most_clusters)
-        return fit_centres(sketch.points, sketch.weights, k, self.seed)
-
-    def _starting_centres(self, shards: DataFrame, sizes: DataFrame) -> DataFrame:
-        """Sketch every shard, merge each group's sketches a bounded number at a time, and fit the result."""
-
-        def as_row(shard: tuple[pa.Scalar, ...], parts: Sequence[Sketch]) -> pa.Table:
-            sketch = condense(parts, sketch_size(self.most_clusters)).to_bytes()
-            group, number = shard
-            return pa.table({"_group": pa.repeat(group, 1), "_shard": [number.as_py() // FAN_IN], "sketch": [sketch]})
-
-        def sketches_in(rows: pa.Table) -> list[Sketch]:
-            return [Sketch.from_bytes(data) for data in rows["sketch"].to_pylist()]
-
-        def sketch_shard(shard: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-            return as_row(shard, [Sketch.of(matrix(rows[name] for name in self.features))])
-
-        def merge_sketches(shard: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-            return as_row(shard, sketches_in(rows))
-
-        def fit_group(group: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-            centres = self._fit(sketches_in(rows))
-            ids = np.arange(len(centres))
-            return pa.table({"_group": pa.repeat(group[0], len(ids)), "cluster_id": ids, "position": centres.tolist()})
-
-        group_field = _group_field(shards)
-        schema = f"{group_field}, _shard bigint, sketch binary"
-        sketches = shards.select(*_SHARD, *quoted(self.features)).groupBy(*_SHARD).applyInArrow(sketch_shard, schema)
-        (n_parts,) = sizes.selectExpr("max(_n_shards)").first()
-        while n_parts > FAN_IN:
-            sketches, n_parts = sketches.groupBy(*_SHARD).applyInArrow(merge_sketches, schema), ceil(n_parts / FAN_IN)
-        schema = f"{group_field}, cluster_id bigint, position array<double>"
-        centres = spread_groups(sketches, ["_group"]).groupBy("_group").applyInArrow(fit_group, schema)
-        return settle(centres.selectExpr("*", "CAST(NULL AS array<double>) AS earlier"))
-
-    def _step(self, shards: DataFrame, centres: DataFrame) -> DataFrame:
-        """One k-means step for every large group."""
-
-        def tally_shard(rows: pa.Table, model: pa.Table) -> pa.Table:
-            points, model = matrix(rows[name] for name in self.features), model.sort_by("cluster_id")
-            changed = labels = nearest(points, _positions(model, "position"))
-            if not model["earlier"].null_count:
-                changed = labels[labels != nearest(points, _positions(model, "earlier"))]
-            columns = {name: model[name] for name in ("_group", "cluster_id", "position")}
-            columns["n_points"] = np.bincount(labels, minlength=model.num_rows)
-            columns["n_changed"] = np.bincount(changed, minlength=model.num_rows)
-            sums = np.array([np.bincount(labels, values, model.num_rows) for values in points.T], dtype=np.float64)
-            return pa.table(columns | {"sums": sums.T.tolist()})
-
-        schema = f"""{_group_field(shards)}, cluster_id bigint, position array<double>,
-            n_points bigint, n_changed bigint, sums array<double>"""
-        points = shards.select(*_SHARD, *quoted(self.features))
-        tallies = points.groupBy(*_SHARD).cogroup(centres.groupBy(*_SHARD)).applyInArrow(tally_shard, schema)
-        means = ", ".join(f"try_divide(sum(sums[{axis}]), sum(n_points))" for axis in range(len(self.features)))
-        columns = {
-            "position": f"IF(sum(n_points) > 0, array({means}), first(position))",
-            "earlier": "first(position)",
-            "n_points": "sum(n_points)",
-            "n_changed": "sum(n_changed)",
-        }
-        return settle(aggregate(tallies, ["_group", "cluster_id"], columns))
-
-    def _label_shards(self, shards: DataFrame, centres: DataFrame) -> DataFrame:
-        def label_shard(rows: pa.Table, model: pa.Table) -> pa.Table:
-            positions = _positions(model.sort_by("cluster_id"), "position")
-            labels = nearest(matrix(rows[name] for name in self.features), positions)
-            return rows.append_column("cluster_id", pa.array(labels, pa.int32()))
-
-        paired = shards.groupBy(*_SHARD).cogroup(centres.groupBy(*_SHARD))
-        return paired.applyInArrow(label_shard, _with_integers(shards.schema, "cluster_id"))
-
-
-def _for_each_shard(centres: DataFrame, sizes: DataFrame) -> DataFrame:
-    return lookup_join(centres, sizes, ["_group"]).selectExpr("*", "explode(sequence(0L, _n_shards - 1)) AS _shard")
-
-
-def _positions(model: pa.Table, column: str) -> np.ndarray:
-    return np.array(model[column].to_pylist())
-
-
-def _group_field(rows: DataFrame) -> str:
-    return rows.select("_group").schema.toNullable().toDDL()
-
-
-def _with_integers(schema: StructType, *names: str) -> StructType:
-    return StructType([*schema.toNullable(), *(StructField(name, IntegerType()) for name in names)])
+        return _flag_in_tasks(points, group, method)
+    named = points.selectExpr("*", f"struct({quote(group)}) AS _name")
+    bounded = _flag_in_tasks(lookup_join(named, large, ["_name"], "left_anti").drop("_name"), group, method)
+    return bounded.unionByName(_flag_in_shards(named, large, key, method).select(*quoted(bounded.columns)))
+
+
+def _large_groups(points: DataFrame, group: str, features: Sequence[str]) -> DataFrame:
+    """The groups that need several shards, with a number and their bounds. As a struct even a null name joins."""
+    summary = {
+        "_n_shards": f"ceil(count(*) / {GROUP_ROWS.of(points.sparkSession)})",
+        "_low": f"array({', '.join(f'min({name})' for name in quoted(features))})",
+        "_high": f"array({', '.join(f'max({name})' for name in quoted(features))})",
+    }
+    large = aggregate(points, [group], summary).where("_n_shards > 1")
+    return settle(large.selectExpr(f"struct({quote(group)}) _name", "monotonically_increasing_id() _group", *summary))
+
+
+def _flag_in_tasks(points: DataFrame, group: str, method: _Method) -> DataFrame:
+    def flag_group(rows: pa.Table) -> pa.Table:
+        # Halving is exact, and keeps even the widest range finite.
+        halves = matrix(rows.select(method.features).columns) / 2
+        low, span = halves.min(axis=0), np.ptp(halves, axis=0)
+        scaled = np.divide(halves - low, span, out=np.full_like(halves, 0.5), where=span > 0)
+        labels = method.label(scaled)
+        outliers = outlier_mask(scaled, labels, method.n_stdev)
+        columns = {name: rows[name] for name in rows.column_names} | dict(zip(method.features, scaled.T, strict=True))
+        return pa.table(columns | {"cluster_id": labels.astype(np.int32), "outlier": outliers.astype(np.int32)})
+
+    schema = points.schema.toNullable().add("cluster_id", "integer").add("outlier", "integer")
+    return spread_groups(points, [group]).groupBy(quote(group)).applyInArrow(flag_group, schema)
+
+
+def _flag_in_shards(named: DataFrame, large: DataFrame, key: str, method: _Method) -> DataFrame:
+    columns = {"_shard": f"pmod(xxhash64({quote(key)}), _n_shards)"}
+    for axis, name in enumerate(method.features):
+        low, high = f"_low[{axis}] / 2", f"_high[{axis}] / 2"
+        columns[name] = f"IF({high} > {low}, ({quote(name)} / 2 - {low}) / ({high} - {low}), 0.5D)"
+    scaled = with_columns(lookup_join(named, large, ["_name"]), columns).drop("_name", "_n_shards", "_low", "_high")
+    groups = settle(large.select("_group", "_n_shards"))
+    labelled = label_shards(scaled, groups, method.features, method.n_cells, method.fit)
+    return flag_outliers(labelled, method.features, ["_group", "cluster_id"], method.n_stdev)

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from strayscope.functions.expressions import aggregate, quote, quoted, with_columns
-from strayscope.operators.lookup import in_memory, lookup_join
+from strayscope.operators.lookup import fetch_if_small, in_memory, lookup_join
 from strayscope.sources.workspace import materialize
 
 
@@ -15,8 +16,11 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, by: Sequenc
     A window would sort a whole group in one task. Unless the table is small it is cut into ordered
     ranges, each numbered on its own and shifted by the sizes of the ranges before it.
     """
-    if (small := in_memory(rows)) is not None:
+    if by and (small := in_memory(rows)) is not None:
         return with_columns(small, {name: f"bigint(row_number() {_over(by, order_by)})"})
+    if not by and (table := fetch_if_small(rows.orderBy(*quoted(order_by)))) is not None:
+        numbered = table.append_column(name, pa.array(range(1, table.num_rows + 1), pa.int64()))
+        return rows.sparkSession.createDataFrame(numbered, rows.schema.toNullable().add(name, "long"))
     # A stretch is one group within one range. As a struct it joins to itself even if the group is null.
     stretch = f"struct({', '.join([*quoted(by), 'spark_partition_id() AS _range'])}) AS _stretch"
     cut = materialize(rows.repartitionByRange(*quoted([*by, *order_by])).selectExpr("*", stretch))

@@ -14,7 +14,7 @@ from strayscope.plans import sql_parts as sql
 from strayscope.settings import XY
 from strayscope.sources.stored import KeyedTable, StoredTable
 from strayscope.sources.tables import read_table
-from strayscope.sources.workspace import cached, new_folder
+from strayscope.sources.workspace import materialize, new_folder
 
 EDIT_BATCHES = 3
 
@@ -70,8 +70,7 @@ DAILY_DRIFT_SQL = sql.statement(
 def warm_start_refit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit again on old and new points from the current centroids, so that ids keep their meaning, and store it."""
     new = inputs.stored_bounds(spark, data_dir).scale(inputs.arrivals(spark, data_dir).select(*XY))
-    with cached(new):
-        centres = settle(refit_with_new_points(inputs.labelled_points(spark, data_dir), new))
+    centres = settle(refit_with_new_points(inputs.labelled_points(spark, data_dir), materialize(new)))
     StoredTable(spark, output_dir or new_folder(spark, "centres")).replace(centres)
     return centres
 

@@ -1,6 +1,7 @@
-"""The Spark session used by the command line."""
+"""Building a Spark session, and what jobs need to know about the one they run in."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,3 +17,29 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Return a session. Without ``master`` it is the one that ``spark-submit`` configured."""
     builder = SparkSession.builder.appName("strayscope").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def task_count(spark: SparkSession) -> int:
+    """Partitions for a shuffle that adaptive execution does not size: the configured number, and at least one per core.
+
+    Unconfigured, a cluster keeps Spark's usual 200 as a floor, since its executors may be yet to come.
+    """
+    configured = spark.conf.get("spark.sql.shuffle.partitions", "1" if is_local(spark) else "200")
+    return max(int(configured), spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the moment, those settings that the session leaves open."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

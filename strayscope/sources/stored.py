@@ -46,10 +46,10 @@ class StoredTable:
     def commits(self) -> list[Commit]:
         """Every finished commit, oldest first."""
         found = []
-        for marker in glob(self.spark, f"{self.path}/[0-9]*.{{snapshot,change}}.*.*/_SUCCESS"):
+        for marker in glob(self.spark, f"{self.path}/[0-9]*.{{snapshot,change}}.*/_SUCCESS"):
             folder = marker.removesuffix("/_SUCCESS")
-            number, kind, label, _ = folder.rpartition("/")[2].split(".")
-            found.append(Commit(int(number), kind == "snapshot", label, folder))
+            number, kind, _, *label = folder.rpartition("/")[2].split(".")
+            found.append(Commit(int(number), kind == "snapshot", "".join(label), folder))
         return found
 
     def live_commits(self) -> list[Commit]:
@@ -91,7 +91,8 @@ class StoredTable:
         if any(commit.label == label for commit in commits):
             return
         number = commits[-1].number + 1 if commits else 0
-        folder = f"{self.path}/{number:010d}.{kind}.{label or ''}.{uuid.uuid4().hex[:8]}"
+        # The random part keeps a second attempt clear of what a broken first one left behind.
+        folder = f"{self.path}/{number:010d}.{kind}.{uuid.uuid4().hex[:8]}" + (f".{label}" if label else "")
         writer = (rows.coalesce(1) if rows.isLocal() else rows).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(folder, self._format, **self._options)

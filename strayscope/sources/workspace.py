@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strayscope.session import is_local
+
 _SHARED_FOLDER = "spark.checkpoint.dir"
 
 
@@ -15,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get(_SHARED_FOLDER, None) or context.getCheckpointDir():
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise ValueError(f"set {_SHARED_FOLDER} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="strayscope-"))
     return context.getCheckpointDir()

@@ -2,13 +2,13 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from strayscope.session import defaults, task_count
 from strayscope.sources.stored import KeyedTable, StoredTable
 
 # State goes to disk, not the heap: the ids of all past arrivals outgrow any executor's memory.
@@ -17,6 +17,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -31,7 +32,8 @@ class StreamJob(ABC):
         """Run a batch every ``interval``, such as ``"1 minute"``; without one, stop at the end of the input."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-        with _defaults(stream.sparkSession, _STATE_SETTINGS):
+        partitions = {"spark.sql.shuffle.partitions": str(task_count(stream.sparkSession))}
+        with defaults(stream.sparkSession, _STATE_SETTINGS | partitions):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -83,16 +85,3 @@ def once_per_batch(
 def drain(batch: DataFrame) -> None:
     """Let a repeated batch flow without writing it, so that the operators before the sink save their state."""
     batch.write.format("noop").mode("append").save()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

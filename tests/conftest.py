@@ -48,14 +48,23 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def set_limit(spark: SparkSession) -> Iterator[Callable[[Limit, int], None]]:
-    """Lower a size limit for one test, so that small inputs take the route meant for large ones."""
-    changed = []
+def set_setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
+    """Change a session setting for one test."""
+    before = {}
+
+    def change(key: str, value: object) -> None:
+        before.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, str(value))
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
-    def lower(limit: Limit, value: int) -> None:
-        spark.conf.set(limit.key, str(value))
-        changed.append(limit.key)
 
-    yield lower
-    for key in changed:
-        spark.conf.unset(key)
+@pytest.fixture
+def set_limit(set_setting: Callable[[str, object], None]) -> Callable[[Limit, int], None]:
+    """Lower a size limit for one test, so that small inputs take the route meant for large ones."""
+    return lambda limit, value: set_setting(limit.key, value)

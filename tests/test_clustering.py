@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark import TaskContext
 
-from strayscope.operators import blocks, per_group
+from strayscope.operators import blocks, per_group, sharded_kmeans
 from strayscope.operators.bisecting import bisect_centroids, bisect_points
 from strayscope.operators.detection import detect_outliers, find_shapes
 from strayscope.operators.kmeans import StopRule, fit_kmeans, lloyd_steps, refit
@@ -115,7 +115,7 @@ def test_centroids_too_many_to_collect_are_bisected_on_the_cluster(spark, set_li
 
 def test_large_feeds_are_clustered_in_shards(spark, set_limit, monkeypatch):
     set_limit(GROUP_ROWS, 1000)
-    monkeypatch.setattr(per_group, "FAN_IN", 4)
+    monkeypatch.setattr(sharded_kmeans, "FAN_IN", 4)
     feeds = [1] * 16_000 + [None] * 2500 + [2] * 1200 + [3] * 450 + [4]
     points = np.random.default_rng(14).standard_t(4, (len(feeds), 2))
     points[18_500:19_700] = [3, 4]
@@ -159,3 +159,11 @@ def test_a_sole_cluster_has_no_silhouette(spark):
 def test_agreement_is_exact_for_trillions_of_points(spark, sizes, index):
     cells = local_frame(spark, {"left": [0, 0, 1, 1], "right": [5, 6, 5, 6], "n_points": sizes})
     assert agreement(cells, "left", "right").first().adjusted_rand == pytest.approx(index, rel=1e-9, abs=0)
+
+
+def test_a_shuffled_input_is_not_cached_in_many_tiny_partitions(spark, set_setting):
+    set_setting("spark.sql.shuffle.partitions", 200)
+    shuffled = points_frame(spark, np.random.default_rng(23).random((1000, 2))).distinct()
+    with blocks.PointBlocks(shuffled, ["x", "y"]) as cached:
+        n_blocks, n_points = cached.total(lambda points: np.array([1.0, len(points)]))
+    assert n_blocks < 10 and n_points == 1000

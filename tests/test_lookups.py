@@ -40,13 +40,10 @@ def test_only_a_small_table_is_held_in_memory(side, set_limit):
     assert len(pieces) == 3 and sorted(key for piece in pieces for key in piece) == list(range(60))
 
 
-def test_rows_of_large_groups_are_numbered_like_a_window(rows, set_limit):
+def test_rows_of_large_groups_are_numbered_like_a_window(rows, set_limit, set_setting):
     set_limit(SMALL_TABLE_ROWS, 100)
+    set_setting("spark.sql.adaptive.coalescePartitions.enabled", False)
     keyed = rows.selectExpr("key % 3 AS key", "-id AS score")
     expected = keyed.selectExpr("*", "bigint(row_number() OVER (PARTITION BY key ORDER BY score)) AS place")
-    rows.sparkSession.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        assert_same_rows(number_rows(keyed, ["score"], "place", ["key"]), expected.toArrow())
-        assert_same_rows(first_rows(keyed, ["score"], 5000, "place", ["key"]), expected.toArrow())
-    finally:
-        rows.sparkSession.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert_same_rows(number_rows(keyed, ["score"], "place", ["key"]), expected.toArrow())
+    assert_same_rows(first_rows(keyed, ["score"], 5000, "place", ["key"]), expected.toArrow())
