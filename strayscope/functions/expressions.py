@@ -24,8 +24,8 @@ def prefixed(prefix: str, names: Iterable[str]) -> list[str]:
 
 
 def double(value: float) -> str:
-    """A finite number as an SQL double, to the last bit."""
-    return f"({float(value)!r}D)"
+    """A number as an SQL double, to the last bit."""
+    return f"double('{float(value)!r}')"
 
 
 def is_finite(*columns: str) -> str:

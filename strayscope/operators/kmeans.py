@@ -56,8 +56,11 @@ class Step:
 
 @dataclass(frozen=True)
 class StopRule:
-    """A fit ends after ``max_steps``, once no centre moves over ``tolerance``, or once less than
-    ``settled_share`` of the points change their centre."""
+    """When a fit ends.
+
+    That is after ``max_steps``, once no centre moves over ``tolerance``, or once less than
+    ``settled_share`` of the points change their centre.
+    """
 
     max_steps: int = 20
     tolerance: float = 1e-4
@@ -72,7 +75,9 @@ class StopRule:
 
 
 UNTIL_STILL = StopRule()
-UNTIL_SETTLED = StopRule(settled_share=0.02)
+
+# Goes by labels alone: one wild value can squeeze all other points so that every move looks small.
+UNTIL_SETTLED = StopRule(tolerance=1e-15, settled_share=0.02)
 
 
 def require_cluster_count(k: int) -> None:

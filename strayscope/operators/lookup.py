@@ -31,7 +31,10 @@ def fetch_if_small(rows: DataFrame, limit: int | None = None) -> pa.Table | None
 
 
 def in_memory(rows: DataFrame) -> DataFrame | None:
-    """A small table as a DataFrame of fixed values, or None if it is not small."""
+    """A small table as a DataFrame of fixed values, or None if it is not small.
+
+    A table that is in memory already has passed this check, or was built there by the caller.
+    """
     if rows.isLocal():
         return rows
     table = fetch_if_small(rows)

@@ -25,7 +25,6 @@ _MOST_BUCKETS = 4096
 
 def exact_medians(rows: DataFrame, columns: Sequence[str], names: Sequence[str], by: Sequence[str]) -> DataFrame:
     """One row per group with the medians of ``columns`` as ``names``. Even counts average the middle two."""
-    n_buckets = max(2, min(_MOST_BUCKETS, GROUP_ROWS.of(rows.sparkSession)))
     stacked = ", ".join(f"double({name})" for name in quoted(columns))
     values = rows.selectExpr(*quoted(by), f"posexplode(array({stacked})) AS (_column, _value)")
     keys = [*by, "_column"]
@@ -42,7 +41,7 @@ def exact_medians(rows: DataFrame, columns: Sequence[str], names: Sequence[str],
     )
     found = []
     while not found or not searches.isEmpty():
-        narrowed = settle(_narrow(values, searches, keys, n_buckets))
+        narrowed = settle(_narrow(values, searches, keys))
         found.append(narrowed.where("_median IS NOT NULL"))
         searches = narrowed.where("_median IS NULL").drop("_median")
     medians = {name: f"max(IF(_column = {at}, _median, NULL))" for at, name in enumerate(names)}
@@ -75,18 +74,19 @@ def flag_by_medians(
     return by_group_size(points, by, bounded=partial(flag, by_window), large=partial(flag, by_search))
 
 
-def _narrow(values: DataFrame, searches: DataFrame, keys: list[str], n_buckets: int) -> DataFrame:
+def _narrow(values: DataFrame, searches: DataFrame, keys: list[str]) -> DataFrame:
     """One pass. Each search ends with a ``_median`` or shrinks to the bucket that holds its two ranks.
 
     A search with few values left gives each its own bucket. If the two ranks fall in different
     buckets, they are the greatest value of the first and the least of the second.
     """
+    few = GROUP_ROWS.of(values.sparkSession)
     # Clipping keeps the differences finite; it only coarsens the outermost buckets.
     value, low, high = (f"least(greatest({name}, -1e307), 1e307)" for name in ("_value", "_low", "_high"))
-    position = f"rint(({value} - {low}) / ({high} - {low}) * {n_buckets})"
+    position = f"rint(({value} - {low}) / ({high} - {low}) * {min(few, _MOST_BUCKETS)})"
     inside = lookup_join(values, searches, keys).where("_value BETWEEN _low AND _high")
     buckets = aggregate(
-        with_columns(inside, {"_bucket": f"IF(_n <= {n_buckets} OR {low} = {high}, _value, {position})"}),
+        with_columns(inside, {"_bucket": f"IF(_n <= {few} OR {low} = {high}, _value, {position})"}),
         [*keys, "_bucket"],
         {
             "_n": "count(*)",

@@ -18,7 +18,10 @@ def cluster_with_mllib(
     """The finite rows with a ``cluster_id``, and the model. Labels depend on how the input is partitioned."""
     require_cluster_count(k)
     vectors = assemble(rows, features, "_features").withColumn("_features", array_to_vector("_features"))
-    require_points(not vectors.isEmpty(), features)
+    n_found = len(vectors.select().take(2))
+    require_points(n_found, features)
+    if n_found == 1:
+        raise ValueError("MLlib cannot fit k-means to a single point")
     model = KMeans(
         k=k,
         seed=seed,

@@ -60,6 +60,15 @@ def test_awkward_distributions_are_clustered_well(spark, shape):
     laws.assert_good_kmeans(points, labelled.cluster_id.to_numpy())
 
 
+def test_many_features_squeezed_by_a_wild_point_still_settle(spark):
+    points = np.random.default_rng(24).normal(size=(40_000, 6))
+    points[0] = -1e7
+    columns = dict(zip("abcdef", points.T, strict=True))
+    result = to_pandas(detect_outliers(local_frame(spark, columns).repartition(2), list(columns)))
+    scaled = brute_force.scale(result[list(columns)].to_numpy())
+    assert laws.share_nearest_own_centroid(scaled, result.cluster_id.to_numpy()) >= 0.97
+
+
 def test_the_division_of_the_input_does_not_matter(spark, monkeypatch):
     frame = points_frame(spark, np.random.default_rng(11).random((12_000, 2)) ** 2)
     starts, few_steps = Centres.numbered(np.random.default_rng(12).random((20, 2))), StopRule(max_steps=3)

@@ -23,8 +23,9 @@ def test_dirty_csv_is_cleaned_before_its_bounds_are_taken_as_numbers(spark, tmp_
     assert normalize(points)[1] == Bounds({"x": (9, 100), "y": (1, 8)})
 
 
-def test_random_lines_are_judged_like_a_plain_parser(spark):
+def test_random_lines_are_read_like_a_plain_parser(spark):
     rng = np.random.default_rng(5)
+    # Deliberately garbled fields, made up for the test.
     pieces = ["1", "25", "0", "7", ".", "-", "+", "e", "E", " ", "\t", "d", "NaN", "٣", ",", "#", "\\", "'"]
     lines, expected = [], []
     for _ in range(4000):
@@ -40,8 +41,8 @@ def test_random_lines_are_judged_like_a_plain_parser(spark):
             expected.append(("ok", *map(float, pair)))
         else:
             expected.append(("not_numeric", None, None))
-    judged = validate_lines(local_frame(spark, {"line_text": lines}).repartition(2)).collect()
-    assert {row.line_text: row[1:] for row in judged} == dict(zip(lines, expected, strict=True))
+    parsed = validate_lines(local_frame(spark, {"line_text": lines}).repartition(2)).collect()
+    assert {row.line_text: row[1:] for row in parsed} == dict(zip(lines, expected, strict=True))
 
 
 def is_number(text):

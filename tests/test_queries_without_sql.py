@@ -29,6 +29,12 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=["small_dir", "odd_dir"])
+def pairwise_dir(request):
+    """Data small enough for a brute force over all pairs of points."""
+    return request.getfixturevalue(request.param)
+
+
 def xy(frame):
     return frame[["x", "y"]].to_numpy()
 
@@ -96,11 +102,11 @@ def test_kmeans_micro_clusters(spark, data_dir):
     laws.assert_good_kmeans(xy(result), result.cluster_id.to_numpy())
 
 
-def test_mllib_micro_clusters_are_sound_and_no_tighter_than_the_default_fit(spark, medium_dir):
-    points = plane_points(medium_dir)
-    theirs = by_point(micro_clusters.mllib_micro_clusters(spark, medium_dir), points)
+def test_mllib_micro_clusters_are_sound_and_no_tighter_than_the_default_fit(spark, data_dir):
+    points = plane_points(data_dir)
+    theirs = by_point(micro_clusters.mllib_micro_clusters(spark, data_dir), points)
     laws.assert_good_kmeans(xy(theirs), theirs.cluster_id.to_numpy())
-    ours = to_pandas(upkeep.fit_save_and_score(spark, medium_dir).where("origin = 'train'"))
+    ours = to_pandas(upkeep.fit_save_and_score(spark, data_dir).where("origin = 'train'"))
     assert ours.sq_dist.sum() <= brute_force.own_sq_dist(xy(theirs), theirs.cluster_id.to_numpy()).sum()
 
 
@@ -135,9 +141,9 @@ def test_bisecting_point_clustering(spark, data_dir):
     laws.assert_beats_a_grid(points, result.cluster_id.to_numpy())
 
 
-def test_choose_cluster_count(spark, small_dir):
-    points = brute_force.scale(xy(plane_points(small_dir)))
-    result = to_pandas(micro_clusters.choose_cluster_count(spark, small_dir), "k")
+def test_choose_cluster_count(spark, pairwise_dir):
+    points = brute_force.scale(xy(plane_points(pairwise_dir)))
+    result = to_pandas(micro_clusters.choose_cluster_count(spark, pairwise_dir), "k")
     assert result.k.tolist() == [25, 50, 100, 150, 200]
     assert result.chosen.tolist() == (result.index == result.silhouette.idxmax()).tolist()
     for row in result.itertuples():
@@ -155,13 +161,11 @@ def test_bisecting_reduce(spark, data_dir):
     laws.assert_good_bisection(xy(result), result.macro_id.to_numpy())
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_fine_grid_single_link(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
-    points = brute_force.scale(xy(plane_points(data_dir)))
+def test_fine_grid_single_link(spark, pairwise_dir):
+    points = brute_force.scale(xy(plane_points(pairwise_dir)))
     cells = np.minimum(np.floor(points * 500), 499).astype(int) @ [500, 1]
     ids, centres = brute_force.centroids(points, cells)
-    result = to_pandas(macro_clusters.fine_grid_single_link(spark, data_dir), "cluster_id")
+    result = to_pandas(macro_clusters.fine_grid_single_link(spark, pairwise_dir), "cluster_id")
     assert result.cluster_id.tolist() == ids.tolist()
     assert result.n_points.tolist() == np.unique(cells, return_counts=True)[1].tolist()
     assert result.macro_id.tolist() == brute_force.linkage(ids, centres, 5)[1].tolist()
@@ -320,3 +324,10 @@ def test_stream_drift_refit(spark, medium_dir):
     is_adapted = scores.model_version > 0
     assert scores.outlier[~is_adapted].tolist() == unadapted.outlier[~is_adapted].tolist()
     assert 0 < scores.outlier[is_adapted].sum() < unadapted.outlier[is_adapted].sum() / 2
+
+
+def test_adapting_streams_take_each_usable_arrival_once(spark, odd_dir):
+    clusters = to_pandas(streams.stream_two_stage_clustering(spark, odd_dir))
+    assert clusters.n_points.sum() == len(arrivals(odd_dir))
+    scores = streams.stream_drift_refit(spark, odd_dir).select("arrival_id", "cluster_id", "sq_dist", "outlier")
+    assert_same_rows(scores, run_sql(odd_dir, upkeep.ARRIVAL_SCORES_SQL))
