@@ -1,6 +1,5 @@
 """Listing, ordering and sizing files, on any store that Spark can read."""
 
-import time
 from collections.abc import Sequence
 from math import ceil
 
@@ -23,9 +22,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in store.globStatus(path) or [])
 
 
-def stamp_in_order(spark: SparkSession, paths: Sequence[str]) -> None:
-    """Give files rising modification times, which is the order in which a file stream reads them."""
-    first_second = int(time.time()) - len(paths)
+def stamp_in_order(spark: SparkSession, paths: Sequence[str], before: str) -> None:
+    """Give files rising modification times, which is the order in which a file stream reads them.
+
+    The times lead up to that of the file ``before``, so stamping the same files again changes nothing.
+    """
+    store, anchor = _locate(spark, before)
+    first_second = store.getFileStatus(anchor).getModificationTime() // 1000 - len(paths)
     for position, name in enumerate(paths):
         store, path = _locate(spark, name)
         millis = (first_second + position) * 1000

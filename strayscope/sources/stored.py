@@ -17,6 +17,7 @@ from strayscope.functions.expressions import quoted, with_columns
 from strayscope.sources.files import glob
 
 _LABEL = re.compile(r"[\w-]+")
+_COMMIT_NAME = re.compile(r"(?P<number>\d+)\.(?P<kind>snapshot|change)\.\w+(?:\.(?P<label>[\w-]+))?")
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true", "inferSchema": "true"}}
 CHANGES_BEFORE_COMPACTION = 32
 
@@ -42,15 +43,15 @@ class StoredTable:
         self._format = file_format
         self._options = _FORMAT_OPTIONS[file_format] | options
         self._schema = None
+        self._known: list[Commit] = []
 
     def commits(self) -> list[Commit]:
-        """Every finished commit, oldest first."""
-        found = []
-        for marker in glob(self.spark, f"{self.path}/[0-9]*.{{snapshot,change}}.*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            number, kind, _, *label = folder.rpartition("/")[2].split(".")
-            found.append(Commit(int(number), kind == "snapshot", "".join(label), folder))
-        return found
+        """Every finished commit, oldest first. Later calls look only for new ones, so long streams stay quick."""
+        if not self._known:
+            self._known = self._find("[0-9]*")
+        while self._known and (newer := self._find(f"{self._known[-1].number + 1:010d}")):
+            self._known += newer
+        return list(self._known)
 
     def live_commits(self) -> list[Commit]:
         """The last snapshot and the changes since. Older commits are history."""
@@ -84,6 +85,14 @@ class StoredTable:
         self._schema = rows.schema
         return rows
 
+    def _find(self, numbers: str) -> list[Commit]:
+        found = []
+        for marker in glob(self.spark, f"{self.path}/{numbers}.*.*/_SUCCESS"):
+            folder = marker.removesuffix("/_SUCCESS")
+            if name := _COMMIT_NAME.fullmatch(folder.rpartition("/")[2]):
+                found.append(Commit(int(name["number"]), name["kind"] == "snapshot", name["label"] or "", folder))
+        return found
+
     def _commit(self, rows: DataFrame, kind: str, label: str | None) -> None:
         if label is not None and not _LABEL.fullmatch(label):
             raise ValueError(f"a label may hold only letters, digits, '_' and '-', got {label!r}")

@@ -47,6 +47,17 @@ def test_failed_tasks_change_no_result(bands):
     assert_same_rows(detect_outliers(shaky), detect_outliers(bands).toArrow())
 
 
+def test_losing_the_cached_blocks_between_steps_changes_no_centre(spark):
+    frame = points_frame(spark, np.random.default_rng(25).random((5000, 2))).repartition(3)
+    starts, few_steps = Centres.numbered(np.random.default_rng(26).random((9, 2))), StopRule(max_steps=3)
+    cache = spark.sparkContext._jsc.sc().env().blockManager().master()
+    for step in lloyd_steps(frame, starts, stop=few_steps):
+        interrupted = step.means
+        for cached_id in spark.sparkContext._jsc.getPersistentRDDs():
+            cache.removeRdd(cached_id, True)
+    np.testing.assert_array_equal(interrupted.positions, refit(frame, starts, stop=few_steps).positions)
+
+
 @pytest.mark.parametrize("shape", ["even", "squeezed by a wild point", "a third at one position"])
 def test_awkward_distributions_are_clustered_well(spark, shape):
     points = np.random.default_rng(10).random((30_000, 2))

@@ -24,6 +24,16 @@ def test_replace_append_and_labels(spark, tmp_path):
     assert contents(table.read("once")) == [(8,)]
 
 
+def test_a_reader_sees_later_commits(spark, tmp_path):
+    reader, writer = StoredTable(spark, str(tmp_path)), StoredTable(spark, str(tmp_path))
+    assert not reader.exists()
+    writer.append(spark.range(1))
+    assert contents(reader.read()) == [(0,)]
+    writer.replace(spark.range(1, 2))
+    writer.append(spark.range(2, 3))
+    assert contents(reader.read()) == [(1,), (2,)]
+
+
 def test_a_broken_write_is_invisible_and_nothing_is_deleted(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     table = StoredTable(spark, str(tmp_path))

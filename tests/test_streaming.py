@@ -57,6 +57,14 @@ def test_a_replay_has_several_batches_in_order(spark, odd_dir, tmp_path):
     assert [key for batch in batches for key in batch] == sorted(pq.read_table(path)["arrival_id"].to_pylist())
 
 
+def test_a_table_of_many_files_is_replayed_in_place(spark, odd_dir, tmp_path):
+    table = spark.read.parquet(f"{odd_dir}/point_arrivals.parquet")
+    table.repartition(7).write.parquet(str(tmp_path / "point_arrivals.parquet"))
+    bounds = streams.stream_running_bounds(spark, str(tmp_path), str(tmp_path / "job"))
+    assert_same_rows(bounds, run_sql(odd_dir, streams.FEED_BOUNDS_SQL))
+    assert len(list(tmp_path.glob("job/summary/*"))) == 3 and not (tmp_path / "job" / "replay").exists()
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
