@@ -1,5 +1,7 @@
 """The model of bisecting k-means: a binary tree of two-way splits."""
 
+from functools import cached_property
+
 import numpy as np
 
 from strayscope.kernels.distances import nearest, sq_distances
@@ -12,11 +14,6 @@ class SplitTree:
     def __init__(self, splits: dict[str, np.ndarray]):
         self.splits = splits
         self.leaves = sorted({path + side for path in splits for side in "01"} - splits.keys()) or [""]
-        paths = [*self.leaves, *splits]
-        index = {path: position for position, path in enumerate(paths)}
-        self._root = index[""]
-        self._children = np.array([[index[path + side] for side in "01"] for path in splits])
-        self._pairs = np.array(list(splits.values()))
 
     @classmethod
     def grow(cls, points: np.ndarray, weights: np.ndarray, n_leaves: int, seed: int) -> "SplitTree":
@@ -40,12 +37,14 @@ class SplitTree:
         return cls(splits)
 
     def route(self, points: np.ndarray) -> np.ndarray:
-        """Each point's position in ``leaves``."""
-        nodes = np.full(len(points), self._root)
-        while len(moving := np.flatnonzero(nodes >= len(self.leaves))):
-            split = nodes[moving] - len(self.leaves)
-            gaps = sq_distances(points[moving, None], self._pairs[split])
-            nodes[moving] = self._children[split, (gaps[:, 1] < gaps[:, 0]).astype(np.int64)]
+        """Each point's position in ``leaves``. All points go down one level at a time; a leaf leads to itself."""
+        if not self.splits:
+            return np.zeros(len(points), dtype=np.int64)
+        root, children, pairs = self._nodes
+        nodes = np.full(len(points), root)
+        for _ in range(max(map(len, self.leaves))):
+            low, high = (sq_distances(points, centres.take(nodes, axis=1).T) for centres in pairs)
+            nodes = children.take(2 * nodes + (high < low))
         return nodes
 
     def recentred(self, tallies: np.ndarray) -> "SplitTree":
@@ -67,6 +66,14 @@ class SplitTree:
                 pending.append((old + ("0" if low else "1"), new))
         return SplitTree(kept)
 
+    @cached_property
+    def _nodes(self) -> tuple[int, np.ndarray, np.ndarray]:
+        """With the leaves numbered first: the root, each node's two children, and its centres by side and axis."""
+        index = {path: position for position, path in enumerate([*self.leaves, *self.splits])}
+        children = [index.get(path + side, node) for path, node in index.items() for side in "01"]
+        pairs = np.stack([self.splits.get(path, self.splits[""]) for path in index], axis=-1)
+        return index[""], np.array(children), np.ascontiguousarray(pairs)
+
     def _sides(self, path: str, per_leaf: np.ndarray) -> np.ndarray:
         """Sums of a value over the leaves on each side of a split."""
         start, middle, end = np.searchsorted(self.leaves, [path + "0", path + "1", path + "2"])

@@ -1,16 +1,15 @@
-"""Centroids of labelled points, and distances to and between them.
+"""Centroids of labelled points, and the distances of points to them.
 
 A centroid table has one row per cluster and a column ``centre_<feature>`` for each feature.
 """
 
 from collections.abc import Mapping, Sequence
-from math import ceil
 
 from pyspark.sql import DataFrame
 
 from strayscope.functions.expressions import aggregate, mean, prefixed, quote, sq_distance, with_columns
-from strayscope.operators.lookup import lookup_join, settle, spread_groups
-from strayscope.settings import CLUSTER, LINK_BLOCK_ROWS, XY
+from strayscope.operators.lookup import lookup_join
+from strayscope.settings import CLUSTER, XY
 
 
 def centre_columns(features: Sequence[str]) -> list[str]:
@@ -47,26 +46,3 @@ def relabel(points: DataFrame, mapping: DataFrame, by: Sequence[str] = CLUSTER)
     """Give each point the labels that ``mapping`` holds for its cluster, or nulls if it holds none."""
     added = [name for name in mapping.columns if name not in by]
     return lookup_join(points, mapping, by, "left").select(*map(quote, [*points.columns, *added]))
-
-
-def distance_matrix(centres: DataFrame, features: Sequence[str] = XY) -> DataFrame:
-    """``sq_dist`` between every two centroids, whose columns get the prefixes ``a_`` (lower id) and ``b_``.
-
-    The matrix is cut into square tiles of bounded size and each centroid is sent to the tiles of
-    its row and column. Linkage does not need this matrix and never builds it.
-    """
-    centres = settle(centres)
-    n_blocks = max(1, ceil(centres.count() / LINK_BLOCK_ROWS.of(centres.sparkSession)))
-
-    def side(prefix: str, own: str, other: str) -> DataFrame:
-        placed = centres.toDF(*prefixed(prefix, centres.columns)).selectExpr(
-            "*",
-            f"pmod(hash({prefix}cluster_id), {n_blocks}) AS {own}",
-            f"explode(sequence(0, {n_blocks - 1})) AS {other}",
-        )
-        return spread_groups(placed, ["_row", "_column"])
-
-    tiles = side("a_", "_row", "_column").join(side("b_", "_column", "_row"), ["_row", "_column"])
-    ends = [prefixed(prefix, centre_columns(features)) for prefix in ("a_", "b_")]
-    pairs = tiles.where("a_cluster_id < b_cluster_id").drop("_row", "_column")
-    return with_columns(pairs, {"sq_dist": sq_distance(*ends)})

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from strayscope.functions.expressions import aggregate, bin_index, with_columns
 from strayscope.operators import linkage
 from strayscope.operators.bisecting import bisect_centroids
-from strayscope.operators.centroids import centroids, distance_matrix, relabel
+from strayscope.operators.centroids import centroids, relabel
 from strayscope.operators.cleaning import keep_finite
+from strayscope.operators.gaps import distance_matrix, rank_group_gaps
 from strayscope.operators.graph import EDGE_ORDER
 from strayscope.operators.lookup import lookup_join, settle
 from strayscope.operators.proximity import link_points
@@ -39,8 +40,7 @@ CENTROIDS_SQL = sql.statement(_CENTROIDS, "SELECT * FROM centroids")
 
 def centroid_pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance matrix of the micro-clusters' centroids, one row for each pair."""
-    pairs = distance_matrix(centroids(inputs.labelled_points(spark, data_dir)))
-    return pairs.selectExpr("a_cluster_id AS cluster_a", "b_cluster_id AS cluster_b", "sq_dist")
+    return distance_matrix(centroids(inputs.labelled_points(spark, data_dir)))
 
 
 CENTROID_DISTANCES_SQL = sql.statement(
@@ -62,7 +62,7 @@ CLOSEST_CLUSTERS_SQL = f"{CENTROID_DISTANCES_SQL} ORDER BY sq_dist, cluster_a, c
 def closest_group_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of hand-kept groups ranked by their nearest member centroids, showing which would merge next."""
     centres = centroids(inputs.labelled_points(spark, data_dir))
-    return linkage.closest_group_pairs(lookup_join(centres, inputs.cluster_groups(spark, data_dir), CLUSTER))
+    return rank_group_gaps(lookup_join(centres, inputs.cluster_groups(spark, data_dir), CLUSTER))
 
 
 CLOSEST_GROUPS_SQL = sql.statement(
