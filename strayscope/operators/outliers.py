@@ -122,6 +122,17 @@ def count_outliers(
     return aggregate(score_outliers(points, features, by, n_stdev), by, columns)
 
 
+def distance_quantiles(
+    points: DataFrame, shares: Mapping[str, float], features: Sequence[str] = XY, by: Sequence[str] = CLUSTER
+) -> DataFrame:
+    """Each cluster's size and estimated quantiles of squared distance, one column for each named share."""
+    estimates = f"percentile_approx(sq_dist, array({', '.join(map(double, shares.values()))}), {QUANTILE_ACCURACY})"
+    measured = with_sq_dist(points, centroids(points, features, by), features, by)
+    summary = aggregate(measured, by, {"n_points": "count(*)", "_estimates": estimates})
+    columns = [f"_estimates[{at}] AS {name}" for at, name in enumerate(quoted(shares))]
+    return summary.selectExpr(*quoted(by), "n_points", *columns)
+
+
 def most_remote(
     points: DataFrame, key: str, limit: int, features: Sequence[str] = XY, n_stdev: float = N_STDEV
 ) -> DataFrame:

@@ -72,6 +72,6 @@ def spread_points(points: DataFrame, key: str, k: int = N_MICRO_CLUSTERS, featur
         sq_width = offers["_sq_width"].to_numpy().max()
         if sq_width == 0 or (len(picks) == k and sq_width < 4 * sq_separation):
             break
-        side *= _GRID_REFINEMENT
+        side = _GRID_REFINEMENT * max(side, 1 / np.sqrt(sq_width))
     chosen = offers.take(sorted(picks)).select([key, *features])
     return points.sparkSession.createDataFrame(chosen.add_column(0, "centre_id", pa.array(np.arange(len(picks)))))

@@ -1,7 +1,7 @@
 """Repeated outlier removal, which uncovers the outliers that larger ones masked.
 
 Clusters do not affect each other. Those of bounded size are trimmed to the end inside one task
-each. Larger ones stay spread over the cluster and are trimmed by repeated aggregates.
+each. Larger ones stay spread over the executors and are trimmed by repeated aggregates.
 """
 
 from collections.abc import Sequence
@@ -50,28 +50,46 @@ def _trim_in_tasks(points: DataFrame, features: Sequence[str], n_stdev: float) -
 def _trim_by_aggregates(points: DataFrame, features: Sequence[str], n_stdev: float) -> DataFrame:
     """Each test leaves a fence, a centre and a limit, and a point is removed by the first fence it is outside.
 
-    Only the clusters' lists of fences change between tests; the points are neither shuffled nor rewritten.
+    Only the clusters' lists of fences change between tests; the points are neither shuffled nor
+    rewritten. A new fence nearly always lies within the earlier ones, which then no longer bind. So a
+    test checks each point against one fence, and the hundredth test costs what the second does.
     """
-    fence = f"array({', '.join(quoted(centre_columns(features)))}, {sq_dist_limit(n_stdev)})"
+    limit = len(features)
+    point, new_centre = quoted(features), [f"_new[{axis}]" for axis in range(limit)]
+    still_binds = f"sqrt({_sq_dist(new_centre, 'fence')}) + sqrt(_new[{limit}]) > sqrt(fence[{limit}]) * (1 - 1e-9)"
 
-    def new_fences(present: DataFrame) -> DataFrame:
+    def test(present: DataFrame) -> DataFrame:
         stats = distance_stats(present, features, also={"_farthest": "max(sq_dist)"})
-        return settle(stats.where(is_outlier(n_stdev, "_farthest")).selectExpr(*CLUSTER, f"{fence} AS _fence"))
-
-    fences, n_tests = settle(new_fences(points).selectExpr(*CLUSTER, "array(_fence) AS _fences")), 1
-    while not (going := fences.where(f"size(_fences) = {n_tests}")).isEmpty():
-        present = lookup_join(points, going, CLUSTER).where(f"{_first_crossed(features, n_tests)} IS NULL")
-        extended = "IF(_fence IS NULL, _fences, concat(_fences, array(_fence))) AS _fences"
-        fences = settle(lookup_join(fences, new_fences(present), CLUSTER, "left").selectExpr(*CLUSTER, extended))
-        n_tests += 1
-    tested = lookup_join(points, fences, CLUSTER, "left")
-    return tested.selectExpr(*quoted(points.columns), f"{_first_crossed(features, n_tests)} AS removed_in")
-
-
-def _first_crossed(features: Sequence[str], n_fences: int) -> str:
-    cases = []
-    for test in range(n_fences):
-        fence = f"get(_fences, {test})"
-        terms = [f"pow({name} - get({fence}, {axis}), 2)" for axis, name in enumerate(quoted(features))]
-        cases.append(f"WHEN {' + '.join(terms)} > get({fence}, {len(features)}) THEN {test + 1}")
-    return f"CASE {' '.join(cases)} END"
+        fence = f"array({', '.join(quoted(centre_columns(features)))}, {sq_dist_limit(n_stdev)})"
+        return stats.where(is_outlier(n_stdev, "_farthest")).selectExpr(*CLUSTER, f"{fence} AS _new")
+
+    def is_removed(n_binding: int) -> str:
+        fences = [f"get(_binding, {at})" for at in range(n_binding)]
+        return f"({' OR '.join(f'{_sq_dist(point, fence)} > {fence}[{limit}]' for fence in fences)}) IS TRUE"
+
+    state = settle(test(points).selectExpr(*CLUSTER, "array(_new) _fences", "array(_new) _binding", "true _goes_on"))
+    most_binding = 1
+    while n_binding := state.where("_goes_on").selectExpr("max(size(_binding))").first()[0]:
+        most_binding = max(most_binding, n_binding)
+        fenced = lookup_join(points, state.where("_goes_on").select(*CLUSTER, "_binding"), CLUSTER)
+        state = settle(
+            lookup_join(state, test(fenced.where(f"NOT ({is_removed(n_binding)})")), CLUSTER, "left").selectExpr(
+                *CLUSTER,
+                "IF(_new IS NULL, _fences, _fences || array(_new)) AS _fences",
+                f"IF(_new IS NULL, _binding, filter(_binding, fence -> {still_binds}) || array(_new)) AS _binding",
+                "_new IS NOT NULL AS _goes_on",
+            )
+        )
+
+    # Only the removed points look up the whole list, to find which fence was their first.
+    fenced = lookup_join(points, state.select(*CLUSTER, "_binding"), CLUSTER, "left")
+    marked = fenced.selectExpr("*", f"IF({is_removed(most_binding)}, cluster_id, NULL) AS _removed_from")
+    listed = lookup_join(marked, state.selectExpr("cluster_id AS _removed_from", "_fences"), ["_removed_from"], "left")
+    crossings = f"transform(_fences, fence -> {_sq_dist(point, 'fence')} > fence[{limit}])"
+    return listed.selectExpr(*quoted(points.columns), f"int(array_position({crossings}, true)) AS removed_in")
+
+
+def _sq_dist(position: Sequence[str], fence: str) -> str:
+    """Squared distance to the centre of a fence, which is an array of the centre's coordinates and then the limit."""
+    gaps = [f"({value} - {fence}[{axis}])" for axis, value in enumerate(position)]
+    return " + ".join(f"{gap} * {gap}" for gap in gaps)

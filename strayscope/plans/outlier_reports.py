@@ -4,10 +4,9 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strayscope.functions.expressions import aggregate
 from strayscope.jobs.delivery import deliver
 from strayscope.operators import outliers
-from strayscope.operators.centroids import centroids, merged_centroids, relabel, with_sq_dist
+from strayscope.operators.centroids import merged_centroids, relabel
 from strayscope.operators.linkage import single_link
 from strayscope.operators.medians import flag_by_medians
 from strayscope.operators.ranking import latest_rows
@@ -23,6 +22,7 @@ from strayscope.sources.workspace import new_folder
 
 SWEPT_THRESHOLDS = tuple(range(1, 9))
 TUNED_THRESHOLDS = tuple(halves / 2 for halves in range(2, 21))
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 TOP_PER_CLUSTER = 10
 TOP_SHARE = 0.01
 EMBEDDING_AXES = 64
@@ -126,10 +126,7 @@ THRESHOLD_F1_SQL = sql.statement(
 
 def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and upper quantiles of squared distance in each cluster, as a check on its limit."""
-    points = inputs.labelled_points(spark, data_dir)
-    quantiles = f"percentile_approx(sq_dist, array(0.5D, 0.9D, 0.99D), {outliers.QUANTILE_ACCURACY})"
-    summary = aggregate(with_sq_dist(points, centroids(points)), CLUSTER, {"n_points": "count(*)", "q": quantiles})
-    return summary.selectExpr("cluster_id", "n_points", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
+    return outliers.distance_quantiles(inputs.labelled_points(spark, data_dir), QUANTILES)
 
 
 def approx_top_share_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

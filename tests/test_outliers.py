@@ -84,6 +84,7 @@ def test_large_and_small_clusters_are_trimmed_alike(spark, set_limit):
     rng = np.random.default_rng(9)
     clusters = [
         rng.standard_t(3, (900, 2)),
+        rng.standard_cauchy((500, 2)),
         rng.standard_t(2, (90, 2)),
         rng.random((150, 2)),
         [*[[0.1, 0.3]] * 200, [0.1, 0.4], [0.1, 50], [9e3, 0.3]],
