@@ -66,7 +66,7 @@ def lookup_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str
         raise ValueError(f"the columns {sorted(clashes)} are reserved here; rename them in the input")
     if (small := in_memory(side)) is not None:
         return rows.join(F.broadcast(small), list(keys), how)
-    return _salted_join(rows, side, list(keys), how)
+    return salted_join(rows, side, list(keys), how)
 
 
 def by_group_size(
@@ -89,7 +89,7 @@ def spread_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *quoted(keys))
 
 
-def _salted_join(rows: DataFrame, side: DataFrame, keys: list[str], how: str) -> DataFrame:
+def salted_join(rows: DataFrame, side: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """A shuffle join in which each of the most frequent keys, and null, is spread over many tasks.
 
     The salt is the input partition's number: it separates identical rows, and a retried task

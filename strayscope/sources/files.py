@@ -22,6 +22,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in store.globStatus(path) or [])
 
 
+def qualified(spark: SparkSession, name: str) -> str:
+    """A path with its scheme and authority, which means the same place to every executor and library."""
+    store, path = _locate(spark, name)
+    return store.makeQualified(path).toString()
+
+
 def stamp_in_order(spark: SparkSession, paths: Sequence[str], before: str) -> None:
     """Give files rising modification times, which is the order in which a file stream reads them.
 
