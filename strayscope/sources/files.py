@@ -1,8 +1,11 @@
 """Listing, ordering and sizing files, on any store that Spark can read."""
 
+import os
+import re
 from collections.abc import Sequence
 from math import ceil
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 _LEAST_FILE_ROWS = 50_000
@@ -18,31 +21,35 @@ def even_files(rows: DataFrame, n_readings: int = 1) -> tuple[int, int]:
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, sorted."""
-    store, path = _locate(spark, pattern)
+    store, path = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in store.globStatus(path) or [])
 
 
 def qualified(spark: SparkSession, name: str) -> str:
     """A path with its scheme and authority, which means the same place to every executor and library."""
-    store, path = _locate(spark, name)
+    store, path = locate(spark, name)
     return store.makeQualified(path).toString()
 
 
-def stamp_in_order(spark: SparkSession, paths: Sequence[str], before: str) -> None:
-    """Give files rising modification times, which is the order in which a file stream reads them.
-
-    The times lead up to that of the file ``before``, so stamping the same files again changes nothing.
-    """
-    store, anchor = _locate(spark, before)
-    first_second = store.getFileStatus(anchor).getModificationTime() // 1000 - len(paths)
+def stamp_in_order(spark: SparkSession, paths: Sequence[str], first_second: int) -> None:
+    """Give files modification times a second apart, which is the order in which a file stream reads them."""
     for position, name in enumerate(paths):
-        store, path = _locate(spark, name)
+        store, path = locate(spark, name)
         millis = (first_second + position) * 1000
         store.setTimes(path, millis, -1)
         if position == 0 and store.getFileStatus(path).getModificationTime() != millis:
             raise OSError(f"cannot order files for a stream: the store of {name} does not keep modification times")
 
 
-def _locate(spark: SparkSession, name: str):
+def locate(spark: SparkSession, name: str):
+    """The Hadoop file system and path for a name."""
     path = spark._jvm.org.apache.hadoop.fs.Path(name)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def locate_for_arrow(name: str) -> tuple[FileSystem, str]:
+    """The Arrow file system and path for a local or ``qualified`` name, for use inside tasks."""
+    if parts := re.fullmatch(r"(\w+:(?://[^/]*)?)(/.*)", name):
+        store, root = FileSystem.from_uri(f"{parts[1]}/")
+        return store, root.rstrip("/") + parts[2]
+    return LocalFileSystem(), os.path.abspath(name)

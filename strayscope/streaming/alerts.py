@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from strayscope.jobs.model import OutlierModel
-from strayscope.streaming.job import StreamJob, first_deliveries
+from strayscope.streaming.job import StreamJob
 
 _ALERT = """arrival_id bigint, feed_id bigint, measured_at timestamp_ntz, x double, y double,
     cluster_id bigint, sq_dist double"""
@@ -26,5 +26,6 @@ class OutlierAlerts(StreamJob):
         return self.spark.read.schema(_ALERT).parquet(self._path)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        outliers = self._model.score(stream).where("outlier = 1").select(*StructType.fromDDL(_ALERT).names)
-        return first_deliveries(outliers).writeStream.format("parquet").option("path", self._path)
+        columns = StructType.fromDDL(_ALERT).names
+        outliers = self._model.score(stream).where("outlier = 1").select(*columns, "received_at")
+        return self._first_deliveries(outliers).select(columns).writeStream.format("parquet").option("path", self._path)

@@ -19,7 +19,7 @@ from strayscope.operators.scaling import Bounds
 from strayscope.settings import XY
 from strayscope.sources.stored import StoredTable
 from strayscope.sources.workspace import cached
-from strayscope.streaming.job import StreamJob, first_deliveries, once_per_batch
+from strayscope.streaming.job import StreamJob, once_per_batch
 
 log = logging.getLogger(__name__)
 
@@ -79,8 +79,9 @@ class DailyKMeans(StreamJob):
         return latest_rows(versions, ["n_points"], ["day", "centre_id"])
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        arrivals = self._bounds.scale(keep_finite(stream)).selectExpr("arrival_id", "date(received_at) AS day", *XY)
-        return once_per_batch(first_deliveries(arrivals), self._days, self._learn)
+        arrivals = self._bounds.scale(keep_finite(stream)).select("arrival_id", "received_at", *XY)
+        dated = self._first_deliveries(arrivals).selectExpr("date(received_at) AS day", *XY)
+        return once_per_batch(dated, self._days, self._learn)
 
     def _open_day(self) -> DataFrame:
         return self._days.read_commits(self._days.commits()[-1:]).where("is_open")
@@ -93,12 +94,13 @@ class DailyKMeans(StreamJob):
             nothing = tally(np.empty((0, len(XY))), np.empty(0, dtype=np.int64), len(self._starts.ids))
             day = _Day(None, self._starts, nothing)
         ended = []
-        with cached(batch):
-            for (date,) in sorted(batch.select("day").distinct().collect()):
+        # Sorted blocks of the cache cover few days each, so the filter for one day skips nearly all of them.
+        with cached(batch.sortWithinPartitions("day")) as by_day:
+            for (date,) in by_day.select("day").distinct().orderBy("day").toLocalIterator():
                 if day.date is None or date > day.date:
                     ended += [day.to_arrow(is_open=False)] if day.date else []
                     day = day.followed_by(date)
                 elif date < day.date:
                     log.warning("arrivals of %s came after that day had ended; they count on %s", date, day.date)
-                day = day.with_arrivals(batch.where(f"day = DATE '{date}'"))
+                day = day.with_arrivals(by_day.where(f"day = DATE '{date}'"))
         self._days.append(self.spark.createDataFrame(pa.concat_tables([*ended, day.to_arrow(is_open=True)])), label)

@@ -27,9 +27,15 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._horizon: str | None = None
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Run a batch every ``interval``, such as ``"1 minute"``; without one, stop at the end of the input."""
+    def start(self, stream: DataFrame, interval: str | None = None, horizon: str | None = None) -> StreamingQuery:
+        """Run a batch every ``interval``, such as ``"1 minute"``; without one, stop at the end of the input.
+
+        A ``horizon``, such as ``"7 days"``, bounds the ids that the job remembers: it forgets and
+        ignores arrivals first received that long before the latest. It must be given from the first start on.
+        """
+        self._horizon = horizon
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
         partitions = {"spark.sql.shuffle.partitions": str(task_count(stream.sparkSession))}
@@ -49,19 +55,22 @@ class StreamJob(ABC):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job's transformations and sink."""
 
+    def _first_deliveries(self, arrivals: DataFrame) -> DataFrame:
+        """Each ``arrival_id`` once, however late its copies come. Copies have the same ``received_at``.
 
-def first_deliveries(arrivals: DataFrame) -> DataFrame:
-    """Each ``arrival_id`` once, however late its copies come; so there is no watermark.
-
-    Streaming deduplication has no map-side step and would send a flood of copies to one task.
-    Every Arrow batch therefore drops its own copies before the shuffle.
-    """
+        Streaming deduplication has no map-side step and would send a flood of copies to one task.
+        Every Arrow batch therefore drops its own copies before the shuffle.
+        """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["arrival_id"].to_numpy(), return_index=True)[1])
+        def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.take(np.unique(batch["arrival_id"].to_numpy(), return_index=True)[1])
 
-    return arrivals.mapInArrow(thin, arrivals.schema).dropDuplicates(["arrival_id"])
+        thinned = arrivals.mapInArrow(thin, arrivals.schema)
+        if self._horizon is None:
+            return thinned.dropDuplicates(["arrival_id"])
+        timed = thinned.selectExpr("*", "timestamp(received_at) AS _received").withWatermark("_received", self._horizon)
+        return timed.dropDuplicates(["arrival_id", "_received"]).drop("_received")
 
 
 def once_per_batch(

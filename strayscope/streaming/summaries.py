@@ -11,7 +11,7 @@ from strayscope.jobs.model import OutlierModel
 from strayscope.operators.cleaning import keep_finite
 from strayscope.settings import CLUSTER, XY
 from strayscope.sources.stored import KeyedTable
-from strayscope.streaming.job import StreamJob, first_deliveries, once_per_batch
+from strayscope.streaming.job import StreamJob, once_per_batch
 
 # A deviation from fourth moments has half the digits of a double, so its noise begins sooner.
 _NO_STREAMED_SPREAD = 1e-6
@@ -42,7 +42,7 @@ class FeedBounds(_Summary):
         super().__init__(spark, folder, "feed_id")
 
     def _summarise(self, stream: DataFrame) -> DataFrame:
-        arrivals = first_deliveries(keep_finite(stream).select("arrival_id", "feed_id", *XY))
+        arrivals = self._first_deliveries(keep_finite(stream).select("arrival_id", "received_at", "feed_id", *XY))
         extremes = {f"{name}_{end}": f"{end}({name})" for name in XY for end in ("min", "max")}
         return aggregate(arrivals, ["feed_id"], {"n_points": "count(*)", **extremes})
 
@@ -90,6 +90,7 @@ class HourlyOutlierRate(_Summary):
     def _summarise(self, stream: DataFrame) -> DataFrame:
         scored = self._model.score(stream.where("measured_at IS NOT NULL")).selectExpr(
             "arrival_id",
+            "received_at",
             # date_trunc would pass through the session's time zone and move hours that daylight saving skips.
             "CAST(date(measured_at) AS timestamp_ntz) + make_dt_interval(0, hour(measured_at)) AS hour_start",
             "received_at > measured_at + INTERVAL 1 HOUR AS is_late",
@@ -101,4 +102,4 @@ class HourlyOutlierRate(_Summary):
             "n_late": "count_if(is_late)",
             "outlier_rate": "sum(outlier) / count(*)",
         }
-        return aggregate(first_deliveries(scored), ["hour_start"], counts)
+        return aggregate(self._first_deliveries(scored), ["hour_start"], counts)

@@ -316,18 +316,24 @@ def test_stream_two_stage_clustering(spark, medium_dir):
     assert np.mean(sq_dist <= 0.03**2) > 0.95
 
 
-def test_stream_drift_refit(spark, medium_dir):
-    scores = to_pandas(streams.stream_drift_refit(spark, medium_dir), "arrival_id")
-    unadapted = to_pandas(run_sql(medium_dir, upkeep.ARRIVAL_SCORES_SQL), "arrival_id")
+@pytest.mark.parametrize("folder", ["small_dir", "medium_dir"])
+def test_stream_drift_refit(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    scores = to_pandas(streams.stream_drift_refit(spark, data_dir), "arrival_id")
+    unadapted = to_pandas(run_sql(data_dir, upkeep.ARRIVAL_SCORES_SQL), "arrival_id")
     assert scores.arrival_id.tolist() == unadapted.arrival_id.tolist()
     assert scores.sort_values(["received_at", "arrival_id"]).model_version.is_monotonic_increasing
     is_adapted = scores.model_version > 0
-    assert scores.outlier[~is_adapted].tolist() == unadapted.outlier[~is_adapted].tolist()
+    np.testing.assert_allclose(scores[list(unadapted)][~is_adapted], unadapted[~is_adapted], rtol=1e-9)
     assert 0 < scores.outlier[is_adapted].sum() < unadapted.outlier[is_adapted].sum() / 2
 
 
-def test_adapting_streams_take_each_usable_arrival_once(spark, odd_dir):
+def test_evolving_clusters_take_each_usable_arrival_once(spark, odd_dir):
     clusters = to_pandas(streams.stream_two_stage_clustering(spark, odd_dir))
     assert clusters.n_points.sum() == len(arrivals(odd_dir))
-    scores = streams.stream_drift_refit(spark, odd_dir).select("arrival_id", "cluster_id", "sq_dist", "outlier")
-    assert_same_rows(scores, run_sql(odd_dir, upkeep.ARRIVAL_SCORES_SQL))
+
+
+def test_a_stream_without_drift_keeps_its_first_model(spark, odd_dir):
+    unadapted = run_sql(odd_dir, upkeep.ARRIVAL_SCORES_SQL)
+    assert np.mean(unadapted["outlier"]) < 0.02
+    assert_same_rows(streams.stream_drift_refit(spark, odd_dir).select(unadapted.column_names), unadapted)

@@ -1,5 +1,6 @@
 import datetime
 import os
+import shutil
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +13,14 @@ from strayscope.operators.nearest import Centres
 from strayscope.operators.scaling import Bounds
 from strayscope.plans import inputs, streams
 from strayscope.sources.tables import SCHEMAS
-from strayscope.streaming.adaptive import AdaptiveScoring
+from strayscope.streaming.adaptive import AdaptiveScoring, DriftRule, Watch
 from strayscope.streaming.alerts import OutlierAlerts
 from strayscope.streaming.daily_kmeans import DailyKMeans
 from strayscope.streaming.evolving import EvolvingClusters, Lifecycle
 from strayscope.streaming.ingest import LineIngest
 from strayscope.streaming.replay import replay
-from tests.stops import stop_at_write
+from strayscope.streaming.summaries import FeedBounds
+from tests.stops import Stop, stop_at_write
 from tests.tables import assert_same_rows, points_frame, run_sql, to_pandas
 
 UNIT_SQUARE = Bounds({"x": (0.0, 1.0), "y": (0.0, 1.0)})
@@ -62,7 +64,52 @@ def test_a_table_of_many_files_is_replayed_in_place(spark, odd_dir, tmp_path):
     table.repartition(7).write.parquet(str(tmp_path / "point_arrivals.parquet"))
     bounds = streams.stream_running_bounds(spark, str(tmp_path), str(tmp_path / "job"))
     assert_same_rows(bounds, run_sql(odd_dir, streams.FEED_BOUNDS_SQL))
-    assert len(list(tmp_path.glob("job/summary/*"))) == 3 and not (tmp_path / "job" / "replay").exists()
+    assert len(list(tmp_path.glob("job/summary/*"))) == 3 and not (tmp_path / "job" / "replay" / "cuts").exists()
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "order", "stages"),
+    [
+        pytest.param(streams.stream_cluster_stats, "clustered_points", "point_id", [1, 2, 4, 4], id="unordered"),
+        pytest.param(streams.stream_cluster_stats, "clustered_points", "point_id", [3, 4], id="in place"),
+        pytest.param(streams.stream_kmeans_update, "point_arrivals", "received_at", [1, 2, 4], id="ordered"),
+    ],
+)
+def test_a_job_resumed_on_a_growing_table_equals_a_fresh_run(spark, odd_dir, tmp_path, query, table, order, stages):
+    data_dir = shutil.copytree(odd_dir, tmp_path / "data", ignore=shutil.ignore_patterns(f"{table}.*"))
+    rows = pq.read_table(f"{odd_dir}/{table}.parquet").sort_by(order)
+    inbox, quarter = Inbox(spark, data_dir / f"{table}.parquet", table), -(-len(rows) // 4)
+    for n_files in stages:
+        while inbox.n_files < n_files:
+            inbox.land(rows.slice(inbox.n_files * quarter, quarter))
+        if n_files == 2:
+            with pytest.raises(Stop), stop_at_write("ledger"):
+                query(spark, str(data_dir), str(tmp_path / "job"))
+        resumed = query(spark, str(data_dir), str(tmp_path / "job"))
+    assert_same_rows(resumed, query(spark, odd_dir).toArrow())
+
+
+def test_a_file_rewritten_after_its_replay_is_refused(spark, tmp_path):
+    path = str(tmp_path / "table.parquet")
+    pq.write_table(pa.table({"id": [1]}), path)
+    replay(spark, path, "id bigint", str(tmp_path / "replay"), 3)
+    pq.write_table(pa.table({"id": [1, 2, 3]}), path)
+    with pytest.raises(ValueError, match="changed after"):
+        replay(spark, path, "id bigint", str(tmp_path / "replay"), 3)
+
+
+def test_a_horizon_forgets_old_ids_and_still_counts_no_copy(spark, tmp_path, set_setting):
+    set_setting("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", True)
+    inbox = Inbox(spark, tmp_path / "inbox")
+    first = inbox.receive(np.ones((50, 2)), day=1)
+    recent = inbox.receive(np.ones((3, 2)), day=20)
+    inbox.land(pa.concat_tables([first, recent]))
+    inbox.land(first)
+    job = FeedBounds(spark, str(tmp_path))
+    query = job.start(inbox.stream, horizon="7 days")
+    query.awaitTermination()
+    assert job.result().first().n_points == 53
+    assert max(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == 3
 
 
 @pytest.mark.parametrize(
@@ -164,3 +211,25 @@ def test_drift_brings_a_new_model_that_fits_unseen_points(spark, tmp_path):
     before, drifting, after = scores.groupby("received_at").outlier.mean()
     assert before < 0.02 and drifting >= 0.5 and after < 0.02
     assert job.model(1).score(points_frame(spark, [[0.5, 0.35]])).first().outlier == 1
+
+
+def test_small_batches_bring_a_new_model_that_grows_with_the_arrivals(spark, tmp_path):
+    rng, inbox = np.random.default_rng(32), Inbox(spark, tmp_path / "inbox")
+    model, _ = fit_model(points_frame(spark, stripe(rng, 0.1)), k=10)
+    for day in range(1, 5):
+        inbox.receive(stripe(rng, 0.6, n_points=100), day)
+    with pytest.raises(StreamingQueryException, match="on purpose"), stop_at_write("journal", after=2):
+        AdaptiveScoring(spark, str(tmp_path), model).catch_up(inbox.stream)
+    job = AdaptiveScoring(spark, str(tmp_path), model)
+    job.catch_up(inbox.stream)
+    journal = to_pandas(job.journal(), "batch")
+    assert journal.next_version.tolist() == [1, 1, 2, 2] and journal.n_outliers[1:].max() < 5
+    assert [job.model(version).clusters.count() for version in (1, 2)] == [2, 3]
+
+
+def test_weak_evidence_of_drift_adds_up_over_batches():
+    rule, watch, refits = DriftRule(), Watch(), []
+    for n_outliers in [0, 0, 1, 0, 0, 0, 2, 2, 2]:
+        watch, is_due = rule.observe(watch, 30, n_outliers)
+        refits.append(is_due)
+    assert refits == [False] * 8 + [True] and (watch.gathered_batches, watch.gathered_points) == (3, 90)
