@@ -1,19 +1,19 @@
 """Points cached as dense blocks, for fits that pass over them many times."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
 from functools import cached_property
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from strayscope.functions.expressions import aggregate, quoted
 from strayscope.kernels.distances import matrix
 from strayscope.kernels.sketch import Sketch, condense
 from strayscope.operators.scaling import require_points
-from strayscope.session import defaults
+from strayscope.sources.workspace import cached
 
 # Most partial results that are combined in one place. More are first reduced by a shuffle.
 FAN_IN = 64
@@ -33,15 +33,14 @@ class PointBlocks:
         self.features = list(features)
         doubles = points.selectExpr(*[f"double({name}) AS axis_{axis}" for axis, name in enumerate(quoted(features))])
         self._blocks = doubles.mapInArrow(_pack, "block binary")
+        self._cache = ExitStack()
 
     def __enter__(self) -> "PointBlocks":
-        # Without this a shuffled input keeps all its tiny partitions, and every pass pays a task for each.
-        with defaults(self.spark, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
-            self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self._cache.enter_context(cached(self._blocks))
         return self
 
     def __exit__(self, *_) -> None:
-        self._blocks.unpersist()
+        self._cache.close()
 
     def total(self, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """One pass: the sum over all blocks of a model-sized array, flattened."""
@@ -86,6 +85,22 @@ class PointBlocks:
         return self._blocks.rdd.getNumPartitions()
 
 
+class HeldPoints:
+    """A bounded matrix of points, with the passes of ``PointBlocks`` and the same results."""
+
+    def __init__(self, points: np.ndarray):
+        self._points = points
+
+    def total(self, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        return measure(self._points).ravel()
+
+    def sketch(self, size: int) -> Sketch:
+        return condense([Sketch.of(self._points)], size)
+
+
+Blocks = PointBlocks | HeldPoints
+
+
 def _pack(batches: Batches) -> Batches:
     for batch in batches:
         if batch.num_rows:

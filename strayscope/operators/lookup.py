@@ -5,17 +5,18 @@ Everything here checks that size first: a small table is held in memory and broa
 one stays on the cluster and is joined by a shuffle that spreads hot keys.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from math import ceil
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from strayscope.functions.expressions import aggregate, quote, quoted, with_columns
 from strayscope.session import task_count
-from strayscope.settings import GROUP_ROWS, SMALL_TABLE_ROWS
-from strayscope.sources.workspace import materialize
+from strayscope.settings import GROUP_ROWS, SMALL_TABLE_BYTES, SMALL_TABLE_ROWS
+from strayscope.sources.workspace import cached, materialize
 
 
 def local_frame(spark: SparkSession, columns: Mapping[str, Sequence]) -> DataFrame:
@@ -24,19 +25,22 @@ def local_frame(spark: SparkSession, columns: Mapping[str, Sequence]) -> DataFra
 
 
 def fetch_if_small(rows: DataFrame, limit: int | None = None) -> pa.Table | None:
-    """All the rows, or None if there are more than ``limit`` (by default, than a small table has)."""
-    limit = limit or SMALL_TABLE_ROWS.of(rows.sparkSession)
+    """All the rows, or None if they are more than ``limit`` or take more bytes than a small table may."""
+    spark = rows.sparkSession
+    most_bytes = SMALL_TABLE_BYTES.of(spark)
+    limit = min(limit or SMALL_TABLE_ROWS.of(spark), most_bytes // (8 * len(rows.columns)))
+    if sizes := [size for field in rows.schema for size in _varying_bytes(quote(field.name), field.dataType)]:
+        (n_bytes,) = rows.selectExpr(f"{' + '.join(sizes)} AS size").limit(limit).selectExpr("sum(size)").first()
+        if (n_bytes or 0) > most_bytes:
+            return None
     table = rows.limit(limit + 1).toArrow()
     return table if table.num_rows <= limit else None
 
 
 def in_memory(rows: DataFrame) -> DataFrame | None:
-    """A small table as a DataFrame of fixed values, or None if it is not small.
-
-    A table that is in memory already has passed this check, or was built there by the caller.
-    """
+    """A small table as a DataFrame of fixed values, or None if it is not small."""
     if rows.isLocal():
-        return rows
+        return rows if _plan(rows).maxRows().get() <= SMALL_TABLE_ROWS.of(rows.sparkSession) else None
     table = fetch_if_small(rows)
     return None if table is None else rows.sparkSession.createDataFrame(table, rows.schema)
 
@@ -46,27 +50,22 @@ def settle(rows: DataFrame) -> DataFrame:
 
     Every later use then sees the same values. A sum computed twice can differ in its last bit.
     """
-    small = in_memory(rows)
-    return materialize(rows) if small is None else small
-
-
-def slices(rows: DataFrame, key: str) -> Iterator[pa.Table]:
-    """A table with a unique key as small pieces, each sorted by key; usually there is just one."""
-    if (table := fetch_if_small(rows)) is not None:
-        pieces = [table]
-    else:
-        n_pieces = ceil(rows.count() / SMALL_TABLE_ROWS.of(rows.sparkSession))
-        pieces = (rows.where(f"pmod(xxhash64({quote(key)}), {n_pieces}) = {at}").toArrow() for at in range(n_pieces))
-    return (piece.sort_by(key) for piece in pieces if piece.num_rows)
+    leaf = _plan(rows)
+    while leaf.nodeName() in ("Project", "Filter"):
+        leaf = leaf.child()
+    is_stored = leaf.nodeName() == "LogicalRelation"
+    with nullcontext() if is_stored or leaf.nodeName() == "LocalRelation" else cached(rows):
+        if (small := in_memory(rows)) is not None:
+            return small
+        return rows if is_stored else materialize(rows)
 
 
 def lookup_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a summary of them; ``how`` is inner or one of the left joins."""
     if how in ("inner", "left") and (clashes := set(rows.columns) & set(side.columns) - set(keys)):
         raise ValueError(f"the columns {sorted(clashes)} are reserved here; rename them in the input")
-    if (small := in_memory(side)) is not None:
-        return rows.join(F.broadcast(small), list(keys), how)
-    return salted_join(rows, side, list(keys), how)
+    side = settle(side)
+    return rows.join(F.broadcast(side), list(keys), how) if side.isLocal() else salted_join(rows, side, list(keys), how)
 
 
 def by_group_size(
@@ -76,8 +75,8 @@ def by_group_size(
     large: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Apply ``bounded`` to the groups that one task may hold whole, ``large`` to the others, and unite the results."""
-    sizes = aggregate(rows, keys, {"_size": "count(*)"})
-    oversized = settle(sizes.where(f"_size > {GROUP_ROWS.of(rows.sparkSession)}").drop("_size"))
+    sizes = aggregate(rows, keys, {"n_points": "count(*)"})
+    oversized = settle(sizes.where(f"n_points > {GROUP_ROWS.of(rows.sparkSession)}"))
     if oversized.isEmpty():
         return bounded(rows)
     rest, spread = (lookup_join(rows, oversized, keys, how).select(*quoted(rows.columns)) for how in ("anti", "semi"))
@@ -92,13 +91,13 @@ def spread_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def salted_join(rows: DataFrame, side: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """A shuffle join in which each of the most frequent keys, and null, is spread over many tasks.
 
-    The salt is the input partition's number: it separates identical rows, and a retried task
-    gives every row the same salt again.
+    Frequencies come from the side's ``n_points`` if it has them, as it must for a stream. Otherwise
+    they are counted. The salt is the input partition's number: it separates identical rows, and a
+    retried task gives every row the same salt again.
     """
-    if rows.isStreaming:
-        return rows.join(side, keys, how)
     spark = rows.sparkSession
-    salts = aggregate(rows, keys, {"_n_salts": f"ceil(count(*) / {GROUP_ROWS.of(spark)})"}).where("_n_salts > 1")
+    sizes = side if "n_points" in side.columns else aggregate(rows, keys, {"n_points": "count(*)"})
+    salts = sizes.selectExpr(*quoted(keys), f"ceil(n_points / {GROUP_ROWS.of(spark)}) _n_salts").where("_n_salts > 1")
     hottest = F.broadcast(settle(salts.orderBy(F.desc("_n_salts")).limit(SMALL_TABLE_ROWS.of(spark))))
 
     def salted(frame: DataFrame, salt: str) -> DataFrame:
@@ -108,3 +107,18 @@ def salted_join(rows: DataFrame, side: DataFrame, keys: list[str], how: str = "i
     spread = salted(rows, f"IF({matches_nothing}, spark_partition_id(), spark_partition_id() % coalesce(_n_salts, 1))")
     copies = salted(side, "explode(sequence(0L, coalesce(_n_salts, 1) - 1))")
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _plan(rows: DataFrame):
+    return rows._jdf.queryExecution().analyzed()
+
+
+def _varying_bytes(value: str, kind: DataType) -> list[str]:
+    """SQL terms for the bytes of the arrays and strings within a value."""
+    if isinstance(kind, StructType):
+        return [size for field in kind for size in _varying_bytes(f"{value}.{quote(field.name)}", field.dataType)]
+    if isinstance(kind, ArrayType):
+        width = 8 * len(kind.elementType) if isinstance(kind.elementType, StructType) else 8
+        each = " + ".join([str(width), *_varying_bytes("element", kind.elementType)])
+        return [f"coalesce(aggregate({value}, 0L, (total, element) -> total + {each}), 0L)"]
+    return [f"bigint(coalesce(octet_length({value}), 0))"] if isinstance(kind, StringType | BinaryType) else []

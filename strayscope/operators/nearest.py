@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from strayscope.functions.expressions import quote, quoted, with_columns
 from strayscope.kernels.distances import CentreFinder, matrix, sq_distances
+from strayscope.operators.centre_blocks import CentreBlocks
 from strayscope.operators.centroids import centre_columns
-from strayscope.operators.lookup import fetch_if_small, local_frame, slices
+from strayscope.operators.lookup import fetch_if_small, local_frame
 from strayscope.settings import SMALL_TABLE_ROWS, XY
-from strayscope.sources.workspace import materialize
 
 _MATCH = "struct<sq_dist: double, id: bigint>"
 
@@ -75,19 +75,35 @@ def with_nearest(
     features: Sequence[str] = XY,
     label: str = "cluster_id",
     distance: str = "sq_dist",
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """``assign`` for a centroid table of any size. Both added columns are null if the table is empty.
+    """``assign`` for a centroid table of any size, and for a table or stream of points.
 
-    A table too large to send to the tasks is searched slice by slice, keeping the best match so far.
+    The nearest centroid's numeric columns ``carry`` are added too. All added columns are null if
+    the table is empty. The points are read once and never shuffled.
     """
     columns = centre_columns(features)
-    matched = points.selectExpr("*", f"CAST(NULL AS {_MATCH}) AS _match")
-    for position, part in enumerate(slices(centres, "cluster_id")):
-        if position and not matched.isStreaming:
-            matched = materialize(matched)
-        candidates = Centres(part["cluster_id"].to_numpy(), matrix(part[name] for name in columns))
-        matched = matched.withColumn("_match", F.least("_match", _match(candidates, features)))
-    return with_columns(matched, {label: "_match.id", distance: "_match.sq_dist"}).drop("_match")
+    doubles = [f"double({name}) AS {name}" for name in quoted([*columns, *carry])]
+    blocks = CentreBlocks(centres.selectExpr("bigint(cluster_id) AS cluster_id", *doubles), columns)
+    names = [label, distance, *carry]
+
+    @F.arrow_udf(f"{quote(label)} bigint, {', '.join(f'{name} double' for name in quoted(names[1:]))}")
+    def nearest_centre(*axes: pa.Array) -> pa.Array:
+        positions = matrix(axes)
+        ids, sq_dist = np.zeros(len(positions), dtype=np.int64), np.full(len(positions), np.inf)
+        carried, unmatched = np.zeros((len(carry), len(positions))), np.ones(len(positions), dtype=bool)
+        for block, rows in blocks.near(positions, sq_dist):
+            slots = block.find(positions[rows])
+            rivals, gaps = block.ids[slots], sq_distances(positions[rows], block.positions[slots])
+            wins = unmatched[rows] | (gaps < sq_dist[rows]) | ((gaps == sq_dist[rows]) & (rivals < ids[rows]))
+            offers = [rivals, gaps, *(block[name][slots] for name in carry)]
+            for kept, offered in zip([ids, sq_dist, *carried], offers, strict=True):
+                kept[rows] = np.where(wins, offered, kept[rows])
+            unmatched[rows] = False
+        return pa.StructArray.from_arrays([ids, sq_dist, *carried], names, mask=pa.array(unmatched))
+
+    matched = points.withColumn("_match", nearest_centre.asNondeterministic()(*quoted(features)))
+    return with_columns(matched, {name: f"_match.{quote(name)}" for name in names}).drop("_match")
 
 
 def _match(centres: Centres, features: Sequence[str]) -> Column:

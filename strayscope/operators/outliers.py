@@ -101,11 +101,8 @@ def score_against(
     ``limit`` is an expression over ``stats``. Here a cluster without spread does flag what lies
     beyond its members. Without any cluster nothing is flagged.
     """
-    limits = stats.selectExpr(f"bigint(cluster_id) AS {quote(label)}", f"{limit} AS _limit")
-    matched = with_nearest(points, stats, features, label)
-    return lookup_join(matched, limits, [label], "left").selectExpr(
-        *quoted(matched.columns), "IF(sq_dist > _limit, 1, 0) AS outlier"
-    )
+    matched = with_nearest(points, with_columns(stats, {"_limit": limit}), features, label, carry=["_limit"])
+    return with_columns(matched, {"outlier": "IF(sq_dist > _limit, 1, 0)"}).drop("_limit")
 
 
 def count_outliers(

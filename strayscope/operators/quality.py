@@ -18,13 +18,13 @@ from strayscope.functions.expressions import aggregate, double, quote, quoted, w
 from strayscope.kernels.distances import chunks, matrix, sq_distances
 from strayscope.kernels.sketch import weighted_means
 from strayscope.operators.blocks import PointBlocks
-from strayscope.operators.centroids import centre_columns, centroids, relabel
+from strayscope.operators.centre_blocks import CentreBlocks
+from strayscope.operators.centroids import centre_columns, centroids, relabel, with_sq_dist
 from strayscope.operators.kmeans import Step, fit_many
 from strayscope.operators.linkage import nested_cuts, require_group_count
-from strayscope.operators.lookup import local_frame, settle, slices
+from strayscope.operators.lookup import local_frame, settle
 from strayscope.operators.nearest import assign_each
 from strayscope.settings import CLUSTER, SEED, XY
-from strayscope.sources.workspace import materialize
 
 
 class _Groups(NamedTuple):
@@ -45,6 +45,15 @@ class _Groups(NamedTuple):
         used = step.counts > 0
         return cls(step.means.ids[used], step.counts[used], step.means.positions[used], step.spreads[used])
 
+    def gaps_to_others(self, points: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """Each point's least mean squared distance to those of these groups that are not its own."""
+        least = np.empty(len(points))
+        for part in chunks(len(points), len(self.ids)):
+            gaps = sq_distances(self.means[:, None], points[part]) + self.spreads[:, None]
+            gaps[self.ids[:, None] == labels[part]] = np.inf
+            least[part] = gaps.min(axis=0)
+        return least
+
     def merged(self, new_ids: np.ndarray) -> "_Groups":
         ids, labels = np.unique(new_ids, return_inverse=True)
         counts = np.bincount(labels, self.counts)
@@ -55,13 +64,11 @@ class _Groups(NamedTuple):
 
 def cluster_silhouettes(points: DataFrame, features: Sequence[str] = XY) -> DataFrame:
     """Each cluster's size and mean ``silhouette``, and the mean over all points. Null for a sole cluster."""
-    measured = points.selectExpr(*quoted([*CLUSTER, *features]), "double('nan') AS _own", "double('nan') AS _other")
-    for position, part in enumerate(slices(settle(_spreads(points, features, CLUSTER)), "cluster_id")):
-        gaps = _mean_sq_distances(_Groups.from_table(part, "cluster_id", features), "cluster_id", features)
-        measured = (materialize(measured) if position else measured).withColumn("_gaps", gaps)
-        measured = with_columns(measured, {"_own": "least(_own, _gaps.own)", "_other": "least(_other, _gaps.other)"})
-        measured = measured.drop("_gaps")
-    columns = {"n_points": "count(*)", "silhouette": f"avg({_silhouette('_own', '_other')})"}
+    centres = settle(_spreads(points, features, CLUSTER))
+    gaps = _gap_to_other_clusters(CentreBlocks(centres, centre_columns(features)), features)
+    measured = with_sq_dist(points.select(*quoted([*CLUSTER, *features]), gaps.alias("_other")), centres, features)
+    own = "coalesce(try_divide((sq_dist + spread) * n_points, n_points - 1), double('nan'))"
+    columns = {"n_points": "count(*)", "silhouette": f"avg({_silhouette(own, '_other')})"}
     clusters = settle(aggregate(measured, CLUSTER, columns))
     (overall,) = clusters.selectExpr("sum(silhouette * n_points) / sum(n_points)").first()
     return with_columns(clusters, {"overall_silhouette": "double(NULL)" if overall is None else double(overall)})
@@ -144,6 +151,21 @@ def _silhouette(own: str, other: str) -> str:
         ELSE ({other} - {own}) / greatest({own}, {other}) END"""
 
 
+def _gap_to_other_clusters(blocks: CentreBlocks, features: Sequence[str]) -> Column:
+    """A point's least mean squared distance to a cluster that is not its own, or NaN if there is none."""
+
+    @F.arrow_udf("double")
+    def gap_to_other_clusters(labels: pa.Array, *columns: pa.Array) -> pa.Array:
+        points, labels = matrix(columns), labels.to_numpy()
+        least = np.full(len(points), np.inf)
+        for block, rows in blocks.near(points, least):
+            groups = _Groups(block.ids, block["n_points"], block.positions, block["spread"])
+            least[rows] = np.minimum(least[rows], groups.gaps_to_others(points[rows], labels[rows]))
+        return pa.array(np.where(np.isinf(least), np.nan, least))
+
+    return gap_to_other_clusters(*quoted([*CLUSTER, *features]))
+
+
 def _mean_silhouettes(
     points: DataFrame, labellings: Sequence[tuple[_Groups, str]], features: Sequence[str]
 ) -> list[float | None]:
@@ -161,15 +183,8 @@ def _mean_sq_distances(groups: _Groups, label: str, features: Sequence[str]) ->
     @F.arrow_udf("struct<own: double, other: double>")
     def mean_sq_distances(labels: pa.Array, *columns: pa.Array) -> pa.Array:
         points, labels = matrix(columns), labels.to_numpy()
-        slots = np.minimum(np.searchsorted(groups.ids, labels), len(groups.ids) - 1)
-        is_member = groups.ids[slots] == labels
-        other = np.empty(len(points))
-        for part in chunks(len(points), len(groups.ids)):
-            gaps = sq_distances(groups.means[:, None], points[part]) + groups.spreads[:, None]
-            members = np.flatnonzero(is_member[part])
-            gaps[slots[part][members], members] = np.inf
-            other[part] = gaps.min(axis=0)
-        n_mates = np.where(is_member & (groups.counts[slots] > 1), groups.counts[slots] - 1, np.nan)
+        slots, other = np.searchsorted(groups.ids, labels), groups.gaps_to_others(points, labels)
+        n_mates = np.where(groups.counts[slots] > 1, groups.counts[slots] - 1, np.nan)
         own = (sq_distances(groups.means[slots], points) + groups.spreads[slots]) * (n_mates + 1) / n_mates
         return pa.StructArray.from_arrays([own, np.where(np.isinf(other), np.nan, other)], ["own", "other"])
 

@@ -10,9 +10,10 @@ from strayscope.functions.expressions import aggregate, double, prefixed, quote,
 from strayscope.kernels.distances import matrix
 from strayscope.kernels.means import farthest_first
 from strayscope.operators.kmeans import fit_kmeans
+from strayscope.operators.lookup import fetch_if_small
 from strayscope.operators.nearest import assign
 from strayscope.operators.scaling import measure_bounds, require_points
-from strayscope.settings import N_MICRO_CLUSTERS, SEED, XY
+from strayscope.settings import N_MICRO_CLUSTERS, SEED, SMALL_TABLE_ROWS, XY
 
 _FIRST_GRID_SIDE = 64.0
 _GRID_REFINEMENT = 4.0
@@ -67,7 +68,10 @@ def spread_points(points: DataFrame, key: str, k: int = N_MICRO_CLUSTERS, featur
     side = _FIRST_GRID_SIDE
     while True:
         grid = {cell: f"rint({quote(name)} * {double(side)})" for cell, name in zip(cells, names, strict=True)}
-        offers = aggregate(with_columns(scaled, grid), cells, offer).toArrow().sort_by(key)
+        offers = fetch_if_small(aggregate(with_columns(scaled, grid), cells, offer))
+        if offers is None:
+            raise ValueError(f"{k} picks need more offers than a small table has; raise {SMALL_TABLE_ROWS.key}")
+        offers = offers.sort_by(key)
         picks, sq_separation = farthest_first(matrix(offers[name] for name in names), k)
         sq_width = offers["_sq_width"].to_numpy().max()
         if sq_width == 0 or (len(picks) == k and sq_width < 4 * sq_separation):

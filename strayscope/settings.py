@@ -19,7 +19,8 @@ CLUSTER = ("cluster_id",)
 class Limit:
     """A size limit that the session can override.
 
-    Limits choose between two exact ways of doing the same work. They never cut a result short.
+    A limit chooses where work is done, in one place or spread out. Both ways give the same rows, up to
+    the rounding of sums.
     """
 
     key: str
@@ -35,6 +36,9 @@ class Limit:
 # Most rows of a summary table (centroids, statistics, links) that are collected or broadcast.
 SMALL_TABLE_ROWS = Limit("spark.strayscope.smallTableRows", 250_000)
 
+# Most bytes of such a table, which is the tighter limit where rows hold arrays or text.
+SMALL_TABLE_BYTES = Limit("spark.strayscope.smallTableBytes", 64 << 20)
+
 # Most points of one cluster or feed that a single task holds. Larger groups are split.
 GROUP_ROWS = Limit("spark.strayscope.groupRows", 100_000)
 

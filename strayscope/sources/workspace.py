@@ -2,12 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from strayscope.session import is_local
+from strayscope.session import defaults, is_local
+from strayscope.sources.files import locate
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 
@@ -30,17 +33,38 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back, which fixes their values and cuts lineage."""
-    spark = rows.sparkSession
-    path = new_folder(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, new_folder(rows.sparkSession, "stage"))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for a few passes. Their lineage stays, so what a lost executor held is computed again."""
-    rows.persist()
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for the rounds of a loop. The folder made for its tables is removed when the block ends."""
+    folder, numbers = new_folder(spark, "rounds"), count()
+    try:
+        yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
+    finally:
+        store, path = locate(spark, folder)
+        store.delete(path, True)
+
+
+@contextmanager
+def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
+    """Cache rows for a few passes. Their lineage stays, so what a lost executor held is computed again.
+
+    Rows that the caller has cached already are left as they are.
+    """
+    if rows.storageLevel != StorageLevel.NONE:
+        yield rows
+        return
+    # Without this a shuffled input keeps all its tiny partitions, and every pass pays a task for each.
+    with defaults(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist(level)
     try:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

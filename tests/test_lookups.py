@@ -1,9 +1,18 @@
+import pickle
+
+import numpy as np
 import pytest
 
-from strayscope.operators.lookup import lookup_join, settle, slices
+from strayscope.functions.expressions import aggregate
+from strayscope.operators.centre_blocks import CentreBlocks
+from strayscope.operators.lookup import local_frame, lookup_join, settle
+from strayscope.operators.nearest import with_nearest
 from strayscope.operators.ranking import first_rows, number_rows
-from strayscope.settings import GROUP_ROWS, SMALL_TABLE_ROWS
-from tests.tables import assert_same_rows, physical_plan
+from strayscope.settings import GROUP_ROWS, LINK_BLOCK_ROWS, SMALL_TABLE_BYTES, SMALL_TABLE_ROWS
+from strayscope.sources.files import glob
+from strayscope.sources.workspace import materialize, scratch_tables
+from tests import brute_force
+from tests.tables import assert_same_rows, centres_frame, counting_reads, physical_plan, points_frame, to_pandas
 
 
 @pytest.fixture
@@ -36,8 +45,50 @@ def test_only_a_small_table_is_held_in_memory(side, set_limit):
     assert settle(side).isLocal()
     set_limit(SMALL_TABLE_ROWS, 20)
     assert settle(side).inputFiles()
-    pieces = [piece["key"].to_pylist() for piece in slices(side, "key")]
-    assert len(pieces) == 3 and sorted(key for piece in pieces for key in piece) == list(range(60))
+    assert settle(local_frame(side.sparkSession, {"key": range(21)})).inputFiles()
+
+
+@pytest.mark.parametrize("value", ["array_repeat(1D, 50)", "repeat('x', 400)", "struct(array(array_repeat('x', 50)))"])
+def test_few_but_heavy_rows_are_not_small(side, set_limit, value):
+    heavy = side.selectExpr("key", f"{value} AS value")
+    assert settle(heavy).isLocal()
+    set_limit(SMALL_TABLE_BYTES, 10_000)
+    assert settle(side).isLocal() and not settle(heavy).isLocal()
+
+
+def test_a_large_summary_is_computed_once(rows, set_limit):
+    set_limit(SMALL_TABLE_ROWS, 20)
+    set_limit(GROUP_ROWS, 50)
+    counted, n_read = counting_reads(rows)
+    joined = lookup_join(counted, aggregate(counted, ["key"], {"n_points": "count(*)"}), ["key"], "left")
+    assert len(joined.collect()) == 900 and n_read.value == 2 * 900
+
+
+def test_scratch_tables_go_when_their_loop_ends(side):
+    kept = materialize(side)
+    with scratch_tables(side.sparkSession) as store:
+        files = store(side).inputFiles()
+        assert all(glob(side.sparkSession, file) for file in files)
+    assert not any(glob(side.sparkSession, file) for file in files) and kept.count() == 60
+
+
+def test_the_nearest_of_many_centroids_is_found_in_few_blocks(spark, set_limit):
+    set_limit(SMALL_TABLE_ROWS, 100)
+    set_limit(LINK_BLOCK_ROWS, 40)
+    rng = np.random.default_rng(29)
+    positions, points = rng.integers(0, 90, (4000, 2)), np.vstack([rng.integers(-10, 100, (999, 2)), [1e300, 0]])
+    centres = centres_frame(spark, range(4000), positions)
+    counted, n_read = counting_reads(points_frame(spark, points))
+    found = to_pandas(with_nearest(counted, centres, carry=["n_points"]), "point_id")
+    with np.errstate(over="ignore"):
+        ids, sq_dist = brute_force.nearest(points, positions)
+    assert (found.cluster_id.tolist(), found.sq_dist.tolist()) == (ids.tolist(), sq_dist.tolist())
+    assert found.n_points.tolist() == (ids % 7 + 1).tolist() and n_read.value == len(points)
+
+    blocks = CentreBlocks(centres, ["centre_x", "centre_y"])
+    assert len(pickle.dumps(blocks)) < 1000
+    n_distances = sum(len(block.ids) * len(rows) for block, rows in blocks.near(points[:-1], sq_dist[:-1]))
+    assert n_distances < 0.03 * len(points) * len(positions)
 
 
 def test_rows_of_large_groups_are_numbered_like_a_window(rows, set_limit, set_setting):
