@@ -16,6 +16,7 @@ from strayscope.jobs.csv_runs import cluster_csv_points, detect_csv_outliers
 from strayscope.jobs.delivery import Delivery, deliver
 from strayscope.jobs.model import fit_table, score_table
 from strayscope.operators.bisecting import bisect_centroids
+from strayscope.operators.kmeans import FULL_FIT, QUICK_FIT
 from strayscope.operators.linkage import single_link
 from strayscope.session import build_session
 from strayscope.settings import N_MACRO_CLUSTERS, N_MICRO_CLUSTERS, N_STDEV, SEED, XY
@@ -32,6 +33,13 @@ _OPTIONS = {
     "--n-stdev": {"type": float, "default": N_STDEV, "help": "deviations that make an outlier (default: %(default)s)"},
     "--seed": {"type": int, "default": SEED, "help": "seed of the random start (default: %(default)s)"},
     "--format": {"dest": "file_format", "choices": ["parquet", "csv"], "default": "parquet", "help": "output format"},
+    "--quick": {
+        "dest": "stop",
+        "action": "store_const",
+        "const": QUICK_FIT,
+        "default": FULL_FIT,
+        "help": "end k-means once at most 2%% of the labels change, instead of at convergence or after 20 rounds",
+    },
     "--bisecting": {
         "dest": "merge",
         "action": "store_const",
@@ -88,10 +96,11 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(option, **_OPTIONS[option])
         return subparser
 
-    csv_job = "--input --output --k --seed --format"
+    fit = "--input --k --seed --quick"
+    csv_job = f"{fit} --output --format"
     command("detect", detect_csv_outliers, "flag the outliers in CSV points", f"{csv_job} --n-stdev")
     command("cluster", cluster_csv_points, "find the shapes in CSV points", f"{csv_job} --n-groups --bisecting")
-    command("fit", fit_table, "fit a model to a Parquet table", "--input --model --features --k --n-stdev --seed")
+    command("fit", fit_table, "fit a model to a Parquet table", f"{fit} --model --features --n-stdev")
     command("score", score_table, "score a Parquet table with a saved model", "--input --model --output --format")
     query = command("query", run_query, "run a ready-made query on a data folder", "--data --output --format")
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")

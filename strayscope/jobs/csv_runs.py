@@ -1,12 +1,15 @@
 """From a folder of raw CSV points to a table of flagged or clustered points."""
 
 import time
+from contextlib import AbstractContextManager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from strayscope.jobs.delivery import Delivery, deliver
 from strayscope.operators.cleaning import coerce_numeric
 from strayscope.operators.detection import Merger, detect_outliers, find_shapes
+from strayscope.operators.kmeans import FULL_FIT, StopRule
 from strayscope.operators.linkage import single_link
 from strayscope.settings import N_MACRO_CLUSTERS, N_MICRO_CLUSTERS, N_STDEV, SEED, XY
 from strayscope.sources.csv_files import read_csv_text
@@ -22,11 +25,12 @@ def detect_csv_outliers(
     n_stdev: float = N_STDEV,
     seed: int = SEED,
     file_format: str = "parquet",
+    stop: StopRule = FULL_FIT,
 ) -> Delivery:
     """Write every point of the CSV files, in its original units, with cluster and flag to ``<output_dir>/points``."""
     started = time.monotonic()
-    with cached(_parsed(spark, input_dir)) as rows:
-        flagged = detect_outliers(rows, XY, k, n_stdev, seed).drop("sq_dist")
+    with _parsed(spark, input_dir) as rows:
+        flagged = detect_outliers(rows, XY, k, n_stdev, seed, stop).drop("sq_dist")
         return deliver(flagged, StoredTable(spark, f"{output_dir}/points", file_format), started)
 
 
@@ -39,15 +43,16 @@ def cluster_csv_points(
     merge: Merger = single_link,
     seed: int = SEED,
     file_format: str = "parquet",
+    stop: StopRule = FULL_FIT,
 ) -> Delivery:
     """Write every point with both its labels to ``<output_dir>/points``, and the centroids to ``centroids``."""
     started = time.monotonic()
-    with cached(_parsed(spark, input_dir)) as rows:
-        points, centroids = find_shapes(rows, XY, k, n_groups, merge, seed)
+    with _parsed(spark, input_dir) as rows:
+        points, centroids = find_shapes(rows, XY, k, n_groups, merge, seed, stop)
         StoredTable(spark, f"{output_dir}/centroids", file_format).replace(centroids)
         return deliver(points, StoredTable(spark, f"{output_dir}/points", file_format), started)
 
 
-def _parsed(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The files as numbers. Jobs cache them, so that text is parsed once for all their passes."""
-    return coerce_numeric(read_csv_text(spark, input_dir).toDF(*XY))
+def _parsed(spark: SparkSession, input_dir: str) -> AbstractContextManager[DataFrame]:
+    """The files as numbers, parsed once. They wait on disk, which leaves the memory to the blocks of the fit."""
+    return cached(coerce_numeric(read_csv_text(spark, input_dir).toDF(*XY)), StorageLevel.DISK_ONLY)

@@ -1,4 +1,4 @@
-"""A mergeable summary of any number of points: the weighted means of the cells of a grid."""
+"""A mergeable summary of any number of points: one point from each cell of a grid, weighted by the cell's count."""
 
 from collections.abc import Iterable
 from typing import NamedTuple
@@ -33,7 +33,8 @@ class Sketch(NamedTuple):
 def condense(parts: Iterable[Sketch], size: int) -> Sketch | None:
     """Merge sketches on the finest grid that leaves at most ``size`` occupied cells.
 
-    The grids are nested and fixed, so the result does not depend on how the points were divided.
+    The grids are nested and fixed, and a cell is shown by its point with the least hash. So the
+    result does not depend, even in its last bit, on how the points were ordered or divided.
     No point is left out: a remote one keeps its own cell and a repeated one keeps its weight.
     """
     held, n_held = [], 0
@@ -56,12 +57,9 @@ def _merge(parts: list[Sketch], size: int) -> Sketch:
     points = np.concatenate([part.points for part in parts])
     weights = np.concatenate([part.weights for part in parts])
     level = _fitting_level(points, min(part.level for part in parts), size)
-    keys, cells = np.unique(_cell_keys(points, level), return_inverse=True)
-    # Averaging offsets from one member keeps a cell of equal points exactly where they are.
-    anchors = np.empty((len(keys), points.shape[1]), order="F")
-    anchors[cells] = points
-    means = anchors + weighted_means(points - anchors[cells], weights, cells, len(keys))
-    return Sketch(means, np.bincount(cells, weights), level)
+    by_hash = np.argsort(_hash_rows(points.T))
+    _, firsts, cells = np.unique(_cell_keys(points, level)[by_hash], return_index=True, return_inverse=True)
+    return Sketch(np.asfortranarray(points[by_hash[firsts]] + 0.0), np.bincount(cells, weights[by_hash]), level)
 
 
 def _fitting_level(points: np.ndarray, finest: int, size: int) -> int:
@@ -79,10 +77,14 @@ def _fitting_level(points: np.ndarray, finest: int, size: int) -> int:
 
 def _cell_keys(points: np.ndarray, level: int) -> np.ndarray:
     """A 64-bit hash of the cell that holds each point."""
-    keys = np.zeros(len(points), dtype=np.uint64)
-    for axis, values in enumerate(points.T):
-        cells = np.trunc(values * 2.0 ** ((level + axis) // points.shape[1])) + 0.0
-        keys ^= cells.view(np.uint64)
+    scales = 2.0 ** ((level + np.arange(points.shape[1])) // points.shape[1])
+    return _hash_rows(np.trunc(points.T * scales[:, None]))
+
+
+def _hash_rows(columns: np.ndarray) -> np.ndarray:
+    keys = np.zeros(columns.shape[1], dtype=np.uint64)
+    for values in columns:
+        keys ^= (values + 0.0).view(np.uint64)
         keys ^= keys >> np.uint64(32)
         keys *= np.uint64(0x9E3779B97F4A7C15)
         keys ^= keys >> np.uint64(29)

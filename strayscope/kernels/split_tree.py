@@ -15,10 +15,9 @@ class SplitTree:
         self.splits = splits
         self.leaves = sorted({path + side for path in splits for side in "01"} - splits.keys()) or [""]
 
-    @classmethod
-    def grow(cls, points: np.ndarray, weights: np.ndarray, n_leaves: int, seed: int) -> "SplitTree":
-        """Split by 2-means, always the leaf whose split removes the most squared distance."""
-        splits, offers = {}, {}
+    def grown(self, points: np.ndarray, weights: np.ndarray, n_leaves: int, seed: int) -> "SplitTree":
+        """Split further by 2-means, always the leaf whose split removes the most squared distance."""
+        splits, offers = dict(self.splits), {}
 
         def offer(path: str, members: np.ndarray) -> None:
             pair = fit_centres(points[members], weights[members], 2, seed)
@@ -28,13 +27,15 @@ class SplitTree:
                 gain = low * high / (low + high) * sq_distances(pair[0], pair[1])
                 offers[path] = gain, pair, members[sides == 0], members[sides == 1]
 
-        offer("", np.arange(len(points)))
+        leaves = self.route(points)
+        for leaf in np.unique(leaves):
+            offer(self.leaves[leaf], np.flatnonzero(leaves == leaf))
         while offers and len(splits) + 1 < n_leaves:
             path = max(offers, key=lambda leaf: offers[leaf][0])
             _, splits[path], first, second = offers.pop(path)
             offer(path + "0", first)
             offer(path + "1", second)
-        return cls(splits)
+        return SplitTree(splits)
 
     def route(self, points: np.ndarray) -> np.ndarray:
         """Each point's position in ``leaves``. All points go down one level at a time; a leaf leads to itself."""
@@ -51,6 +52,11 @@ class SplitTree:
         """The tree with both centres of every split at the means of the leaves below them."""
         return SplitTree({path: tally_means(self._sides(path, tallies), pair) for path, pair in self.splits.items()})
 
+    def max_move(self, moved: "SplitTree") -> float:
+        """How far any centre is from its place in a tree of the same shape."""
+        sq_moves = [sq_distances(pair, moved.splits[path]).max() for path, pair in self.splits.items()]
+        return float(np.sqrt(max(sq_moves, default=0)))
+
     def pruned(self, counts: np.ndarray) -> "SplitTree":
         """The tree without the splits that leave one side empty. Counted points keep their company."""
         kept, pending = {}, [("", "")]

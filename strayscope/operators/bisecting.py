@@ -1,6 +1,8 @@
 """Bisecting k-means (Steinbach, Karypis and Kumar, 2000): top-down clustering by repeated two-way splits."""
 
 from collections.abc import Sequence
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -11,34 +13,31 @@ from strayscope.functions.expressions import aggregate, quoted, with_columns
 from strayscope.kernels.distances import matrix
 from strayscope.kernels.means import tally
 from strayscope.kernels.split_tree import SplitTree
-from strayscope.operators.blocks import PointBlocks
+from strayscope.operators.blocks import Blocks, HeldPoints, PointBlocks
 from strayscope.operators.centroids import centre_columns
-from strayscope.operators.kmeans import sketch_size
+from strayscope.operators.kmeans import FULL_FIT, StopRule, sketch_size
 from strayscope.operators.linkage import require_group_count
 from strayscope.operators.lookup import fetch_if_small, local_frame, lookup_join, settle
 from strayscope.operators.ranking import number_rows
 from strayscope.operators.scaling import require_points
 from strayscope.settings import N_MACRO_CLUSTERS, N_MICRO_CLUSTERS, SEED, XY
 
-_RECENTRING_PASSES = 2
-
 
 def bisect_points(
-    points: DataFrame, features: Sequence[str] = XY, k: int = N_MICRO_CLUSTERS, seed: int = SEED
+    points: DataFrame,
+    features: Sequence[str] = XY,
+    k: int = N_MICRO_CLUSTERS,
+    seed: int = SEED,
+    stop: StopRule = FULL_FIT,
 ) -> DataFrame:
     """Split points into at most ``k`` clusters, adding ``cluster_id`` and ``tree_path``.
 
     The path has a ``0`` or ``1`` for each split from the root, so its prefixes are the coarser
-    clusterings, and ids number the paths in text order. The tree is grown on a sketch of all the
-    points; a few passes then move every split to the means of the points themselves.
+    clusterings, and ids number the paths in text order.
     """
     require_group_count(k, least=2)
     with PointBlocks(points, features) as blocks:
-        sketch = blocks.sketch(sketch_size(k))
-        tree = SplitTree.grow(sketch.points, sketch.weights, k, seed)
-        for _ in range(_RECENTRING_PASSES):
-            tree = tree.recentred(_leaf_tallies(blocks, tree))
-        tree = tree.pruned(_leaf_tallies(blocks, tree)[:, 0])
+        tree = fit_tree(blocks, k, seed, stop)
 
     @F.arrow_udf("struct<id: int, path: string>")
     def find_leaf(*columns: pa.Array) -> pa.Array:
@@ -55,25 +54,49 @@ def bisect_centroids(
     """Map each ``cluster_id`` of a centroid table to a ``macro_id``: the top-down rival of ``single_link``.
 
     Every centroid counts once, whatever its cluster's size. Groups are numbered from 0 by their
-    lowest cluster.
+    lowest cluster. A small table is split in memory by the same steps, and into the same groups.
     """
     require_group_count(n_groups, least=2)
     columns = centre_columns(features)
-    centres = centres.select("cluster_id", *quoted(columns))
+    centres = settle(centres.select("cluster_id", *quoted(columns)))
     if (table := fetch_if_small(centres)) is not None:
         require_points(table.num_rows, features)
         table = table.sort_by("cluster_id")
         positions = matrix(table.columns[1:])
-        leaves = SplitTree.grow(positions, np.ones(len(positions)), n_groups, seed).route(positions)
+        leaves = fit_tree(HeldPoints(positions), n_groups, seed).route(positions)
         _, first_rows, groups = np.unique(leaves, return_index=True, return_inverse=True)
         macro_ids = first_rows.argsort().argsort()[groups].astype(np.int32)
         return local_frame(centres.sparkSession, {"cluster_id": table["cluster_id"], "macro_id": macro_ids})
-    split = bisect_points(settle(centres).withColumnRenamed("cluster_id", "member"), columns, n_groups, seed)
+    split = bisect_points(centres.withColumnRenamed("cluster_id", "member"), columns, n_groups, seed)
     numbers = number_rows(aggregate(split, ["tree_path"], {"lowest": "min(member)"}), ["lowest"], "position")
     numbered = lookup_join(split, numbers, ["tree_path"])
     return numbered.selectExpr("member AS cluster_id", "int(position - 1) AS macro_id")
 
 
-def _leaf_tallies(blocks: PointBlocks, tree: SplitTree) -> np.ndarray:
-    n_leaves = len(tree.leaves)
-    return blocks.total(lambda points: tally(points, tree.route(points), n_leaves)).reshape(n_leaves, -1)
+def fit_tree(blocks: Blocks, n_leaves: int, seed: int, stop: StopRule = FULL_FIT) -> SplitTree:
+    """A tree whose splits are 2-means of the points themselves, and whose leaves all hold points.
+
+    A sketch of the points gives the start. Each pass then moves the centres of all splits at once,
+    until they converge or every level of the tree has had ``stop.max_steps``. A split that loses one
+    side is removed, and another leaf is split in its place.
+    """
+    sketch = blocks.sketch(sketch_size(n_leaves))
+    tree, earlier = SplitTree({}).grown(sketch.points, sketch.weights, n_leaves, seed), None
+    for number in count(1):
+        totals = blocks.total(partial(_measure_leaves, tree, earlier)).reshape(len(tree.leaves), -1)
+        n_changed, tallies, counts = totals[:, 0].sum(), totals[:, 1:], totals[:, 1]
+        if not counts.all():
+            tree, earlier = tree.pruned(counts).grown(sketch.points, sketch.weights, n_leaves, seed), None
+            continue
+        moved = tree.recentred(tallies)
+        max_move, depth = tree.max_move(moved), max(map(len, tree.leaves))
+        if number >= stop.max_steps * depth or stop.has_converged(max_move, n_changed / counts.sum()):
+            return tree
+        tree, earlier = moved, tree if stop.watches_labels(max_move) else None
+
+
+def _measure_leaves(tree: SplitTree, earlier: SplitTree | None, points: np.ndarray) -> np.ndarray:
+    """Per leaf: the points that changed to it (all, without an earlier tree), and the tally of its points."""
+    leaves, n_leaves = tree.route(points), len(tree.leaves)
+    changed = leaves if earlier is None else leaves[leaves != earlier.route(points)]
+    return np.column_stack([np.bincount(changed, minlength=n_leaves), tally(points, leaves, n_leaves)])

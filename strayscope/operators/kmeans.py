@@ -1,8 +1,8 @@
 """K-means (Lloyd, 1982) on scaled points.
 
 Each step is one pass in which tasks tally their points per centre; only the tallies leave the
-tasks. A fit starts from centres fitted to a grid sketch of all the points, so that it needs only a
-few passes, and several fits can share their passes.
+tasks. A fit starts from centres fitted to a grid sketch of all the points, and several fits can
+share their passes.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from strayscope.kernels.distances import CentreFinder, sq_distances
 from strayscope.kernels.means import NO_SPREAD, fit_centres, tally, tally_means
-from strayscope.operators.blocks import PointBlocks
+from strayscope.operators.blocks import Blocks, HeldPoints, PointBlocks
 from strayscope.operators.centroids import centre_columns
 from strayscope.operators.lookup import local_frame
 from strayscope.operators.nearest import Centres
@@ -40,6 +40,14 @@ class Step:
     costs: np.ndarray
     n_changed: int
 
+    @classmethod
+    def from_totals(cls, number: int, centres: Centres, totals: np.ndarray) -> "Step":
+        """The step that the sum of ``measure_step`` over all points amounts to."""
+        totals = totals.reshape(len(centres.ids), -1)
+        costs, changed, tallies = totals[:, 0], totals[:, 1], totals[:, 2:]
+        means = centres.moved_to(tally_means(tallies, centres.positions))
+        return cls(number, centres, means, tallies[:, 0].astype(np.int64), costs, int(changed.sum()))
+
     @property
     def sq_moves(self) -> np.ndarray:
         return sq_distances(self.centres.positions, self.means.positions)
@@ -58,26 +66,33 @@ class Step:
 class StopRule:
     """When a fit ends.
 
-    That is after ``max_steps``, once no centre moves over ``tolerance``, or once less than
+    That is after ``max_steps``, or once no centre moves over ``tolerance`` and also at most
     ``settled_share`` of the points change their centre.
     """
 
     max_steps: int = 20
     tolerance: float = 1e-4
-    settled_share: float = 0.0
+    settled_share: float = 1.0
 
     def is_met(self, step: Step) -> bool:
-        return (
-            step.number >= self.max_steps
-            or step.max_move <= self.tolerance
-            or step.n_changed < self.settled_share * step.counts.sum()
-        )
+        return step.number >= self.max_steps or self.has_converged(step.max_move, step.n_changed / step.counts.sum())
+
+    def has_converged(self, max_move: float, changed_share: float) -> bool:
+        return max_move == 0 or (max_move <= self.tolerance and changed_share <= self.settled_share)
+
+    def watches_labels(self, max_move: float) -> bool:
+        """Whether the step after such a move must count changes of label, which doubles its cost."""
+        return self.settled_share < 1 and max_move <= self.tolerance
 
 
+# The classic rule, by the centres alone.
 UNTIL_STILL = StopRule()
 
-# Goes by labels alone: one wild value can squeeze all other points so that every move looks small.
-UNTIL_SETTLED = StopRule(tolerance=1e-15, settled_share=0.02)
+# The default. Labels must settle too: one wild value can squeeze all other points so that every move looks small.
+FULL_FIT = StopRule(settled_share=0.001)
+
+# Usually two or three passes instead of twenty, for a cost that is about 2% higher.
+QUICK_FIT = StopRule(tolerance=float("inf"), settled_share=0.02)
 
 
 def require_cluster_count(k: int) -> None:
@@ -100,24 +115,24 @@ def fit_kmeans(
     features: Sequence[str] = XY,
     k: int = N_MICRO_CLUSTERS,
     seed: int = SEED,
-    stop: StopRule = UNTIL_SETTLED,
+    stop: StopRule = FULL_FIT,
 ) -> Step:
     """Fit at most ``k`` centres, numbered from 0, and return the last step."""
     with PointBlocks(points, features) as blocks:
         return fit_many(blocks, [(k, seed)], stop)[0]
 
 
-def fit_many(blocks: PointBlocks, runs: Sequence[tuple[int, int]], stop: StopRule = UNTIL_SETTLED) -> list[Step]:
+def fit_many(blocks: PointBlocks, runs: Sequence[tuple[int, int]], stop: StopRule = FULL_FIT) -> list[Step]:
     """``fit_kmeans`` for each ``(k, seed)``, reading the points no more often than the slowest run needs."""
     require_cluster_count(min(k for k, _ in runs))
     sketch = blocks.sketch(sketch_size(max(k for k, _ in runs)))
     starts = [Centres.numbered(fit_centres(sketch.points, sketch.weights, k, seed)) for k, seed in runs]
-    steps = _advance(blocks, 1, [(centres, None) for centres in starts])
-    while going := [run for run, step in enumerate(steps) if not stop.is_met(step)]:
-        moves = [(steps[run].means, steps[run].centres if stop.settled_share else None) for run in going]
-        for run, step in zip(going, _advance(blocks, steps[going[0]].number + 1, moves), strict=True):
-            steps[run] = step
-    return steps
+    return _run(blocks, starts, stop)
+
+
+def fit_in_memory(points: np.ndarray, start: np.ndarray, stop: StopRule = FULL_FIT) -> Step:
+    """The last step of k-means on points that one task holds. It is the step that a distributed fit ends with."""
+    return _run(HeldPoints(points), [Centres.numbered(start)], stop)[0]
 
 
 def fitted_stats(blocks: PointBlocks, fits: Sequence[Step]) -> list[DataFrame]:
@@ -159,8 +174,8 @@ def lloyd_steps(
         (step,) = _advance(blocks, first_step, [(centres, None)])
         yield step
         while not stop.is_met(step):
-            earlier = step.centres if count_changes or stop.settled_share else None
-            (step,) = _advance(blocks, step.number + 1, [(step.means, earlier)])
+            move = (step.means, step.centres) if count_changes else _next_move(step, stop)
+            (step,) = _advance(blocks, step.number + 1, [move])
             yield step
 
 
@@ -170,18 +185,7 @@ def refit(points: DataFrame, centres: Centres, features: Sequence[str] = XY, sto
     return last.means
 
 
-def _advance(blocks: PointBlocks, number: int, runs: Sequence[tuple[Centres, Centres | None]]) -> list[Step]:
-    """One pass for several runs, each given as its current centres and those of the step before."""
-    finders = [[CentreFinder(centres.positions) for centres in run if centres is not None] for run in runs]
-    steps = []
-    for (centres, _), total in zip(runs, _total_per_centre(blocks, _measure_step, finders), strict=True):
-        costs, changed, tallies = total[:, 0], total[:, 1], total[:, 2:]
-        means = centres.moved_to(tally_means(tallies, centres.positions))
-        steps.append(Step(number, centres, means, tallies[:, 0].astype(np.int64), costs, int(changed.sum())))
-    return steps
-
-
-def _measure_step(points: np.ndarray, find: CentreFinder, find_earlier: CentreFinder | None = None) -> np.ndarray:
+def measure_step(points: np.ndarray, find: CentreFinder, find_earlier: CentreFinder | None = None) -> np.ndarray:
     """One block's share of a step. Per centre: cost, points that changed to it, and the tally of its points."""
     labels, k = find(points), len(find.centres)
     changed = labels if find_earlier is None else labels[labels != find_earlier(points)]
@@ -189,7 +193,27 @@ def _measure_step(points: np.ndarray, find: CentreFinder, find_earlier: CentreFi
     return np.column_stack([costs, np.bincount(changed, minlength=k), tally(points, labels, k)])
 
 
-def _total_per_centre(blocks: PointBlocks, measure: Callable, models: Sequence[Sequence]) -> list[np.ndarray]:
+def _run(blocks: Blocks, starts: Sequence[Centres], stop: StopRule) -> list[Step]:
+    steps = _advance(blocks, 1, [(centres, None) for centres in starts])
+    while going := [run for run, step in enumerate(steps) if not stop.is_met(step)]:
+        moves = [_next_move(steps[run], stop) for run in going]
+        for run, step in zip(going, _advance(blocks, steps[going[0]].number + 1, moves), strict=True):
+            steps[run] = step
+    return steps
+
+
+def _next_move(step: Step, stop: StopRule) -> tuple[Centres, Centres | None]:
+    return step.means, step.centres if stop.watches_labels(step.max_move) else None
+
+
+def _advance(blocks: Blocks, number: int, runs: Sequence[tuple[Centres, Centres | None]]) -> list[Step]:
+    """One pass for several runs, each given as its current centres and those of the step before."""
+    finders = [[CentreFinder(centres.positions) for centres in run if centres is not None] for run in runs]
+    totals = _total_per_centre(blocks, measure_step, finders)
+    return [Step.from_totals(number, centres, total) for (centres, _), total in zip(runs, totals, strict=True)]
+
+
+def _total_per_centre(blocks: Blocks, measure: Callable, models: Sequence[Sequence]) -> list[np.ndarray]:
     """Sum ``measure(points, *model)`` for all models in one pass. A model begins with its ``CentreFinder``."""
     sizes = [len(model[0].centres) for model in models]
     total = blocks.total(lambda points: np.concatenate([measure(points, *model) for model in models]))

@@ -1,7 +1,7 @@
 """Outlier detection for each of many groups on its own, however uneven their sizes.
 
 A group of bounded size is scaled, clustered and flagged inside one task. Larger groups are cut into
-shards of that size and go through the same steps as joins and aggregates.
+shards of that size and go through the same steps as joins and aggregates, to the same result.
 """
 
 from collections.abc import Sequence
@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 
 from strayscope.functions.expressions import aggregate, quote, quoted, with_columns
 from strayscope.kernels.distances import matrix, nearest
-from strayscope.kernels.means import fit_centres, outlier_mask, refine_centres
-from strayscope.kernels.sketch import Sketch, condense
+from strayscope.kernels.means import fit_centres, outlier_mask
+from strayscope.kernels.sketch import Sketch
+from strayscope.operators.blocks import HeldPoints
 from strayscope.operators.cleaning import keep_finite
-from strayscope.operators.kmeans import cluster_count, sketch_size
+from strayscope.operators.kmeans import FULL_FIT, StopRule, cluster_count, fit_in_memory, sketch_size
 from strayscope.operators.lookup import lookup_join, settle, spread_groups
 from strayscope.operators.outliers import flag_outliers, require_threshold
 from strayscope.operators.sharded_kmeans import label_shards
@@ -29,20 +30,19 @@ class _Method:
     most_clusters: int
     n_stdev: float
     seed: int
+    stop: StopRule
 
     @property
     def n_cells(self) -> int:
         return sketch_size(self.most_clusters)
 
-    def fit(self, sketch: Sketch) -> np.ndarray:
+    def start(self, sketch: Sketch) -> np.ndarray:
         k = cluster_count(int(sketch.weights.sum()), self.most_clusters)
         return fit_centres(sketch.points, sketch.weights, k, self.seed) if k > 1 else sketch.points[:1]
 
     def label(self, points: np.ndarray) -> np.ndarray:
-        whole = Sketch.of(points)
-        if len(points) <= self.n_cells:
-            return nearest(points, self.fit(whole))
-        return nearest(points, refine_centres(points, whole.weights, self.fit(condense([whole], self.n_cells))))
+        fit = fit_in_memory(points, self.start(HeldPoints(points).sketch(self.n_cells)), self.stop)
+        return nearest(points, fit.centres.positions)
 
 
 def detect_outliers_per_group(
@@ -53,13 +53,14 @@ def detect_outliers_per_group(
     most_clusters: int = N_MICRO_CLUSTERS,
     n_stdev: float = N_STDEV,
     seed: int = SEED,
+    stop: StopRule = FULL_FIT,
 ) -> DataFrame:
     """Scale each group's features to its own range and add its own ``cluster_id`` and ``outlier``.
 
     Null is one group like any other. ``key`` names a unique column, by which large groups are cut.
     """
     require_threshold(n_stdev)
-    method = _Method(list(features), most_clusters, n_stdev, seed)
+    method = _Method(list(features), most_clusters, n_stdev, seed, stop)
     points = with_columns(keep_finite(rows, features), {name: f"double({quote(name)})" for name in features})
     large = _large_groups(points, group, features)
     if large.isEmpty():
@@ -102,5 +103,5 @@ def _flag_in_shards(named: DataFrame, large: DataFrame, key: str, method: _Metho
         columns[name] = f"IF({high} > {low}, ({quote(name)} / 2 - {low}) / ({high} - {low}), 0.5D)"
     scaled = with_columns(lookup_join(named, large, ["_name"]), columns).drop("_name", "_n_shards", "_low", "_high")
     groups = settle(large.select("_group", "_n_shards"))
-    labelled = label_shards(scaled, groups, method.features, method.n_cells, method.fit)
+    labelled = label_shards(scaled, groups, method.features, method.n_cells, method.start, method.stop)
     return flag_outliers(labelled, method.features, ["_group", "cluster_id"], method.n_stdev)

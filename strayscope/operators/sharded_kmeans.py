@@ -3,30 +3,42 @@
 Groups come cut into shards of bounded size. Every step sends each shard its group's centres,
 tallies the shard in a task and adds the tallies up by group. The centres stay in a DataFrame, so
 neither the size nor the number of the groups is limited, and the points are shuffled only once.
+
+Sketches and tallies are exact, and every group stops by itself. So a group gets the very labels
+that ``kmeans.fit_in_memory`` gives it in one task.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from strayscope.functions.expressions import aggregate, prefixed, quote, quoted, with_columns
+from strayscope.functions.expressions import aggregate, quoted, with_columns
 from strayscope.kernels.distances import CentreFinder, matrix
 from strayscope.kernels.sketch import Sketch, condense
 from strayscope.operators.blocks import FAN_IN
-from strayscope.operators.centroids import centre_columns
-from strayscope.operators.kmeans import UNTIL_SETTLED
+from strayscope.operators.kmeans import Step, StopRule, measure_step
 from strayscope.operators.lookup import lookup_join, settle, spread_groups
+from strayscope.operators.nearest import Centres
 from strayscope.sources.workspace import cached, materialize
 
 _SHARD = ["_group", "_shard"]
-_CENTRE = ["_group", "cluster_id"]
+
+# A group's fit: its centres, and those of the step before if changes of label are to be counted.
+_FIT = pa.schema({"_group": pa.int64(), "centres": pa.binary(), "earlier": pa.binary(), "is_done": pa.bool_()})
+_FIT_DDL = "_group bigint, centres binary, earlier binary, is_done boolean"
 
 
 def label_shards(
-    points: DataFrame, groups: DataFrame, features: Sequence[str], n_cells: int, start: Callable[[Sketch], np.ndarray]
+    points: DataFrame,
+    groups: DataFrame,
+    features: Sequence[str],
+    n_cells: int,
+    start: Callable[[Sketch], np.ndarray],
+    stop: StopRule,
 ) -> DataFrame:
     """Add a ``cluster_id``, from 0 within each group, to scaled points numbered by ``_group`` and ``_shard``.
 
@@ -35,13 +47,12 @@ def label_shards(
     """
     with cached(spread_groups(points, _SHARD).sortWithinPartitions(*_SHARD)) as shards:
         positions = shards.select(*_SHARD, *quoted(features))
-        centres = _first_centres(_sketches(positions, groups, features, n_cells), features, n_cells, start)
-        for _ in range(UNTIL_SETTLED.max_steps):
-            centres = _step(positions, _for_each_shard(centres, groups), features)
-            changes = aggregate(centres, ["_group"], {"share": "sum(n_changed) / sum(n_points)"})
-            if changes.where(f"share >= {UNTIL_SETTLED.settled_share}").isEmpty():
-                break
-        return materialize(_label(shards, _for_each_shard(centres, groups), features))
+        going, done = _first_centres(_sketches(positions, groups, features, n_cells), n_cells, start), []
+        while not going.isEmpty():
+            moved = _step(positions, going, groups, features, len(done) + 1, stop)
+            going = moved.where("NOT is_done")
+            done.append(moved.where("is_done"))
+        return materialize(_label(shards, _for_each_shard(reduce(lambda a, b: a.union(b), done), groups), features))
 
 
 def _sketches(positions: DataFrame, groups: DataFrame, features: Sequence[str], n_cells: int) -> DataFrame:
@@ -65,61 +76,59 @@ def _sketches(positions: DataFrame, groups: DataFrame, features: Sequence[str],
     return sketches
 
 
-def _first_centres(
-    sketches: DataFrame, features: Sequence[str], n_cells: int, start: Callable[[Sketch], np.ndarray]
-) -> DataFrame:
-    names = centre_columns(features)
-
-    def fit_group(rows: pa.Table) -> pa.Table:
-        centres = start(_merged(rows, n_cells))
-        keys = {"_group": pa.repeat(rows["_group"][0], len(centres)), "cluster_id": np.arange(len(centres))}
-        return pa.table(keys | dict(zip(names, centres.T, strict=True)))
-
-    fitted = spread_groups(sketches, ["_group"]).groupBy("_group").applyInArrow(fit_group, _per_centre(names))
-    return settle(fitted)
-
-
-def _step(positions: DataFrame, centres: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Move every centre to the mean of its points, and keep where it was to count the points that change."""
-    now, before, sums = centre_columns(features), prefixed("before_", features), prefixed("sum_", features)
+def _first_centres(sketches: DataFrame, n_cells: int, start: Callable[[Sketch], np.ndarray]) -> DataFrame:
+    def start_group(rows: pa.Table) -> pa.Table:
+        return _fit_row(rows, start(_merged(rows, n_cells)))
 
-    def tally_shard(rows: pa.Table, model: pa.Table) -> pa.Table:
-        points, model = matrix(rows.select(features).columns), model.sort_by("cluster_id")
-        labels = _nearest(points, model, now)
-        earlier = _nearest(points, model, before) if before[0] in model.column_names else -1
-        values = {"n_points": None, "n_changed": labels != earlier, **dict(zip(sums, points.T, strict=True))}
-        totals = {name: np.bincount(labels, weights, len(model)).astype(float) for name, weights in values.items()}
-        return pa.table({name: model[name] for name in [*_CENTRE, *now]} | totals)
+    return settle(spread_groups(sketches, ["_group"]).groupBy("_group").applyInArrow(start_group, _FIT_DDL))
 
-    paired = positions.groupBy(*_SHARD).cogroup(centres.groupBy(*_SHARD))
-    tallies = paired.applyInArrow(tally_shard, _per_centre([*now, "n_points", "n_changed", *sums]))
-    columns = {"n_points": "sum(n_points)", "n_changed": "sum(n_changed)"}
-    for centre, earlier, total in zip(now, before, sums, strict=True):
-        columns[centre] = f"coalesce(try_divide(sum({quote(total)}), sum(n_points)), first({quote(centre)}))"
-        columns[earlier] = f"first({quote(centre)})"
-    return settle(aggregate(tallies, _CENTRE, columns))
 
-
-def _label(shards: DataFrame, centres: DataFrame, features: Sequence[str]) -> DataFrame:
-    def label_shard(rows: pa.Table, model: pa.Table) -> pa.Table:
-        labels = _nearest(matrix(rows.select(features).columns), model.sort_by("cluster_id"), centre_columns(features))
+def _step(
+    positions: DataFrame, fits: DataFrame, groups: DataFrame, features: Sequence[str], number: int, stop: StopRule
+) -> DataFrame:
+    """One step for the groups in ``fits``. The points of the others are not sent to Python."""
+
+    def measure_shard(rows: pa.Table, fit: pa.Table) -> pa.Table:
+        values = measure_step(matrix(rows.select(features).columns), *_finders(fit, features)).ravel()
+        group = pa.repeat(fit["_group"][0], len(values))
+        return pa.table({"_group": group, "slot": np.arange(len(values)), "value": values})
+
+    def move_centres(totals: pa.Table, fit: pa.Table) -> pa.Table:
+        centres = Centres.numbered(_finders(fit, features)[0].centres)
+        step = Step.from_totals(number, centres, totals.sort_by("slot")["value"].to_numpy())
+        if stop.is_met(step):
+            return _fit_row(fit, centres.positions, is_done=True)
+        return _fit_row(fit, step.means.positions, centres.positions if stop.watches_labels(step.max_move) else None)
+
+    moving = lookup_join(positions, fits.select("_group"), ["_group"], "left_semi")
+    paired = moving.groupBy(*_SHARD).cogroup(_for_each_shard(fits, groups).groupBy(*_SHARD))
+    parts = paired.applyInArrow(measure_shard, "_group bigint, slot bigint, value double")
+    totals = aggregate(parts, ["_group", "slot"], {"value": "sum(value)"})
+    return settle(totals.groupBy("_group").cogroup(fits.groupBy("_group")).applyInArrow(move_centres, _FIT_DDL))
+
+
+def _label(shards: DataFrame, fits: DataFrame, features: Sequence[str]) -> DataFrame:
+    def label_shard(rows: pa.Table, fit: pa.Table) -> pa.Table:
+        labels = _finders(fit, features)[0](matrix(rows.select(features).columns))
         return rows.append_column("cluster_id", pa.array(labels, pa.int32()))
 
-    paired = shards.groupBy(*_SHARD).cogroup(centres.groupBy(*_SHARD))
+    paired = shards.groupBy(*_SHARD).cogroup(fits.groupBy(*_SHARD))
     return paired.applyInArrow(label_shard, shards.schema.toNullable().add("cluster_id", "integer"))
 
 
-def _for_each_shard(centres: DataFrame, groups: DataFrame) -> DataFrame:
-    return with_columns(lookup_join(centres, groups, ["_group"]), {"_shard": "explode(sequence(0L, _n_shards - 1))"})
+def _for_each_shard(fits: DataFrame, groups: DataFrame) -> DataFrame:
+    return with_columns(lookup_join(fits, groups, ["_group"]), {"_shard": "explode(sequence(0L, _n_shards - 1))"})
 
 
-def _nearest(points: np.ndarray, model: pa.Table, columns: Sequence[str]) -> np.ndarray:
-    return CentreFinder(matrix(model.select(columns).columns))(points)
+def _fit_row(rows: pa.Table, centres: np.ndarray, earlier: np.ndarray | None = None, is_done: bool = False) -> pa.Table:
+    packed = [[None if positions is None else positions.tobytes()] for positions in (centres, earlier)]
+    return pa.table([rows["_group"][:1], *packed, [is_done]], schema=_FIT)
 
 
-def _merged(rows: pa.Table, n_cells: int) -> Sketch:
-    return condense(map(Sketch.from_bytes, rows["sketch"].to_pylist()), n_cells)
+def _finders(fit: pa.Table, features: Sequence[str]) -> list[CentreFinder]:
+    packed = [fit[name][0].as_py() for name in ("centres", "earlier")]
+    return [CentreFinder(np.frombuffer(positions).reshape(-1, len(features))) for positions in packed if positions]
 
 
-def _per_centre(values: Sequence[str]) -> str:
-    return "_group bigint, cluster_id bigint, " + ", ".join(f"{name} double" for name in quoted(values))
+def _merged(rows: pa.Table, n_cells: int) -> Sketch:
+    return condense(map(Sketch.from_bytes, rows["sketch"].to_pylist()), n_cells)

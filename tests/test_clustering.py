@@ -2,10 +2,10 @@ import numpy as np
 import pytest
 from pyspark import TaskContext
 
-from strayscope.operators import blocks, per_group, sharded_kmeans
-from strayscope.operators.bisecting import bisect_centroids, bisect_points
+from strayscope.operators import blocks, detection, per_group, sharded_kmeans
+from strayscope.operators.bisecting import bisect_centroids, bisect_points, fit_tree
 from strayscope.operators.detection import detect_outliers, find_shapes
-from strayscope.operators.kmeans import StopRule, fit_kmeans, lloyd_steps, refit
+from strayscope.operators.kmeans import QUICK_FIT, StopRule, fit_kmeans, fitted_stats, lloyd_steps, refit
 from strayscope.operators.lookup import local_frame
 from strayscope.operators.nearest import Centres, assign
 from strayscope.operators.quality import agreement, cluster_silhouettes
@@ -126,21 +126,46 @@ def test_too_few_clusters_or_groups_are_rejected(spark, arguments):
         find_shapes(points_frame(spark, np.eye(2)), **arguments)
 
 
-def test_centroids_too_many_to_collect_are_bisected_on_the_cluster(spark, set_limit):
+def test_a_default_fit_goes_on_while_centres_move(spark, monkeypatch):
+    frame, fits = points_frame(spark, np.random.default_rng(27).random((40_000, 2))).repartition(2), []
+    monkeypatch.setattr(detection, "fitted_stats", lambda blocks, last: fits.extend(last) or fitted_stats(blocks, last))
+    detect_outliers(frame)
+    detect_outliers(frame, stop=QUICK_FIT)
+    full, quick = fits
+    assert full.number == 20 and full.max_move > 1e-4
+    assert quick.number < 10 and full.costs.sum() < quick.costs.sum() < 1.05 * full.costs.sum()
+
+
+def test_splits_move_until_they_are_the_means_of_the_points():
+    points = np.random.default_rng(28).random((60_000, 2))
+    tree = fit_tree(blocks.HeldPoints(points), 20, seed=1)
+    paths = np.array(tree.leaves)[tree.route(points)]
+    assert len(set(paths)) == 20
+    for path, pair in tree.splits.items():
+        means = [points[np.strings.startswith(paths, path + side)].mean(axis=0) for side in "01"]
+        np.testing.assert_allclose(pair, means, rtol=0, atol=1e-4)
+
+
+@pytest.mark.parametrize("n_centroids", [200, 12_000])
+def test_centroids_too_many_to_collect_are_bisected_into_the_same_groups(spark, set_limit, n_centroids):
+    positions = np.random.default_rng(13).normal(size=(n_centroids, 2)) * [300, 100]
+    centres = centres_frame(spark, range(n_centroids), positions)
+    in_memory = bisect_centroids(centres).toArrow()
     set_limit(SMALL_TABLE_ROWS, 20)
-    positions = np.random.default_rng(13).normal(size=(200, 2)) * [300, 100]
-    mapping = to_pandas(bisect_centroids(centres_frame(spark, range(200), positions)), "cluster_id")
-    laws.assert_good_bisection(positions, mapping.macro_id.to_numpy())
+    assert_same_rows(bisect_centroids(centres.repartition(3)), in_memory)
+    laws.assert_good_bisection(positions, to_pandas(in_memory, "cluster_id").macro_id.to_numpy())
 
 
-def test_large_feeds_are_clustered_in_shards(spark, set_limit, monkeypatch):
-    set_limit(GROUP_ROWS, 1000)
+def test_large_feeds_get_the_same_clusters_in_shards(spark, set_limit, monkeypatch):
     monkeypatch.setattr(sharded_kmeans, "FAN_IN", 4)
     feeds = [1] * 16_000 + [None] * 2500 + [2] * 1200 + [3] * 450 + [4]
     points = np.random.default_rng(14).standard_t(4, (len(feeds), 2))
     points[18_500:19_700] = [3, 4]
     frame = points_frame(spark, points, feed_id=feeds).repartition(3)
+    in_tasks = per_group.detect_outliers_per_group(frame, "feed_id", "point_id").toArrow()
+    set_limit(GROUP_ROWS, 1000)
     result = per_group.detect_outliers_per_group(frame, "feed_id", "point_id")
+    assert_same_rows(result, in_tasks)
     laws.assert_good_detection_per_feed(to_pandas(result, "point_id"), to_pandas(frame, "point_id"))
 
 

@@ -50,7 +50,7 @@ def test_sketch_is_bounded_whole_and_independent_of_the_division():
     assert 100 < len(whole.points) <= 200 and whole.weights.sum() == len(points)
     assert {(0.1, 0.7, 3000), (1.0, -1.0, 1)} <= set(map(tuple, np.column_stack([whole.points, whole.weights])))
     np.testing.assert_array_equal(merged.weights, whole.weights)
-    np.testing.assert_allclose(merged.points, whole.points, atol=1e-18)
+    np.testing.assert_array_equal(merged.points, whole.points)
 
 
 @given(lattice_points, st.integers(1, 12))
@@ -83,3 +83,5 @@ def test_pruning_removes_splits_with_an_empty_side():
     points = np.array([[7.0], [13]])
     pruned = tree.pruned(np.bincount(tree.route(points), minlength=len(tree.leaves)))
     assert (pruned.leaves, pruned.route(points).tolist()) == (["0", "1"], [0, 1])
+    more = np.array([[7.0], [13], [15]])
+    assert pruned.grown(more, np.ones(3), 3, seed=0).leaves == ["0", "10", "11"]
