@@ -1,14 +1,17 @@
 """Strict conversion of CSV and JSON text to numbers."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from strayscope.functions.expressions import quote
 
-# Headerless CSV as RFC 4180 quotes it. A malformed line gives nulls. Only more than ``maxColumns``
-# fields would stop the read, so that is set far beyond any plausible line.
-CSV_OPTIONS = {"header": "false", "mode": "PERMISSIVE", "quote": '"', "escape": '"', "maxColumns": "1000000"}
-CSV_SCHEMA = "x_text string, y_text string"
+CSV_COLUMNS = ("x_text", "y_text")
+
+# The first two fields of a line. As in RFC 4180 a field may be enclosed in quotes, within which a quote is doubled.
+_FIELD = r'((?:"[^"]*+")++(?=,|\z)|[^,]*+)'
+_TWO_FIELDS = rf"\A{_FIELD}(?:,{_FIELD})?"
 
 # An ASCII decimal number with optional sign, exponent and surrounding spaces.
 DECIMAL_NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
@@ -30,16 +33,28 @@ def is_blank(column: str) -> str:
 
 
 def csv_fields(column: str) -> Column:
-    """The first two fields of a line, split just as the CSV file reader splits them."""
-    return F.from_csv(quote(column), CSV_SCHEMA, CSV_OPTIONS)
+    """The first two fields of a line, without enclosing quotes. An absent or empty field is null.
+
+    The rest of the line is never looked at, so it may be of any length.
+    """
+
+    def field(number: int) -> Column:
+        raw = F.regexp_extract(quote(column), _TWO_FIELDS, number)
+        enclosed = F.replace(F.substring(raw, 2, F.length(raw) - 2), F.lit('""'), F.lit('"'))
+        return F.when(raw.like('"%"'), F.nullif(enclosed, F.lit(""))).when(raw != "", raw)
+
+    return F.struct(*[field(number).alias(name) for number, name in enumerate(CSV_COLUMNS, start=1)])
 
 
 def json_number(column: str, key: str) -> Column:
     """The number under a top-level key of a JSON object, or null for any other text.
 
-    The text is parsed as the sole member of an array, because on its own the parser would stop
-    at the closing brace and overlook whatever follows.
+    On its own the parser would stop at the closing brace and overlook whatever follows. So the text
+    is parsed as the first of two members of an array. The second holds a hash of the text, which a
+    text that closes the array early cannot supply.
     """
-    wrapped = F.expr(f"concat('[', {quote(column)}, ']')")
+    text = F.col(quote(column))
+    seal = F.shiftright(F.xxhash64(text), 12)
+    wrapped = F.concat(F.lit("["), text, F.lit(f",{{{json.dumps(key)}:"), seal.cast("string"), F.lit("}]"))
     members = F.from_json(wrapped, f"array<struct<{quote(key)}: double>>", _STRICT_JSON)
-    return F.when(F.size(members) == 1, F.get(members, 0)[key])
+    return F.when((F.size(members) == 2) & (F.get(members, 1)[key] == seal), F.get(members, 0)[key])

@@ -4,8 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strayscope.functions.expressions import is_finite
 from strayscope.functions.parsing import json_number
 from strayscope.jobs.resumable import cluster_and_flag
+from strayscope.operators.cleaning import keep_finite
 from strayscope.operators.detection import detect_outliers, vote_on_outliers
 from strayscope.operators.per_group import detect_outliers_per_group
 from strayscope.plans import sql_parts as sql
@@ -26,10 +28,12 @@ def wide_outlier_detection(spark: SparkSession, data_dir: str, features: Sequenc
 def event_outlier_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events that are anomalous for their neighbourhood in the plane of their value and their payload's ``k``.
 
-    The coordinates are stored once, so that the passes of the job do not each parse the JSON.
+    The usable events' coordinates are stored once, so that the passes of the job do not each parse the JSON.
     """
-    events = read_table(spark, data_dir, "events").withColumn("y", json_number("props", "k"))
-    return detect_outliers(materialize(events.selectExpr("event_id", "double(value) AS x", "y")))
+    events = keep_finite(read_table(spark, data_dir, "events"), ["value"]).withColumn("k", json_number("props", "k"))
+    # A filter would parse the payload again for each of its conditions.
+    usable_k = f"explode(IF({is_finite('k')}, array(k), NULL)) AS y"
+    return detect_outliers(materialize(events.selectExpr("event_id", "double(value) AS x", usable_k)))
 
 
 def per_feed_outlier_detection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,29 @@
 """Headerless two-column CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strayscope.functions.expressions import quote
-from strayscope.functions.parsing import CSV_OPTIONS, CSV_SCHEMA
+from strayscope.functions.parsing import csv_fields, is_blank
 from strayscope.sources.files import even_files
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read the first two fields of every non-blank line as ``x_text`` and ``y_text``.
 
-    No line is taken for a header or a comment. A missing or empty field is null.
+    No line is taken for a header or a comment. A missing or empty field is null. A byte order mark
+    that opens a file tells its encoding and is no part of the first line.
     """
-    return spark.read.schema(CSV_SCHEMA).options(**CSV_OPTIONS).csv(path)
+    lines = spark.read.text(path).where(f"NOT {is_blank('value')}")
+    return lines.select(csv_fields("value").alias("fields")).select("fields.*")
 
 
 def write_lines(lines: DataFrame, column: str, path: str) -> None:
-    """Write a text column unchanged, one line per row, to a new folder. A null is an empty line."""
+    """Write a text column unchanged, one line per row, to a new folder. A null is an empty line.
+
+    An empty line also goes before a line that begins with U+FEFF, so that no file opens with it.
+    """
     _, rows_per_file = even_files(lines)
-    lines.select(quote(column)).write.option("maxRecordsPerFile", rows_per_file).text(path)
+    line = F.col(quote(column))
+    guarded = F.when(line.startswith("\ufeff"), F.concat(F.lit("\n"), line)).otherwise(line)
+    lines.select(guarded).write.option("maxRecordsPerFile", rows_per_file).text(path)

@@ -17,7 +17,8 @@ LINES = [
     *[None, "", "  ", " \t ", ",", "7", "7,", ",7", '"",7', "7,  ", "x,y", "# note, 1", "#1,2"],
     *["+5,007", ".5,5.", "1E3,-1e-3", " 1.5 , 2.5 ", '"1.5"," 2.5"', '1,2,"three, 3",4', "1,2," + "z" * 5000],
     *["NaN,1", "1,Infinity", "1e999,1", "5d,1", "1f,1", "0x1p3,1", '"1,5",2', '"1,5"', "1;2", "1\t,2", "NULL,null"],
-    *["−1,2", "１,2", "1e,2", ".,2", "+,2", "1 2,3", "1_000,2", "1,2", "1,2", "1,2" + "," * 30_000],
+    *["−1,2", "１,2", "1e,2", ".,2", "+,2", "1 2,3", "1_000,2", "1,2", "1,2", "1,2" + "," * 1_100_000],
+    *["\x0c", "\x01", "\x00,\x1f", "\ufeff1,2", "\ufeff", "3,4", "\ufeff1,2"],
 ]
 
 # Deliberately malformed payloads, made up for the tests.
@@ -25,6 +26,7 @@ PAYLOADS = [
     *[None, "", "5", "{}", '{"K": 1}', '{"k": "5"}', '{"k": true}', '{"k": null}', '{"k": [1]}', '[{"k": 1}]'],
     *['{"a": {"k": 1}}', '{"k": 1e999}', '{"k": NaN}', "{'k': 1}", '{"k": 01}', '{"k": 1} x', '{"k": 1, '],
     *['{"k": 1},{"k": 2}', '{"k": -1.5e1}', ' {"a": "}", "k": 7} '],
+    *['{"k": 1}]', '{"k": 1}] junk', '{"k": 1},{"k": 2}]'],
 ]
 
 _TYPES = {

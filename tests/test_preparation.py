@@ -7,7 +7,7 @@ import pytest
 from strayscope.operators.cleaning import assemble, coerce_numeric, drop_incomplete, keep_finite, validate_lines
 from strayscope.operators.lookup import local_frame
 from strayscope.operators.scaling import Bounds, normalize, profile_features, standardize
-from strayscope.sources.csv_files import read_csv_text
+from strayscope.sources.csv_files import read_csv_text, write_lines
 from tests.tables import physical_plan, points_frame, to_pandas
 
 # A deliberately dirty file, made up for the test.
@@ -45,6 +45,28 @@ def test_random_lines_are_read_like_a_plain_parser(spark):
     assert {row.line_text: row[1:] for row in parsed} == dict(zip(lines, expected, strict=True))
 
 
+@pytest.mark.parametrize("n_files", [1, 6])
+def test_no_line_depends_on_its_place_in_a_file(spark, tmp_path, n_files):
+    # Deliberately awkward lines, made up for the test.
+    expected = {
+        "\ufeff1,2": ("\ufeff1", "2", "not_numeric"),
+        "\ufeff3,4": ("\ufeff3", "4", "not_numeric"),
+        "\x0c": ("\x0c", None, "incomplete"),
+        "\x01": ("\x01", None, "incomplete"),
+        "5,6" + ",x" * 1_100_000: ("5", "6", "ok"),
+        '"a ""b"", c","': ('a "b", c', '"', "not_numeric"),
+    }
+    lines = local_frame(spark, {"line_text": list(expected)}).coalesce(1).repartition(n_files)
+    write_lines(lines, "line_text", str(tmp_path / "csv"))
+    assert set(read_csv_text(spark, str(tmp_path / "csv")).collect()) == {fields[:2] for fields in expected.values()}
+    assert all(row.status == expected[row.line_text][2] for row in validate_lines(lines).collect())
+
+
+def test_the_byte_order_mark_of_a_file_is_not_text(spark, tmp_path):
+    (tmp_path / "points.csv").write_text("1,2\r\n", encoding="utf-8-sig")
+    assert read_csv_text(spark, str(tmp_path)).collect() == [("1", "2")]
+
+
 def is_number(text):
     try:
         return bool(re.fullmatch(r"[0-9eE.+-]+", text)) and math.isfinite(float(text))
