@@ -7,7 +7,7 @@ An edit deletes a point or gives its whole new row. Per point the edit with the
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strayscope.functions.expressions import is_finite
+from strayscope.functions.expressions import aggregate, is_finite
 from strayscope.operators.lookup import in_memory, lookup_join, settle
 from strayscope.operators.outliers import distance_stats, flag_outliers
 from strayscope.operators.ranking import latest_rows
@@ -19,6 +19,8 @@ _KEY = ["point_id"]
 _POINT = [*_KEY, *XY, *CLUSTER]
 _VERSION = ["last_edited_at", "last_edit_id"]
 _IS_USABLE = f"{is_finite(*XY)} AND cluster_id IS NOT NULL"
+_HAS_TURNED = "coalesce(old_outlier, 0) != coalesce(outlier, 0)"
+_VERDICTS = [*_KEY, "old_outlier", "outlier AS new_outlier"]
 
 
 class PointStore:
@@ -46,6 +48,7 @@ class FlagStore:
         self._flags = KeyedTable(spark, f"{path}/flags", _KEY, _VERSION)
         self._stats = KeyedTable(spark, f"{path}/cluster_stats", CLUSTER)
         self._changes = StoredTable(spark, f"{path}/changes")
+        self._stat_changes = StoredTable(spark, f"{path}/stat_changes")
         self._n_stdev = n_stdev
 
     def create(self, points: DataFrame) -> None:
@@ -59,17 +62,26 @@ class FlagStore:
     def refresh(self, edits: DataFrame, batch: str) -> DataFrame:
         """Apply a named batch of edits and return the points that became or ceased to be outliers.
 
-        Only clusters that an edit touches are tested again, and only changed rows are written.
-        The flags are written last, so a refresh that was stopped can simply be repeated.
+        Edits that were applied before are passed over. Only clusters that the others touch are tested
+        again, and only changed rows are written. They are logged first, so whatever refresh comes
+        next completes one that was stopped.
         """
+        logged = self._changes.commits()
+        for last in logged[-1:]:
+            self._apply(last.number, last.label)
         if not self._changes.has(batch):
             stats, changes = self._test_again(edits)
-            self._stats.upsert(stats, batch, deleted="is_gone")
-            self._changes.append(changes, batch)
-        changes = self._changes.read(batch)
-        self._flags.upsert(changes.drop("old_outlier").selectExpr("*", "outlier IS NULL AS is_gone"), batch, "is_gone")
-        flipped = changes.where("coalesce(old_outlier, 0) != coalesce(outlier, 0)")
-        return flipped.selectExpr(*_KEY, "old_outlier", "outlier AS new_outlier")
+            self._stat_changes.append(stats, f"{len(logged)}-{batch}")
+            self._changes.append(changes.selectExpr("*", f"{len(logged)} AS refresh_no"), batch)
+            self._apply(len(logged), batch)
+        return self._changes.read(batch).where(_HAS_TURNED).selectExpr(*_VERDICTS)
+
+    def turned(self) -> DataFrame:
+        """The points that are outliers either in the first state or after all refreshes, but not in both."""
+        changes = self._changes.read()
+        ever_turned = lookup_join(changes, changes.where(_HAS_TURNED).select(*_KEY), _KEY, "left_semi")
+        ends = {"old_outlier": "min_by(old_outlier, refresh_no)", "outlier": "max_by(outlier, refresh_no)"}
+        return aggregate(ever_turned, _KEY, ends).where(_HAS_TURNED).selectExpr(*_VERDICTS)
 
     def flags(self) -> DataFrame:
         return self._flags.read().select(*_POINT, "outlier")
@@ -77,6 +89,13 @@ class FlagStore:
     def stats(self) -> DataFrame:
         return self._stats.read()
 
+    def _apply(self, number: int, batch: str) -> None:
+        """Carry a logged refresh into both tables, the flags last."""
+        if not self._flags.has(batch):
+            self._stats.upsert(self._stat_changes.read(f"{number}-{batch}"), batch, "is_gone")
+            changes = self._changes.read(batch).drop("old_outlier", "refresh_no")
+            self._flags.upsert(changes.selectExpr("*", "outlier IS NULL AS is_gone"), batch, "is_gone")
+
     def _test_again(self, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The new statistics of the touched clusters, and the points whose stored row must change."""
         edited = self._effective(edits)

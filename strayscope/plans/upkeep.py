@@ -102,12 +102,16 @@ EDITED_POINTS_SQL = sql.statement(sql.EDITED, "SELECT * FROM edited")
 
 
 def refresh_outlier_flags(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the flags, bring them up to date with the change log, and return the points whose verdict turned."""
+    """Store the flags, bring them up to date with the change log, and return the points whose verdict turned.
+
+    The refresh is named after the log's content, so a second run takes up new edits whatever their ids.
+    """
     store = FlagStore(spark, output_dir or new_folder(spark, "flags"))
     store.create(read_table(spark, data_dir, "clustered_points"))
     edits = read_table(spark, data_dir, "point_edits")
-    (last,) = edits.selectExpr("max(edit_id)").first()
-    return store.refresh(edits, batch=f"up-to-{last}")
+    n_edits, digest = edits.selectExpr("count(*)", "sum(CAST(xxhash64(edit_id) AS decimal(20, 0)))").first()
+    store.refresh(edits, batch=f"log-{n_edits}-{digest or 0}")
+    return store.turned()
 
 
 TURNED_FLAGS_SQL = sql.statement(

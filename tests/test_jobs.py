@@ -1,5 +1,7 @@
 import shutil
+from contextlib import suppress
 
+import numpy as np
 import pytest
 
 from strayscope import cli
@@ -8,12 +10,15 @@ from strayscope.jobs.line_store import LineStore
 from strayscope.jobs.resumable import cluster_and_flag
 from strayscope.operators.cleaning import keep_finite
 from strayscope.operators.kmeans import StopRule
+from strayscope.operators.nearest import Centres, assign
 from strayscope.operators.outliers import distance_stats, flag_outliers
-from strayscope.plans import outlier_reports, raw_lines, upkeep
+from strayscope.operators.sampling import random_sample
+from strayscope.operators.scaling import Bounds
+from strayscope.plans import inputs, macro_clusters, micro_clusters, outlier_reports, preparation, raw_lines, upkeep
 from strayscope.sources.stored import StoredTable
 from strayscope.sources.tables import read_table
 from tests.stops import Stop, stop_at_write
-from tests.tables import assert_same_rows, run_sql
+from tests.tables import assert_same_rows, run_sql, to_pandas
 
 
 def test_loading_lines_again_adds_no_row(spark, odd_dir, tmp_path):
@@ -67,13 +72,72 @@ def test_refreshed_tables_equal_a_fresh_run(spark, odd_dir, tmp_path):
         store.refresh(edits.where("edit_id >= 70"), "later")
     store.refresh(edits.where("edit_id >= 70"), "later")
     store.refresh(edits.where("edit_id < 90"), "earlier")
+    assert_as_fresh(spark, store, odd_dir)
 
+
+@pytest.mark.parametrize("is_stopped", [False, True])
+def test_a_second_refresh_takes_up_late_edits_with_lower_ids(spark, odd_dir, tmp_path, is_stopped):
+    shutil.copy(f"{odd_dir}/clustered_points.parquet", tmp_path)
+    read_table(spark, odd_dir, "point_edits").where("edit_id > 70").write.parquet(str(tmp_path / "point_edits.parquet"))
+    output_dir = str(tmp_path / "out")
+    with suppress(Stop), stop_at_write("flags", after=1 if is_stopped else 2):
+        upkeep.refresh_outlier_flags(spark, str(tmp_path), output_dir)
+    turned = upkeep.refresh_outlier_flags(spark, odd_dir, output_dir)
+    assert_same_rows(turned, run_sql(odd_dir, upkeep.TURNED_FLAGS_SQL))
+    assert_as_fresh(spark, FlagStore(spark, output_dir), odd_dir)
+
+
+def assert_as_fresh(spark, store, odd_dir):
     edited = spark.createDataFrame(run_sql(odd_dir, upkeep.EDITED_POINTS_SQL)).drop("last_edit_id")
     usable = keep_finite(edited).where("cluster_id IS NOT NULL")
     assert_same_rows(store.flags(), flag_outliers(usable).toArrow())
     assert_same_rows(store.stats(), distance_stats(usable).toArrow())
 
 
+def stored(spark, folder, name=""):
+    return StoredTable(spark, str(folder / name)).read()
+
+
+def test_clusters_without_a_group_are_reported(spark, odd_dir, tmp_path, caplog):
+    macro_clusters.relabel_clusters(spark, odd_dir, str(tmp_path))
+    expected = f"""SELECT cluster_id, count(*) AS n_points FROM ({macro_clusters.POINT_GROUPS_SQL})
+        WHERE cluster_id IS NOT NULL AND group_id IS NULL GROUP BY cluster_id"""
+    assert_same_rows(stored(spark, tmp_path, "ungrouped"), run_sql(odd_dir, expected))
+    assert "no group" in caplog.text
+
+
+def test_the_saved_centres_and_bounds_give_the_labels_again(spark, odd_dir, tmp_path):
+    labels = micro_clusters.kmeans_from_start_centres(spark, odd_dir, str(tmp_path))
+    points = Bounds.from_table(stored(spark, tmp_path, "bounds")).scale(inputs.plane_points(spark, odd_dir))
+    centres = Centres.from_table(stored(spark, tmp_path, "centres"), "centre_id")
+    assert_same_rows(assign(points, centres, distance="sq_dist").select(labels.columns), labels.toArrow())
+
+
+def test_refitted_centres_are_saved(spark, odd_dir, tmp_path):
+    upkeep.warm_start_refit(spark, odd_dir, str(tmp_path))
+    assert_same_rows(stored(spark, tmp_path), run_sql(odd_dir, upkeep.REFITTED_CENTRES_SQL))
+
+
+@pytest.mark.parametrize(
+    ("query", "table"), [(preparation.minmax_normalize, "bounds"), (preparation.standardize_features, "moments")]
+)
+def test_the_delivered_table_undoes_the_scaling(spark, odd_dir, tmp_path, query, table):
+    scaled = to_pandas(query(spark, odd_dir, str(tmp_path)))
+    original = scaled[["point_id"]].merge(to_pandas(run_sql(odd_dir, "FROM wide_points")))
+    delivered = stored(spark, tmp_path, table).collect()
+    assert sorted(row.feature for row in delivered) == list(inputs.WIDE_FEATURES)
+    for feature, origin, extent in delivered:
+        unit = extent - origin if table == "bounds" else extent
+        np.testing.assert_allclose(origin + unit * scaled[feature], original[feature], atol=1e-9)
+
+
+def test_the_size_of_the_sample_is_reported(spark, medium_dir, caplog):
+    caplog.set_level("INFO", "strayscope")
+    micro_clusters.sampled_kmeans_fit(spark, medium_dir)
+    points = inputs.plane_points(spark, medium_dir)
+    assert f"sample of {random_sample(points, 'point_id', 10_000 / points.count()).count()} points" in caplog.text
+
+
 @pytest.fixture
 def csv_dir(tmp_path):
     """Two rows of points, and one that strays from the first."""
@@ -90,7 +154,7 @@ def test_detect_command(spark, csv_dir, tmp_path, caplog):
     assert "wrote 401 rows" in caplog.text
 
 
-@pytest.mark.parametrize("method", [[], ["--bisecting"]])
+@pytest.mark.parametrize("method", [[], ["--bisecting"], ["--quick"]])
 def test_cluster_command(spark, csv_dir, tmp_path, method):
     cli.main(["cluster", "--input", csv_dir, "--output", str(tmp_path), "--k", "10", "--n-groups", "2", *method])
     points, centres = (StoredTable(spark, str(tmp_path / name)).read() for name in ("points", "centroids"))
