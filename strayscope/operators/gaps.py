@@ -1,78 +1,113 @@
 """Reports on the distances between centroids. Linkage needs none of this; it builds a spanning tree.
 
-The matrix of distances is cut into square tiles of bounded size, and each centroid is sent to the
-tiles of its row and its column. Points never take part.
+Points never take part.
 """
 
-from collections.abc import Sequence
-from math import ceil
+from collections.abc import Iterator, Sequence
+from math import ceil, sqrt
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from strayscope.functions.expressions import aggregate, prefixed, quoted, sq_distance, with_columns
+from strayscope.functions.expressions import aggregate, prefixed, quote, quoted, sq_distance, with_columns
 from strayscope.kernels.distances import matrix, nearest, sq_distances
 from strayscope.operators.centroids import centre_columns
-from strayscope.operators.lookup import settle, spread_groups
+from strayscope.operators.lookup import lookup_join, settle, spread_groups
 from strayscope.operators.ranking import number_rows
 from strayscope.settings import LINK_BLOCK_ROWS, XY
+from strayscope.sources.workspace import materialize
 
 _TILE = ["_row", "_column"]
+_GROUPS = ["group_a", "group_b"]
+_LINK = pa.struct({"sq_dist": pa.float64(), "cluster_a": pa.int64(), "cluster_b": pa.int64()})
 
 
 def distance_matrix(centres: DataFrame, features: Sequence[str] = XY) -> DataFrame:
     """``sq_dist`` between the centroids of every ``cluster_a`` and every higher ``cluster_b``."""
     columns = centre_columns(features)
-    left, right = _tile_sides(centres.select("cluster_id", *quoted(columns)))
-    cells = left.join(right, _TILE).where("a_cluster_id < b_cluster_id")
-    sq_dist = sq_distance(prefixed("a_", columns), prefixed("b_", columns))
-    return cells.selectExpr("a_cluster_id AS cluster_a", "b_cluster_id AS cluster_b", f"{sq_dist} AS sq_dist")
+    return _each_pair_once(centres.select("cluster_id", *quoted(columns)), "cluster_id").selectExpr(
+        "least(a_cluster_id, b_cluster_id) AS cluster_a",
+        "greatest(a_cluster_id, b_cluster_id) AS cluster_b",
+        f"{sq_distance(prefixed('a_', columns), prefixed('b_', columns))} AS sq_dist",
+    )
 
 
 def rank_group_gaps(centres: DataFrame, features: Sequence[str] = XY) -> DataFrame:
     """Rank the pairs of groups in a centroid table with a ``group_id`` by their two nearest centroids.
 
-    A tile gives only each centroid's nearest member of every higher group, not all its distances.
+    Each group is cut into compact blocks. Centroids are compared only between blocks whose boxes
+    are no farther apart than the best link known from one centroid of each block.
     """
-    columns = centre_columns(features)
 
-    def nearest_members(left: pa.Table, right: pa.Table) -> pa.Table:
-        right = right.sort_by("b_cluster_id")
-        a_points, b_points = (
-            matrix(side.select(prefixed(prefix, columns)).columns) for prefix, side in (("a_", left), ("b_", right))
-        )
-        a_groups, b_groups = left["a_group_id"].to_numpy(), right["b_group_id"].to_numpy()
-        links = [np.empty((2, 0), dtype=np.int64)]
-        for group in np.unique(b_groups):
-            seekers, members = np.flatnonzero(a_groups < group), np.flatnonzero(b_groups == group)
-            links.append([seekers, members[nearest(a_points[seekers], b_points[members])]])
-        a, b = np.concatenate(links, axis=1)
-        clusters = {"cluster_a": left["a_cluster_id"].take(a), "cluster_b": right["b_cluster_id"].take(b)}
-        sq_dist = sq_distances(a_points[a], b_points[b])
-        return pa.table({"group_a": a_groups[a], "group_b": b_groups[b], **clusters, "sq_dist": sq_dist})
-
-    ids = {name: f"bigint({name})" for name in ("cluster_id", "group_id")}
-    left, right = _tile_sides(with_columns(centres, ids).select(*ids, *quoted(columns)))
-    schema = "group_a bigint, group_b bigint, cluster_a bigint, cluster_b bigint, sq_dist double"
-    offers = left.groupBy(*_TILE).cogroup(right.groupBy(*_TILE)).applyInArrow(nearest_members, schema)
-    best = aggregate(offers, ["group_a", "group_b"], {"link": "min(struct(sq_dist, cluster_a, cluster_b))"})
-    gaps = best.select("group_a", "group_b", "link.cluster_a", "link.cluster_b", "link.sq_dist")
-    ranked = number_rows(gaps, ["sq_dist", "group_a", "group_b"], "pair_rank")
-    return with_columns(ranked, {"pair_rank": "int(pair_rank)"})
-
-
-def _tile_sides(centres: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The centroids along the rows (prefix ``a_``) and along the columns (prefix ``b_``) of every tile."""
-    centres = settle(centres)
-    n_blocks = max(1, ceil(centres.count() / LINK_BLOCK_ROWS.of(centres.sparkSession)))
-
-    def side(prefix: str, own: str, other: str) -> DataFrame:
-        placed = centres.toDF(*prefixed(prefix, centres.columns)).selectExpr(
-            "*",
-            f"pmod(hash({prefix}cluster_id), {n_blocks}) AS {own}",
-            f"explode(sequence(0, {n_blocks - 1})) AS {other}",
-        )
+    def link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links = [_nearest_pair(a.values, b.values) for a, b in zip(batch["a"], batch["b"], strict=True)]
+            yield batch.select(_GROUPS).append_column("link", pa.array(links, _LINK))
+
+    blocks = _compact_blocks(centres, centre_columns(features))
+    pairs = promising_block_pairs(blocks, centre_columns(features))
+    for side in "ab":
+        pairs = pairs.join(blocks.selectExpr(f"block AS block_{side}", f"members AS {side}"), f"block_{side}")
+    schema = "group_a bigint, group_b bigint, link struct<sq_dist: double, cluster_a: bigint, cluster_b: bigint>"
+    best = aggregate(pairs.mapInArrow(link_blocks, schema), _GROUPS, {"link": "min(link)"})
+    gaps = settle(best.select(*_GROUPS, "link.cluster_a", "link.cluster_b", "link.sq_dist"))
+    return with_columns(number_rows(gaps, ["sq_dist", *_GROUPS], "pair_rank"), {"pair_rank": "int(pair_rank)"})
+
+
+def promising_block_pairs(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each ``block_a`` of ``group_a`` and ``block_b`` of a higher ``group_b`` that may hold their nearest pair."""
+    gaps = [f"greatest(a_low[{at}] - b_high[{at}], b_low[{at}] - a_high[{at}], 0D)" for at in range(len(columns))]
+    boxes = _each_pair_once(blocks.drop("members"), "block").where("a_group_id != b_group_id")
+    measured = boxes.selectExpr(
+        "least(a_group_id, b_group_id) AS group_a",
+        "greatest(a_group_id, b_group_id) AS group_b",
+        "IF(a_group_id < b_group_id, a_block, b_block) AS block_a",
+        "IF(a_group_id < b_group_id, b_block, a_block) AS block_b",
+        f"{' + '.join(f'{gap} * {gap}' for gap in gaps)} AS at_least",
+        f"{sq_distance(prefixed('a_', columns), prefixed('b_', columns))} AS known",
+    )
+    bounds = aggregate(measured, _GROUPS, {"best_known": "min(known)"})
+    return lookup_join(measured, bounds, _GROUPS).where("at_least <= best_known").select(*_GROUPS, "block_a", "block_b")
+
+
+def _compact_blocks(centres: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per ``block``: its ``members`` by id, their box from ``low`` to ``high``, and where the first lies."""
+    axes = quoted(columns)
+    centres = settle(centres.selectExpr("bigint(cluster_id) AS cluster_id", "bigint(group_id) AS group_id", *axes))
+    block_rows = LINK_BLOCK_ROWS.of(centres.sparkSession)
+    strips = centres.repartitionByRange(max(ceil(sqrt(centres.count() / block_rows)), 1), axes[0], "cluster_id")
+    run = f"(row_number() OVER (PARTITION BY group_id, _strip ORDER BY {axes[-1]}, cluster_id) - 1) DIV {block_rows}"
+    cut = strips.selectExpr("*", "spark_partition_id() AS _strip").selectExpr("*", f"{run} AS _run")
+    summary = {
+        "block": "min(cluster_id)",
+        "members": f"sort_array(collect_list(struct(cluster_id, {', '.join(axes)})))",
+        "low": f"array({', '.join(f'min({axis})' for axis in axes)})",
+        "high": f"array({', '.join(f'max({axis})' for axis in axes)})",
+        **{name: f"min_by({quote(name)}, cluster_id)" for name in columns},
+    }
+    return materialize(aggregate(cut, ["group_id", "_strip", "_run"], summary).drop("_strip", "_run"))
+
+
+def _nearest_pair(left: pa.StructArray, right: pa.StructArray) -> tuple[float, int, int]:
+    (a_ids, *a_axes), (b_ids, *b_axes) = left.flatten(), right.flatten()
+    a_points, b_points = matrix(a_axes), matrix(b_axes)
+    partners = nearest(a_points, b_points)
+    sq_dist = sq_distances(a_points, b_points[partners])
+    a = sq_dist.argmin()
+    return sq_dist[a], a_ids[a].as_py(), b_ids[partners[a]].as_py()
+
+
+def _each_pair_once(rows: DataFrame, key: str) -> DataFrame:
+    """Every two rows side by side, with the prefixes ``a_`` and ``b_``, from the upper triangle of bounded tiles."""
+    rows = settle(rows)
+    n_blocks = max(1, ceil(rows.count() / LINK_BLOCK_ROWS.of(rows.sparkSession)))
+
+    def side(prefix: str, own: str, others: str) -> DataFrame:
+        named = rows.toDF(*prefixed(prefix, rows.columns))
+        placed = named.selectExpr("*", f"pmod(hash({prefix}{key}), {n_blocks}) AS {own}").selectExpr("*", others)
         return spread_groups(placed, _TILE)
 
-    return side("a_", "_row", "_column"), side("b_", "_column", "_row")
+    left = side("a_", "_row", f"explode(sequence(_row, {n_blocks - 1})) AS _column")
+    right = side("b_", "_column", "explode(sequence(0, _column)) AS _row")
+    # Spark would judge a side by its size before it was spread over the tiles, and broadcast it.
+    return left.join(right.hint("merge"), _TILE).where(f"_row < _column OR a_{key} < b_{key}")

@@ -1,6 +1,10 @@
+from itertools import combinations
+from math import comb
+
 import numpy as np
 import pytest
 
+from strayscope.operators import gaps
 from strayscope.operators.graph import connected_components, spanning_forest
 from strayscope.operators.linkage import merge_history, single_link
 from strayscope.operators.lookup import local_frame
@@ -52,6 +56,7 @@ def test_the_tree_of_many_blocks_is_the_tree_of_all_pairs(spark, set_limit, layo
 def test_centroids_too_many_to_collect_are_linked_on_the_cluster(spark, set_limit):
     set_limit(SMALL_TABLE_ROWS, 45)
     set_limit(LINK_BLOCK_ROWS, 25)
+    set_limit(GROUP_ROWS, 13)
     rng = np.random.default_rng(19)
     ids, positions = np.arange(60) * 3, rng.integers(0, 20, (60, 2)).astype(float)
     centres = centres_frame(spark, ids, positions)
@@ -62,6 +67,28 @@ def test_centroids_too_many_to_collect_are_linked_on_the_cluster(spark, set_limi
     assert sorted(map(tuple, merge_history(centres).collect())) == expected
 
 
+def test_gaps_between_groups_come_from_few_pairs_of_blocks(spark, set_limit, monkeypatch):
+    set_limit(LINK_BLOCK_ROWS, 20)
+    positions = np.random.default_rng(30).integers(0, 60, (1500, 2))
+    centres = centres_frame(spark, range(1500), positions).selectExpr("*", "floor(centre_x / 7) % 4 AS group_id")
+    choose, chosen = gaps.promising_block_pairs, []
+    monkeypatch.setattr(gaps, "promising_block_pairs", lambda *given: chosen.append(choose(*given)) or chosen[0])
+    found = to_pandas(gaps.rank_group_gaps(centres), "group_a", "group_b")
+
+    groups, sq_dist, expected = positions[:, 0] // 7 % 4, brute_force.distances(positions, positions), []
+    for low, high in combinations(range(4), 2):
+        between = np.where((groups[:, None] == low) & (groups == high), sq_dist, np.inf)
+        expected.append([low, high, *divmod(between.argmin(), 1500), between.min()])
+    assert found.drop(columns="pair_rank").to_numpy().tolist() == expected
+    assert chosen[0].count() < 0.15 * comb(1500 // 20, 2)
+
+
+def test_the_distance_matrix_has_each_pair_once(spark, set_limit):
+    set_limit(LINK_BLOCK_ROWS, 7)
+    cells = gaps.distance_matrix(centres_frame(spark, range(30), [(x, 0) for x in range(30)]))
+    assert sorted(cells.collect()) == [(a, b, (a - b) ** 2) for a, b in combinations(range(30), 2)]
+
+
 def test_components_of_a_long_chain_and_a_hot_star(spark, set_limit):
     set_limit(SMALL_TABLE_ROWS, 120)
     set_limit(GROUP_ROWS, 50)
