@@ -1,12 +1,13 @@
 """Exact medians of groups of any size, and the outlier test that rests on them.
 
 Spark's own ``median`` holds all the values of a group in one task, so it serves only groups of
-bounded size. For the others each pass counts the values into equal buckets and keeps the bucket with
-the middle rank. Only counts are shuffled, and a pass narrows the search thousands of times.
+bounded size. For the others one pass brackets the median with a quantile sketch. The next counts
+the values below, within and above the bracket, which nearly always finds it. If too many lie
+within, they are counted in equal buckets and the search goes on in one. Only counts are shuffled.
 """
 
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -16,12 +17,16 @@ from strayscope.operators.centroids import centre_columns
 from strayscope.operators.lookup import by_group_size, lookup_join, settle
 from strayscope.operators.outliers import require_threshold
 from strayscope.settings import CLUSTER, GROUP_ROWS, N_STDEV, XY
+from strayscope.sources.workspace import cached
 
 # Turns the median absolute deviation of normal data into its standard deviation.
 MAD_TO_STDEV = 1.4826
 
 _MOST_BUCKETS = 4096
 
+# Two quantiles that enclose the median, since the sketch errs by at most a ten-thousandth of the ranks.
+_BRACKET = "percentile_approx(_value, array(0.4997, 0.5003), 10000)"
+
 
 def exact_medians(rows: DataFrame, columns: Sequence[str], names: Sequence[str], by: Sequence[str]) -> DataFrame:
     """One row per group with the medians of ``columns`` as ``names``. Even counts average the middle two."""
@@ -32,9 +37,10 @@ def exact_medians(rows: DataFrame, columns: Sequence[str], names: Sequence[str],
         values,
         keys,
         {
-            "_n": "count(*)",
+            "_n": "ceil(count(*) * 0.0008D)",
             "_low": "min(_value)",
             "_high": "max(_value)",
+            "_bracket": _BRACKET,
             "_first_rank": "(count(*) + 1) DIV 2",
             "_last_rank": "count(*) DIV 2 + 1",
         },
@@ -62,31 +68,45 @@ def flag_by_medians(
         medians = [f"median(double({column})) {window}" for column in quoted(columns)]
         return with_columns(rows, dict(zip(names, medians, strict=True)))
 
-    def by_search(rows: DataFrame, columns: Sequence[str], names: Sequence[str]) -> DataFrame:
-        return lookup_join(rows, exact_medians(rows, columns, names, by), by)
-
-    def flag(with_medians: Callable[..., DataFrame], rows: DataFrame) -> DataFrame:
+    def flag(rows: DataFrame, with_medians: Callable[..., DataFrame] = by_window) -> DataFrame:
+        kept = quoted(rows.columns)
         rows = with_columns(with_medians(rows, features, centres), {"sq_dist": sq_distance(features, centres)})
         rows = with_columns(with_medians(rows, ["sq_dist"], ["_typical"]), {"_deviation": "abs(sq_dist - _typical)"})
         rows = with_medians(rows, ["_deviation"], ["_mad"])
-        return rows.selectExpr(*quoted(points.columns), "sq_dist", f"int({is_outlier}) AS outlier")
+        return rows.selectExpr(*kept, "sq_dist", f"int({is_outlier}) AS outlier")
+
+    def flag_large(rows: DataFrame) -> DataFrame:
+        """Search on a cached copy of the coordinates, then give the medians that were found to the rows."""
+        found = {}
+
+        def by_search(rows: DataFrame, columns: Sequence[str], names: Sequence[str]) -> DataFrame:
+            if names[0] not in found:
+                found[names[0]] = exact_medians(rows, columns, names, by)
+            return lookup_join(rows, found[names[0]], by)
+
+        with cached(rows.select(*quoted([*by, *features]))) as coordinates:
+            flag(coordinates, by_search)
+        return flag(rows, by_search)
 
-    return by_group_size(points, by, bounded=partial(flag, by_window), large=partial(flag, by_search))
+    return by_group_size(points, by, bounded=flag, large=flag_large)
 
 
 def _narrow(values: DataFrame, searches: DataFrame, keys: list[str]) -> DataFrame:
     """One pass. Each search ends with a ``_median`` or shrinks to the bucket that holds its two ranks.
 
-    A search with few values left gives each its own bucket. If the two ranks fall in different
-    buckets, they are the greatest value of the first and the least of the second.
+    A search with few values, ``_n``, in its bracket gives each its own bucket. If the two ranks fall
+    in different buckets, they are the greatest value of the first and the least of the second.
     """
     few = GROUP_ROWS.of(values.sparkSession)
     # Clipping keeps the differences finite; it only coarsens the outermost buckets.
-    value, low, high = (f"least(greatest({name}, -1e307), 1e307)" for name in ("_value", "_low", "_high"))
+    value, low, high = (f"least(greatest({name}, -1e307), 1e307)" for name in ("_value", "_from", "_to"))
     position = f"rint(({value} - {low}) / ({high} - {low}) * {min(few, _MOST_BUCKETS)})"
+    bucket = f"""CASE WHEN _value < _from THEN double('-inf') WHEN _value > _to THEN double('inf')
+        WHEN _n <= {few} OR {low} = {high} THEN _value ELSE {position} END"""
+    searches = with_columns(searches, {"_from": "_bracket[0]", "_to": "_bracket[1]"}).drop("_bracket")
     inside = lookup_join(values, searches, keys).where("_value BETWEEN _low AND _high")
     buckets = aggregate(
-        with_columns(inside, {"_bucket": f"IF(_n <= {few} OR {low} = {high}, _value, {position})"}),
+        with_columns(inside, {"_bucket": bucket}),
         [*keys, "_bucket"],
         {
             "_n": "count(*)",
@@ -105,6 +125,7 @@ def _narrow(values: DataFrame, searches: DataFrame, keys: list[str]) -> DataFram
             "_n": "sum(_n)",
             "_low": "min(_low)",
             "_high": "max(_high)",
+            "_bracket": "array(min(_low), max(_high))",
             "_first_rank": "max(_first_rank - _before)",
             "_last_rank": "max(_last_rank - _before)",
             "_median": """CASE WHEN count(*) = 2 THEN min(_high) / 2 + max(_low) / 2

@@ -19,6 +19,7 @@ from strayscope.operators.centroids import centre_columns
 from strayscope.operators.lookup import by_group_size, lookup_join, settle
 from strayscope.operators.outliers import distance_stats, is_outlier, require_threshold, sq_dist_limit
 from strayscope.settings import CLUSTER, N_STDEV, XY
+from strayscope.sources.workspace import scratch_tables
 
 
 def trim_outliers(points: DataFrame, features: Sequence[str] = XY, n_stdev: float = N_STDEV) -> DataFrame:
@@ -50,9 +51,10 @@ def _trim_in_tasks(points: DataFrame, features: Sequence[str], n_stdev: float) -
 def _trim_by_aggregates(points: DataFrame, features: Sequence[str], n_stdev: float) -> DataFrame:
     """Each test leaves a fence, a centre and a limit, and a point is removed by the first fence it is outside.
 
-    Only the clusters' lists of fences change between tests; the points are neither shuffled nor
-    rewritten. A new fence nearly always lies within the earlier ones, which then no longer bind. So a
-    test checks each point against one fence, and the hundredth test costs what the second does.
+    Only the clusters' lists of fences change between tests, and the points are not shuffled. A new
+    fence nearly always lies within the earlier ones, which then no longer bind, so a test checks each
+    point against one fence. Tests read a copy of the coordinates, which is renewed without the
+    finished clusters whenever those make up half of it.
     """
     limit = len(features)
     point, new_centre = quoted(features), [f"_new[{axis}]" for axis in range(limit)]
@@ -61,25 +63,34 @@ def _trim_by_aggregates(points: DataFrame, features: Sequence[str], n_stdev: flo
     def test(present: DataFrame) -> DataFrame:
         stats = distance_stats(present, features, also={"_farthest": "max(sq_dist)"})
         fence = f"array({', '.join(quoted(centre_columns(features)))}, {sq_dist_limit(n_stdev)})"
-        return stats.where(is_outlier(n_stdev, "_farthest")).selectExpr(*CLUSTER, f"{fence} AS _new")
+        return stats.where(is_outlier(n_stdev, "_farthest")).selectExpr(*CLUSTER, "n_points", f"{fence} AS _new")
 
     def is_removed(n_binding: int) -> str:
         fences = [f"get(_binding, {at})" for at in range(n_binding)]
         return f"({' OR '.join(f'{_sq_dist(point, fence)} > {fence}[{limit}]' for fence in fences)}) IS TRUE"
 
-    state = settle(test(points).selectExpr(*CLUSTER, "array(_new) _fences", "array(_new) _binding", "true _goes_on"))
-    most_binding = 1
-    while n_binding := state.where("_goes_on").selectExpr("max(size(_binding))").first()[0]:
-        most_binding = max(most_binding, n_binding)
-        fenced = lookup_join(points, state.where("_goes_on").select(*CLUSTER, "_binding"), CLUSTER)
-        state = settle(
-            lookup_join(state, test(fenced.where(f"NOT ({is_removed(n_binding)})")), CLUSTER, "left").selectExpr(
-                *CLUSTER,
-                "IF(_new IS NULL, _fences, _fences || array(_new)) AS _fences",
-                f"IF(_new IS NULL, _binding, filter(_binding, fence -> {still_binds}) || array(_new)) AS _binding",
-                "_new IS NOT NULL AS _goes_on",
-            )
-        )
+    first_fences = ["n_points", "array(_new) AS _fences", "array(_new) AS _binding", "true AS _goes_on"]
+    next_fences = [
+        "coalesce(n_points, _n_before) AS n_points",
+        "IF(_new IS NULL, _fences, _fences || array(_new)) AS _fences",
+        f"IF(_new IS NULL, _binding, filter(_binding, fence -> {still_binds}) || array(_new)) AS _binding",
+        "_new IS NOT NULL AS _goes_on",
+    ]
+    with scratch_tables(points.sparkSession) as store:
+        held = store(points.select(*CLUSTER, *point))
+        state, n_held, most_binding = settle(test(held).selectExpr(*CLUSTER, *first_fences)), held.count(), 1
+        while True:
+            active = state.where("_goes_on").select(*CLUSTER, "n_points", "_binding")
+            n_binding, n_active = active.selectExpr("max(size(_binding))", "sum(n_points)").first()
+            if not n_binding:
+                break
+            if 2 * n_active <= n_held:
+                held = store(lookup_join(held, active, CLUSTER, "left_semi"))
+                n_held = n_active
+            most_binding = max(most_binding, n_binding)
+            tested = test(lookup_join(held, active, CLUSTER).where(f"NOT ({is_removed(n_binding)})"))
+            both = lookup_join(state.withColumnRenamed("n_points", "_n_before"), tested, CLUSTER, "left")
+            state = settle(both.selectExpr(*CLUSTER, *next_fences))
 
     # Only the removed points look up the whole list, to find which fence was their first.
     fenced = lookup_join(points, state.select(*CLUSTER, "_binding"), CLUSTER, "left")

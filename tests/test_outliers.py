@@ -2,14 +2,14 @@ import numpy as np
 import pytest
 
 from strayscope.operators.centroids import centroids, with_sq_dist
-from strayscope.operators.medians import exact_medians
+from strayscope.operators.medians import exact_medians, flag_by_medians
 from strayscope.operators.outliers import flag_outliers, most_remote, rescore_small_clusters
 from strayscope.operators.plots import histogram
 from strayscope.operators.trimming import trim_outliers
 from strayscope.plans import inputs
 from strayscope.settings import GROUP_ROWS
 from tests import brute_force
-from tests.tables import physical_plan, points_frame, to_pandas
+from tests.tables import assert_same_rows, counting_reads, physical_plan, points_frame, to_pandas
 
 
 def on_a_line(spark, *clusters):
@@ -68,6 +68,7 @@ def test_medians_are_exact(spark, set_limit, group_rows):
         [1.0, 2.0],
         rng.normal(size=501),
         rng.lognormal(0, 3, 400),
+        rng.standard_cauchy(60_000),
         [0.0] * 150 + [1.0] * 150,
         [*[0.25] * 300, *rng.random(100)],
         [-1.7e308, 1.7e308, *[1e308] * 31],
@@ -91,5 +92,16 @@ def test_large_and_small_clusters_are_trimmed_alike(spark, set_limit):
         [*rng.normal(size=(400, 2)), *rng.normal(300, 1, (12, 2))],
     ]
     points, labels = np.vstack(clusters), np.repeat(range(len(clusters)), list(map(len, clusters)))
-    result = to_pandas(trim_outliers(points_frame(spark, points, labels).repartition(3)), "point_id")
+    counted, n_read = counting_reads(points_frame(spark, points, labels).repartition(3))
+    result = to_pandas(trim_outliers(counted), "point_id")
     assert result.removed_in.fillna(0).tolist() == brute_force.trimming(points, labels).tolist()
+    assert result.removed_in.max() > 4 and n_read.value <= 4 * len(points)
+
+
+def test_large_clusters_get_the_same_median_flags_from_few_scans(spark, set_limit):
+    points = points_frame(spark, np.random.default_rng(31).standard_t(3, (3000, 2)), np.sqrt(np.arange(3000)) // 9)
+    by_window = flag_by_medians(points).toArrow()
+    set_limit(GROUP_ROWS, 300)
+    counted, n_read = counting_reads(points)
+    assert_same_rows(flag_by_medians(counted), by_window)
+    assert n_read.value <= 4 * 3000
