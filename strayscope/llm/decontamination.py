@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strayscope.functions.expressions import aggregate, with_columns
-from strayscope.llm.columns import attach, column, row_key, spare_name, text_column
+from strayscope.llm.columns import attach, row_key, spare_name, text_column
 from strayscope.llm.templates import NAME, canonicalise, is_slot
 from strayscope.settings import SMALL_TABLE_ROWS
 from strayscope.sources.workspace import materialize

@@ -10,6 +10,7 @@
 """
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -108,6 +109,16 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
 
 
+PAGE_VERDICTS_SQL = f"""
+WITH rules (host, path, verdict) AS (VALUES {", ".join(map(str, URL_RULES))}),
+parts AS (SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS u FROM pages),
+urls AS (SELECT page_id, translate(u.host, '{ascii_uppercase}', '{ascii_lowercase}') AS host, u.path FROM parts)
+SELECT page_id, urls.host, urls.path, rules.host || rules.path AS rule, coalesce(verdict, '{ALLOW}') AS verdict
+FROM urls LEFT JOIN rules ON ends_with('.' || urls.host, '.' || rules.host) AND starts_with(urls.path, rules.path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix by ``cycling_weights`` takes from each document, beside its source's target."""
     docs = read_table(spark, data_dir, "documents")

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyarrow import fs
 
 from strayscope.llm.ragged import Ragged
+from strayscope.sources.files import locate_for_arrow
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,7 @@ class SequenceWriter:
     """Packs documents into a new file. It holds back less than one batch between calls."""
 
     def __init__(self, uri: str, layout: Layout, id_type: type[np.unsignedinteger]) -> None:
-        store, path = fs.FileSystem.from_uri(uri)
+        store, path = locate_for_arrow(uri)
         store.create_dir(path.rpartition("/")[0])
         self._layout, self._schema = layout, layout.schema(pa.from_numpy_dtype(id_type))
         self._sink = store.open_output_stream(path)
@@ -88,7 +89,7 @@ class SequenceFile:
     """Random access to the sequences of one file, as a training loader needs it. A local file is memory-mapped."""
 
     def __init__(self, uri: str) -> None:
-        store, path = fs.FileSystem.from_uri(uri)
+        store, path = locate_for_arrow(uri)
         self._source = pa.memory_map(path) if isinstance(store, fs.LocalFileSystem) else store.open_input_file(path)
         self._reader = pa.ipc.open_file(self._source)
         self._batch_rows = len(self._reader.get_batch(0))

@@ -22,7 +22,9 @@ second minute hour day week month year cent dollar euro rupee degree volt watt j
 """.split()
 
 # Irregular forms, abbreviations and signs of units.
-UNIT_FORMS = "inch inches foot feet percent yen mm cm km ft yd mg kg oz lb lbs ml mph kph usd eur $ € £ ¥ % °".split()
+UNIT_FORMS = """
+inch inches foot feet percent yen mm cm km ft yd mg kg oz lb lbs ml mph kph usd eur $ € £ ¥ % °
+""".split()
 
 # Words that open English sentences and questions. They are no names, although they have a capital there.
 OPENERS = """

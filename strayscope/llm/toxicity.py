@@ -91,7 +91,7 @@ def fit_classifier_chain(
     marks = pc.list_flatten(table["labels"]).cast(pa.int8()).fill_null(-1).to_numpy().reshape(-1, len(labels)).T
     weights = table["stratum_size"].to_numpy() / np.bincount(marks[-1])[marks[-1]]
     weights /= weights.min(initial=np.inf)
-    links = _fit_links(rows, len(hashes), marks, weights, table["fold"].to_numpy())
+    links = fit_links(rows, len(hashes), marks, weights, table["fold"].to_numpy())
 
     used = np.unique(np.concatenate([hashes[link.terms] for link in links]))
     compact = [replace(link, terms=np.searchsorted(used, hashes[link.terms])) for link in links]
@@ -108,10 +108,13 @@ def score_toxicity(docs: DataFrame, chain: ClassifierChain, *, text: str = "text
     return docs.withColumns(text_results(text, chain.probabilities, schema))
 
 
-def _fit_links(
+def fit_links(
     rows: Ragged, n_terms: int, marks: np.ndarray, weights: np.ndarray, folds: np.ndarray
 ) -> list[LinearModel]:
-    """``marks`` has one row per category, with 1, 0, or -1 for unknown."""
+    """Fit each link on the out-of-fold probabilities of those before it.
+
+    ``marks`` has one row per category, with 1, 0, or -1 for unknown.
+    """
     links, earlier = [], np.zeros((0, len(rows)))
     for own in marks:
         labels, known = own == 1, weights * (own >= 0)
