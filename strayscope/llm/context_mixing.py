@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strayscope.llm.bit_mixers import Network, huffman_steps
-from strayscope.llm.ragged import Ragged, ranges
+from strayscope.llm.ragged import Ragged, offsets_of, ranges
 from strayscope.llm.tasks import gather_from_texts, share, sum_arrays, text_results
 from strayscope.llm.text import Texts, byte_windows, hash_slots
 from strayscope.operators.lookup import spread_groups
@@ -36,6 +36,7 @@ _N_PREDICTORS = CONTEXT_BYTES + 1
 _N_MIXERS = 3
 _COUNT_PRIOR = 0.2
 _SLICE_BYTES = 4 << 20
+_GRAMS_AT_ONCE = 4096
 _GRAMS_PER_STEP = 256
 
 # Within a document the final mixer learns after stretches that grow from the first to the longest
@@ -78,12 +79,14 @@ class ContextMixingModel:
 
     def score(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's log10 probability, its bytes with the end mark, and its bits per byte."""
-        grams = text_grams(texts)
-        encoded = pa.array(grams.values).dictionary_encode()
-        numbers = Ragged(encoded.indices.to_numpy(), grams.offsets)
-        bits, inputs, gates = self.predictors.read(encoded.dictionary.to_numpy())
-        against = self.network.opinions(inputs, gates) * (1 - 2 * bits.values)
-        firsts, lengths, weights = bits.offsets, bits.lengths, self.network.final_weights
+        numbers, grams = _numbered_grams(texts)
+        lengths = self.predictors.code.lengths[_last_bytes(grams)]
+        firsts, weights = offsets_of(lengths), self.network.final_weights
+        against = np.empty((_N_MIXERS, firsts[-1]), np.float32)
+        for start in range(0, len(grams), _GRAMS_AT_ONCE):
+            bits, inputs, gates = self.predictors.read(grams[start : start + _GRAMS_AT_ONCE])
+            own = slice(firsts[start], firsts[start] + len(bits.values))
+            against[:, own] = self.network.opinions(inputs, gates) * (1 - 2 * bits.values)
         documents = np.split(numbers.values, numbers.offsets[1:])[:-1]
         nats = np.array([_online_cost(against, firsts.take(own), lengths.take(own), weights) for own in documents])
         return -nats / log(10), numbers.lengths, nats / log(2) / numbers.lengths
@@ -143,6 +146,13 @@ def text_grams(texts: Texts) -> Ragged:
     return grams
 
 
+def _numbered_grams(texts: Texts) -> tuple[Ragged, np.ndarray]:
+    """Each text as gram numbers, and the distinct grams, for each of which the gated mixers then run once."""
+    grams = text_grams(texts)
+    encoded = pa.array(grams.values).dictionary_encode()
+    return Ragged(encoded.indices.to_numpy(), grams.offsets), encoded.dictionary.to_numpy()
+
+
 def _last_bytes(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(_CONTEXT_BITS)).astype(np.int64)
 
