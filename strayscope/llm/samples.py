@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strayscope.llm.columns import column, spare_name
-from strayscope.operators.lookup import lookup_join
+from strayscope.operators.lookup import lookup_join, settle, spread_groups
 
 
 def balanced_sample(
@@ -21,9 +21,10 @@ def balanced_sample(
     sizes = ids.groupBy("stratum").agg(F.count("*").alias("stratum_size"))
     draw = F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 1).cast("double") * F.col("stratum_size")
     drawn = lookup_join(ids, sizes, ["stratum"]).select(draw.alias("draw"), "id", "stratum_size")
-    lot = spare_name(rows, "_lot")
-    chosen = drawn.orderBy("draw", "id").limit(max_rows).select(F.struct("*").alias(lot))
-    sample = rows.where(stratum.isNotNull()).join(F.broadcast(chosen), column(doc_id) == F.col(lot)["id"])
-    contents = sample.select(F.col(lot).alias("lot"), content.alias("content"))
-    one_each = contents.groupBy("lot").agg(F.min("content").alias("content"))
-    return one_each.select("content.*", "lot.stratum_size", "lot.draw")
+    chosen = settle(drawn.orderBy("draw", "id").limit(max_rows))
+    wanted = spare_name(rows, "_wanted")
+    # A semi join, unlike an inner one, moves below any join that ``rows`` comes from.
+    sample = rows.join(F.broadcast(chosen.select(F.col("id").alias(wanted))), column(doc_id) == F.col(wanted), "semi")
+    contents = sample.where(stratum.isNotNull()).select(column(doc_id).alias("id"), content.alias("content"))
+    one_each = spread_groups(contents, ["id"]).groupBy("id").agg(F.min("content").alias("content"))
+    return one_each.join(F.broadcast(chosen), "id").select("content.*", "stratum_size", "draw")

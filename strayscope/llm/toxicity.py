@@ -80,14 +80,7 @@ def fit_classifier_chain(
     labels = [label.cast("boolean") for label in categories.values()]
     content = F.struct(text_column(text).alias("text"), F.array(*labels).alias("labels"))
     sample = balanced_sample(docs, doc_id, labels[-1], content, max_rows, seed)
-    terms = text_results("text", lambda texts: [_hashed_terms(texts).lists()], "terms array<int>")["terms"]
-    sample = sample.withColumns({"terms": terms, "fold": F.pmod(F.xxhash64("text", F.lit(seed)), _N_FOLDS)})
-    sized = sample.selectExpr("* EXCEPT (text)", "sum(size(terms)) OVER (ORDER BY draw) AS n_entries")
-    table = sized.where(F.col("n_entries") <= max_entries).toArrow()
-
-    hashed = Ragged.of_lists(table["terms"].combine_chunks())
-    encoded = pa.array(hashed.values).dictionary_encode()
-    rows, hashes = Ragged(encoded.indices.to_numpy(), hashed.offsets), encoded.dictionary.to_numpy()
+    rows, hashes, table = _fetch_terms(sample, max_entries, seed)
     marks = pc.list_flatten(table["labels"]).cast(pa.int8()).fill_null(-1).to_numpy().reshape(-1, len(labels)).T
     weights = table["stratum_size"].to_numpy() / np.bincount(marks[-1])[marks[-1]]
     weights /= weights.min(initial=np.inf)
@@ -123,11 +116,22 @@ def fit_links(
             out_of_fold = np.zeros(len(rows))
             for held in (folds == fold for fold in range(_N_FOLDS)):
                 model = fit_linear(rows, n_terms, earlier, labels, known * ~held)
-                out_of_fold[held] = model.probabilities(rows, n_terms, earlier)[held]
+                out_of_fold[held] = model.probabilities(rows.take(np.flatnonzero(held)), n_terms, earlier[:, held])
             earlier = np.vstack([earlier, out_of_fold])
     return links
 
 
+def _fetch_terms(sample: DataFrame, max_entries: int, seed: int) -> tuple[Ragged, np.ndarray, pa.Table]:
+    """The first rows of the sample that fit: their numbered terms, the terms' hashes, and their other columns."""
+    terms = text_results("text", lambda texts: [_hashed_terms(texts).lists()], "terms array<int>")["terms"]
+    sample = sample.withColumns({"terms": terms, "fold": F.pmod(F.xxhash64("text", F.lit(seed)), _N_FOLDS)})
+    sized = sample.selectExpr("* EXCEPT (text)", "sum(size(terms)) OVER (ORDER BY draw) AS n_entries")
+    table = sized.where(F.col("n_entries") <= max_entries).toArrow()
+    hashed = Ragged.of_lists(table["terms"].combine_chunks())
+    encoded = pa.array(hashed.values).dictionary_encode()
+    return Ragged(encoded.indices.to_numpy(), hashed.offsets), encoded.dictionary.to_numpy(), table.drop(["terms"])
+
+
 def _word_terms(texts: Texts) -> tuple[Ragged, np.ndarray]:
     """The texts as numbered words, and for each distinct word the hashes of itself and its stems."""
     numbers, vocabulary = texts.lower_ascii().letter_words().encoded()

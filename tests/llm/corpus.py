@@ -20,8 +20,8 @@ ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r ", "x", "12 345 !!", "\x00", "İ\u0301 
 # Names that operators give to results or to working columns.
 CLASHING_NAMES = """
 id key score host path rule verdict size target taken start ids fingerprint component_id n_tokens token n count coverage
-item_id window lot party row turn draw content terms fold x y vector statistics _facts _lot _leads _leaks _row _rare
-_common _match _n_copies a.b
+item_id window lot party row turn draw content terms fold x y vector statistics _facts _wanted _leads _leaks
+_row _rare _common _match _n_copies a.b
 """.split()
 
 
