@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 works on all that the stage before it kept. All but the last return the columns of ``docs``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strayscope.llm.decontamination import drop_contaminated
@@ -11,6 +14,7 @@ from strayscope.llm.language import fit_language_model, keep_identified
 from strayscope.llm.mixing import plan_mix
 from strayscope.llm.queries import cycling_weights, export_tokens
 from strayscope.llm.simhash import drop_near_duplicates
+from strayscope.session import build_session
 from strayscope.sources.tables import read_table
 from strayscope.sources.workspace import materialize
 
@@ -35,9 +39,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return plan_mix(docs, cycling_weights(docs)).select_documents(docs)
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write Arrow token files to the shared scratch folder, and return each document's place and checksum in them."""
-    return export_tokens(docs)
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write Arrow token files, by default to a new scratch folder, and return each document's place and checksum."""
+    return export_tokens(docs, output_dir)
 
 
 STAGES = [
@@ -49,9 +53,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the table ``documents``. Each result is written as Parquet and read again for the next."""
+    *filters, (_, write) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return materialize(write(spark, docs, sf_dir, output_dir) if output_dir else write(spark, docs, sf_dir))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token files for training.")
+    parser.add_argument("--data", required=True, help="folder of the tables documents and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the token files")
+    arguments = parser.parse_args(argv)
+    written = run(build_session(), arguments.data, arguments.output)
+    n_docs, n_tokens = written.selectExpr("count(*)", "coalesce(sum(n_tokens), 0)").first()
+    print(f"wrote {n_docs} documents with {n_tokens} tokens to {arguments.output}")
+
+
+if __name__ == "__main__":
+    main()

@@ -5,6 +5,7 @@ which Spark commits last, makes a file part of the dataset, so a task that is lo
 does no harm.
 """
 
+import logging
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -25,6 +26,8 @@ from strayscope.llm.tokenizing import Encoder
 from strayscope.sources.files import glob, qualified
 from strayscope.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 _FILES = "part long, file string, n_docs long, n_tokens long, n_sequences long"
 
 
@@ -78,6 +81,7 @@ def write_token_dataset(
         "sum(n_sequences) OVER (ORDER BY part) - n_sequences AS first_sequence",
     )
     manifest.write.parquet(_manifest_path(folder))
+    log.info("wrote a token dataset to %s", folder)
     return read_manifest(spark, folder)
 
 

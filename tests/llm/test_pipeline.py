@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from strayscope.llm.token_dataset import read_token_dataset
 from tests.llm.corpus import documents, prose, rows_of, with_clashes
 
 # A benchmark item made up for the tests.
@@ -43,7 +44,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, docs, data_d
     assert [doc_id for _, doc_id in rows_of(docs, "start", "doc_id")] == kept["source_mixing"]
 
 
-def test_an_empty_corpus_passes_all_stages(spark, docs, data_dir):
+def test_an_empty_corpus_passes_all_stages_from_the_command_line(spark, docs, data_dir, capsys):
     docs.limit(0).write.parquet(f"{data_dir}/documents.parquet")
-    result = corpus_pipeline.run(spark, data_dir)
-    assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and result.collect() == []
+    corpus_pipeline.main(["--data", data_dir, "--output", f"{data_dir}/tokens"])
+    assert "wrote 0 documents" in capsys.readouterr().out
+    assert read_token_dataset(spark, f"{data_dir}/tokens").collect() == []
