@@ -1,11 +1,11 @@
 """Connected components by joins and aggregates alone. No link or label leaves the cluster."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from strayscope.functions.expressions import aggregate
 from strayscope.operators.lookup import salted_join
 from strayscope.settings import GROUP_ROWS
-from strayscope.sources.workspace import materialize
+from strayscope.sources.workspace import materialize, scratch_tables
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -16,17 +16,20 @@ def component_roots(edges: DataFrame) -> DataFrame:
     Edges never multiply, and even a long chain becomes a star in a logarithmic number of rounds.
     Every round is written to shared storage, so a lost executor costs a few tasks.
     """
-    while True:
-        ordered = edges.selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-        edges = materialize(ordered.where("high != low").distinct())
-        ends = edges.selectExpr("inline(array((high AS node, low AS lower), (low AS node, NULL AS lower)))")
-        facts = F.min("lower").alias("parent"), F.count("*").alias("degree")
-        nodes = materialize(ends.groupBy("node").agg(*facts))
-        n_unsettled, most_edges = nodes.selectExpr("count_if(parent IS NOT NULL AND degree > 1)", "max(degree)").first()
-        if not n_unsettled:
-            return edges.toDF("node", "root")
-        join = salted_join if most_edges > GROUP_ROWS.of(edges.sparkSession) else type(edges).join
-        for end in ("high", "low"):
-            parents = nodes.where("parent IS NOT NULL").selectExpr(f"node AS {end}", f"parent AS {end}_parent")
-            edges = join(edges, parents, [end], "left")
-        edges = edges.selectExpr("IF(low = high_parent, high, high_parent) AS a", "coalesce(low_parent, low) AS b")
+    with scratch_tables(edges.sparkSession) as store:
+        while True:
+            ordered = edges.selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+            edges = store(ordered.where("high != low").distinct())
+            ends = edges.selectExpr("inline(array((high AS node, low AS lower), (low AS node, NULL AS lower)))")
+            nodes = store(aggregate(ends, ["node"], {"parent": "min(lower)", "degree": "count(*)"}))
+            n_open, most_edges = nodes.selectExpr("count_if(parent IS NOT NULL AND degree > 1)", "max(degree)").first()
+            if not n_open:
+                return materialize(edges.toDF("node", "root"))
+            edges = _moved_to_parents(edges, nodes, has_hot_node=most_edges > GROUP_ROWS.of(edges.sparkSession))
+
+
+def _moved_to_parents(edges: DataFrame, nodes: DataFrame, has_hot_node: bool) -> DataFrame:
+    for end in ("high", "low"):
+        parents = nodes.where("parent IS NOT NULL").selectExpr(f"node AS {end}", f"parent AS {end}_parent")
+        edges = salted_join(edges, parents, [end], "left") if has_hot_node else edges.join(parents, end, "left")
+    return edges.selectExpr("IF(low = high_parent, high, high_parent) AS a", "coalesce(low_parent, low) AS b")

@@ -20,6 +20,7 @@ from strayscope.kernels.links import components
 from strayscope.llm.ragged import Ragged, bounded_runs, offsets_of
 from strayscope.llm.tasks import share, sum_arrays
 from strayscope.operators.lookup import lookup_join, spread_groups
+from strayscope.sources.workspace import materialize
 
 N_BITS = 64
 
@@ -189,7 +190,8 @@ def hamming_links(
             yield pa.record_batch(list(links), names=["a", "b"])
 
     rows = fingerprints.mapInArrow(expand, "part int, is_probe boolean, signature long, fingerprint long")
-    return _tiles(rows, tile_rows).mapInArrow(verify, "a long, b long")
+    # A task that runs again may pick other links to the same effect. Storing them keeps one whole attempt of each.
+    return materialize(_tiles(rows, tile_rows).mapInArrow(verify, "a long, b long"))
 
 
 def _tiles(rows: DataFrame, tile_rows: int) -> DataFrame:
