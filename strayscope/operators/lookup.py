@@ -51,7 +51,7 @@ def settle(rows: DataFrame) -> DataFrame:
     Every later use then sees the same values. A sum computed twice can differ in its last bit.
     """
     leaf = _plan(rows)
-    while leaf.nodeName() in ("Project", "Filter"):
+    while leaf.nodeName() in ("Project", "Filter") and leaf.deterministic():
         leaf = leaf.child()
     is_stored = leaf.nodeName() == "LogicalRelation"
     with nullcontext() if is_stored or leaf.nodeName() == "LocalRelation" else cached(rows):
@@ -98,7 +98,8 @@ def salted_join(rows: DataFrame, side: DataFrame, keys: list[str], how: str = "i
     spark = rows.sparkSession
     sizes = side if "n_points" in side.columns else aggregate(rows, keys, {"n_points": "count(*)"})
     salts = sizes.selectExpr(*quoted(keys), f"ceil(n_points / {GROUP_ROWS.of(spark)}) _n_salts").where("_n_salts > 1")
-    hottest = F.broadcast(settle(salts.orderBy(F.desc("_n_salts")).limit(SMALL_TABLE_ROWS.of(spark))))
+    hottest = settle(salts.orderBy(F.desc("_n_salts")).limit(SMALL_TABLE_ROWS.of(spark)))
+    hottest = F.broadcast(hottest) if hottest.isLocal() else hottest
 
     def salted(frame: DataFrame, salt: str) -> DataFrame:
         return with_columns(frame.join(hottest, keys, "left"), {"_salt": salt}).drop("_n_salts")
