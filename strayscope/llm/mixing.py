@@ -101,7 +101,8 @@ def plan_mix(
     located = shuffled.join(lots.join(sources, "party"), ["party", "lot"])
 
     quotas = seats_by_shard(sources, rules.shard_blocks)
-    placed = _pieces(located).join(_drawn_blocks(quotas, sources, rules.seed), ["party", "block"])
+    # Blocks grow with the corpus. Spark would size them like the few sources they come from, and broadcast them.
+    placed = _pieces(located).join(_drawn_blocks(quotas, sources, rules.seed).hint("merge"), ["party", "block"])
     taken = aggregate(placed, ["row"], {"taken": "sum(n_words)"})
     names = "key.id AS doc_id", "party.source AS source"
     return Mix(
