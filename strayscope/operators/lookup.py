@@ -18,6 +18,8 @@ from strayscope.session import task_count
 from strayscope.settings import GROUP_ROWS, SMALL_TABLE_BYTES, SMALL_TABLE_ROWS
 from strayscope.sources.workspace import cached, materialize
 
+_STORED, _LOCAL = "LogicalRelation", "LocalRelation"
+
 
 def local_frame(spark: SparkSession, columns: Mapping[str, Sequence]) -> DataFrame:
     """A DataFrame of model-sized arrays. It is passed as Arrow, so reading it starts no Python worker."""
@@ -25,13 +27,18 @@ def local_frame(spark: SparkSession, columns: Mapping[str, Sequence]) -> DataFra
 
 
 def fetch_if_small(rows: DataFrame, limit: int | None = None) -> pa.Table | None:
-    """All the rows, or None if they are more than ``limit`` or take more bytes than a small table may."""
+    """All the rows, or None if they are more than ``limit`` or take more bytes than a small table may.
+
+    Stored rows, and rows of varying width, are measured on the cluster before any is fetched.
+    """
     spark = rows.sparkSession
     most_bytes = SMALL_TABLE_BYTES.of(spark)
     limit = min(limit or SMALL_TABLE_ROWS.of(spark), most_bytes // (8 * len(rows.columns)))
-    if sizes := [size for field in rows.schema for size in _varying_bytes(quote(field.name), field.dataType)]:
-        (n_bytes,) = rows.selectExpr(f"{' + '.join(sizes)} AS size").limit(limit).selectExpr("sum(size)").first()
-        if (n_bytes or 0) > most_bytes:
+    sizes = [size for field in rows.schema for size in _varying_bytes(quote(field.name), field.dataType)]
+    if sizes or _origin(rows) == _STORED:
+        measured = rows.selectExpr(f"{' + '.join(['0', *sizes])} AS size").limit(limit + 1)
+        n_rows, n_bytes = measured.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+        if n_rows > limit or n_bytes > most_bytes:
             return None
     table = rows.limit(limit + 1).toArrow()
     return table if table.num_rows <= limit else None
@@ -50,14 +57,11 @@ def settle(rows: DataFrame) -> DataFrame:
 
     Every later use then sees the same values. A sum computed twice can differ in its last bit.
     """
-    leaf = _plan(rows)
-    while leaf.nodeName() in ("Project", "Filter") and leaf.deterministic():
-        leaf = leaf.child()
-    is_stored = leaf.nodeName() == "LogicalRelation"
-    with nullcontext() if is_stored or leaf.nodeName() == "LocalRelation" else cached(rows):
+    origin = _origin(rows)
+    with nullcontext() if origin in (_STORED, _LOCAL) else cached(rows):
         if (small := in_memory(rows)) is not None:
             return small
-        return rows if is_stored else materialize(rows)
+        return rows if origin == _STORED else materialize(rows)
 
 
 def lookup_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -114,6 +118,14 @@ def _plan(rows: DataFrame):
     return rows._jdf.queryExecution().analyzed()
 
 
+def _origin(rows: DataFrame) -> str:
+    """The kind of plan node that the rows come from, behind any repeatable projections and filters."""
+    node = _plan(rows)
+    while node.nodeName() in ("Project", "Filter") and node.deterministic():
+        node = node.child()
+    return node.nodeName()
+
+
 def _varying_bytes(value: str, kind: DataType) -> list[str]:
     """SQL terms for the bytes of the arrays and strings within a value."""
     if isinstance(kind, StructType):
