@@ -174,8 +174,10 @@ def _alignments(hits: DataFrame, rules: MatchRules) -> DataFrame:
         },
     )
     is_consistent = f"kept >= {rules.min_consistency} * (kept + split + merged)"
+    # A name at either end of an item may only have run into the capitalised words around it.
+    is_changed = f"slot.original != slot.found AND NOT (slot.kind = {NAME} AND slot.place IN (1, n_tokens))"
     verdict = {
         "covered": f"IF({is_consistent}, tokens.place, verbatim)",
-        "changed": f"{is_consistent} AND bindings.original != bindings.found",
+        "changed": f"{is_consistent} AND exists(slots, slot -> {is_changed})",
     }
     return with_columns(counted, verdict)

@@ -39,7 +39,7 @@ _TOKEN = "|".join(
     [
         rf"[a-z]++{_LETTER}*+",
         r"[0-9]++(?:[.,/][0-9]++){0,8}",
-        rf"{_NAME_START}{_LETTER}++(?:\s{_NAME_START}{_LETTER}++){{0,3}}",
+        rf"{_NAME_START}{_LETTER}++(?: {_NAME_START}{_LETTER}++){{0,3}}",
         rf"{_LETTER}++",
         r"[$€£¥%°]",
     ]
@@ -55,8 +55,8 @@ def canonicalise(texts: DataFrame) -> DataFrame:
     """Replace the column ``text`` by two arrays with one element per token.
 
     ``fillers`` has the hash of each token in lower case. ``template`` has the same, but with a
-    placeholder for each number, unit or name. A name is up to four capitalised words, wherever they
-    stand, so a passage has the same template in any surroundings. Punctuation and spacing are ignored.
+    placeholder for each number, unit or name. A name is up to four capitalised words on one line,
+    wherever they stand, so a passage has the same template in any surroundings. Punctuation is ignored.
     """
 
     def among(words: Sequence[str]) -> str:

@@ -19,12 +19,13 @@ CASES = [
     (QUESTION, True, False),
     (f"{prose('ka', 50, 0)} {QUESTION} {prose('öl', 50, 0)}", True, False),
     (f"{prose('ka', 150_000, 0)} {QUESTION}", True, False),
+    (f"Little {QUESTION}", True, False),
     (QUESTION.lower(), True, False),
     (QUESTION.upper().replace(" ", " |\n"), True, False),
     (QUESTION[:85], True, False),
     (QUESTION.replace("How", "Now tell me this. How"), True, False),
     (STORY.format("Mary Jane", "2,500.5", "pounds", "Émile", "pounds", "Mary Jane", "Émile", "seven"), True, True),
-    (STORY.format("Bob", 4, "kg", "Alice", "kg", "Bob", "Alice", 4), True, True),
+    ("Exercise\n" + STORY.format("Bob", 4, "kg", "Alice", "kg", "Bob", "Alice", 4), True, True),
     (STORY.format("Carol", 5, "pounds", "Dan", "miles", "Eve", "Frank", 7), False, False),
     (STORY.format("Carol", 5, "kg", "Dan", "kg", "Dan", "Carol", 7), False, False),
     (STORY.format(7, "Carol", "kg", 8, "kg", 7, 8, "Dan"), False, False),
