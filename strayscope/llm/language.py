@@ -5,12 +5,13 @@ the lexicons that list it. Training needs only one language per document: runs o
 different documents are spliced into code-switched sequences, which also teach the transitions.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strayscope.llm.columns import column, text_column
@@ -18,11 +19,13 @@ from strayscope.llm.crf import Chain, ChainTrainer
 from strayscope.llm.ragged import Ragged, offsets_of, ranges
 from strayscope.llm.samples import balanced_sample
 from strayscope.llm.tasks import share, text_results
-from strayscope.llm.text import MARK, Texts, Words, byte_windows, hash_slots, hash_strings
+from strayscope.llm.text import MARK, SLICE_BYTES, Texts, Words, byte_windows, hash_slots, hash_strings
 from strayscope.settings import SEED
 
 UNDETERMINED = "und"
 
+_PREDICTION = "lang_pred string, score double"
+
 _FEATURE_BITS = 18
 _AFFIX_BYTES = (1, 2, 3, 5)
 _GRAM_BYTES = (1, 2, 4)
@@ -151,9 +154,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text: str = "te
     A text without a letter gets ``und`` and 0. Of tied languages the first by name wins. Every row,
     repeated or not, is judged by its own text alone, and nothing is shuffled.
     """
-    shared = share(docs.sparkSession, model)
-    schema = "lang_pred string, score double"
-    return docs.withColumns(text_results(text, lambda texts: shared.value.predict(texts), schema))
+    return docs.withColumns(_results(docs, model, text, LanguageModel.predict, _PREDICTION))
 
 
 def language_spans(docs: DataFrame, model: LanguageModel, *, text: str = "text") -> DataFrame:
@@ -161,18 +162,23 @@ def language_spans(docs: DataFrame, model: LanguageModel, *, text: str = "text")
 
     A text without a letter has none.
     """
-    shared = share(docs.sparkSession, model)
     schema = "spans array<struct<begin: int, end: int, lang: string, probability: double>>"
-    return docs.withColumns(text_results(text, lambda texts: [shared.value.spans(texts)], schema))
+    return docs.withColumns(_results(docs, model, text, lambda own, texts: [own.spans(texts)], schema))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, *, text: str = "text", min_score: float = 0.5) -> DataFrame:
     """The rows, unchanged, whose text has a letter and at least ``min_score`` of its words in one language."""
-    shared = share(docs.sparkSession, model)
-    score = text_results(text, lambda texts: shared.value.predict(texts)[1:], "score double")["score"]
+    score = _results(docs, model, text, LanguageModel.predict, _PREDICTION)["score"]
     return docs.where((score > 0) & (score >= min_score))
 
 
+def _results(docs: DataFrame, model: LanguageModel, text: str, method: Callable, schema: str) -> dict[str, Column]:
+    """The columns that ``method(model, texts)`` gives. The more languages, the fewer texts are labelled at once."""
+    shared = share(docs.sparkSession, model)
+    slice_bytes = min(SLICE_BYTES, 8 * SLICE_BYTES // len(model.languages))
+    return text_results(text, lambda texts: method(shared.value, texts), schema, slice_bytes)
+
+
 def _build_lexicon(numbers: Ragged, labels: np.ndarray, vocabulary: pa.Array, languages: np.ndarray) -> Lexicon:
     present = numbers.distinct()
     owners = labels[present.owners]

@@ -28,6 +28,8 @@ _WORD_SPLITTERS = [
 ]
 
 _WORDS_AT_ONCE = 500
+# In the memo, a word with more ids than this counts as several.
+_USUAL_WORD_IDS = 8
 
 
 class Encoder:
@@ -64,7 +66,7 @@ class Encoder:
 
     def _memo_rows(self, vocabulary: pa.Array) -> np.ndarray:
         """Where the memo has each word's ids, once the new words are added."""
-        if len(self._rows) > self._memo_words:
+        if max(len(self._memo), len(self._memo.values) // _USUAL_WORD_IDS) > self._memo_words:
             self._forget()
         words = vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         rows = np.fromiter(map(self._rows.get, words, repeat(-1)), np.int64, len(words))
