@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from strayscope.functions.expressions import aggregate, double, with_columns
 from strayscope.llm.apportionment import capped_targets, seats_by_shard
 from strayscope.llm.columns import attach, column, row_key, spare_name, text_column
-from strayscope.llm.text import WORD_PATTERN
 from strayscope.operators.lookup import spread_groups
 from strayscope.session import task_count
 from strayscope.settings import SEED
 from strayscope.sources.workspace import materialize
 
+# A word is anything between ASCII white space.
+_WORD = r"[^\x20\x09-\x0D]+"
+
 
 @dataclass(frozen=True)
 class MixRules:
@@ -87,7 +89,7 @@ def plan_mix(
         docs.select(
             key.alias("key"),
             _party(source),
-            F.regexp_count(text_column(text), F.lit(WORD_PATTERN)).cast("long").alias("size"),
+            F.regexp_count(text_column(text), F.lit(_WORD)).cast("long").alias("size"),
             F.monotonically_increasing_id().alias("row"),
         )
     )

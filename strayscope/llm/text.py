@@ -12,9 +12,6 @@ import xxhash
 
 from strayscope.llm.ragged import Ragged, bounded_runs, offsets_of
 
-# A word, for Spark's regular expressions: anything between ASCII white space.
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-
 # Bytes of text that a task works on at once. Its scratch arrays are a few dozen times as large.
 SLICE_BYTES = 2 << 20
 

@@ -23,7 +23,7 @@ from strayscope.llm.tasks import text_results
 from strayscope.llm.text import Texts, hash_strings
 from strayscope.settings import SEED
 
-# English words that tell which kind of abuse a text holds, once a reviewer has called it toxic.
+# English words that tell which kind of abuse a text holds, once it has been labelled toxic.
 CATEGORY_CUES = {
     "insult": "clown dumb fool idiot imbecile jerk loser moron stupid".split(),
     "contempt": "disgusting filth garbage pathetic scum trash vermin vile worthless".split(),
@@ -55,7 +55,7 @@ class ClassifierChain:
 def cued_categories(
     is_toxic: Column, text: str = "text", cues: Mapping[str, Sequence[str]] = CATEGORY_CUES
 ) -> dict[str, Column]:
-    """Weak category labels, for reviews that give only an overall verdict: toxic, and holding one of the cue words."""
+    """Weak category labels where only an overall verdict is known: toxic, and holding one of the cue words."""
     patterns = {name: r"(?iu)\b(?:" + "|".join(rf"\Q{word}\E" for word in own) + r")\b" for name, own in cues.items()}
     return {name: F.when(is_toxic, text_column(text).rlike(own)).otherwise(is_toxic) for name, own in patterns.items()}
 

@@ -15,7 +15,7 @@ def measured(spark, texts, labels, ids=None):
     return docs.withColumn("statistics", quality_statistics())
 
 
-def reviewed_texts(seeds):
+def labelled_texts(seeds):
     """Prose, and deliberately spoiled prose, made up for the test."""
     spoilers = [str.upper, lambda text: text.replace(" ", "### "), lambda text: " ".join(sorted(text.split()[:9] * 9))]
     texts = [prose("ka", 30 + seed % 200, seed) for seed in seeds]
@@ -48,9 +48,9 @@ def test_scores_follow_the_shrunk_normal_densities():
 
 
 def test_unseen_and_odd_texts_are_scored(spark):
-    texts, labels = reviewed_texts(range(200))
+    texts, labels = labelled_texts(range(200))
     model = fit_quality_model(measured(spark, [*texts, *ODD_TEXTS], [*labels, *[None, 7] * 4]))
-    unseen = score_quality(measured(spark, *reviewed_texts(range(200, 300))), model)
+    unseen = score_quality(measured(spark, *labelled_texts(range(200, 300))), model)
     assert all(label == predicted for label, predicted in rows_of(unseen, "quality", "predicted"))
 
     odd = measured(spark, [*ODD_TEXTS, *[prose("ka", 400_000, 0)] * 2], [None] * 10, [*range(8), None, None])

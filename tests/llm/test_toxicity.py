@@ -14,7 +14,7 @@ JEERS, THREATS = ["blorg", "snarfle", "grubbin"], ["zappo", "kronch"]
 CATEGORIES = ("jeer", "threat", "toxic")
 
 
-def reviewed(spark, seeds):
+def labelled_rows(spark, seeds):
     jeer, threat = [seed % 5 == 0 for seed in seeds], [seed % 7 == 0 for seed in seeds]
     texts = [
         f"{prose('ka', 5 + seed % 90, seed)} {JEERS[seed % 3] * a}, {THREATS[seed % 2].upper() * b}!"
@@ -29,13 +29,13 @@ def fit(docs, **options):
 
 @pytest.fixture(scope="module")
 def chain(spark):
-    docs = reviewed(spark, range(700))
+    docs = labelled_rows(spark, range(700))
     gaps = {name: F.when(F.col("doc_id") % 23 != at, F.col(name)) for at, name in enumerate([*CATEGORIES, "doc_id"])}
     return fit(docs.union(docs).withColumns(gaps))
 
 
 def test_unseen_texts_get_their_categories(spark, chain):
-    scored = to_pandas(score_toxicity(reviewed(spark, range(1000, 1300)), chain))
+    scored = to_pandas(score_toxicity(labelled_rows(spark, range(1000, 1300)), chain))
     for name in CATEGORIES:
         assert (scored[f"{name}_score"] >= 0.5).tolist() == scored[name].tolist()
 
@@ -68,7 +68,7 @@ def test_odd_rows(spark, chain):
     ("seeds", "options"), [([1, 2, 3], {}), ([5], {"max_rows": 0}), (range(99), {"max_entries": 1})]
 )
 def test_without_toxic_examples_nothing_is_toxic(spark, seeds, options):
-    chain = fit(reviewed(spark, seeds), **options)
+    chain = fit(labelled_rows(spark, seeds), **options)
     assert score_toxicity(documents(spark, ["blorg"]), chain).first().toxic_score < 0.05
 
 
