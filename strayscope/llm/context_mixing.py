@@ -38,6 +38,8 @@ _COUNT_PRIOR = 0.2
 _SLICE_BYTES = 4 << 20
 _GRAMS_AT_ONCE = 4096
 _GRAMS_PER_STEP = 256
+# Texts that hardly repeat themselves, such as encoded binary data, are halved until their distinct decisions fit.
+_DECISIONS_AT_ONCE = 4 << 20
 
 # Within a document the final mixer learns after stretches that grow from the first to the longest
 # size. Its trained weights count as much as this many decisions of the document.
@@ -82,6 +84,9 @@ class ContextMixingModel:
         numbers, grams = _numbered_grams(texts)
         lengths = self.predictors.code.lengths[_last_bytes(grams)]
         firsts, weights = offsets_of(lengths), self.network.final_weights
+        if firsts[-1] > _DECISIONS_AT_ONCE and len(texts) > 1:
+            halves = slice(0, len(texts) // 2), slice(len(texts) // 2, len(texts))
+            return tuple(map(np.concatenate, zip(*[self.score(texts.run(half)) for half in halves], strict=True)))
         against = np.empty((_N_MIXERS, firsts[-1]), np.float32)
         for start in range(0, len(grams), _GRAMS_AT_ONCE):
             bits, inputs, gates = self.predictors.read(grams[start : start + _GRAMS_AT_ONCE])
@@ -179,19 +184,15 @@ def _train_mixers(grams: DataFrame, predictors: Predictors, n_shards: int) -> Ne
         for batch in shard.sort_by([("turn", "ascending"), ("gram", "ascending")]).to_batches(_GRAMS_PER_STEP):
             bits, inputs, gates = shared.value.read(batch["gram"].to_numpy().view(np.uint64), leave_one_out=True)
             network.learn(inputs, gates, bits.values, batch["n"].to_numpy().astype(np.float32).repeat(bits.lengths))
-        return pa.table({"parameters": [network.parameters.tobytes()]})
-
-    def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        for parameters in batch["parameters"]:
-            total += np.frombuffer(parameters.as_buffer(), np.float32)
+        return pa.table({"parameter": np.arange(len(network.parameters)), "value": network.parameters})
 
     # All that follows one context stays together, so that a step sees every side of a decision.
     turn = F.xxhash64(F.col("gram").bitwiseAND(_CONTEXT_MASK))
     dealt = spread_groups(grams.withColumns({"turn": turn, "shard": F.pmod(turn, n_shards)}), ["shard"])
-    trained = dealt.groupBy("shard").applyInArrow(train, "parameters binary")
-    mean = sum_arrays(trained, add, untrained.parameters.shape) / n_shards
+    trained = dealt.groupBy("shard").applyInArrow(train, "parameter long, value float")
+    means = trained.groupBy("parameter").agg(F.avg("value").alias("value")).toArrow().sort_by("parameter")
     shared.unpersist()
-    return Network(_N_MIXERS, _N_PREDICTORS, mean)
+    return Network(_N_MIXERS, _N_PREDICTORS, means["value"].to_numpy())
 
 
 def _online_cost(against: np.ndarray, firsts: np.ndarray, lengths: np.ndarray, weights: np.ndarray) -> float:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from strayscope.llm import queries
+from strayscope.llm import context_mixing, queries
 from strayscope.llm.bit_mixers import huffman_steps, squash
 from strayscope.llm.context_mixing import fit_context_mixing, score_texts, text_grams
 from strayscope.llm.text import Texts
@@ -80,6 +80,13 @@ def test_the_final_mixer_learns_within_a_text_and_forgets_before_the_next(model)
     assert first == second > 0.9 * frozen
 
 
+def test_a_score_does_not_depend_on_the_texts_beside_it(model, monkeypatch):
+    texts = as_texts(*TRAINING)
+    together = model.score(texts)
+    monkeypatch.setattr(context_mixing, "_DECISIONS_AT_ONCE", 1)
+    np.testing.assert_allclose(model.score(texts), together, rtol=1e-7)
+
+
 def test_partitioning_does_not_change_the_model(spark, model):
     again = fit_context_mixing(documents(spark, TRAINING[::-1]).repartition(5), table_bits=16, shard_grams=3000)
     np.testing.assert_array_equal(again.predictors.counts, model.predictors.counts)
