@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from strayscope.llm.columns import spare_name
 from strayscope.llm.tasks import gather_from_texts, share, text_results
 from strayscope.llm.text import Texts
+from strayscope.operators.lookup import salted_join
 from strayscope.sources.workspace import materialize
 
 # The token that ends every text. No word is empty, so none can be taken for it.
@@ -54,11 +55,12 @@ def unigram_scores(
     over the words and the end. Every row, repeated or not, is scored by its own text.
 
     The ``n_common`` most frequent short words are broadcast and looked up where the text is read.
-    Only the rare rest is joined to the counts, so no frequent word becomes a hot key. The result
-    is the same for any ``n_common``.
+    Only the rest is joined to the counts, with salt for any that is still frequent. The result is
+    the same for any ``n_common``.
     """
-    short = model.counts.where(F.octet_length("token") <= _LONGEST_COMMON_WORD)
-    common = share(docs.sparkSession, short.where(F.col("n") > _count_at_rank(short, n_common + 1)).toArrow())
+    is_short = F.octet_length("token") <= _LONGEST_COMMON_WORD
+    is_common = is_short & (F.col("n") > _count_at_rank(model.counts.where(is_short), n_common + 1))
+    common = share(docs.sparkSession, model.counts.where(is_common).toArrow())
 
     def score_common(texts: Texts) -> tuple:
         numbers, vocabulary = texts.lower_ascii().words().encoded()
@@ -72,7 +74,8 @@ def unigram_scores(
     packed = F.struct(*[value.alias(name) for name, value in found.items()])
     scored = materialize(docs.withColumn(own, packed).drop(text).withColumn(row, F.monotonically_increasing_id()))
 
-    rare_words = scored.select(row, F.explode(F.col(own)["rare"]).alias("token")).join(model.counts, "token")
+    rare_counts = model.counts.where(~is_common).withColumn("n_points", F.col("n"))
+    rare_words = salted_join(scored.select(row, F.explode(F.col(own)["rare"]).alias("token")), rare_counts, ["token"])
     sums = F.struct(F.count("*").alias("n_known"), F.sum(F.log10(1 + F.col("n") / smoothing)).alias("gain"))
     joined = scored.join(rare_words.groupBy(row).agg(sums.alias(rest)), row, "left")
 
