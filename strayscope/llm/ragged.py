@@ -68,6 +68,10 @@ class Ragged:
         offsets = self.offsets[rows.start : rows.stop + 1]
         return type(self)(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
 
+    def followed_by(self, more: Self) -> Self:
+        offsets = np.concatenate([self.offsets, len(self.values) + more.offsets[1:]])
+        return type(self)(np.concatenate([self.values, more.values]), offsets)
+
     def take(self, rows: np.ndarray) -> Self:
         starts = self.offsets[rows]
         lengths = self.offsets[rows + 1] - starts

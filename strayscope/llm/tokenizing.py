@@ -1,15 +1,17 @@
 """Encoding the texts of a batch with a tokenizer of the ``tokenizers`` library."""
 
 import json
+from collections.abc import Callable
 from functools import cached_property
-from itertools import batched, chain, repeat
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from strayscope.llm.ragged import Ragged, offsets_of
-from strayscope.llm.text import Texts
+from strayscope.llm.text import Texts, hash_strings
 
 # The settings of lower-casing word-level BPE tokenizers, under which words are encoded independently.
 _WORD_NORMALIZERS = [
@@ -28,10 +30,40 @@ _WORD_SPLITTERS = [
 ]
 
 _WORDS_AT_ONCE = 500
-# In the memo, a word with more ids than this counts as several.
 _USUAL_WORD_IDS = 8
 
 
+class _Memo:
+    """Words and their ids in flat arrays, found by their hashes. A dictionary would take four times the memory."""
+
+    def __init__(self) -> None:
+        self.ids = Ragged(np.zeros(0, np.uint32), offsets_of([]))
+        self._words = pa.array([], pa.large_string())
+        self._hashes, self._rows = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+
+    @property
+    def size(self) -> int:
+        """The number of words, with very long ones counting as several."""
+        return max(len(self.ids), len(self.ids.values) // _USUAL_WORD_IDS)
+
+    def rows(self, words: pa.Array, encode: Callable[[pa.Array], Ragged]) -> np.ndarray:
+        """The row of ``ids`` for each of some distinct words. New ones are encoded and added."""
+        hashes = hash_strings(words)
+        order = np.argsort(hashes)
+        places, rows = np.searchsorted(self._hashes, hashes[order]), np.full(len(words), -1)
+        if len(self.ids):
+            rows[order] = self._rows.take(places, mode="clip")
+            rows[pc.not_equal(words, self._words.take(rows)).to_numpy(zero_copy_only=False)] = -1
+        is_new = rows[order] < 0
+        new = order[is_new]
+        rows[new] = len(self.ids) + np.arange(len(new))
+        self.ids = self.ids.followed_by(encode(words.take(new)))
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._hashes = np.insert(self._hashes, places[is_new], hashes[new])
+        self._rows = np.insert(self._rows, places[is_new], rows[new])
+        return rows
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
@@ -42,7 +74,7 @@ class Encoder:
     def __init__(self, definition: str, memo_words: int = 750_000) -> None:
         self._definition, self._memo_words = definition, memo_words
         self.by_word = _encodes_words_alone(json.loads(definition))
-        self._forget()
+        self._memo = _Memo()
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -55,31 +87,20 @@ class Encoder:
         if not self.by_word:
             ids = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in texts.strings().to_pylist()]
             return Ragged(np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of([len(own) for own in ids]))
+        if self._memo.size > self._memo_words:
+            self._memo = _Memo()
         numbers, vocabulary = _plain_words(texts)
-        rows = self._memo_rows(vocabulary)
-        by_word = self._memo.take(rows).take(numbers.values)
+        rows = self._memo.rows(vocabulary, self._encode_words)
+        by_word = self._memo.ids.take(rows).take(numbers.values)
         return Ragged(by_word.values, by_word.offsets[numbers.offsets])
 
-    def _forget(self) -> None:
-        self._rows: dict[bytes, int] = {}
-        self._memo = Ragged(np.zeros(0, np.uint32), offsets_of([]))
-
-    def _memo_rows(self, vocabulary: pa.Array) -> np.ndarray:
-        """Where the memo has each word's ids, once the new words are added."""
-        if max(len(self._memo), len(self._memo.values) // _USUAL_WORD_IDS) > self._memo_words:
-            self._forget()
-        words = vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        rows = np.fromiter(map(self._rows.get, words, repeat(-1)), np.int64, len(words))
-        new = np.flatnonzero(rows < 0)
-        rows[new] = len(self._memo) + np.arange(len(new))
-        ids, lengths = [self._memo.values], [self._memo.lengths]
-        for some in batched(map(bytes.decode, words[new]), _WORDS_AT_ONCE):
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        ids, lengths = [], []
+        for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_AT_ONCE):
             encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        self._memo = Ragged(np.concatenate(ids), offsets_of(np.concatenate(lengths)))
-        self._rows.update(zip(words[new], rows[new].tolist(), strict=True))
-        return rows
+            ids += encoding.ids
+            lengths += np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)).tolist()
+        return Ragged(np.array(ids, np.uint32), offsets_of(lengths))
 
 
 def _encodes_words_alone(settings: dict) -> bool:
