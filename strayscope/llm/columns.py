@@ -32,17 +32,20 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def attach(rows: DataFrame, key: Column, facts: DataFrame) -> DataFrame:
-    """Add to each row the columns of the row of ``facts`` that has its ``key``, or nulls if there is none.
-
-    ``facts`` has a unique column ``key`` and a few columns of fixed width. It is computed once and
-    counted. If it is a small table it is broadcast, and the rows with their texts are not shuffled.
-    """
-    facts = materialize(facts)
+def attach(rows: DataFrame, key: Column, facts: DataFrame, strategy: str = "merge") -> DataFrame:
+    """Add to each row the other columns of the one row of ``facts`` that has its ``key``, or nulls if none has."""
     names = [name for name in facts.columns if name != "key"]
     packed = spare_name(rows, "_facts")
-    side = facts.select(F.struct("*").alias(packed))
-    if facts.count() <= SMALL_TABLE_ROWS.of(rows.sparkSession):
-        side = F.broadcast(side)
-    joined = rows.join(side, key == F.col(packed)["key"], "left")
+    joined = rows.join(facts.select(F.struct("*").alias(packed)).hint(strategy), key == F.col(packed)["key"], "left")
     return joined.withColumns({name: F.col(packed)[name] for name in names}).drop(packed)
+
+
+def attach_exceptions(rows: DataFrame, key: Column, facts: DataFrame) -> DataFrame:
+    """``attach`` for facts of fixed width that usually concern few rows.
+
+    They are computed once and counted. If they are a small table it is broadcast, and the rows with
+    their texts are not shuffled.
+    """
+    facts = materialize(facts)
+    is_small = facts.count() <= SMALL_TABLE_ROWS.of(rows.sparkSession)
+    return attach(rows, key, facts, "broadcast" if is_small else "merge")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strayscope.functions.expressions import aggregate, with_columns
-from strayscope.llm.columns import attach, row_key, spare_name, text_column
+from strayscope.llm.columns import attach_exceptions, row_key, spare_name, text_column
 from strayscope.llm.templates import NAME, canonicalise, is_slot
 from strayscope.settings import SMALL_TABLE_ROWS
 from strayscope.sources.workspace import materialize
@@ -99,7 +99,7 @@ def flag_contamination(
     facts = found.selectExpr("key", "true AS contaminated", "n_items", "best.*").drop("shortfall")
     clean = {"contaminated": False, "n_items": 0, "coverage": 0.0, "reparameterised": False}
     defaults = {name: F.coalesce(name, F.lit(value)) for name, value in clean.items()}
-    return attach(docs, row_key(doc_id, text), facts).withColumns(defaults)
+    return attach_exceptions(docs, row_key(doc_id, text), facts).withColumns(defaults)
 
 
 def drop_contaminated(
@@ -113,7 +113,7 @@ def drop_contaminated(
     """The rows, unchanged, that ``flag_contamination`` finds clean."""
     leaks = spare_name(docs, "_leaks")
     found = benchmark_matches(docs, benchmark, doc_id=doc_id, text=text, rules=rules)
-    marked = attach(docs, row_key(doc_id, text), found.select("key", F.lit(True).alias(leaks)).distinct())
+    marked = attach_exceptions(docs, row_key(doc_id, text), found.select("key", F.lit(True).alias(leaks)).distinct())
     return marked.where(F.col(leaks).isNull()).drop(leaks)
 
 

@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strayscope.llm.columns import attach, column, row_key, spare_name
+from strayscope.llm.columns import attach_exceptions, column, row_key, spare_name
 from strayscope.llm.components import component_roots
 from strayscope.llm.pigeonhole import hamming_links
 from strayscope.llm.ragged import Ragged, offsets_of, ranges
@@ -85,7 +85,7 @@ def drop_near_duplicates(
     leads = spare_name(docs, "_leads")
     ranked = _with_least_id(prints, max_distance).select("id.key", (F.col("id") == F.col("least_id")).alias(leads))
     exceptions = ranked.groupBy("key", leads).count().where(~F.col(leads) | (F.col("count") > 1)).drop("count")
-    marked = attach(docs, row_key(doc_id, text), exceptions)
+    marked = attach_exceptions(docs, row_key(doc_id, text), exceptions)
     repeated_leaders = marked.where(F.col(leads)).dropDuplicates([doc_id, text])
     return marked.where(F.col(leads).isNull()).union(repeated_leaders).drop(leads)
 
