@@ -109,5 +109,6 @@ def _each_pair_once(rows: DataFrame, key: str) -> DataFrame:
 
     left = side("a_", "_row", f"explode(sequence(_row, {n_blocks - 1})) AS _column")
     right = side("b_", "_column", "explode(sequence(0, _column)) AS _row")
-    # Spark would judge a side by its size before it was spread over the tiles, and broadcast it.
-    return left.join(right.hint("merge"), _TILE).where(f"_row < _column OR a_{key} < b_{key}")
+    # Left to itself Spark would judge a side by its size before it was spread over the tiles.
+    right = right.hint("broadcast" if n_blocks == 1 else "merge")
+    return left.join(right, _TILE).where(f"_row < _column OR a_{key} < b_{key}")
