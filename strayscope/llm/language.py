@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from strayscope.llm.columns import column, text_column
 from strayscope.llm.crf import Chain, ChainTrainer
-from strayscope.llm.ragged import Ragged, offsets_of, ranges
+from strayscope.llm.ragged import Ragged, bounded_runs, offsets_of, ranges
 from strayscope.llm.samples import balanced_sample
-from strayscope.llm.tasks import share, text_results
+from strayscope.llm.tasks import give_back_memory, share, text_results
 from strayscope.llm.text import MARK, SLICE_BYTES, Texts, Words, byte_windows, hash_slots, hash_strings
 from strayscope.settings import SEED
 
@@ -30,6 +30,7 @@ _FEATURE_BITS = 18
 _AFFIX_BYTES = (1, 2, 3, 5)
 _GRAM_BYTES = (1, 2, 4)
 _BYTE_MASKS = np.array([256**length - 1 for length in range(9)], np.uint64)
+_WORD_BYTES_AT_ONCE = 1 << 15
 
 # A language's lexicon lists the words found in at least this many of its sampled documents.
 _LEXICON_DOCUMENTS = 3
@@ -51,11 +52,16 @@ class Lexicon:
     def features(self, words: pa.Array) -> Ragged:
         """The hashed features of each word."""
         words = pc.utf8_lower(words)
-        spellings = Texts.of(words)
+        spellings, entries = Texts.of(words), pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
+        runs = bounded_runs(spellings.offsets, _WORD_BYTES_AT_ONCE)
+        slots = np.concatenate([self._slots(spellings.run(rows), entries[rows]) for rows in runs])
+        return Ragged(slots, offsets_of(2 + 2 * len(_AFFIX_BYTES) + len(_GRAM_BYTES) * spellings.lengths))
+
+    def _slots(self, spellings: Texts, entries: np.ndarray) -> np.ndarray:
+        """Word after word: two lexicon features, the prefixes and suffixes, and the n-grams at each byte."""
         windows, lengths = byte_windows(spellings.values).copy(), spellings.lengths
         starts, ends = spellings.offsets[:-1], spellings.offsets[1:]
 
-        entries = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
         whole = [np.append(self.listings, np.uint64(0))[entries], entries.astype(np.uint64)]
         for n_bytes in _AFFIX_BYTES:
             taken = np.minimum(lengths, n_bytes)
@@ -65,8 +71,7 @@ class Lexicon:
 
         slots = [hash_slots(keys, family, _FEATURE_BITS) for family, keys in enumerate(whole + grams)]
         by_word, by_byte = np.column_stack(slots[: len(whole)]), np.column_stack(slots[len(whole) :])
-        merged = np.insert(by_byte.ravel(), (starts * len(grams)).repeat(len(whole)), by_word.ravel())
-        return Ragged(merged, offsets_of(len(whole) + len(grams) * lengths))
+        return np.insert(by_byte.ravel(), (starts * len(grams)).repeat(len(whole)), by_word.ravel()).astype(np.int32)
 
 
 @dataclass(frozen=True)
@@ -144,6 +149,7 @@ def fit_language_model(
     numbers = numbers.take(usable)
     languages, labels = np.unique(sample["lang"].to_numpy()[usable], return_inverse=True)
     lexicon = _build_lexicon(numbers, labels, vocabulary, languages)
+    give_back_memory()
     chain = _train(numbers, labels, lexicon.features(vocabulary), np.random.default_rng(seed))
     return LanguageModel(tuple(languages), lexicon, chain)
 
@@ -190,8 +196,9 @@ def _build_lexicon(numbers: Ragged, labels: np.ndarray, vocabulary: pa.Array, la
 
 def _train(numbers: Ragged, labels: np.ndarray, features: Ragged, random: np.random.Generator) -> Chain:
     """Fit the field to spliced runs of the documents' words, about as many words as they hold."""
-    seen = np.bincount(features.values, minlength=1 << _FEATURE_BITS) > 0
-    compact = Ragged(offsets_of(seen)[features.values], features.offsets)
+    seen = np.zeros(1 << _FEATURE_BITS, bool)
+    seen[features.values] = True
+    columns = offsets_of(seen)
     trainer = ChainTrainer(labels.max() + 1, seen.sum())
     for _ in range(max(_LEAST_BATCHES, len(numbers.values) // (_RUNS_PER_BATCH * _MEAN_RUN_WORDS))):
         docs = random.integers(len(numbers), size=_RUNS_PER_BATCH)
@@ -200,7 +207,8 @@ def _train(numbers: Ragged, labels: np.ndarray, features: Ragged, random: np.ran
         runs = Ragged(numbers.values[ranges(starts, lengths)], offsets_of(lengths))
         firsts = runs.firsts & (random.random(len(runs.values)) < 1 / _MEAN_SEQUENCE_RUNS)
         firsts[0] = True
-        trainer.step(compact.take(runs.values), labels[docs].repeat(lengths), firsts)
+        batch = features.take(runs.values)
+        trainer.step(Ragged(columns[batch.values], batch.offsets), labels[docs].repeat(lengths), firsts)
     weights = np.zeros((len(trainer.chain.weights), len(seen)), np.float32)
     weights[:, seen] = trainer.chain.weights
     return Chain(weights, trainer.chain.transitions)

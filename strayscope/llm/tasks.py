@@ -30,7 +30,7 @@ def text_results(text: str, work: TextFunction, schema: str, slice_bytes: int =
     @F.arrow_udf(fields)
     def per_text(strings: pa.Array) -> pa.Array:
         parts = [_batch(work(texts), layout) for texts in Texts.of(strings).slices(slice_bytes)]
-        _give_back_memory()
+        give_back_memory()
         return pa.concat_batches(parts).to_struct_array()
 
     results = per_text(text_column(text))
@@ -47,7 +47,7 @@ def gather_from_texts(
         for batch in batches:
             for texts in Texts.of(batch.column(0)).slices(slice_bytes):
                 yield _batch(work(texts), layout)
-            _give_back_memory()
+            give_back_memory()
 
     return docs.select(text_column(text).alias("text")).mapInArrow(per_slice, schema)
 
@@ -92,6 +92,11 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
+def give_back_memory() -> None:
+    """Arrow keeps the pages that it frees, where they would add to the next batch and to NumPy's own peak."""
+    pa.default_memory_pool().release_unused()
+
+
 class _WithCode:
     """Unpickles as the object it wraps, also where this package is not installed."""
 
@@ -102,11 +107,6 @@ class _WithCode:
         return pickle.loads, (cloudpickle.dumps(self.value),)
 
 
-def _give_back_memory() -> None:
-    """Arrow keeps the pages that it frees, where they would add to the next batch and to NumPy's own peak."""
-    pa.default_memory_pool().release_unused()
-
-
 def _batch(columns: Sequence[np.ndarray | pa.Array], layout: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(list(columns), names=layout.names).cast(layout)
 
