@@ -10,6 +10,9 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.dataset as ds
+import pyarrow.parquet as pq
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +21,17 @@ from strayscope.llm.columns import column
 from strayscope.llm.one_bit_codes import Codes, Quantizer, unit_vectors
 from strayscope.llm.tasks import share, sum_arrays
 from strayscope.operators.lookup import spread_groups
+from strayscope.session import task_count
 from strayscope.settings import SEED
-from strayscope.sources.workspace import materialize
+from strayscope.sources.files import locate_for_arrow, qualified
+from strayscope.sources.workspace import materialize, new_folder
 
 _CORRECTIONS = ("scale", "offset", "error")
 _CELLS_AT_ONCE = 1 << 19
 # Unit vectors are summed on this grid, where addition is exact and so independent of order.
 _GRID = 2.0**16
+# Each wave multiplies the shards searched by this, and so finds about that many times k better vectors for a query.
+_WAVE_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -35,6 +42,31 @@ class VectorIndex:
     quantizer: Quantizer
 
 
+@dataclass(frozen=True)
+class _Search:
+    """What a task needs to search one shard of the index."""
+
+    quantizer: Quantizer
+    k: int
+    skip_own_id: bool
+    n_deviations: float
+
+    def improvements(self, shard: pa.Table, asked: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each query, the best ``k`` at most of the shard's vectors that come before its ``bar`` and ``bar_id``."""
+        shard = shard.sort_by("id")
+        ids, units = shard["id"].to_numpy(), _units(shard["vector"])
+        codes = Codes(_matrix(shard["code"]).view(np.uint64), *(shard[name].to_numpy() for name in _CORRECTIONS))
+        for some in asked:
+            query_ids, bars, bar_ids = (some[name].to_numpy() for name in ("id", "bar", "bar_id"))
+            queries = _units(some["vector"])
+            estimates, deviations = self.quantizer.estimate(queries, codes)
+            if self.skip_own_id:
+                estimates[query_ids[:, None] == ids] = -np.inf
+            rows, columns, scores = _rerank(queries, units, estimates + self.n_deviations * deviations, bars, self.k)
+            found = pa.record_batch({"query_id": query_ids[rows], "vec_id": ids[columns], "score": scores})
+            yield found.filter((scores > bars[rows]) | (ids[columns] < bar_ids[rows]))
+
+
 def build_index(
     vectors: DataFrame, *, vec_id: str = "vec_id", vector: str = "embedding", seed: int = SEED
 ) -> VectorIndex:
@@ -81,26 +113,65 @@ def nearest_neighbours(
     deviations reaches the ``k``-th best exact score known, so a true neighbour is missed only if its
     estimate errs by more than that.
 
-    Neither side is broadcast. Queries are dealt into blocks and the index into shards, each with
-    about ``tile_bytes`` of vectors. A task searches one shard for one block and emits ``k`` rows a query.
+    Neither side is broadcast, and what is shuffled grows with their sum, not their product. The index
+    is dealt into shards of about ``tile_bytes`` of vectors. A task holds one shard and streams the
+    queries past it from shared storage. Shards are searched in growing waves, and each wave learns
+    every query's ``k``-th best so far, so most shards rerank little and emit nothing.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
-    length = len(index.quantizer.centre)
+    spark, length = queries.sparkSession, len(index.quantizer.centre)
     asked = materialize(_one_per_id(_usable(queries, vec_id, vector), length))
     n_blocks, n_shards = (max(ceil(rows.count() * length * 8 / tile_bytes), 1) for rows in (asked, index.rows))
-    shared = share(queries.sparkSession, index.quantizer)
+    sharded = with_columns(index.rows, {"shard": f"pmod(xxhash64(id), {n_shards})"})
+    search = share(spark, _Search(index.quantizer, k, skip_own_id, n_deviations))
+
+    best = _ranked(spark.range(0).selectExpr("id AS query_id", "id AS vec_id", "0D AS score"), k)
+    for wave in _waves(n_shards):
+        folder = _write_queries(asked, best.where(F.col("rank") == k), n_blocks)
+        n_lanes = min(n_blocks, ceil(task_count(spark) / len(wave)))
+        found = _scan(sharded.where(F.col("shard").between(wave[0], wave[-1])), folder, n_lanes, search)
+        best = materialize(_ranked(best.drop("rank").union(found), k))
+    return best
+
+
+def _waves(n_shards: int) -> Iterator[range]:
+    first, end = 0, _WAVE_GROWTH
+    while first < n_shards:
+        yield range(first, min(end, n_shards))
+        first, end = end, end * _WAVE_GROWTH
 
-    def tiles(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
-        places = {own: f"int(pmod(xxhash64(id), {n_own}))", other: f"explode(sequence(0, {n_other - 1}))"}
-        return spread_groups(with_columns(rows, places), ["block", "shard"]).groupBy("block", "shard")
 
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_tile(block, shard, shared.value, k, skip_own_id, n_deviations)
+def _write_queries(asked: DataFrame, last_places: DataFrame, n_blocks: int) -> str:
+    """A new folder of the queries, each with the score ``bar`` and the ``bar_id`` of the neighbour to beat."""
+    spark = asked.sparkSession
+    folder = qualified(spark, new_folder(spark, "queries"))
+    bars = last_places.selectExpr("query_id AS id", "score AS bar", "vec_id AS bar_id")
+    barred = asked.join(bars, "id", "left").fillna({"bar": -np.inf, "bar_id": 0})
+    barred.repartition(n_blocks, "id").write.parquet(folder)
+    return folder
 
-    blocks = tiles(asked, "block", n_blocks, "shard", n_shards)
-    shards = tiles(index.rows, "shard", n_shards, "block", n_blocks)
-    found = blocks.cogroup(shards).applyInArrow(search, "query_id long, vec_id long, score double")
+
+def _read_queries(folder: str, files: slice, batch_rows: int) -> Iterator[pa.RecordBatch]:
+    store, path = locate_for_arrow(folder)
+    for name in sorted(ds.dataset(path, filesystem=store).files)[files]:
+        with pq.ParquetFile(name, filesystem=store) as block:
+            yield from block.iter_batches(batch_rows)
+
+
+def _scan(shards: DataFrame, folder: str, n_lanes: int, search: Broadcast) -> DataFrame:
+    """Search each shard for all the queries. A few shards fill the cluster by dividing the queries into lanes."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = pa.Table.from_batches(batches)
+        files = slice(shard["lane"][0].as_py(), None, n_lanes)
+        yield from search.value.improvements(shard, _read_queries(folder, files, ceil(_CELLS_AT_ONCE / len(shard))))
+
+    tiles = spread_groups(with_columns(shards, {"lane": f"explode(sequence(0, {n_lanes - 1}))"}), ["shard", "lane"])
+    return tiles.groupBy("shard", "lane").applyInArrow(scan, "query_id long, vec_id long, score double")
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
     return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
 
@@ -123,37 +194,20 @@ def _units(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return unit_vectors(_matrix(lists))
 
 
-def _search_tile(
-    block: pa.Table, shard: pa.Table, quantizer: Quantizer, k: int, skip_own_id: bool, n_deviations: float
-) -> pa.Table:
-    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-    if not len(block) or not len(shard):
-        return schema.empty_table()
-    shard = shard.sort_by("id")
-    ids, units = shard["id"].to_numpy(), _units(shard["vector"])
-    codes = Codes(_matrix(shard["code"]).view(np.uint64), *(shard[name].to_numpy() for name in _CORRECTIONS))
-    found = []
-    for some in block.to_batches(max(_CELLS_AT_ONCE // len(shard), 1)):
-        query_ids, queries = some["id"].to_numpy(), _units(some["vector"])
-        estimates, deviations = quantizer.estimate(queries, codes)
-        if skip_own_id:
-            estimates[query_ids[:, None] == ids] = -np.inf
-        rows, columns, scores = _rerank(queries, units, estimates + n_deviations * deviations, k)
-        found.append(pa.record_batch([query_ids[rows], ids[columns], scores], schema=schema))
-    return pa.Table.from_batches(found)
-
-
-def _rerank(queries: np.ndarray, units: np.ndarray, ceilings: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """The ``k`` best ``(query, vector, score)`` per query among those whose ``ceilings`` allow it.
-
-    The most promising few are scored first. Their ``k``-th best is the bar for all the others.
+def _rerank(
+    queries: np.ndarray, units: np.ndarray, ceilings: np.ndarray, known_bars: np.ndarray, k: int
+) -> tuple[np.ndarray, ...]:
+    """The ``k`` best ``(query, vector, score)`` per query that reach its bar, among those whose ``ceilings`` do.
+
+    The most promising few are scored first. Their ``k``-th best raises the bar for all the others.
     """
     n_first = min(4 * k, len(units))
     promising = np.argpartition(-ceilings, n_first - 1, axis=1)[:, :n_first]
     own = np.arange(len(queries))[:, None]
     allowed = np.isfinite(ceilings)
     first_scores = _cosines(queries, units, own.repeat(n_first), promising.ravel()).reshape(promising.shape)
-    bars = np.sort(np.where(allowed[own, promising], first_scores, -np.inf), axis=1)[:, max(n_first - k, 0)]
+    ascending = np.sort(np.where(allowed[own, promising], first_scores, -np.inf), axis=1)
+    bars = np.maximum(known_bars, ascending[:, max(n_first - k, 0)])
 
     contenders = ceilings >= bars[:, None] - 1e-9
     contenders[own, promising] = True

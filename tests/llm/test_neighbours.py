@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from strayscope.llm import queries
+from strayscope.llm import neighbours, queries
 from strayscope.llm.neighbours import build_index, nearest_neighbours
 from strayscope.llm.one_bit_codes import Quantizer, unit_vectors
 from tests.llm.corpus import rows_of, with_clashes
@@ -53,6 +53,41 @@ def test_recall_against_brute_force_over_many_tiles(spark, shape):
     assert_recall(found, vectors, 0.98)
 
 
+def test_a_tie_goes_to_the_smaller_id_in_whichever_wave_it_is_found(spark):
+    rows = embeddings(spark, [[1.0, 2.0]] * 300)
+    found = nearest_neighbours(build_index(rows), rows.where("vec_id IN (1, 299)"), 3, tile_bytes=48)
+    assert rows_of(found, "query_id", "rank", "vec_id") == [
+        (query, rank, vec_id) for query, ids in [(1, [0, 2, 3]), (299, [0, 1, 2])] for rank, vec_id in enumerate(ids, 1)
+    ]
+
+
+def test_shuffled_rows_grow_with_the_sum_of_queries_and_vectors(spark, monkeypatch):
+    scan, n_dealt, n_found = neighbours._scan, [], []
+
+    def counting_scan(shards, folder, n_lanes, search):
+        found = scan(shards, folder, n_lanes, search)
+        n_dealt.append(shards.count() * n_lanes)
+        n_found.append(found.count())
+        return found
+
+    monkeypatch.setattr(neighbours, "_scan", counting_scan)
+    vectors = np.random.default_rng(3).normal(size=(12_800, 16))
+    rows = embeddings(spark, vectors)
+    # 256 shards, and 256 queries in 6 blocks. Were each shard to answer in full, a query would get 1,280 rows.
+    found = nearest_neighbours(build_index(rows), rows.where("vec_id % 50 = 0"), 5, tile_bytes=50 * 16 * 8)
+    assert_recall(found, vectors, 0.98)
+    assert sum(n_dealt) < 1.1 * len(vectors) and sum(n_found) < 256 * 120
+
+
+def test_lanes_share_the_queries_without_changing_the_result(spark, set_setting):
+    rows = embeddings(spark, np.random.default_rng(4).normal(size=(400, 8)))
+    index = build_index(rows)
+    in_one_lane = rows_of(nearest_neighbours(index, rows, 3, tile_bytes=100 * 8 * 8), "*")
+    set_setting("spark.sql.shuffle.partitions", 12)
+    assert rows_of(nearest_neighbours(index, rows, 3, tile_bytes=100 * 8 * 8), "*") == in_one_lane
+    assert len(in_one_lane) == 400 * 3
+
+
 def test_ties_unusable_vectors_and_repeated_rows(spark):
     usable = {9: [1, 0], 7: [3, 0], 8: [1e300, 0], 1: [0, 1e-300], 2: [-1, 0]}
     unusable = [None, [], [0, 0], [1, None], [NAN, 1], [INF, 1], [1, 0, 0]]
