@@ -4,7 +4,8 @@ Documents and benchmark items become templates, and windows of those are joined
 The windows that match at one shift form an alignment. Its slots must be filled consistently: a
 value that the item repeats is repeated in the document, and different names stay different.
 
-Everything is built-in SQL. Only windows that pass a Bloom filter of the benchmark leave their task.
+Everything is built-in SQL. Only windows that pass a Bloom filter of the benchmark leave their task,
+and a stock phrase does not pair every document that uses it with every item that does.
 """
 
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from strayscope.functions.expressions import aggregate, with_columns
 from strayscope.llm.columns import attach_exceptions, row_key, spare_name, text_column
 from strayscope.llm.templates import NAME, canonicalise, is_slot
+from strayscope.operators.lookup import lookup_join, settle
 from strayscope.settings import SMALL_TABLE_ROWS
 from strayscope.sources.workspace import materialize
 
@@ -23,6 +25,8 @@ _FILTER_WORDS = 1 << 21
 _FILTER_WORD = f"pmod(window, {_FILTER_WORDS})"
 _FILTER_BITS = " | ".join(f"shiftleft(1L, int(shiftright(window, {shift}) & 63))" for shift in (32, 40, 48))
 _N_SALTS = 16
+# A window that the items hold more often than this is crowded. The number decides the plan, never the result.
+_CROWDED_WINDOW = 32
 
 
 @dataclass(frozen=True)
@@ -42,6 +46,11 @@ class MatchRules:
     min_matched: int = 13
     min_coverage: float = 0.7
 
+    @property
+    def is_enough(self) -> str:
+        """SQL that tells whether ``matched`` tokens make a match of an item of ``n_tokens``."""
+        return f"(matched >= least({self.min_matched}, {self.min_coverage} * n_tokens))"
+
 
 def benchmark_matches(
     docs: DataFrame,
@@ -62,19 +71,14 @@ def benchmark_matches(
     texts = canonicalise(docs.select(row_key(doc_id, text).alias("key"), text_column(text).alias("text")))
     windows = _screened(_windows(texts, [width for width, _ in widths], rules), items)
     windows = windows.selectExpr("key", "window", "at AS doc_at", "slice(fillers, at, width) AS doc_fillers")
-
-    if sum(n_windows for _, n_windows in widths) <= SMALL_TABLE_ROWS.of(docs.sparkSession):
-        hits = windows.join(F.broadcast(items), "window")
-    else:
-        salted = with_columns(windows, {"salt": f"int(pmod(xxhash64(key), {_N_SALTS}))"})
-        hits = salted.join(with_columns(items, {"salt": f"explode(sequence(0, {_N_SALTS - 1}))"}), ["window", "salt"])
+    is_small = sum(n_windows for _, n_windows in widths) <= SMALL_TABLE_ROWS.of(docs.sparkSession)
 
     by_form = aggregate(
-        _alignments(hits, rules),
+        _alignments(_hits(windows, items, rules, is_small), rules),
         ["key", "item_id", "form", "n_tokens"],
         {"matched": "size(array_distinct(flatten(collect_set(covered))))", "changed": "bool_or(changed)"},
     )
-    enough = by_form.where(f"matched >= least({rules.min_matched}, {rules.min_coverage} * n_tokens)")
+    enough = by_form.where(rules.is_enough)
     best = "max(struct(matched / n_tokens AS coverage, matched AS matched_tokens, changed AS reparameterised))"
     return aggregate(enough, ["key", "item_id"], {"best": best}).select("key", "item_id", "best.*")
 
@@ -147,6 +151,34 @@ def _screened(windows: DataFrame, items: DataFrame) -> DataFrame:
     return windows.join(F.broadcast(words), F.expr(f"word = {_FILTER_WORD} AND ({_FILTER_BITS}) & ~bits = 0"))
 
 
+def _hits(windows: DataFrame, items: DataFrame, rules: MatchRules, is_small: bool) -> DataFrame:
+    """The equal windows of every document and item that can match.
+
+    An item's crowded windows are stock phrases if together they cover too little of it for a match.
+    They are looked up only in the documents that hold one of the item's other windows.
+    """
+    crowded = settle(items.groupBy("window").count().where(F.col("count") > _CROWDED_WINDOW).select("window"))
+    if crowded.isEmpty():
+        return _equal_windows(windows, items, is_small)
+    shared = lookup_join(items, crowded, ["window"], "semi")
+    matched = "size(array_distinct(flatten(collect_list(sequence(at, at + size(template) - 1)))))"
+    too_little = aggregate(shared, ["form", "n_tokens"], {"matched": matched}).where(f"NOT {rules.is_enough}")
+    stock = materialize(shared.join(too_little, "form", "semi"))
+
+    windows = materialize(windows.distinct())
+    telling = _equal_windows(windows, items.join(stock, ["form", "at"], "anti"), is_small)
+    wanted = lookup_join(telling.select("key", "form").distinct(), stock, ["form"])
+    return telling.unionByName(wanted.join(windows, ["key", "window"]))
+
+
+def _equal_windows(windows: DataFrame, items: DataFrame, is_small: bool) -> DataFrame:
+    if is_small:
+        return windows.join(F.broadcast(items), "window")
+    salted = with_columns(windows, {"salt": f"int(pmod(xxhash64(key), {_N_SALTS}))"})
+    copies = with_columns(items, {"salt": f"explode(sequence(0, {_N_SALTS - 1}))"})
+    return salted.join(copies, ["window", "salt"]).drop("salt")
+
+
 def _alignments(hits: DataFrame, rules: MatchRules) -> DataFrame:
     """For each document, item and shift: the item's ``covered`` places, and whether a slot was ``changed``.
 

@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from strayscope.llm import queries
+from strayscope.llm import decontamination, queries
 from strayscope.llm.decontamination import benchmark_matches, drop_contaminated, flag_contamination
 from strayscope.settings import SMALL_TABLE_ROWS
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, with_clashes
@@ -61,6 +61,26 @@ def test_rows_with_null_or_repeated_ids_are_judged_by_their_own_texts(spark, ite
     assert rows_of(kept, "doc_id", "text") == [(1, None), (1, None), (None, "clean")]
 
 
+@pytest.mark.parametrize("small_rows", [3, 10_000])
+def test_a_stock_phrase_counts_towards_a_match_but_pairs_nothing_alone(spark, monkeypatch, set_limit, small_rows):
+    set_limit(SMALL_TABLE_ROWS, small_rows)
+    align, n_hits = decontamination._alignments, []
+    monkeypatch.setattr(decontamination, "_alignments", lambda *given: n_hits.append(given[0].count()) or align(*given))
+    phrase = "which of the following is the best answer to this"
+    questions = [f"{phrase} {prose('öl', 20, seed)}" for seed in range(100)]
+    texts = [questions[3], *(" ".join(questions[5].split()[:length]) for length in (13, 12))]
+    texts += [f"{phrase} {prose('ka', 20, seed)}" for seed in range(100)]
+    flagged = flag_contamination(documents(spark, texts), documents(spark, questions).toDF("item_id", "text"))
+    assert rows_of(flagged.where("contaminated"), "doc_id", "item_id", "coverage") == [(0, 3, 1), (1, 5, 13 / 30)]
+    assert n_hits[0] < 100
+
+
+def test_a_template_that_many_items_share_matches_them_all(spark):
+    variants = [STORY.format("Alice", amount, "kg", "Bob", "kg", "Alice", "Bob", 3) for amount in range(100, 140)]
+    flagged = flag_contamination(documents(spark, [QUESTION]), documents(spark, variants).toDF("item_id", "text"))
+    assert rows_of(flagged, "n_items", "item_id", "reparameterised") == [(40, 0, True)]
+
+
 def test_empty_tables(spark, items):
     docs = documents(spark, [QUESTION])
     assert rows_of(flag_contamination(docs, items.limit(0)), "contaminated") == [(False,)]
