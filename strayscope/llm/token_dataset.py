@@ -52,10 +52,9 @@ def write_token_dataset(
     folder = qualified(spark, folder)
     if glob(spark, _manifest_path(folder)):
         raise FileExistsError(f"{folder} already holds a token dataset")
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    largest_id = max(end_id, *Encoder(definition).tokenizer.get_vocab().values())
-    id_type = np.uint16 if largest_id < 1 << 16 else np.uint32
-    encoder = share(spark, Encoder(definition))
+    encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
+    id_type = np.uint16 if max(end_id, encoder.largest_id) < 1 << 16 else np.uint32
+    shared = share(spark, encoder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
@@ -66,7 +65,7 @@ def write_token_dataset(
             for batch in chain([first], batches):
                 texts = Texts.of(batch["text"])
                 for rows in bounded_runs(texts.offsets, SLICE_BYTES):
-                    writer.add(batch["doc_id"][rows], _ended(encoder.value.encode(texts.run(rows)), end_id))
+                    writer.add(batch["doc_id"][rows], _ended(shared.value.encode(texts.run(rows)), end_id))
         sizes = {"n_docs": [writer.n_docs], "n_tokens": [writer.n_tokens], "n_sequences": [writer.n_sequences]}
         yield pa.record_batch({"part": [part], "file": [name], **sizes})
 

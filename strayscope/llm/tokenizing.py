@@ -69,11 +69,13 @@ class Encoder:
 
     A word-level tokenizer is asked once for each distinct word, and up to about ``memo_words``
     answers are remembered. That is several times faster. Any other tokenizer is given whole texts.
+    The tokenizer is built on first use, so only the processes that encode hold it in memory.
     """
 
     def __init__(self, definition: str, memo_words: int = 750_000) -> None:
         self._definition, self._memo_words = definition, memo_words
-        self.by_word = _encodes_words_alone(json.loads(definition))
+        settings = json.loads(definition)
+        self.by_word, self.largest_id = _encodes_words_alone(settings), _largest_id(settings)
         self._memo = _Memo()
 
     @cached_property
@@ -103,6 +105,13 @@ class Encoder:
         return Ragged(np.array(ids, np.uint32), offsets_of(lengths))
 
 
+def _largest_id(settings: dict) -> int:
+    """A unigram model lists its pieces in the order of their ids. The other models map tokens to ids."""
+    vocabulary = settings["model"]["vocab"]
+    ids = vocabulary.values() if isinstance(vocabulary, dict) else range(len(vocabulary))
+    return max(chain(ids, (token["id"] for token in settings["added_tokens"])))
+
+
 def _encodes_words_alone(settings: dict) -> bool:
     added = [token["content"] for token in settings["added_tokens"]]
     return (

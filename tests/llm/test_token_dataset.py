@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from strayscope.llm import queries
 from strayscope.llm.sequence_files import Layout, SequenceFile
@@ -51,6 +51,14 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(name, texts):
     assert found.lists().to_pylist() == [plain_ids(text, name) for text in texts]
 
 
+def test_the_largest_id_is_known_without_building_the_tokenizer():
+    pieces, extended = (Tokenizer(models.Unigram([("a", -1.0), ("b", -2.0)])) for _ in range(2))
+    extended.add_tokens(["<more>"])
+    for built in (tokenizer(WORD_LEVEL), tokenizer(BYTE_LEVEL), pieces, extended):
+        encoder = Encoder(built.to_str())
+        assert encoder.largest_id == max(built.get_vocab().values()) and "tokenizer" not in vars(encoder)
+
+
 @pytest.mark.parametrize(("end_id", "layout"), [(2, Layout(16, 3)), (70_000, Layout())])
 def test_odd_rows_make_the_round_trip(spark, tmp_path, set_setting, end_id, layout):
     set_setting("spark.sql.adaptive.coalescePartitions.enabled", False)
