@@ -1,11 +1,11 @@
 """Toxicity categories by a classifier chain (Read et al., 2011).
 
-Each category has a linear model over a text's words and word stems, which also sees the
+Each category has a linear model over a text's words and word families, which also sees the
 probabilities of the categories before it. In training those come from models that did not see the
 row, so a later link trusts them only as far as they hold on new text.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -20,7 +20,8 @@ from strayscope.llm.ragged import Ragged
 from strayscope.llm.samples import balanced_sample
 from strayscope.llm.sparse_logistic import LinearModel, fit_linear
 from strayscope.llm.tasks import text_results
-from strayscope.llm.text import Texts, hash_strings
+from strayscope.llm.terms import WordLists, text_terms
+from strayscope.llm.text import Texts
 from strayscope.settings import SEED
 
 # English words that tell which kind of abuse a text holds, once it has been labelled toxic.
@@ -30,7 +31,6 @@ CATEGORY_CUES = {
     "threat": "beat destroy die hurt kill murder shoot stab strangle".split(),
 }
 
-_STEM_LETTERS = (4, 5, 7)
 _N_FOLDS = 4
 
 
@@ -40,21 +40,19 @@ class ClassifierChain:
 
     links: dict[str, LinearModel]
     terms: np.ndarray
+    word_lists: WordLists
 
     def probabilities(self, texts: Texts) -> np.ndarray:
         """One row per category and one column per text."""
-        numbers, hashes = _word_terms(texts)
-        places = np.where(np.isin(hashes, self.terms), np.searchsorted(self.terms, hashes), -1)
-        rows = _term_rows(numbers.where((places >= 0).any(axis=1)[numbers.values]), places)
+        hashed = text_terms(texts, self.word_lists, self.terms)
+        rows = Ragged(np.searchsorted(self.terms, hashed.values), hashed.offsets)
         earlier = np.zeros((0, len(texts)))
         for link in self.links.values():
             earlier = np.vstack([earlier, link.probabilities(rows, len(self.terms), earlier)])
         return earlier
 
 
-def cued_categories(
-    is_toxic: Column, text: str = "text", cues: Mapping[str, Sequence[str]] = CATEGORY_CUES
-) -> dict[str, Column]:
+def cued_categories(is_toxic: Column, text: str = "text", cues: WordLists = CATEGORY_CUES) -> dict[str, Column]:
     """Weak category labels where only an overall verdict is known: toxic, and holding one of the cue words."""
     patterns = {name: r"(?iu)\b(?:" + "|".join(rf"\Q{word}\E" for word in own) + r")\b" for name, own in cues.items()}
     return {name: F.when(is_toxic, text_column(text).rlike(own)).otherwise(is_toxic) for name, own in patterns.items()}
@@ -66,6 +64,7 @@ def fit_classifier_chain(
     *,
     doc_id: str = "doc_id",
     text: str = "text",
+    word_lists: WordLists = CATEGORY_CUES,
     max_rows: int = 12_000,
     max_entries: int = 8_000_000,
     seed: int = SEED,
@@ -76,11 +75,12 @@ def fit_classifier_chain(
     back to their true shares. It takes fewer if their distinct terms add up to over ``max_entries``.
     A null label leaves the row out of that link, and a null id or verdict out of all. A repeated id
     counts once, and equal texts share a fold. A category without examples is never predicted.
+    ``word_lists`` only offer terms to the fit: a list counts as far as the labels bear it out.
     """
     labels = [label.cast("boolean") for label in categories.values()]
     content = F.struct(text_column(text).alias("text"), F.array(*labels).alias("labels"))
     sample = balanced_sample(docs, doc_id, labels[-1], content, max_rows, seed)
-    rows, hashes, table = _fetch_terms(sample, max_entries, seed)
+    rows, hashes, table = _fetch_terms(sample, word_lists, max_entries, seed)
     marks = pc.list_flatten(table["labels"]).cast(pa.int8()).fill_null(-1).to_numpy().reshape(-1, len(labels)).T
     weights = table["stratum_size"].to_numpy() / np.bincount(marks[-1])[marks[-1]]
     weights /= weights.min(initial=np.inf)
@@ -88,7 +88,7 @@ def fit_classifier_chain(
 
     used = np.unique(np.concatenate([hashes[link.terms] for link in links]))
     compact = [replace(link, terms=np.searchsorted(used, hashes[link.terms])) for link in links]
-    return ClassifierChain(dict(zip(categories, compact, strict=True)), used)
+    return ClassifierChain(dict(zip(categories, compact, strict=True)), used, word_lists)
 
 
 def score_toxicity(docs: DataFrame, chain: ClassifierChain, *, text: str = "text") -> DataFrame:
@@ -121,36 +121,14 @@ def fit_links(
     return links
 
 
-def _fetch_terms(sample: DataFrame, max_entries: int, seed: int) -> tuple[Ragged, np.ndarray, pa.Table]:
+def _fetch_terms(
+    sample: DataFrame, word_lists: WordLists, max_entries: int, seed: int
+) -> tuple[Ragged, np.ndarray, pa.Table]:
     """The first rows of the sample that fit: their numbered terms, the terms' hashes, and their other columns."""
-    terms = text_results("text", lambda texts: [_hashed_terms(texts).lists()], "terms array<int>")["terms"]
+    terms = text_results("text", lambda texts: [text_terms(texts, word_lists).lists()], "terms array<int>")["terms"]
     sample = sample.withColumns({"terms": terms, "fold": F.pmod(F.xxhash64("text", F.lit(seed)), _N_FOLDS)})
     sized = sample.selectExpr("* EXCEPT (text)", "sum(size(terms)) OVER (ORDER BY draw) AS n_entries")
     table = sized.where(F.col("n_entries") <= max_entries).toArrow()
     hashed = Ragged.of_lists(table["terms"].combine_chunks())
     encoded = pa.array(hashed.values).dictionary_encode()
     return Ragged(encoded.indices.to_numpy(), hashed.offsets), encoded.dictionary.to_numpy(), table.drop(["terms"])
-
-
-def _word_terms(texts: Texts) -> tuple[Ragged, np.ndarray]:
-    """The texts as numbered words, and for each distinct word the hashes of itself and its stems."""
-    numbers, vocabulary = texts.lower_ascii().letter_words().encoded()
-    words = pc.utf8_lower(vocabulary)
-    hashes = [hash_strings(words)]
-    for n_letters in _STEM_LETTERS:
-        stems = pc.utf8_slice_codeunits(words, 0, n_letters).dictionary_encode()
-        hashes.append(~hash_strings(stems.dictionary)[stems.indices.to_numpy()])
-    return numbers, np.column_stack(hashes).astype(np.int32)
-
-
-def _term_rows(numbers: Ragged, places: np.ndarray) -> Ragged:
-    """Each text's distinct terms, given the term numbers of each word. Negative numbers are left out."""
-    spread = Ragged(places[numbers.values].ravel(), numbers.offsets * places.shape[1])
-    return spread.where(spread.values >= 0).distinct()
-
-
-def _hashed_terms(texts: Texts) -> Ragged:
-    numbers, hashes = _word_terms(texts)
-    distinct, places = np.unique(hashes, return_inverse=True)
-    rows = _term_rows(numbers.distinct(), places)
-    return Ragged(distinct[rows.values], rows.offsets)

@@ -55,6 +55,28 @@ def test_later_links_learn_from_predictions_that_did_not_see_the_row(monkeypatch
     assert first.probabilities(rows, 5, inputs[0])[labels].min() > 0.9 and inputs[-1].max() < 0.1
 
 
+def test_a_listed_word_that_no_labelled_text_holds_counts_like_the_rest_of_its_list(spark):
+    listed = [f"{letter}urgle" for letter in "abcdefghijklmnopqrstu"]
+    toxic = [seed % 5 == 0 for seed in range(300)]
+    texts = [f"{prose('ka', 30, seed)} {listed[seed // 5 % 20] if own else 'plum'}" for seed, own in enumerate(toxic)]
+    word_lists = {"rude": listed, "fruit": ["plum", "pear"]}
+    chain = fit_classifier_chain(documents(spark, texts, toxic=toxic), {"toxic": F.col("toxic")}, word_lists=word_lists)
+    scores = rows_of(score_toxicity(documents(spark, [listed[-1], "plum pear"]), chain), "doc_id", "toxic_score")
+    assert [score >= 0.5 for _, score in scores] == [True, False]
+
+
+def test_a_stem_that_is_harmless_alone_tells_when_it_recurs(spark):
+    def labelled(seeds):
+        toxic = [seed % 4 == 0 for seed in seeds]
+        endings = [prose("öl", 5 if own else 1, seed).split() for seed, own in zip(seeds, toxic, strict=True)]
+        texts = [" grubbin".join([prose("ka", 80, seed), *own]) for seed, own in zip(seeds, endings, strict=True)]
+        return documents(spark, texts, toxic=toxic)
+
+    chain = fit_classifier_chain(labelled(range(200)), {"toxic": F.col("toxic")})
+    scored = to_pandas(score_toxicity(labelled(range(200, 300)), chain))
+    assert (scored.toxic_score >= 0.5).tolist() == scored.toxic.tolist()
+
+
 def test_odd_rows(spark, chain):
     long = prose("ka", 400_000, 0)
     texts = [*ODD_TEXTS, long, f"{long} blorg", "Blorg!", "Blorg!"]
