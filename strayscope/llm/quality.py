@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strayscope.functions.expressions import is_finite, quote
 from strayscope.llm.columns import column
 from strayscope.llm.tasks import sum_arrays, text_results
 from strayscope.llm.text import Texts
@@ -85,8 +86,10 @@ def fit_quality_model(
 
     Repeated rows count again, but within one fold. Of tied shrinkages the first wins. If a class has
     no rows, every document scores the smoothed share of label 1, which is 0.5 with no rows at all.
+    A row teaches nothing unless all its statistics are there and finite.
     """
-    labelled = rows.select(column(statistics).alias("x"), column(label).cast("int").alias("y")).where("y IN (0, 1)")
+    named = column(statistics).alias("x"), column(label).try_cast("double").alias("y")
+    labelled = rows.where(_is_complete(statistics)).select(*named).where("y IN (0, 1)")
     labelled = labelled.withColumn("fold", F.pmod(F.xxhash64("x"), _N_FOLDS))
 
     def add_moments(moments: np.ndarray, batch: pa.RecordBatch) -> None:
@@ -115,17 +118,25 @@ def score_quality(
     """Add ``score``, the probability of label 1, and ``predicted``, which is 1 from ``threshold`` upwards.
 
     Every row, repeated or not, is scored alone. An empty text has statistics, and so a score, like any other.
+    Both results are null unless all of the row's statistics are there and finite.
     """
 
     @F.arrow_udf("double")
     def probability(lists: pa.Array) -> pa.Array:
-        return pa.array(model.probabilities(_matrix(lists)))
+        is_known, scores = lists.is_valid().to_numpy(zero_copy_only=False), np.zeros(len(lists))
+        scores[is_known] = model.probabilities(_matrix(lists))
+        return pa.array(scores, mask=~is_known)
 
-    score = probability(column(statistics))
+    score = probability(F.when(_is_complete(statistics), column(statistics)))
     return rows.withColumns({"score": score, "predicted": (score >= threshold).cast("int")})
 
 
+def _is_complete(statistics: str) -> Column:
+    return F.expr(f"size({quote(statistics)}) = {_N_STATISTICS} AND forall({quote(statistics)}, x -> {is_finite('x')})")
+
+
 def _matrix(lists: pa.Array) -> np.ndarray:
+    """One row for each list that is not null."""
     return lists.flatten().to_numpy().reshape(-1, _N_STATISTICS)
 
 

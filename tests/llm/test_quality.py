@@ -66,6 +66,15 @@ def test_without_both_classes_the_score_is_the_smoothed_share(spark, labels, exp
     assert score_quality(measured(spark, ["OTHER!!"], [None]), model).first().score == pytest.approx(expected)
 
 
+def test_broken_statistics_and_labels_teach_nothing(spark):
+    sound = [1.0] * len(STATISTICS)
+    broken = [None, [], sound[1:], [None, *sound[1:]], [np.nan, *sound[1:]], [np.inf, *sound[1:]]]
+    labels = [1.0, 0.5, np.nan, None, *[0.0] * len(broken)]
+    rows = documents(spark, [None] * len(labels), statistics=[sound] * 4 + broken, quality=labels)
+    found = rows_of(score_quality(rows, fit_quality_model(rows)), "doc_id", "score", "predicted")
+    assert [row[1:] for row in found] == [(pytest.approx(2 / 3), 1)] * 4 + [(None, None)] * len(broken)
+
+
 def test_held_out_documents_get_their_labels(spark, medium_dir):
     result = to_pandas(queries.document_quality(spark, medium_dir))
     assert len(result) == run_sql(medium_dir, "FROM documents").num_rows
