@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strayscope.functions.expressions import aggregate, double, with_columns
+from strayscope.functions.expressions import aggregate, double, is_finite, with_columns
 from strayscope.llm.apportionment import capped_targets, seats_by_shard
 from strayscope.llm.columns import attach, column, row_key, spare_name, text_column
 from strayscope.operators.lookup import spread_groups
@@ -79,10 +79,10 @@ def plan_mix(
 ) -> Mix:
     """Plan a mix of the sources by ``weights (source, weight)``. Sizes are in words.
 
-    Null is a source like any other. A source without a positive weight gets nothing, and one listed
-    twice has its greater weight. Every row is a document, even if it is repeated or its id is null,
-    and one without words is never taken. The plan depends on the seed, but on neither the order nor
-    the partitioning of the rows. Texts are read once and never shuffled.
+    Null is a source like any other. A source without a positive, finite weight gets nothing, and one
+    with two has the greater. Every row is a document, even if it is repeated or its id is null, and
+    one without words is never taken. The plan depends on the seed, but on neither the order nor the
+    partitioning of the rows. Texts are read once and never shuffled.
     """
     key = row_key(doc_id, text, source)
     sized = materialize(
@@ -125,7 +125,8 @@ def _party(source: str) -> Column:
 def _sources(sized: DataFrame, weights: DataFrame, rules: MixRules) -> DataFrame:
     """Each source's size, target and blocks. Its ``votes`` are its target in blocks."""
     sizes = aggregate(sized, ["party"], {"source_size": "sum(size)", "cap": f"sum(size) * {rules.max_epochs}"})
-    wanted = aggregate(weights.select(_party("source"), "weight"), ["party"], {"weight": "max(weight)"})
+    finite = weights.select(_party("source"), F.col("weight").cast("double")).where(is_finite("weight"))
+    wanted = aggregate(finite, ["party"], {"weight": "max(weight)"})
     total = f"sum(source_size) OVER () * {double(rules.total_share)}"
     targets = capped_targets(sizes.join(wanted, "party", "left"), total)
     fine_enough = f"floor(round(avg(target) OVER (), 3) / {rules.blocks_per_source})"

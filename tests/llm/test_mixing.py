@@ -93,6 +93,14 @@ def test_selected_documents_are_whole_and_repeated(spark):
     assert {source for source, _ in counts} == {"down"} and list(counts.values()) == [1] * 6
 
 
+def test_only_positive_finite_weights_count(spark):
+    weights = [("a", 3.0), ("a", float("nan")), ("b", 2.0), ("c", float("inf")), ("d", None), ("e", -1.0)]
+    docs = documents(spark, ["w " * 10] * 5, source=list("abcde"))
+    mix = plan_mix(docs, spark.createDataFrame(weights, "source string, weight double"))
+    found = rows_of(mix.documents, "source", "target", "taken")
+    assert found == [("a", 30, 30), ("b", 20, 20), ("c", 0, 0), ("d", 0, 0), ("e", 0, 0)]
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_a_corpus_without_words(spark, texts):
     docs = documents(spark, texts, source=pa.array(["a"] * len(texts), pa.string()))
