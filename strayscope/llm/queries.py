@@ -104,9 +104,13 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's host and path, the longest of ``URL_RULES`` that fits, and its verdict: allow if none does."""
+    """Each page's host and path, the longest of ``URL_RULES`` that fits, and its verdict: allow if none does.
+
+    Hosts are reported and matched with any user name or port that the address gives them.
+    """
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
-    return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, rules, bare_hosts=False).drop("url")
 
 
 PAGE_VERDICTS_SQL = f"""

@@ -22,6 +22,7 @@ from strayscope.sources.workspace import materialize
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+_AROUND_HOST = r"(?s)^.*@|\.?(?::[0-9]*)?\z"
 _PATH_STEP = re.compile("/|[^/]+")
 
 # A matching rule. Its fields are in the order of precedence, so the greater of two matches wins.
@@ -61,7 +62,13 @@ class RuleTrie:
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, *, url: str = "url", default: str = ALLOW, trie_bytes: int = 8 << 20
+    pages: DataFrame,
+    rules: DataFrame,
+    *,
+    url: str = "url",
+    default: str = ALLOW,
+    bare_hosts: bool = True,
+    trie_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Add each URL's ``host`` and ``path``, the winning ``rule`` and the ``verdict``.
 
@@ -71,6 +78,9 @@ def judge_urls(
     path. Where no rule fits, the rule is null and the verdict is ``default``. Every row, repeated or
     not, is judged alone, and nothing is shuffled.
 
+    With ``bare_hosts`` a host loses its user name, port and final dot, any of which would hide it
+    from its rules.
+
     A broadcast trie holds about ``trie_bytes`` of rule text at most. A longer list is applied in
     several passes, with the same result.
     """
@@ -84,6 +94,7 @@ def judge_urls(
         raise ValueError(f"{n_unsound} rules lack a host, a path that starts with a slash, or a verdict")
 
     host, path = (F.regexp_extract(text_column(url), _HOST_AND_PATH, part) for part in (1, 2))
+    host = F.regexp_replace(host, _AROUND_HOST, "") if bare_hosts else host
     best = spare_name(pages, "_match")
     judged = pages.withColumns({"host": _lower_ascii(host), "path": path, best: F.lit(None)})
     n_passes = ceil((n_bytes or 1) / trie_bytes)

@@ -48,6 +48,15 @@ def test_precedence_holds_in_one_pass_and_in_several(spark, trie_bytes):
     assert judged.columns == pages.columns
 
 
+def test_a_user_a_port_or_a_final_dot_does_not_hide_a_host(spark):
+    # Addresses and user names made up for the test.
+    hidden = ["http://a.com:8080/x", "http://A.com./", "http://me:p@ss@a.com", "http://b.com@a.com.:/"]
+    others = {"http://a.com@b.com/": "b.com", "http://[::1]:80/": "[::1]", "http://[::1]/": "[::1]", None: ""}
+    judged = judge_urls(documents(spark, [*hidden, *others]), rule_table(spark, ("a.com", None, "block")), url="text")
+    expected = [("a.com", "block")] * len(hidden) + [(host, "allow") for host in others.values()]
+    assert [row[1:] for row in rows_of(judged, "doc_id", "host", "verdict")] == expected
+
+
 def test_empty_tables(spark):
     pages = documents(spark, ["http://a.com/"])
     assert rows_of(judge_urls(pages, rule_table(spark), url="text"), "rule", "verdict") == [(None, "allow")]
