@@ -2,7 +2,7 @@
 
 A family is a stem or a word list. It lets rare words share their evidence, so a form that no
 labelled text holds still counts. One word of a family may be chance; a family that *recurs* is a
-term of its own.
+term of its own. Recurrence is local, so a passage keeps all its terms whatever text surrounds it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,9 +18,8 @@ WordLists = Mapping[str, Sequence[str]]
 
 _STEM_LETTERS = (4, 5, 7)
 
-# A family recurs in a text if this many different words of it make up this share of all words.
-_RECURRING_FORMS = 2
-_RECURRING_SHARE = 0.005
+# A family recurs in a text if any stretch of this many words holds two different words of it.
+_STRETCH_WORDS = 200
 
 _NO_TERM = 0
 _RECURRING_MARK = 0x5555_5555
@@ -36,9 +35,13 @@ def text_terms(texts: Texts, word_lists: WordLists, among: np.ndarray | None = N
     if among is not None:
         wanted &= np.isin(hashes, np.concatenate([among, among ^ _RECURRING_MARK]))
 
-    keys, n_forms, n_uses = _count_terms(numbers.where(wanted.any(axis=1)[numbers.values]), hashes, wanted)
-    recurs = (n_forms >= _RECURRING_FORMS) & (n_uses >= _RECURRING_SHARE * numbers.lengths[keys >> 32])
-    keys = np.insert(keys, np.flatnonzero(recurs), keys[recurs] ^ _RECURRING_MARK)
+    places = np.flatnonzero(wanted.any(axis=1)[numbers.values])
+    owners, forms = numbers.owners[places], numbers.values[places]
+    found = []
+    for own, is_wanted in zip(hashes.view(np.uint32).T, wanted.T, strict=True):
+        at = np.flatnonzero(is_wanted[forms])
+        found += _with_recurrences(owners[at] << 32 | own[forms[at]], forms[at], places[at])
+    keys = _without_repeats(np.sort(np.concatenate(found)))
     terms = Ragged(keys.astype(np.int32), offsets_of(np.bincount(keys >> 32, minlength=len(texts))))
     return terms if among is None else terms.where(np.isin(terms.values, among))
 
@@ -57,12 +60,17 @@ def _word_terms(words: pa.Array, word_lists: WordLists) -> np.ndarray:
     return np.column_stack([column.astype(np.int32) for column in hashes])
 
 
-def _count_terms(numbers: Ragged, hashes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rising keys of a text's number and a term's hash, with the different words and all the words that have it."""
-    ordered = numbers.sorted()
-    is_new = ordered.changes()
-    forms, uses = ordered.where(is_new), np.diff(np.flatnonzero(is_new), append=len(is_new))
-    at, kind = np.nonzero(wanted[forms.values])
-    pairs = forms.owners[at] << 32 | hashes[forms.values[at], kind].view(np.uint32)
-    keys, groups, n_forms = np.unique(pairs, return_inverse=True, return_counts=True)
-    return keys, n_forms, np.bincount(groups, uses[at], len(keys))
+def _with_recurrences(keys: np.ndarray, forms: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
+    """The distinct keys, each a text's number and a term's hash, and the marked keys of those that recur.
+
+    There is one key for each use of a word, in the order of the words' ``places``. A stretch with two
+    different words of a family also has two that are neighbours among the family's uses.
+    """
+    order = np.argsort(keys, kind="stable")
+    keys, forms, places = keys[order], forms[order], places[order]
+    recurs = (np.diff(keys) == 0) & (np.diff(forms) != 0) & (np.diff(places) < _STRETCH_WORDS)
+    return [_without_repeats(keys), _without_repeats(keys[1:][recurs]) ^ _RECURRING_MARK]
+
+
+def _without_repeats(keys: np.ndarray) -> np.ndarray:
+    return keys[np.diff(keys, prepend=-1) != 0]

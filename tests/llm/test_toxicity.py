@@ -76,6 +76,11 @@ def test_a_stem_that_is_harmless_alone_tells_when_it_recurs(spark):
     scored = to_pandas(score_toxicity(labelled(range(200, 300)), chain))
     assert (scored.toxic_score >= 0.5).tolist() == scored.toxic.tolist()
 
+    clean = F.lit(prose("ka", 20_000, 0))
+    buried = labelled(range(200, 208)).withColumn("text", F.concat_ws(" ", clean, "text", clean))
+    scored = to_pandas(score_toxicity(buried, chain))
+    assert (scored.toxic_score >= 0.5).tolist() == scored.toxic.tolist()
+
 
 def test_odd_rows(spark, chain):
     long = prose("ka", 400_000, 0)
