@@ -8,14 +8,15 @@ Everything is built-in SQL. Only windows that pass a Bloom filter of the benchma
 and a stock phrase does not pair every document that uses it with every item that does.
 """
 
-from dataclasses import dataclass
+import sys
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strayscope.functions.expressions import aggregate, with_columns
 from strayscope.llm.columns import attach_exceptions, row_key, spare_name, text_column
-from strayscope.llm.templates import NAME, canonicalise, is_slot
+from strayscope.llm.templates import NAME, canonicalise, is_slot, spell_out
 from strayscope.operators.lookup import lookup_join, settle
 from strayscope.settings import SMALL_TABLE_ROWS
 from strayscope.sources.workspace import materialize
@@ -34,9 +35,12 @@ class MatchRules:
     """When a document counts as holding an item. Sizes are in tokens.
 
     A window with fewer than ``min_literals`` ordinary words says little as a template, so it matches
-    only with its values unchanged. So does an item shorter than a ``window``, and one shorter than
-    ``min_item`` never matches. An alignment below ``min_consistency`` counts only where it is
-    verbatim. What counts must cover ``min_matched`` tokens of the item, or ``min_coverage`` of it.
+    only with its values unchanged. So does an item shorter than a ``window``. An alignment below
+    ``min_consistency`` counts only where it is verbatim. What counts must cover ``min_matched``
+    tokens of the item, or ``min_coverage`` of it.
+
+    An item of fewer than ``min_item`` words never matches. Here each word of a name counts, and
+    each letter of a script without spaces.
     """
 
     window: int = 8
@@ -66,15 +70,16 @@ def benchmark_matches(
     ``matched_tokens`` and their share as ``coverage``, and whether it was ``reparameterised``.
     Repeated rows of either table count once, and items with one text take their smallest id.
     """
-    items = materialize(_item_windows(benchmark, rules))
-    widths = items.groupBy(F.size("template")).count().collect()
-    texts = canonicalise(docs.select(row_key(doc_id, text).alias("key"), text_column(text).alias("text")))
-    windows = _screened(_windows(texts, [width for width, _ in widths], rules), items)
-    windows = windows.selectExpr("key", "window", "at AS doc_at", "slice(fillers, at, width) AS doc_fillers")
-    is_small = sum(n_windows for _, n_windows in widths) <= SMALL_TABLE_ROWS.of(docs.sparkSession)
+    texts = docs.select(row_key(doc_id, text).alias("key"), text_column(text).alias("text"))
+    forms = _item_forms(benchmark)
+    alignments = _search(canonicalise(texts), canonicalise(forms), rules)
+    if not (terse := _terse_items(forms, rules)).isEmpty():
+        exact = replace(rules, window=rules.min_item, min_literals=0, min_matched=sys.maxsize, min_coverage=1)
+        copies = _search(spell_out(texts), terse, exact).where("size(covered) = n_tokens")
+        alignments = alignments.unionByName(copies)
 
     by_form = aggregate(
-        _alignments(_hits(windows, items, rules, is_small), rules),
+        alignments,
         ["key", "item_id", "form", "n_tokens"],
         {"matched": "size(array_distinct(flatten(collect_set(covered))))", "changed": "bool_or(changed)"},
     )
@@ -121,12 +126,38 @@ def drop_contaminated(
     return marked.where(F.col(leaks).isNull()).drop(leaks)
 
 
-def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
-    """Every window of every item, in two forms: as written, and in lower case for copies that lost their capitals."""
+def _item_forms(benchmark: DataFrame) -> DataFrame:
+    """Every item in two forms: as written, and in lower case for copies that lost their capitals."""
     written = text_column("text")
     forms = benchmark.select("item_id", F.explode(F.array(written, F.lower(written))).alias("text"))
-    distinct = aggregate(forms, ["text"], {"item_id": "min(item_id)"}).withColumn("form", F.xxhash64("text"))
-    sized = canonicalise(distinct).withColumn("n_tokens", F.size("template"))
+    return aggregate(forms, ["text"], {"item_id": "min(item_id)"}).withColumn("form", F.xxhash64("text"))
+
+
+def _terse_items(forms: DataFrame, rules: MatchRules) -> DataFrame:
+    """Spelled out, the items whose names or unspaced clauses leave too few tokens to find every copy by.
+
+    In a copy the first and the last token may run into the text around them, which spoils their windows.
+    """
+    sized = canonicalise(forms.withColumn("written", F.col("text")))
+    inner = with_columns(sized, {"n_tokens": "size(template)", "matched": "size(template) - 2"})
+    few = inner.where(f"matched < {max(rules.window, rules.min_item)} OR NOT {rules.is_enough}")
+    spelled = spell_out(few.selectExpr("item_id", "form", "n_tokens", "written AS text"))
+    return spelled.where(f"size(template) >= greatest(n_tokens + 1, {rules.min_item})")
+
+
+def _search(texts: DataFrame, forms: DataFrame, rules: MatchRules) -> DataFrame:
+    """The alignments of tokenised documents with tokenised items."""
+    items = materialize(_item_windows(forms, rules))
+    widths = items.groupBy(F.size("template")).count().collect()
+    windows = _screened(_windows(texts, [width for width, _ in widths], rules), items)
+    windows = windows.selectExpr("key", "window", "at AS doc_at", "slice(fillers, at, width) AS doc_fillers")
+    is_small = sum(n_windows for _, n_windows in widths) <= SMALL_TABLE_ROWS.of(texts.sparkSession)
+    return _alignments(_hits(windows, items, rules, is_small), rules)
+
+
+def _item_windows(forms: DataFrame, rules: MatchRules) -> DataFrame:
+    """Every window of every item."""
+    sized = forms.withColumn("n_tokens", F.size("template"))
     windows = _windows(sized, [f"greatest(least(n_tokens, {rules.window}), {rules.min_item})"], rules)
     cut = {name: f"slice({name}, at, width)" for name in ("template", "fillers")}
     return with_columns(windows, cut).select("window", "item_id", "form", "n_tokens", "at", "template", "fillers")

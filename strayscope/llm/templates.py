@@ -34,23 +34,36 @@ Were What When Where Which While Who Why With You
 """.split()
 
 _LETTER = r"[\p{L}\p{M}]"
+_NUMERAL = r"[0-9]++(?:[.,/][0-9]++){0,8}"
+_SIGN = r"[$€£¥%°]"
 _NAME_START = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?:{'|'.join(OPENERS)})(?!{_LETTER}))"
 _TOKEN = "|".join(
     [
         rf"[a-z]++{_LETTER}*+",
-        r"[0-9]++(?:[.,/][0-9]++){0,8}",
+        _NUMERAL,
         rf"{_NAME_START}{_LETTER}++(?: {_NAME_START}{_LETTER}++){{0,3}}",
         rf"{_LETTER}++",
-        r"[$€£¥%°]",
+        _SIGN,
     ]
 )
 
+# In scripts that put no spaces between words, each letter stands for a word.
+_UNSPACED = "".join(rf"\p{{Is{script}}}" for script in "Han Hiragana Katakana Thai Lao Khmer Myanmar".split())
+_WORD = rf"[{_LETTER}&&[^{_UNSPACED}]]++|{_LETTER}\p{{M}}*+|{_NUMERAL}|{_SIGN}"
+
 
 def is_slot(element: str) -> str:
     """SQL that tells whether an element of a template is a placeholder."""
     return f"({element} IN ({NUMBER}, {NAME}, {UNIT}))"
 
 
+def spell_out(texts: DataFrame) -> DataFrame:
+    """``canonicalise`` without placeholders: each word of a name, and each letter of an unspaced script, is a token."""
+    words = F.regexp_extract_all("text", F.lit(_WORD), 0)
+    hashed = texts.withColumn("fillers", F.transform(words, lambda word: F.xxhash64(F.lower(word))))
+    return hashed.withColumn("template", F.col("fillers")).drop("text")
+
+
 def canonicalise(texts: DataFrame) -> DataFrame:
     """Replace the column ``text`` by two arrays with one element per token.
 

@@ -81,6 +81,17 @@ def test_a_template_that_many_items_share_matches_them_all(spark):
     assert rows_of(flagged, "n_items", "item_id", "reparameterised") == [(40, 0, True)]
 
 
+def test_copies_of_items_with_long_names_or_without_spaces_are_found(spark):
+    # Questions made up for the test.
+    named, unspaced = "Who was Martin Luther King Jr?", "秘鲁的首都是哪座城市？"
+    items = documents(spark, [named, unspaced, "New York City", "首都"]).toDF("item_id", "text")
+    copies = [f"A quiz. {named} A minister.", unspaced, f"请问{unspaced}利马。"]
+    others = ["Who was Martin Luther King Sr?", "智利的首都是哪座城市？", "New York City", *ODD_TEXTS]
+    flagged = flag_contamination(documents(spark, copies + others), items).where("contaminated")
+    found = rows_of(flagged, "doc_id", "item_id", "coverage", "reparameterised")
+    assert found == [(0, 0, 1, False), (1, 1, 1, False), (2, 1, 1, False)]
+
+
 def test_empty_tables(spark, items):
     docs = documents(spark, [QUESTION])
     assert rows_of(flag_contamination(docs, items.limit(0)), "contaminated") == [(False,)]
