@@ -34,10 +34,10 @@ _CROWDED_WINDOW = 32
 class MatchRules:
     """When a document counts as holding an item. Sizes are in tokens.
 
-    A window with fewer than ``min_literals`` ordinary words says little as a template, so it matches
-    only with its values unchanged. So does an item shorter than a ``window``. An alignment below
-    ``min_consistency`` counts only where it is verbatim. What counts must cover ``min_matched``
-    tokens of the item, or ``min_coverage`` of it.
+    An alignment with fewer than ``min_literals`` ordinary words says little as a template, so it
+    counts only where it is verbatim. So does one below ``min_consistency``. An item shorter than a
+    ``window`` may change its numbers and units, but not its names, which are its subject. What
+    counts must cover ``min_matched`` tokens of the item, or ``min_coverage`` of it.
 
     An item of fewer than ``min_item`` words never matches. Here each word of a name counts, and
     each letter of a script without spaces.
@@ -156,23 +156,36 @@ def _search(texts: DataFrame, forms: DataFrame, rules: MatchRules) -> DataFrame:
 
 
 def _item_windows(forms: DataFrame, rules: MatchRules) -> DataFrame:
-    """Every window of every item."""
-    sized = forms.withColumn("n_tokens", F.size("template"))
+    """Every window of every item. A ``bare`` one is the template of a stretch of nothing but slots."""
+    n_words = f"size(filter(template, element -> NOT {is_slot('element')}))"
+    sized = with_columns(forms, {"n_tokens": "size(template)", "n_words": n_words})
     windows = _windows(sized, [f"greatest(least(n_tokens, {rules.window}), {rules.min_item})"], rules)
-    cut = {name: f"slice({name}, at, width)" for name in ("template", "fillers")}
-    return with_columns(windows, cut).select("window", "item_id", "form", "n_tokens", "at", "template", "fillers")
+    cut = with_columns(windows, {name: f"slice({name}, at, width)" for name in ("template", "fillers")})
+    usable = cut.where(f"n_words >= {rules.min_literals} OR window = xxhash64(fillers)")
+    bare = f"n_literals < least(1, {rules.min_literals}) AND window != xxhash64(fillers) AS bare"
+    return usable.selectExpr("window", "item_id", "form", "n_tokens", "at", "template", "fillers", bare)
 
 
 def _windows(texts: DataFrame, widths: list[int | str], rules: MatchRules) -> DataFrame:
-    """One row per window, with its ``width``, its place ``at`` and its hash ``window``."""
+    """One row per hash of a window, with its ``width``, its place ``at`` and the hash as ``window``.
+
+    A window that is short or dense with slots is hashed by its values as well as by its template.
+    """
     shape, values = "slice(template, at, width)", "slice(fillers, at, width)"
-    n_literals = "size(array_remove(slice(slotted, at, width), true))"
-    is_telling = f"width >= {rules.window} AND {n_literals} >= {rules.min_literals}"
+    is_full, is_wordy = f"width >= {rules.window}", f"n_literals >= {rules.min_literals}"
+    hashes = f"""CASE
+        WHEN {is_full} AND {is_wordy} THEN array(xxhash64({shape}))
+        WHEN {is_full} THEN array(xxhash64({values}), xxhash64({shape}))
+        WHEN {is_wordy} THEN array_distinct(array(xxhash64({values}), xxhash64(slice(named, at, width))))
+        ELSE array(xxhash64({values})) END"""
+    named = f"IF({is_full}, NULL, zip_with(template, fillers, (kind, filler) -> IF(kind = {NAME}, filler, kind)))"
     return (
         texts.selectExpr("*", f"transform(template, element -> {is_slot('element')}) AS slotted")
         .selectExpr("*", f"explode(array({', '.join(map(str, widths or [rules.window]))})) AS width")
+        .selectExpr("*", f"{named} AS named")
         .selectExpr("*", "explode(IF(size(template) >= width, sequence(1, size(template) - width + 1), NULL)) AS at")
-        .selectExpr("*", f"IF({is_telling}, xxhash64({shape}), xxhash64({values})) AS window")
+        .selectExpr("*", "size(array_remove(slice(slotted, at, width), true)) AS n_literals")
+        .selectExpr("*", f"explode({hashes}) AS window")
     )
 
 
@@ -185,19 +198,21 @@ def _screened(windows: DataFrame, items: DataFrame) -> DataFrame:
 def _hits(windows: DataFrame, items: DataFrame, rules: MatchRules, is_small: bool) -> DataFrame:
     """The equal windows of every document and item that can match.
 
-    An item's crowded windows are stock phrases if together they cover too little of it for a match.
-    They are looked up only in the documents that hold one of the item's other windows.
+    An item's bare windows are stock phrases. So are its crowded ones, if all of these together cover
+    too little of it for a match. Stock phrases are looked up only in the documents that hold one of
+    the item's other windows.
     """
-    crowded = settle(items.groupBy("window").count().where(F.col("count") > _CROWDED_WINDOW).select("window"))
-    if crowded.isEmpty():
+    uses = aggregate(items, ["window"], {"n_uses": "count(*)", "bare": "bool_or(bare)"})
+    common = settle(uses.where(f"bare OR n_uses > {_CROWDED_WINDOW}").select("window"))
+    if common.isEmpty():
         return _equal_windows(windows, items, is_small)
-    shared = lookup_join(items, crowded, ["window"], "semi")
+    shared = lookup_join(items, common, ["window"], "semi")
     matched = "size(array_distinct(flatten(collect_list(sequence(at, at + size(template) - 1)))))"
     too_little = aggregate(shared, ["form", "n_tokens"], {"matched": matched}).where(f"NOT {rules.is_enough}")
-    stock = materialize(shared.join(too_little, "form", "semi"))
+    stock = materialize(shared.where("NOT bare").join(too_little, "form", "semi").unionByName(items.where("bare")))
 
     windows = materialize(windows.distinct())
-    telling = _equal_windows(windows, items.join(stock, ["form", "at"], "anti"), is_small)
+    telling = _equal_windows(windows, items.join(stock, ["form", "at", "window"], "anti"), is_small)
     wanted = lookup_join(telling.select("key", "form").distinct(), stock, ["form"])
     return telling.unionByName(wanted.join(windows, ["key", "window"]))
 
@@ -236,7 +251,8 @@ def _alignments(hits: DataFrame, rules: MatchRules) -> DataFrame:
             "merged": f"size({names}) - size(array_distinct({names}))",
         },
     )
-    is_consistent = f"kept >= {rules.min_consistency} * (kept + split + merged)"
+    is_telling = f"size(tokens) - size(slots) >= {rules.min_literals}"
+    is_consistent = f"{is_telling} AND kept >= {rules.min_consistency} * (kept + split + merged)"
     # A name at either end of an item may only have run into the capitalised words around it.
     is_changed = f"slot.original != slot.found AND NOT (slot.kind = {NAME} AND slot.place IN (1, n_tokens))"
     verdict = {

@@ -92,6 +92,20 @@ def test_copies_of_items_with_long_names_or_without_spaces_are_found(spark):
     assert found == [(0, 0, 1, False), (1, 1, 1, False), (2, 1, 1, False)]
 
 
+def test_variants_of_short_items_and_of_items_dense_with_numbers_are_found(spark):
+    # Questions made up for the test.
+    loads = "Alice has {} kg and Bob has {} kg. What is {} kg plus {} kg?".format
+    mean = ("What is the mean of" + " {}," * 10).format
+    mixed = "Add {} kg, {} kg and {} kg, {} kg to {} kg, {} kg or {} kg".lower().format
+    root = "What is the square root of {}?".format
+    items = documents(spark, [loads(12, 30, 12, 30), mean(*range(10)), mixed(*range(7)), root(144)])
+    variants = [loads(5, 7, 5, 7), mean(*range(20, 30)), mixed(*range(20, 27)), root(169)]
+    others = [loads(5, 7, 8, 9), " ".join(map(str, range(20, 99))), "a list of" + " 77," * 10, root("evil")]
+    flagged = flag_contamination(documents(spark, variants + others), items.toDF("item_id", "text"))
+    found = rows_of(flagged.where("contaminated"), "doc_id", "item_id", "coverage", "reparameterised")
+    assert found == [(at, at, 1, True) for at in range(4)]
+
+
 def test_empty_tables(spark, items):
     docs = documents(spark, [QUESTION])
     assert rows_of(flag_contamination(docs, items.limit(0)), "contaminated") == [(False,)]
