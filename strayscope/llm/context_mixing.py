@@ -9,6 +9,7 @@ The model sees a text as its words, with A to Z in lower case, joined by single
 by an end mark.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil, log
 
@@ -18,10 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strayscope.llm.bit_mixers import Network, huffman_steps
+from strayscope.llm.context_index import NODE_BITS, ContextIndex
 from strayscope.llm.ragged import Ragged, offsets_of, ranges
-from strayscope.llm.tasks import gather_from_texts, share, sum_arrays, text_results
-from strayscope.llm.text import Texts, byte_windows, hash_slots
+from strayscope.llm.tasks import gather_from_texts, share, text_results
+from strayscope.llm.text import Texts, byte_windows
 from strayscope.operators.lookup import spread_groups
+from strayscope.session import task_count
 from strayscope.sources.workspace import materialize
 
 # A gram is a byte with the bytes before it, packed into one number with the earliest byte lowest.
@@ -49,9 +52,10 @@ _PRIOR_DECISIONS = 1000
 
 @dataclass(frozen=True)
 class Predictors:
-    """The byte code, and a hash table of how often each decision fell to 0 and to 1 in each context."""
+    """The byte code, and how often each decision fell to 0 and to 1 in each context, by its number in ``index``."""
 
     code: Ragged
+    index: ContextIndex
     counts: np.ndarray
 
     def read(self, grams: np.ndarray, leave_one_out: bool = False) -> tuple[Ragged, np.ndarray, list[np.ndarray]]:
@@ -62,9 +66,9 @@ class Predictors:
         """
         steps = self.code.take(_last_bytes(grams))
         bits = (steps.values & 1).astype(np.float32)
-        logits, evidence = [], []
-        for slots in _slots(grams, steps, len(self.counts)):
-            zeros, ones = self.counts.take(slots, axis=0).T
+        nodes, logits, evidence = Ragged(steps.values >> 1, steps.offsets), [], []
+        for keys in _context_keys(grams):
+            zeros, ones = self.counts.take(self.index.find(keys, nodes), axis=0).T
             if leave_one_out:
                 zeros, ones = zeros - (1 - bits), ones - bits
             logits.append(np.log((ones + _COUNT_PRIOR) / (zeros + _COUNT_PRIOR)))
@@ -102,10 +106,11 @@ def fit_context_mixing(
 ) -> ContextMixingModel:
     """Learn from every byte of every text. Repeated rows count again, and no rows give an untrained model.
 
-    One scan counts the distinct grams. They fill the predictors' table of ``2 ** table_bits`` slots,
-    which bounds the model at 8 bytes a slot. Then shards of about ``shard_grams`` grams each train
-    the mixers online, and their weights are averaged (Zinkevich et al., 2010). Neither the order
-    nor the partitioning of the rows changes the model.
+    One scan counts the distinct grams. They give every decision in every context its own counts, so
+    the model grows with the distinct contexts, and so does their table of at least ``2 ** table_bits``
+    slots. Then shards of about ``shard_grams`` grams each train the mixers online, and their weights
+    are averaged (Zinkevich et al., 2010). Neither the order nor the partitioning of the rows changes
+    the model.
     """
 
     def count(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -116,15 +121,7 @@ def fit_context_mixing(
     by_byte = grams.groupBy(F.shiftright("gram", _CONTEXT_BITS)).agg(F.sum("n"), F.count("*")).collect()
     byte_counts = {byte: n for byte, n, _ in by_byte}
     code = huffman_steps([byte_counts.get(byte, 0) for byte in range(256)])
-
-    def tally(counts: np.ndarray, batch: pa.RecordBatch) -> None:
-        own = batch["gram"].to_numpy().view(np.uint64)
-        steps = code.take(_last_bytes(own))
-        amounts = batch["n"].to_numpy().astype(np.float64).repeat(steps.lengths)
-        for slots in _slots(own, steps, len(counts)):
-            np.add.at(counts.reshape(-1), 2 * slots + (steps.values & 1), amounts)
-
-    predictors = Predictors(code, sum_arrays(grams, tally, (1 << table_bits, 2)).astype(np.float32))
+    predictors = _count_decisions(grams, code, table_bits)
     n_shards = ceil(sum(n_grams for _, _, n_grams in by_byte) / shard_grams)
     return ContextMixingModel(predictors, _train_mixers(grams, predictors, n_shards))
 
@@ -166,11 +163,32 @@ def _contexts(grams: np.ndarray, n_bytes: int) -> np.ndarray:
     return (grams & np.uint64(_CONTEXT_MASK)) >> np.uint64(_CONTEXT_BITS - 8 * n_bytes)
 
 
-def _slots(grams: np.ndarray, steps: Ragged, n_slots: int) -> list[np.ndarray]:
-    """Each predictor's slot for each decision. The decisions of one context are neighbours, and so share the cache."""
-    n_bits, nodes, lengths = n_slots.bit_length() - 1, steps.values >> 1, steps.lengths
-    homes = [hash_slots(_contexts(grams, order), order, n_bits) for order in range(_N_PREDICTORS)]
-    return [(home.repeat(lengths) + nodes) & (n_slots - 1) for home in homes]
+def _context_keys(grams: np.ndarray) -> list[np.ndarray]:
+    """Each predictor's context of each gram. A set bit above its bytes tells the lengths apart."""
+    return [_contexts(grams, order) | np.uint64(1 << 8 * order) for order in range(_N_PREDICTORS)]
+
+
+def _count_decisions(grams: DataFrame, code: Ragged, table_bits: int) -> Predictors:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = batch["gram"].to_numpy().view(np.uint64)
+            steps = code.take(_last_bytes(own))
+            amounts = batch["n"].to_numpy().repeat(steps.lengths)
+            for keys in _context_keys(own):
+                decisions = keys.view(np.int64).repeat(steps.lengths) << NODE_BITS | steps.values >> 1
+                cells, numbers = np.unique(decisions, return_inverse=True)
+                sums = np.bincount(2 * numbers + (steps.values & 1), amounts, 2 * len(cells))
+                yield pa.record_batch({"cell": cells, "zeros": sums[::2], "ones": sums[1::2]})
+
+    # In this order the grams of one context, of any length, are neighbours, so a batch sums most cells in full.
+    context = F.col("gram").bitwiseAND(_CONTEXT_MASK)
+    ordered = grams.repartitionByRange(task_count(grams.sparkSession), context).sortWithinPartitions(context)
+    partial = ordered.mapInArrow(tally, "cell long, zeros double, ones double")
+    totals = [F.sum(side).cast("float").alias(side) for side in ("zeros", "ones")]
+    table = partial.groupBy("cell").agg(*totals).toArrow().sort_by("cell")
+    counts = np.zeros((len(table) + 1, 2), np.float32)
+    counts[1:, 0], counts[1:, 1] = table["zeros"].to_numpy(), table["ones"].to_numpy()
+    return Predictors(code, ContextIndex.of(table["cell"].to_numpy(), table_bits), counts)
 
 
 def _train_mixers(grams: DataFrame, predictors: Predictors, n_shards: int) -> Network:

@@ -93,6 +93,19 @@ def test_partitioning_does_not_change_the_model(spark, model):
     np.testing.assert_array_equal(again.network.parameters, model.network.parameters)
 
 
+def test_contexts_keep_their_own_counts_when_they_outnumber_the_first_slots(spark):
+    def decisions(grams):
+        for gram, steps in zip(grams.tolist(), predictors.code.take(grams >> 32).lists().to_pylist(), strict=True):
+            for step in steps:
+                yield from ((gram.to_bytes(5, "little")[4 - order : 4], step) for order in range(5))
+
+    predictors = fit_context_mixing(documents(spark, TRAINING), table_bits=4).predictors
+    counts = Counter(decisions(text_grams(as_texts(*TRAINING)).values))
+    grams = text_grams(as_texts(prose("ka", 300, 999), prose("öl", 300, 999), *ODD_TEXTS[:-1])).values
+    odds = [(counts[key, step | 1] + 0.2) / (counts[key, step & ~1] + 0.2) for key, step in decisions(grams)]
+    np.testing.assert_allclose(predictors.read(grams)[1].T.ravel(), np.log(odds), atol=1e-5)
+
+
 def test_odd_rows_are_scored_by_a_trained_and_an_untrained_model(spark, model):
     docs = with_clashes(documents(spark, [*ODD_TEXTS, "x", "ka " * 1_500_000], [*range(8), None, None]))
     for own in (model, fit_context_mixing(docs.limit(0), table_bits=10)):
