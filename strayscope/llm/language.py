@@ -125,23 +125,19 @@ def fit_language_model(
     text: str = "text",
     lang: str = "lang",
     max_rows: int = 4_000,
-    excerpt_chars: int = 1_000,
     seed: int = SEED,
 ) -> LanguageModel:
     """Learn the languages named in the column ``lang``.
 
-    The fit sees at most ``max_rows`` documents, shared evenly among the languages, and of each an
-    excerpt of ``excerpt_chars`` characters from a seeded place. Rows with a null id or language,
-    or without a letter, teach nothing, and a repeated id counts once. With nothing to learn from,
-    the model's only language is ``und``.
+    The fit sees the whole texts of at most ``max_rows`` documents, shared evenly among the languages.
+    Rows with a null id or language, or without a letter, teach nothing, and a repeated id counts
+    once. With nothing to learn from, the model's only language is ``und``.
     """
-    whole, name = text_column(text), column(lang).cast("string")
-    n_places = F.greatest(F.length(whole) - excerpt_chars + 1, F.lit(1))
-    excerpt = F.substring(whole, (F.pmod(F.xxhash64(whole, F.lit(seed)), n_places) + 1).cast("int"), excerpt_chars)
-    content = F.struct(name.alias("lang"), excerpt.alias("text"))
+    name = column(lang).cast("string")
+    content = F.struct(name.alias("lang"), text_column(text).alias("text"))
     sample = balanced_sample(docs, doc_id, name, content, max_rows, seed).toArrow().sort_by("draw")
 
-    numbers, vocabulary = Texts.of(pc.utf8_lower(sample["text"].combine_chunks())).letter_words().encoded()
+    numbers, vocabulary = _numbered_words(Texts.of(sample["text"].combine_chunks()))
     usable = np.flatnonzero(numbers.lengths)
     if not len(usable):
         blank = ChainTrainer(1, 1 << _FEATURE_BITS).chain
@@ -185,6 +181,17 @@ def _results(docs: DataFrame, model: LanguageModel, text: str, method: Callable,
     return text_results(text, lambda texts: method(shared.value, texts), schema, slice_bytes)
 
 
+def _numbered_words(texts: Texts) -> tuple[Ragged, pa.Array]:
+    """Each text as word numbers, and the distinct words in lower case. Slices keep the scratch arrays small."""
+    parts, lengths = [], []
+    for own in texts.slices():
+        words = Texts.of(pc.utf8_lower(own.strings())).letter_words()
+        parts.append(words.spellings.strings().dictionary_encode())
+        lengths.append(words.starts.lengths)
+    encoded = pa.concat_arrays(parts)
+    return Ragged(encoded.indices.to_numpy(), offsets_of(np.concatenate(lengths))), encoded.dictionary
+
+
 def _build_lexicon(numbers: Ragged, labels: np.ndarray, vocabulary: pa.Array, languages: np.ndarray) -> Lexicon:
     present = numbers.distinct()
     owners = labels[present.owners]

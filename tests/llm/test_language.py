@@ -81,6 +81,12 @@ def test_the_end_of_a_very_long_text_counts(spark, model):
     assert (row.lang_pred, row.score) == ("öl", pytest.approx(0.6, abs=0.01))
 
 
+def test_training_texts_are_read_from_end_to_end(spark):
+    texts = [f"first{lang} {(prose(lang, 100, 0) + ' ') * 400} last{lang}" for lang in SYLLABLES]
+    fitted = fit_language_model(documents(spark, texts * 3, lang=[*SYLLABLES] * 3))
+    assert set(fitted.lexicon.words.to_pylist()) == set(" ".join(texts).split())
+
+
 def test_odd_rows(spark, model):
     docs = with_clashes(documents(spark, [*ODD_TEXTS, "\u0301", "kaki", "kaki"], [*range(9), None, None]))
     found = rows_of(identify_languages(docs, model), "doc_id", "lang_pred", "score")
